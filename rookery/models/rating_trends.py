@@ -1,0 +1,90 @@
+"""Where rating series are heading and where they turned.
+
+Both models first fold a series to one row per month or day, so their windows are bounded by the calendar.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rookery.functions import times
+from rookery.operators.ratings import closing_rating, playing_days, rated_games
+from rookery.schemas import SERIES_KEY
+from rookery.scratch import checkpoint
+
+# A group of series gets its own range once it has shown this many monthly changes.
+_MIN_CHANGES = 50
+# The low, middle and high change assumed when no series has two months of play yet.
+_UNINFORMED_CHANGES = [-30.0, 0.0, 30.0]
+
+
+def forecast(games: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Each series' rating after one more month of play, with a range that should hold `coverage` of them.
+
+    Ratings move almost like a random walk whose spread grows with the number of games. So series are
+    grouped by their games per active month, in doublings, and the forecast adds the median and outer
+    quantiles of all past month-to-month changes in that group. Small groups use those of all series.
+    """
+    by_month = Window.partitionBy(*SERIES_KEY).orderBy("month")
+    months = checkpoint(
+        rated_games(games)
+        .groupBy(*SERIES_KEY, times.month_number_of(F.col("end_time")).alias("month"))
+        .agg(F.count("*").alias("n_games"), closing_rating().alias("last_rating"))
+        .select(
+            *SERIES_KEY,
+            "last_rating",
+            F.floor(F.log2(F.avg("n_games").over(by_month))).alias("pace"),
+            (F.lead("last_rating").over(by_month) - F.col("last_rating")).alias("next_change"),
+        )
+    )
+    # Changes are whole rating points, so the exact percentile keeps only a small histogram.
+    tail = (1 - coverage) / 2
+    quantiles = F.percentile("next_change", [tail, 0.5, 1 - tail])
+    by_pace = months.groupBy("pace").agg(F.when(F.count("next_change") >= _MIN_CHANGES, quantiles).alias("own"))
+    changes = F.coalesce("own", months.agg(quantiles).scalar(), F.lit(_UNINFORMED_CHANGES))
+
+    low, middle, high = (F.col("last_rating") + F.col("changes")[index] for index in range(3))
+    return (
+        months.where(F.col("next_change").isNull())
+        .join(F.broadcast(by_pace), "pace")
+        .withColumn("changes", changes)
+        .select(*SERIES_KEY, "last_rating", middle.alias("forecast"), low.alias("low"), high.alias("high"))
+    )
+
+
+def turning_points(games: DataFrame, span: int = 10, min_score: float = 2.5) -> DataFrame:
+    """The days after which a series' trend differs clearly from its trend before.
+
+    A trend is the mean rating change per playing day over `span` such days. `score` is the difference of
+    the two trends in standard errors, judged by the series' own day-to-day scatter, and only the highest
+    score within `span` days counts. `kind` is `peak` or `trough` if the direction reverses, and otherwise
+    `upturn` or `downturn`.
+    """
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy("utc_day")
+    whole_series = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rating, before, after, score = map(F.col, ("rating", "trend_before", "trend_after", "score"))
+
+    # Second differences measure the scatter without being inflated by the trends themselves.
+    bend = (F.lead(rating).over(by_day) - rating).cast("double") - (rating - F.lag(rating).over(by_day))
+    scatter = F.greatest(F.sqrt(F.avg(F.col("bend") ** 2).over(whole_series) / 2), F.lit(1.0))
+    beats_earlier = F.coalesce(score > F.max(score).over(by_day.rowsBetween(-span, -1)), F.lit(True))
+    unbeaten_later = score >= F.max(score).over(by_day.rowsBetween(0, span))
+    kind = (
+        F.when((before > 0) & (after < 0), "peak")
+        .when((before < 0) & (after > 0), "trough")
+        .when(after > before, "upturn")
+        .otherwise("downturn")
+    )
+    return (
+        playing_days(games)
+        .withColumns(
+            {
+                "bend": bend,
+                "trend_before": (rating - F.lag(rating, span).over(by_day)) / span,
+                "trend_after": (F.lead(rating, span).over(by_day) - rating) / span,
+            }
+        )
+        .withColumn("score", F.abs(after - before) / (scatter * (2 / span) ** 0.5))
+        .withColumn("turns", (score >= min_score) & beats_earlier & unbeaten_later)
+        .where("turns")
+        .select(*SERIES_KEY, "utc_day", rating, kind.alias("kind"), before, after, score)
+    )
