@@ -35,13 +35,4 @@ def as_number(value: Column) -> Column:
 def as_number_or_numeral(value: Column) -> Column:
     """Like `as_number`, but a number in quotes counts too."""
     text = value.cast("string")
-    return F.when(text.rlike(_NUMERAL), text.try_cast("double"))
-
-
-def evaluate_once(*columns: Column | str) -> Column:
-    """Select `columns` so that later filters use their values instead of repeating their expressions.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, which would
-    parse each document again for every condition. It pushes nothing below a generator's output.
-    """
-    return F.inline(F.array(F.struct(*columns)))
+    return F.coalesce(as_integer(value), F.when(text.rlike(_NUMERAL), text.try_cast("double")))

@@ -9,10 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rookery.frames import literal_table
 from rookery.operators.keys import look_up, unique_games
 from rookery.schemas import BIGINT, DOUBLE, FACTORS, GAME_KEY, TEXT, TIME_CLASSES, record
 from rookery.scratch import checkpoint, stage
-from rookery.sources.tables import literal_table
 
 _PREDICTORS = ("my_rating", *FACTORS)
 _TERMS = ("intercept", *_PREDICTORS)

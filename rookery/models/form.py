@@ -10,6 +10,8 @@ from rookery.schemas import FACTORS
 
 _OUTCOMES = ("won", "accuracy")
 _WEEK_KEY = ["username", "week"]
+# What is kept of each measure per week. These add up, so a spell's and a player's follow from the weeks'.
+_PARTS = {"n": "count({})", "sum": "sum(double({}))", "squares": "sum(pow(double({}), 2))"}
 
 
 def unusual_spells(
@@ -30,7 +32,7 @@ def unusual_spells(
     Games must be distinct and have their `local_day`. The windows hold one row per week of the calendar.
     """
     measures = [*_OUTCOMES, *names]
-    parts = [f"{measure}_{part}" for measure in measures for part in ("n", "sum", "squares")]
+    parts = [f"{measure}_{part}" for measure in measures for part in _PARTS]
     played = games.withColumns({"won": won(), "accuracy": F.col("my_accuracy")})
     weeks = _weekly(played, _OUTCOMES).join(_weekly(factors, names), _WEEK_KEY, "full").fillna(0)
     weeks = weeks.selectExpr("*", *(f"sum({part}) OVER (PARTITION BY username) AS all_{part}" for part in parts))
@@ -70,11 +72,7 @@ def unusual_spells(
 
 
 def _weekly(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    sums = [
-        F.expr(template.format(name))
-        for name in measures
-        for template in ("count({0}) AS {0}_n", "sum(double({0})) AS {0}_sum", "sum(pow(double({0}), 2)) AS {0}_squares")
-    ]
+    sums = [F.expr(f"{sql.format(name)} AS {name}_{part}") for name in measures for part, sql in _PARTS.items()]
     return rows.groupBy("username", F.trunc("local_day", "week").alias("week")).agg(*sums)
 
 

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.frames import empty_table
 from rookery.operators.keys import unique_games
 from rookery.schemas import INT, TEXT, record
 from rookery.scratch import checkpoint
-from rookery.sources.tables import empty_table
 
 # The model is a square matrix over the codes, sent to every task. The standard list has 500 of them.
 MAX_CODES = 4_000
@@ -51,7 +51,8 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
     def weight_matrix(batch: pd.DataFrame) -> np.ndarray:
         weights = np.zeros((len(batch), len(codes)))
         players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
-        weights[players, codes.get_indexer(np.concatenate(batch["codes"].array))] = np.concatenate(batch["weights"].array)
+        openings = codes.get_indexer(np.concatenate(batch["codes"].array))
+        weights[players, openings] = np.concatenate(batch["weights"].array)
         return weights
 
     def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,6 +7,7 @@ step looks up both names' current values and adds up per name, so a busy account
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.frames import empty_table
 from rookery.functions import times
 from rookery.functions.results import totals
 from rookery.operators.keys import look_up
@@ -14,7 +15,6 @@ from rookery.operators.opponents import distinct_games
 from rookery.schemas import BIGINT, DOUBLE, TEXT, record
 from rookery.scratch import new_folder, stage
 from rookery.sources.partitioned import PartitionedTable, Partitioning
-from rookery.sources.tables import empty_table
 
 INITIAL_RATING = 1500.0
 # A month moves a rating by K times the surprise; K shrinks for very active players so they don't overshoot.
@@ -48,20 +48,21 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
     """
     spark = games.sparkSession
     folder = new_folder(spark, "replay")
-    pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, Partitioning("end_month", TEXT))
+    pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, Partitioning("end_month", TEXT), "first")
     pairings.overwrite_partitions(_pairings(games, end_month=times.month_label_of(F.col("end_time"))))
 
-    expected = F.col("n_games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / 400))
+    surprise = F.col("points") - F.col("n_games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / 400))
     k = F.least(F.lit(MAX_K), MONTHLY_K_BUDGET / F.sum("n_games"))
-    update = [*totals("n_games"), (F.max("own") + k * F.sum(F.col("points") - expected)).alias("rating")]
+    rating = F.max("own") + F.coalesce(k * F.sum(surprise), F.lit(0.0))
 
     standings = history = empty_table(spark, _RATINGS)
-    for month in pairings.partitions():
+    for month in sorted(pairings.partitions()):
         sides = _both_sides(pairings.read(pairings.within([month])), standings, "rating", INITIAL_RATING)
-        moved = sides.groupBy("player_name").agg(F.lit(month).alias("end_month"), *update)
-        newest = F.max(F.struct("end_month", "n_games", "rating")).alias("newest")
-        standings = stage(moved.union(standings).groupBy("player_name").agg(newest).select("player_name", "newest.*"))
-        history = history.union(standings.where(F.col("end_month") == month))
+        # Everyone also enters without games, which carries the idle players' ratings on.
+        carried = standings.select("player_name", F.col("rating").alias("own"))
+        everyone = sides.unionByName(carried, allowMissingColumns=True).groupBy("player_name")
+        standings = stage(everyone.agg(*totals("n_games"), rating.alias("rating")))
+        history = history.unionByName(standings.where(F.col("n_games") > 0).withColumn("end_month", F.lit(month)))
     return history
 
 

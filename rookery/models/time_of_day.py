@@ -8,15 +8,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.frames import literal_table
 from rookery.functions.results import tallies, totals
 from rookery.schemas import BIGINT, DOUBLE, INT, record
 from rookery.scratch import checkpoint
-from rookery.sources.tables import literal_table
 
 HOURS = 24
 
 _HOUR_EFFECTS = record(local_hour=INT, n_games=BIGINT, win_rate=DOUBLE, adjusted_win_rate=DOUBLE)
 _PROFILES_PER_TASK = 250_000
+_MIN_TASKS = 8
+# A start that leaves a cluster empty is replaced by another, up to this many in all.
 _KMEANS_STARTS = 3
 
 
@@ -88,16 +90,18 @@ def playing_time_clusters(games: DataFrame, n_clusters: int = 4, min_games: int
 
 
 def _with_cluster(profiles: DataFrame, n_clusters: int) -> DataFrame:
-    n_players = profiles.count()
-    if n_players == 0:
+    # Spark's k-means fails unless its start finds k different points, hence this k and its k start steps.
+    n_players, n_different = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("shares"))).first()
+    k = min(n_clusters, n_different)
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    # K-means draws its start from the rows as they lie, so their layout must depend on the data alone.
-    n_tasks = max(8, math.ceil(n_players / _PROFILES_PER_TASK))
+    # The start is drawn from the rows as they lie, so their layout must depend on the data alone.
+    n_tasks = max(_MIN_TASKS, math.ceil(n_players / _PROFILES_PER_TASK))
     laid_out = profiles.repartition(n_tasks, "username").sortWithinPartitions("username")
     points = checkpoint(laid_out.withColumn("features", array_to_vector(F.col("shares"))))
     for seed in range(_KMEANS_STARTS):
-        model = KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
-        if np.count_nonzero(model.summary.clusterSizes) == min(n_clusters, n_players):
+        model = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model.transform(points)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import times
 from rookery.functions.results import tallies
-from rookery.operators.keys import unique_games
+from rookery.operators.keys import look_up, unique_games
 from rookery.operators.normalize import TimeClasses, is_kept
 from rookery.schemas import DEFAULT_TIME_CLASSES, GAME_KEY, GAMES, MONTH_KEY, SERIES_KEY
 from rookery.sources.responses import unnest_archives
@@ -70,7 +70,7 @@ def merge_preview(games: DataFrame, incoming: DataFrame) -> DataFrame:
         F.max_by(F.struct(*compared), "arrival_id").alias("new"),
     )
     # The store is cut down to the batch's keys first, so that a small batch doesn't shuffle all of it.
-    stored = unique_games(games.join(incoming, GAME_KEY, "left_semi"), *compared)
+    stored = unique_games(look_up(games, unique_games(incoming), GAME_KEY, "left_semi"), *compared)
     paired = latest.join(stored.select(*GAME_KEY, F.struct(*compared).alias("old")), GAME_KEY, "left")
 
     new, old = F.col("new"), F.col("old")
@@ -91,7 +91,7 @@ def load_preview(
     """
     recency = F.struct("fetched_at", "archive_id")
     responses = (
-        unnest_archives(archives.join(months, MONTH_KEY, "left_semi"))
+        unnest_archives(look_up(archives, months, MONTH_KEY, "left_semi"))
         .groupBy(*MONTH_KEY, "fetched_at", "archive_id", "http_status", "good")
         .agg(F.count_if(is_kept(time_classes)).alias("n_games"))
     )

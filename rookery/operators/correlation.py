@@ -13,27 +13,26 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.frames import literal_table
 from rookery.functions.results import won
-from rookery.operators.keys import look_up
-from rookery.schemas import DAY_KEY, FACTORS, INT, TEXT, record
+from rookery.operators.keys import join_recent, look_up
+from rookery.schemas import DAY_KEY, FACTORS
 from rookery.scratch import checkpoint
-from rookery.sources.tables import literal_table
 
 
 def with_winning(games: DataFrame, factors: DataFrame, names: Sequence[str] = FACTORS) -> DataFrame:
     """Pearson's r between each factor and winning, players pooled; null where either never varies."""
-    return lagged(games, factors, names, max_lag=0).drop("lag_days")
+    found = _pooled_correlation(_cells(_days(games).join(factors, DAY_KEY), names, []), ["factor"])
+    return _for_all(found, factor=names)
 
 
 def lagged(games: DataFrame, factors: DataFrame, names: Sequence[str] = FACTORS, max_lag: int = 7) -> DataFrame:
     """`with_winning` for the figures of 0 to `max_lag` days before each game. Missing days aren't bridged."""
-    shifted = factors.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))).withColumn(
-        "local_day", F.date_add("local_day", "lag_days")
-    )
-    cells = _cells(_days(games).join(shifted, DAY_KEY), names, ["lag_days"])
-    found = _pooled_correlation(cells, ["factor", "lag_days"])
-    grid = list(product(names, range(max_lag + 1)))
-    return _for_all(found, literal_table(games.sparkSession, grid, record(factor=TEXT, lag_days=INT)))
+    played = _days(games).withColumn("played_on", F.unix_date("local_day"))
+    measured = factors.withColumn("measured_on", F.unix_date("local_day"))
+    paired = join_recent(played, measured, "played_on", "measured_on", max_lag + 1)
+    cells = _cells(paired.withColumn("lag_days", F.col("played_on") - F.col("measured_on")), names, ["lag_days"])
+    return _for_all(_pooled_correlation(cells, ["factor", "lag_days"]), factor=names, lag_days=range(max_lag + 1))
 
 
 def per_time_class(games: DataFrame, factors: DataFrame, names: Sequence[str] = FACTORS) -> DataFrame:
@@ -79,7 +78,7 @@ def within_players(games: DataFrame, factors: DataFrame, names: Sequence[str] =
             F.try_divide(sxy, sxx).alias("slope"),
         )
     )
-    return _for_all(found, literal_table(games.sparkSession, [(name,) for name in names], record(factor=TEXT)))
+    return _for_all(found, factor=names)
 
 
 def _days(games: DataFrame, *groups: str) -> DataFrame:
@@ -152,7 +151,8 @@ def _pooled_correlation(cells: DataFrame, groups: list[str]) -> DataFrame:
     return moments.select(*groups, sums["n"].alias("n_pairs"), _pearson(sums).alias("pearson_r"))
 
 
-def _for_all(found: DataFrame, expected: DataFrame) -> DataFrame:
-    """`found` with a row of zero counts for each expected group that had no data."""
+def _for_all(found: DataFrame, **groups: Sequence) -> DataFrame:
+    """`found` with a row of zero counts for each combination of the given values that had no data."""
+    expected = literal_table(found.sparkSession, list(product(*groups.values())), found.select(*groups).schema)
     counts = [name for name in found.columns if name.startswith("n_")]
-    return expected.join(F.broadcast(found), expected.columns, "left").fillna(0, counts)
+    return expected.join(F.broadcast(found), list(groups), "left").fillna(0, counts)

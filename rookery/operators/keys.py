@@ -41,3 +41,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
         table.withColumn("key_hash", key_hash), [*key, "key_hash"], how
     )
     return joined.drop("key_hash")
+
+
+def join_recent(rows: DataFrame, earlier: DataFrame, time: str, earlier_time: str, width: int) -> DataFrame:
+    """Pair each row with the same player's `earlier` rows of its own `time` or the `width` - 1 units before.
+
+    Times are whole numbers. They are cut into slots as long as the window, so a window touches at most
+    two. The join is on player and slot, which spreads a busy account over the cluster.
+    """
+    first, last = F.col(time) - width + 1, F.col(time)
+    windows = rows.withColumn("slot", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+    candidates = earlier.withColumn("slot", F.floor(F.col(earlier_time) / width))
+    return windows.join(candidates, ["username", "slot"]).where(F.col(earlier_time).between(first, last)).drop("slot")

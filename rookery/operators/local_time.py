@@ -2,7 +2,7 @@
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions import times
@@ -28,14 +28,16 @@ def player_zones(players: DataFrame) -> DataFrame:
     return zones.where(f"time_zone IN ({names})")
 
 
-def with_local_time(rows: DataFrame, players: DataFrame, seconds: str = "end_time") -> DataFrame:
+def in_time_zone(rows: DataFrame, zone: str | Column, seconds: str = "end_time") -> DataFrame:
     """Add the `local_day` and `local_hour` of a column of Unix seconds, daylight saving included."""
-    local = times.wall_clock(F.col(seconds), F.coalesce("time_zone", F.lit("UTC")))
-    return (
-        look_up(rows, player_zones(players), ["username"])
-        .withColumns({"local_day": times.day_of(local), "local_hour": times.hour_of(local)})
-        .drop("time_zone")
-    )
+    local = times.wall_clock(F.col(seconds), F.lit(zone))
+    return rows.withColumns({"local_day": times.day_of(local), "local_hour": times.hour_of(local)})
+
+
+def with_local_time(rows: DataFrame, players: DataFrame, seconds: str = "end_time") -> DataFrame:
+    """`in_time_zone` with each row's own player's zone."""
+    zoned = look_up(rows, player_zones(players), ["username"])
+    return in_time_zone(zoned, F.coalesce("time_zone", F.lit("UTC")), seconds).drop("time_zone")
 
 
 @lru_cache(maxsize=1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import pgn, times
+from rookery.functions.evaluation import evaluate_once
 from rookery.functions.numbers import band, round_exactly
 from rookery.functions.results import TALLIES, accuracy_parts, mean_accuracy, tallies, totals, win_rate
 from rookery.operators.keys import unique_games
@@ -24,13 +25,13 @@ def results_by(games: DataFrame, *groups: str | Column) -> DataFrame:
 
 def by_hour(games: DataFrame, time_class: str | None = None) -> DataFrame:
     """Results per UTC hour of day."""
-    return _in_order(results_by(matching(games, time_class=time_class), "hour_of_day"), "hour_of_day")
+    return results_by(matching(games, time_class=time_class), "hour_of_day").orderBy("hour_of_day")
 
 
 def by_day(games: DataFrame, time_class: str | None = None) -> DataFrame:
     """Results per named UTC weekday, Monday first."""
     days = results_by(matching(games, time_class=time_class), "day_of_week")
-    return _in_order(with_day_name(days), "day_of_week")
+    return with_day_name(days).orderBy("day_of_week")
 
 
 def by_local_hour(games: DataFrame, players: DataFrame, time_class: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def with_day_name(rows: DataFrame) -> DataFrame:
 
 def games_by_type(games: DataFrame) -> DataFrame:
     """Games per time class, most first."""
-    return _in_order(games.groupBy("time_class").agg(*tallies("n_games")), F.desc("n_games"), "time_class")
+    return games.groupBy("time_class").agg(*tallies("n_games")).orderBy(F.desc("n_games"), "time_class")
 
 
 def players(games: DataFrame) -> DataFrame:
@@ -144,9 +145,8 @@ def under_clock_pressure(games: DataFrame) -> DataFrame:
     # Tenths against seconds is the comparison with a tenth of the base time, free of rounding.
     short_of_time = F.array_min(F.transform(marks, pgn.clock_tenths)) < base_seconds
     timed_out = F.col("result_detail") == "timeout"
-    clocked = games.where(base_seconds.isNotNull()).withColumn(
-        "short_of_time", F.explode(F.array_compact(F.array(short_of_time)))
-    )
+    judged = games.where(base_seconds.isNotNull()).select("*", evaluate_once(short_of_time.alias("short_of_time")))
+    clocked = judged.where(F.col("short_of_time").isNotNull())
     return (
         unique_games(clocked, "time_control", "short_of_time", "result", timed_out.alias("timed_out"))
         .groupBy("time_control", "short_of_time")
@@ -155,11 +155,6 @@ def under_clock_pressure(games: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(groups: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort an aggregate of at most 24 groups, without the sampling and shuffle of a full sort."""
-    return groups.coalesce(1).sortWithinPartitions(*order)
-
-
 def _summary_parts(games: DataFrame, *groups: str) -> DataFrame:
     span = F.min("end_time").alias("first_time"), F.max("end_time").alias("last_time")
     return games.groupBy(*groups).agg(*tallies(), *accuracy_parts(), *span)

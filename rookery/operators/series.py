@@ -13,9 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rookery.frames import literal_table
 from rookery.schemas import BIGINT, INT, record
 from rookery.scratch import checkpoint
-from rookery.sources.tables import literal_table
 
 BLOCK_ROWS = 100_000
 

@@ -4,11 +4,11 @@ None of these joins pairs every game with every nearby record, which for a busy
 the square of its activity.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
-from rookery.operators.keys import look_up, unique_games
+from rookery.operators.keys import join_recent, look_up, unique_games
 from rookery.operators.local_time import with_local_time
 from rookery.operators.series import Series
 from rookery.schemas import DAY_KEY, GAME_KEY
@@ -74,29 +74,13 @@ def last_sleep_before_games(games: DataFrame, sleep_logs: DataFrame, max_hours:
 
 
 def pulse_readings(heart_readings: DataFrame) -> DataFrame:
-    """The distinct readings that show a pulse, each with its time rounded up to a whole `second`.
+    """The readings that show a pulse, each with its time rounded up to a whole `second`.
 
     Games end on whole seconds, so rounding up keeps every reading in exactly the same games' windows.
     """
     second = F.unix_seconds(F.timestamp_micros(F.unix_micros("measured_at") + (MICROS_PER_SECOND - 1)))
     beating = heart_readings.where(F.col("bpm") > 0)
-    return beating.select("username", "reading_id", second.alias("second"), "bpm").distinct()
-
-
-def join_readings(games: DataFrame, readings: DataFrame, seconds: int = PULSE_SECONDS) -> DataFrame:
-    """Pair rows that have an `end_time` with the player's rows whose `second` is in the window before it.
-
-    Time is cut into slots as long as the window, so a window touches at most two. The join is on player
-    and slot, which spreads a busy account over the cluster. It works on streams too.
-    """
-
-    def slot(second: Column) -> Column:
-        return F.floor(second / seconds)
-
-    first, last = F.col("end_time") - seconds + 1, F.col("end_time")
-    windows = games.withColumn("slot", F.explode(F.sequence(slot(first), slot(last))))
-    paired = windows.join(readings.withColumn("slot", slot(F.col("second"))), ["username", "slot"])
-    return paired.where(F.col("second").between(first, last)).drop("slot")
+    return beating.select("username", "reading_id", second.alias("second"), "bpm")
 
 
 def pulse_in_games(games: DataFrame, heart_readings: DataFrame, seconds: int = PULSE_SECONDS) -> DataFrame:
@@ -108,11 +92,12 @@ def pulse_in_games(games: DataFrame, heart_readings: DataFrame, seconds: int = P
     moment = ["username", "end_time"]
     per_second = (
         pulse_readings(heart_readings)
+        .distinct()
         .groupBy("username", "second")
         .agg(F.count("*").alias("n"), F.sum("bpm").alias("total"), F.max("bpm").alias("highest"))
     )
     pulses = (
-        join_readings(games.select(*moment).distinct(), per_second, seconds)
+        join_recent(games.select(*moment).distinct(), per_second, "end_time", "second", seconds)
         .groupBy(*moment)
         .agg(
             F.sum("n").alias("n_readings"),

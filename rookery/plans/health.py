@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import correlation, factors, wearables
 from rookery.operators.local_time import with_local_time
-from rookery.plans.inputs import daily_figures, local_games, output_folder
+from rookery.plans.inputs import daily_figures, edition_folder, local_games
 from rookery.schemas import FACTORS, GAME_KEY
 from rookery.sources.tables import read_table
 from rookery.workflows.reports import publish
@@ -44,7 +44,7 @@ def performance_by_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the daily table of each player's play and sleep, rest days included."""
     days = factors.player_days(_outcomes(spark, data_dir), daily_figures(spark, data_dir))
-    return publish(days, f"{output_folder(spark, output)}/player_days")
+    return publish(days, edition_folder(spark, output, "player_days"))
 
 
 def nightly_sleep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from rookery.sources.store import GameStore
 from rookery.sources.tables import read_table
 
 # Jobs take the time as an argument, so that a run can be repeated exactly. These are their defaults: the
-# moment of the load, and the moment up to which models learn, later games being held out to judge them.
+# moment of the load, and the moment up to which models learn, later games being held out to test them.
 RUN_TIME = datetime(2025, 3, 20, tzinfo=UTC)
 LEARN_BEFORE = int(datetime(2024, 12, 1, tzinfo=UTC).timestamp())
 
@@ -22,6 +22,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else new_folder(spark, "output")
 
 
+def edition_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """A folder for this run's edition of a report or model, named by the time, so that none replaces another."""
+    return f"{output_folder(spark, output)}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def open_store(spark: SparkSession, output: str | None) -> GameStore:
     """The store in the job's output folder."""
     return GameStore(spark, output_folder(spark, output))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import audit, months
-from rookery.plans.inputs import RUN_TIME, open_store, output_folder
+from rookery.plans.inputs import RUN_TIME, edition_folder, open_store, output_folder
 from rookery.plans.parsing import archive_months
 from rookery.schemas import DEFAULT_TIME_CLASSES
 from rookery.sources.store import GameStore
@@ -91,7 +91,7 @@ def history_report(
     """Update the store, publish its summary, rating, hourly, weekday and opening tables, and return an overview."""
     folder = output_folder(spark, output)
     games = incremental_ingest(spark, data_dir, folder, run_time=run_time)
-    return reports.history_report(games, f"{folder}/history_report/{run_time:%Y%m%dT%H%M%S}")
+    return reports.history_report(games, edition_folder(spark, folder, "history_report"))
 
 
 def factor_study(
@@ -101,7 +101,7 @@ def factor_study(
     folder = output_folder(spark, output)
     games = incremental_ingest(spark, data_dir, folder, run_time=run_time)
     players, uploads = (read_table(spark, data_dir, name) for name in ("tracked_players", "daily_factors"))
-    return reports.factor_study(games, players, uploads, f"{folder}/factor_study/{run_time:%Y%m%dT%H%M%S}")
+    return reports.factor_study(games, players, uploads, edition_folder(spark, folder, "factor_study"))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

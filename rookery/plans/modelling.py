@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.results import won
 from rookery.models import accuracy, form, sleep, time_of_day, winning
-from rookery.plans.inputs import LEARN_BEFORE, daily_figures, games_with_figures, local_games, output_folder
+from rookery.plans.inputs import LEARN_BEFORE, daily_figures, edition_folder, games_with_figures, local_games
 from rookery.schemas import GAME_KEY
 from rookery.scratch import stage
 from rookery.sources.tables import read_table
@@ -19,7 +19,7 @@ def win_probability_model(
     facts = ("color", "my_rating", "opponent_rating", "time_class", won().alias("won"))
     games = stage(games_with_figures(spark, data_dir, *facts))
     is_earlier = F.col("end_time") < learn_before
-    path = f"{output_folder(spark, output)}/win_model"
+    path = edition_folder(spark, output, "win_model")
     winning.train(games.where(is_earlier)).save(path)
     return winning.score(games.where(~is_earlier), PipelineModel.load(path)).select(*GAME_KEY, "won", "p_win")
 

@@ -2,7 +2,10 @@ WITH sightings AS (
     SELECT *,
            if(color = 'white', lower(username), lower(nullif(opponent, ''))) AS white_name,
            if(color = 'black', lower(username), lower(nullif(opponent, ''))) AS black_name,
-           CASE result WHEN 'draw' THEN 'draw' WHEN 'win' THEN color ELSE if(color = 'white', 'black', 'white') END AS winner
+           CASE result WHEN 'draw' THEN 'draw'
+                       WHEN 'win' THEN color
+                       ELSE if(color = 'white', 'black', 'white')
+           END AS winner
     FROM ({{unique_games}})
     WHERE game_id <> ''
 )

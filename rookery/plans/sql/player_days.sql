@@ -10,5 +10,6 @@ played AS (
 SELECT *,
        (SELECT avg(entries.sleep_hours)
         FROM entries
-        WHERE entries.username = calendar.username AND calendar.local_day - entries.local_day BETWEEN 0 AND 6) AS sleep_week
+        WHERE entries.username = calendar.username
+          AND calendar.local_day - entries.local_day BETWEEN 0 AND 6) AS sleep_week
 FROM calendar

@@ -9,7 +9,8 @@ WITH latest AS (
     FROM latest LEFT JOIN ({{unique_games}}) AS stored USING (username, game_id)
 ), compared AS (
     SELECT *,
-           list_filter(json_keys(old_row), lambda name: (new_row ->> name) IS DISTINCT FROM (old_row ->> name)) AS changed
+           list_filter(json_keys(old_row), lambda name: (new_row ->> name) IS DISTINCT FROM (old_row ->> name))
+               AS changed
     FROM paired
 )
 SELECT username, game_id, arrival_id, n_versions,

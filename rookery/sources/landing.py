@@ -4,7 +4,7 @@ Each file holds the unchanged body of one successful response, and is named afte
 which it was fetched:
 
     index/username=<name>/<fetched_at>.json
-    games/username=<name>/year=<year>/month=<month>/<fetched_at>.json
+    archives/username=<name>/year=<year>/month=<month>/<fetched_at>.json
 
 A month that is fetched again gets a new file, because a stream never reads a path twice.
 """
@@ -28,14 +28,14 @@ def read_landed_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly archives under `folder`."""
-    files = spark.read.load(f"{folder}/games", "text", _ARCHIVE_FILE, **_OPTIONS)
+    files = spark.read.load(f"{folder}/archives", "text", _ARCHIVE_FILE, **_OPTIONS)
     return _as_responses(files, "monthly_archives")
 
 
 def stream_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly archives under `folder`, as a stream."""
     reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-    return _as_responses(reader.load(f"{folder}/games", "text", _ARCHIVE_FILE, **_OPTIONS), "monthly_archives")
+    return _as_responses(reader.load(f"{folder}/archives", "text", _ARCHIVE_FILE, **_OPTIONS), "monthly_archives")
 
 
 def _as_responses(files: DataFrame, table: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Partitioned Parquet tables that are updated by rewriting only the partitions that change.
 
-Spark writes the new partitions aside and swaps them in once every task has finished. So a rewrite can
-read the partitions it replaces, and a lost executor or a failed job leaves the table as it was. The swap
-goes one partition at a time: a table takes one writer, and frames read before a write are stale after it.
+Spark writes new partitions aside and swaps them in once every task has finished. So a rewrite can read
+the partitions it replaces, and a lost executor or a failed job leaves the table as it was. The swap goes
+one partition at a time: a table takes one writer, and frames read before a write are stale after it.
+
+Spark swaps only partitions that receive a row. So a partition that loses all its rows is given one blank
+row, which reading skips; nothing here deletes a path.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from rookery.frames import empty_table, literal_table
 from rookery.functions.times import month_label_of
-from rookery.operators.keys import latest_per_key
+from rookery.operators.keys import latest_per_key, look_up
 from rookery.schemas import DATE, TEXT, record
-from rookery.sources.tables import empty_table, is_missing_path, literal_table
 
 # In an upsert's precedence, this column ranks the rows being merged above the stored ones.
 INCOMING = "incoming"
@@ -24,6 +27,16 @@ INCOMING = "incoming"
 WITHDRAWN = "withdrawn"
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet data at `path`, or None if there is nothing there. Any other failure raises."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, and how to derive it if the rows do not have it already."""
@@ -49,26 +62,26 @@ def by_month_of_day(day: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The Parquet table at `path`. The first column of `schema` must never be null."""
+    """The Parquet table at `path`. Its files are sorted by the column `sort_by`, which must never be null."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning
-    sort_by: Sequence[str] = ()
+    sort_by: str = "username"
+
+    def exists(self) -> bool:
+        """Whether any row was ever written."""
+        return self._files() is not None
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, none if the table does not exist yet. `where` may use the partition column."""
         rows = self._scan()
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
-    def exists(self) -> bool:
-        """Whether any row was ever written."""
-        return bool(self._scan().inputFiles())
-
-    def partitions(self) -> list:
-        """The partitions that hold rows, in ascending order."""
-        return sorted(self.partitions_of(self._scan()))
+    def partitions(self) -> set:
+        """The partitions that hold rows."""
+        return self.partitions_of(self._scan())
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that `rows` belong in."""
@@ -80,14 +93,17 @@ class PartitionedTable:
         return F.col(self.partitioning.column).isin(sorted(partitions))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with `rows`, which must not be read from it."""
-        if set(rows.inputFiles()) & set(self._scan().inputFiles()):
-            raise ValueError(f"Rows read from {self.path} must be staged before they can replace it.")
-        self._write(rows, "static")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` belong in, and no others."""
-        self._write(rows, "dynamic")
+        """Replace the whole table with `rows`."""
+        vacated = self.partitions() - self.partitions_of(rows) if self.exists() else ()
+        self.overwrite_partitions(rows, vacated)
+
+    def overwrite_partitions(self, rows: DataFrame, even_if_empty: Collection = ()) -> None:
+        """Replace the partitions that `rows` belong in, and those in `even_if_empty`."""
+        rows = self.partitioning.add_to(rows)
+        if even_if_empty:
+            blanks = literal_table(self.spark, [(name,) for name in even_if_empty], self._partition_schema)
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        self._write(rows, "overwrite")
 
     def upsert(
         self,
@@ -103,36 +119,58 @@ class PartitionedTable:
         are stored more than once are settled as well, even if `rows` lacks them; that shuffles all stored
         keys instead of only scanning them. Merging the same rows again changes nothing.
 
-        `rows` is read more than once, so stage it first if it is costly or depends on this table.
+        A partition that only gains new keys is appended to, not rewritten. `rows` is read more than once,
+        so stage it first if it is costly or depends on this table.
+        """
+        withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
+        rows = self.partitioning.add_to(rows).withColumns({INCOMING: F.lit(True), WITHDRAWN: withdrawn})
+
+        def winners(versions: DataFrame) -> DataFrame:
+            return latest_per_key(versions, key, precedence).where(~F.col(WITHDRAWN))
+
+        if not self.exists():
+            self.overwrite_partitions(winners(rows))
+            return
+
+        stored = self._scan().withColumns({INCOMING: F.lit(False), WITHDRAWN: F.lit(False)})
+        rivals = stored if collapse_repeats else look_up(stored, rows.select(*key).distinct(), key, "left_semi")
+        touched = self._touched(rivals, rows, key)
+        contested = [partition for partition in touched if partition.contested]
+        rewritten = self.within([partition.name for partition in contested])
+        if contested:
+            merged = winners(rows.unionByName(stored, allowMissingColumns=True).where(rewritten))
+            self.overwrite_partitions(merged, [each.name for each in contested if not each.keeps_a_row])
+        if len(contested) < len(touched):
+            self._write(winners(rows.where(~rewritten)), "append")
+
+    def _touched(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> list[Row]:
+        """The partitions that an upsert changes, found from the keys alone.
+
+        One is `contested` if a row in it may lose to a row that is stored or lies elsewhere, and it
+        `keeps_a_row` if it is sure not to end up empty.
         """
-        stored = self._scan()
-        candidates = self.partitioning.add_to(rows).withColumn(INCOMING, F.lit(True))
-        affected = self._affected(stored, candidates, key, collapse_repeats) if stored.inputFiles() else {}
-        candidates = candidates.unionByName(stored.where(self.within(affected)), allowMissingColumns=True)
-        merged = latest_per_key(candidates, key, precedence).where(~_withdrawn(rows))
-
-        # Spark replaces only partitions that get a row. One that may be left empty gets a blank row, which
-        # `_scan` skips, so that its old rows go in the same commit as all other changes.
-        at_risk = [(name,) for name, keeps_a_row in affected.items() if not keeps_a_row]
-        blanks = literal_table(self.spark, at_risk, self._partition_schema)
-        self.overwrite_partitions(merged.unionByName(blanks, allowMissingColumns=True))
-
-    def _affected(self, stored: DataFrame, rows: DataFrame, key: Sequence[str], collapse_repeats: bool) -> dict:
-        """The partitions that an upsert must rewrite, each with whether it is sure to keep a row."""
-        place = F.col(self.partitioning.column).alias("place")
-        if not collapse_repeats:
-            stored = stored.join(rows, list(key), "left_semi")
-        versions = rows.select(*key, place, INCOMING, _withdrawn(rows).alias(WITHDRAWN)).unionByName(
-            stored.select(*key, place), allowMissingColumns=True
+        columns = [*key, F.col(self.partitioning.column).alias("place"), INCOMING, WITHDRAWN]
+        keys = (
+            rows.select(columns)
+            .union(stored.select(columns))
+            .groupBy(*key)
+            .agg(
+                F.collect_set("place").alias("places"),
+                F.count_if(INCOMING).alias("n_incoming"),
+                F.count_if(~F.col(INCOMING)).alias("n_stored"),
+                F.max(WITHDRAWN).alias("may_vanish"),
+            )
         )
-        keys = versions.groupBy(*key).agg(
-            F.collect_set("place").alias("places"),
-            ((F.count("*") > 1) | (F.count(INCOMING) > 0)).alias("changes"),
-            (F.count_if(WITHDRAWN) == 0).alias("survives"),
+        return (
+            keys.where("n_incoming > 0 OR n_stored > 1")
+            .withColumn("name", F.explode("places"))
+            .groupBy("name")
+            .agg(
+                F.expr("bool_or(n_stored > 0 OR size(places) > 1) AS contested"),
+                F.expr("bool_or(size(places) = 1 AND NOT may_vanish) AS keeps_a_row"),
+            )
+            .collect()
         )
-        stays = F.col("survives") & (F.size("places") == 1)
-        touched = keys.where("changes").select(F.explode("places").alias("place"), stays.alias("stays"))
-        return dict(touched.groupBy("place").agg(F.max("stays")).collect())
 
     @property
     def _partition_schema(self) -> StructType:
@@ -143,28 +181,23 @@ class PartitionedTable:
         declared = self.partitioning.column in self.schema.names
         return self.schema if declared else record(self.schema, self._partition_schema)
 
-    def _scan(self) -> DataFrame:
+    def _files(self) -> DataFrame | None:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        try:
-            rows = reader.parquet(f"{self.path}/{self.partitioning.column}=*")
-        except AnalysisException as error:
-            if is_missing_path(error):
-                return empty_table(self.spark, self._stored_schema)
-            raise
-        return rows.where(F.col(self.schema.names[0]).isNotNull())
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        return read_if_present(reader, f"{self.path}/{self.partitioning.column}=*")
+
+    def _scan(self) -> DataFrame:
+        rows = self._files()
+        if rows is None:
+            return empty_table(self.spark, self._stored_schema)
+        return rows.where(F.col(self.sort_by).isNotNull())
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.partitioning.column
         (
-            self.partitioning.add_to(rows)
-            .select(*self._stored_schema.names)
+            rows.select(*self._stored_schema.names)
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *self.sort_by)
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=partition)
+            .sortWithinPartitions(partition, self.sort_by)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode=mode, partitionBy=partition)
         )
-
-
-def _withdrawn(rows: DataFrame) -> Column:
-    return F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)

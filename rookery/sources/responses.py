@@ -10,14 +10,8 @@ object with at least one key. Any field that is absent or of the wrong JSON type
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.json_fields import (
-    as_integer,
-    as_number,
-    as_number_or_numeral,
-    as_text,
-    evaluate_once,
-    parse_object,
-)
+from rookery.functions.evaluation import evaluate_once
+from rookery.functions.json_fields import as_integer, as_number, as_number_or_numeral, as_text, parse_object
 from rookery.schemas import MONTH_KEY
 
 # Sides are maps because a side with only unknown keys is valid and an empty one is not.
@@ -56,33 +50,33 @@ def unnest_archives(archives: DataFrame) -> DataFrame:
     games and tells an empty month from a failed one.
     """
     kept = [name for name in archives.columns if name != "body"]
-    return (
+    elements = (
         archives.select(*kept, _good_body(ARCHIVE_BODY).alias("body"))
-        .select(*kept, F.col("body").isNotNull().alias("good"), "body.games")
-        .select(*kept, "good", F.posexplode_outer("games").alias("game_index", "game"))
-        .select(*kept, "game_index", evaluate_once("good", *_raw_game(F.col("game"))))
+        .select(*kept, F.col("body").isNotNull().alias("parsed"), "body.games")
+        .select(*kept, "parsed", F.posexplode_outer("games").alias("game_index", "game"))
     )
+    return _raw_games(elements, [*kept, "game_index"], F.col("parsed").alias("good"))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each delivered payload as a raw game; `readable` tells whether it was a JSON object at all."""
-    game = F.col("game")
-    parsed = payloads.select("payload_id", "username", parse_object(F.col("payload"), RAW_GAME).alias("game"))
-    return parsed.select(
-        "payload_id", "username", evaluate_once(game.isNotNull().alias("readable"), *_raw_game(game))
-    )
+    parsed = payloads.withColumn("game", parse_object(F.col("payload"), RAW_GAME))
+    return _raw_games(parsed, ["payload_id", "username"], F.col("game").isNotNull().alias("readable"))
 
 
 def _good_body(schema: str) -> Column:
     return parse_object(F.when(F.col("http_status") == 200, F.col("body")), schema)
 
 
-def _raw_game(game: Column) -> list[Column]:
-    return [
-        *(as_text(game[name]).alias(name) for name in _TEXT_FIELDS),
-        as_integer(game["end_time"]).alias("end_time"),
-        *(_side(game[color], game["accuracies"][color]).alias(color) for color in ("white", "black")),
-    ]
+def _raw_games(rows: DataFrame, kept: list[str], flag: Column) -> DataFrame:
+    """The `kept` columns, `flag`, and the raw game in the column `game`."""
+    game = F.col("game")
+    # Each side is a step of its own; all in one, the generated code is too long for the JVM to compile.
+    for color in ("white", "black"):
+        rows = rows.select("*", evaluate_once(_side(game[color], game["accuracies"][color]).alias(color)))
+    texts = (as_text(game[name]).alias(name) for name in _TEXT_FIELDS)
+    end_time = as_integer(game["end_time"]).alias("end_time")
+    return rows.select(*kept, "white", "black", evaluate_once(flag, *texts, end_time))
 
 
 def _side(side: Column, accuracy: Column) -> Column:

@@ -1,6 +1,6 @@
 """The game store: the games that were loaded, and the log of the months they were loaded from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,16 @@ from rookery.sources.partitioned import INCOMING, PartitionedTable, Partitioning
 class GameStore:
     """Two Parquet tables under `folder`, each of which reads as empty until it is first written.
 
-    `games/` is partitioned by the month in which a game ended, so a load rewrites only the months it
-    touches, and is sorted by player inside each file. `fetch_log/` is partitioned by year.
+    `games/` is partitioned by the month in which a game ended, so a load rewrites only the months in which
+    it replaces a game. `fetch_log/` is partitioned by year. Both are sorted by player inside each file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._games = PartitionedTable(
-            spark, f"{folder}/games", record(GAMES, GAME_ORIGIN), by_month_of_time("end_time"), ["username"]
-        )
-        self._log = PartitionedTable(
-            spark, f"{folder}/fetch_log", FETCH_LOG, Partitioning("year", INT), ["username"]
-        )
+        with_origin = record(GAMES, GAME_ORIGIN)
+        self._games = PartitionedTable(spark, f"{folder}/games", with_origin, by_month_of_time("end_time"))
+        self._log = PartitionedTable(spark, f"{folder}/fetch_log", FETCH_LOG, Partitioning("year", INT))
 
     def games(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
         """The stored games as they are now. With date bounds (see `within_dates`), other months stay shut."""
@@ -74,6 +71,10 @@ class GameStore:
         """Add or replace the log rows of these months."""
         self._log.upsert(fetches, MONTH_KEY, [INCOMING, "fetched_at"])
 
+    def compact(self, months: Collection[str]) -> None:
+        """Rewrite these months (YYYY-MM) of games into few files, after many loads have appended to them."""
+        self._games.overwrite_partitions(self._games.read(self._games.within(months)))
+
 
 def _with_origin(games: DataFrame) -> DataFrame:
     """Games of unknown origin get nulls there, which ranks them below any landed response."""

@@ -1,29 +1,28 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rookery.schemas import TABLES
-
-# Tables that do not exist before the first load.
-_MADE_BY_LOADS = {"games", "fetch_log"}
+from rookery.sources.partitioned import read_if_present
+from rookery.sources.store import GameStore
 
 # A stream works off a backlog in batches of about this size.
 BATCH_BYTES = 64 * 2**30
 
+_KEPT_BY_STORE = {"games": GameStore.games, "fetch_log": GameStore.fetch_log}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Missing games and a missing fetch log read as empty."""
-    try:
-        return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    except AnalysisException as error:
-        if name in _MADE_BY_LOADS and is_missing_path(error):
-            return empty_table(spark, TABLES[name])
-        raise
+    """Read a table with its declared schema.
+
+    If `games` or `fetch_log` is missing, the folder is taken for a game store. So jobs run on what a load
+    wrote, and see empty tables before the first load.
+    """
+    reader, path = spark.read.schema(TABLES[name]), f"{data_dir}/{name}.parquet"
+    if name not in _KEPT_BY_STORE:
+        return reader.parquet(path)
+    table = read_if_present(reader, path)
+    return _KEPT_BY_STORE[name](GameStore(spark, data_dir)) if table is None else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -31,21 +30,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     # A stream's path must be a folder or a pattern; as a pattern it matches a single file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimiser knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A small table of known values. It goes through Arrow, so reading it starts no Python worker."""
-    if not rows:
-        return empty_table(spark, schema)
-    return spark.createDataFrame(pa.table(dict(zip(schema.names, map(list, zip(*rows))))), schema)
-
-
-def is_missing_path(error: AnalysisException) -> bool:
-    """Whether a read failed only because there is nothing at its path."""
-    return error.getCondition() == "PATH_NOT_FOUND"

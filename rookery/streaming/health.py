@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rookery.functions.results import tallies, totals
+from rookery.operators.keys import join_recent
 from rookery.operators.local_time import with_local_time
-from rookery.operators.wearables import join_readings, pulse_readings
-from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, INT, TEXT, record
+from rookery.operators.wearables import PULSE_SECONDS, pulse_readings
+from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, GAME_KEY, INT, TEXT, record
 from rookery.scratch import stage
 from rookery.sources.partitioned import by_month_of_day
 from rookery.streaming.job import StreamJob, first_sightings
-from rookery.streaming.sinks import RunningTotals
+from rookery.streaming.sinks import Journal, RunningTotals
 
 _DAYS = record(username=TEXT, local_day=DATE, n_games=BIGINT, wins=BIGINT, sleep_hours=DOUBLE, entry_id=BIGINT)
+_EVENTS = record(username=TEXT, second=BIGINT, game_id=TEXT, result=TEXT, reading_id=BIGINT, bpm=INT)
 _PAIRS = record(username=TEXT, game_id=TEXT, reading_id=BIGINT, end_time=BIGINT, result=TEXT, bpm=INT)
 
 
@@ -52,11 +54,38 @@ class ResultsWithSleep(StreamJob):
 
 
 class PulsePairs(StreamJob):
-    """Every game paired with each pulse reading of its last ten minutes, each pair written exactly once."""
+    """Every game paired with each pulse reading of its last ten minutes.
+
+    A partner may come at any time, so both sides are kept for good. They are kept in a Parquet journal,
+    which is much cheaper to search than join state. A pair is written by the batch that completes it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._events = Journal(spark, f"{folder}/events", _EVENTS)
+        self._pairs = Journal(spark, f"{folder}/pairs", _PAIRS)
 
     def writer(self, games: DataFrame, heart_readings: DataFrame) -> DataStreamWriter:
-        pairs = join_readings(first_sightings(games), pulse_readings(heart_readings))
-        return pairs.select(*_PAIRS.names).writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+        endings = games.select(*GAME_KEY, F.col("end_time").alias("second"), "result")
+        events = endings.unionByName(pulse_readings(heart_readings), allowMissingColumns=True)
+        return events.dropDuplicates([*GAME_KEY, "reading_id"]).writeStream.foreachBatch(self.write_batch)
+
+    def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        new = self._events.append(events, batch_id)
+        first, last = new.agg(F.min("second"), F.max("second")).first()
+        if first is None:
+            return
+        # With this range, Parquet's statistics rule out the earlier batches that cannot hold a partner.
+        in_reach = F.col("second").between(first - PULSE_SECONDS, last + PULSE_SECONDS)
+        old = self._events.through(batch_id - 1).where(in_reach)
+        self._pairs.append(_pairs(new, new.union(old)).union(_pairs(old, new)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_PAIRS).parquet(f"{self.folder}/pairs")
+        return self._pairs.read()
+
+
+def _pairs(game_events: DataFrame, reading_events: DataFrame) -> DataFrame:
+    is_game = F.col("game_id").isNotNull()
+    games = game_events.where(is_game).select(*GAME_KEY, F.col("second").alias("end_time"), "result")
+    readings = reading_events.where(~is_game).select("username", "reading_id", "second", "bpm")
+    return join_recent(games, readings, "end_time", "second", PULSE_SECONDS).select(*_PAIRS.names)

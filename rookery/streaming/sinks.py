@@ -15,7 +15,7 @@ class Journal:
     """An append-only table with one partition per batch, which a replay of that batch replaces."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = PartitionedTable(spark, path, schema, Partitioning("batch_id", BIGINT), schema.names[:1])
+        self._table = PartitionedTable(spark, path, schema, Partitioning("batch_id", BIGINT))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows and return them as read back."""
@@ -26,6 +26,10 @@ class Journal:
         """The rows of all batches up to and including this one."""
         return self._table.read(F.col("batch_id") <= batch_id)
 
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._table.read()
+
 
 class RunningTotals:
     """Aggregates per `key`, into which each batch's partial aggregates are folded.
@@ -37,7 +41,7 @@ class RunningTotals:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partitioning: Partitioning
     ):
-        self._table = PartitionedTable(spark, path, record(schema, batch_id=BIGINT), partitioning, key)
+        self._table = PartitionedTable(spark, path, record(schema, batch_id=BIGINT), partitioning, key[0])
         self._key = key
 
     def add(self, partials: DataFrame, batch_id: int, *combine: Column) -> None:

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.keys import unique_games
+from rookery.operators.keys import look_up, unique_games
 from rookery.operators.months import partial_months, pending_months, with_player_classes
 from rookery.operators.normalize import TimeClasses, class_list, flatten, is_kept
 from rookery.schemas import DEFAULT_TIME_CLASSES, GAME_KEY, GAME_ORIGIN, MONTH_KEY
@@ -125,9 +125,10 @@ def reload_partial_months(
     classes = class_list(time_classes)
     months = partial_months(store.fetch_log(), run_time or datetime.now(UTC))
     months = stage(months.withColumnRenamed("fetched_at", "logged_at"))
-    load = Load.of(archives.join(months, MONTH_KEY).where(F.col("fetched_at") > F.col("logged_at")), classes)
+    responses = look_up(archives, months, MONTH_KEY, "inner")
+    load = Load.of(responses.where(F.col("fetched_at") > F.col("logged_at")), classes)
 
-    unknown = unique_games(load.games, "year", "month").join(store.games(), GAME_KEY, "left_anti")
+    unknown = unique_games(load.games, "year", "month").join(unique_games(store.games()), GAME_KEY, "left_anti")
     recovered = unknown.groupBy(*MONTH_KEY).count()
     # Staged now, because it compares with the store as it is before the merge.
     report = stage(
@@ -146,4 +147,4 @@ def reload_partial_months(
 
 def _responses_for(months: DataFrame, archives: DataFrame) -> DataFrame:
     """Staging shows Spark how few the months are, so that it can leave the large bodies unshuffled."""
-    return archives.join(stage(months), MONTH_KEY)
+    return look_up(archives, stage(months), MONTH_KEY, "inner")

@@ -5,6 +5,8 @@ import pytest
 
 from rookery.operators import series
 from rookery.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so the tests run in one that is far from UTC.
@@ -30,6 +34,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
 @pytest.fixture
 def tiny_blocks(monkeypatch):
     """Cut series into blocks of a few rows, so that small inputs cross many block borders."""

@@ -102,7 +102,9 @@ def land(folder: Path, **tables: Iterable[dict]) -> str:
     for name, records in tables.items():
         path = folder / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(name, records), path / f"{uuid.uuid4().hex}.parquet")
+        # Written under a name that Spark ignores, so that a running stream never sees half a file.
+        pq.write_table(_arrow(name, records), path / "_landing")
+        (path / "_landing").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -115,8 +117,8 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in columns or frame.columns) for row in records(frame)]
 
 
-def read_records(folder: Path, name: str) -> list[dict]:
-    return pq.read_table(folder / f"{name}.parquet").to_pylist()
+def files_under(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def run_sql(data_dir, sql: str) -> pa.Table:
