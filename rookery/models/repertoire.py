@@ -4,23 +4,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.frames import empty_table
-from rookery.operators.keys import unique_games
-from rookery.schemas import INT, TEXT, record
-from rookery.scratch import checkpoint
+from rookery.operators.keys import look_up, unique_games
+from rookery.operators.series import Series
+from rookery.schemas import BIGINT, DOUBLE, TEXT, record
+from rookery.scratch import checkpoint, stage
 
-# The model is a square matrix over the codes, sent to every task. The standard list has 500 of them.
-MAX_CODES = 4_000
+# Affinities are broadcast as square tiles of at most this many codes; the standard 500 codes fit in one.
+# With more codes, the candidates are scored tile by tile, and a player's own openings share the tile's rows.
+TILE_CODES = 1_000
 
 # Weights and affinities are whole numbers of thousandths and millionths. Their sums are then exact, so the
 # suggestions don't depend on how players are spread over tasks.
 _WEIGHT_UNIT = 1_000
 _AFFINITY_UNIT = 1_000_000
 
-_SUGGESTIONS = record(username=TEXT, place=INT, eco_code=TEXT)
+_CANDIDATES = record(username=TEXT, code=BIGINT, score=DOUBLE)
 
 
 def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
@@ -31,63 +33,80 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
     its share in the player's games, so favourites count more and a busy account counts as one player.
     Ties go to the opening with more players. Repeats count once.
     """
-    played = unique_games(games.where(F.col("eco_code").isNotNull()), "eco_code")
-    repertoires = checkpoint(
-        played.groupBy("username", "eco_code")
-        .count()
-        .groupBy("username")
-        .agg(F.collect_list(F.struct("eco_code", "count")).alias("played"), F.sum("count").alias("n_games"))
-        .select(
-            "username",
-            F.col("played.eco_code").alias("codes"),
-            F.transform("played.count", lambda c: F.ceil(_WEIGHT_UNIT * F.sqrt(c / F.col("n_games")))).alias("weights"),
-        )
+    coded = unique_games(games.where(F.col("eco_code").isNotNull()), "eco_code")
+    played = stage(coded.groupBy("username", "eco_code").count())
+    codes = _numbered_by_popularity(played)
+    repertoires = checkpoint(_repertoires(look_up(played, codes, ["eco_code"])))
+
+    n_codes = codes.count()
+    candidates = empty_table(games.sparkSession, _CANDIDATES)
+    for first in range(0, n_codes, TILE_CODES):
+        tile = range(first, min(first + TILE_CODES, n_codes))
+        candidates = candidates.union(_best_of_tile(repertoires, tile, min(n_codes, TILE_CODES), n))
+
+    place = F.row_number().over(Window.partitionBy("username").orderBy(F.desc("score"), "code"))
+    best = candidates.withColumn("place", place).where(F.col("place") <= n)
+    return look_up(best, codes, ["code"]).select("username", "place", "eco_code")
+
+
+def _numbered_by_popularity(played: DataFrame) -> DataFrame:
+    """Each `eco_code` with a number, `code`, that is 0 for the one with the most players."""
+    audiences = played.groupBy("eco_code").agg((-F.count("*")).alias("minus_players"))
+    return Series.of(audiences, [], ["minus_players", "eco_code"]).rows.selectExpr("eco_code", "position AS code")
+
+
+def _repertoires(played: DataFrame) -> DataFrame:
+    """One row per player with their `codes` and `weights`: an entry per opening, however many games."""
+    entries = F.collect_list(F.struct("code", "count")).alias("entries")
+    weights = F.transform("entries.count", lambda count: F.ceil(_WEIGHT_UNIT * F.sqrt(count / F.col("n_games"))))
+    return (
+        played.groupBy("username")
+        .agg(entries, F.sum("count").alias("n_games"))
+        .select("username", F.col("entries.code").alias("codes"), weights.alias("weights"))
     )
-    codes = _codes_by_popularity(repertoires)
-    if codes.empty:
-        return empty_table(games.sparkSession, _SUGGESTIONS)
 
-    # The task functions are local so that they travel with the job; executors need not have this package.
-    def weight_matrix(batch: pd.DataFrame) -> np.ndarray:
-        weights = np.zeros((len(batch), len(codes)))
-        players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
-        openings = codes.get_indexer(np.concatenate(batch["codes"].array))
-        weights[players, openings] = np.concatenate(batch["weights"].array)
-        return weights
 
-    def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(codes), len(codes)))
-        for weights in map(weight_matrix, batches):
-            total += weights.T @ np.sign(weights)
-        source, target = total.nonzero()
-        yield pd.DataFrame({"source": source, "target": target, "weight": total[source, target]})
+def _best_of_tile(repertoires: DataFrame, tile: range, n_rows: int, n: int) -> DataFrame:
+    """Each player's `n` best untried codes among those of `tile`.
 
-    partial_sums = repertoires.mapInPandas(overlaps, "source int, target int, weight double")
-    affinity = games.sparkSession.sparkContext.broadcast(_affinities(partial_sums, len(codes)))
+    The task functions are local so that they travel with the job; executors need not have this package.
+    """
 
-    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def matrices(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """A row per player: the weights of their openings, and which of the tile's codes they have tried."""
+        players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
+        codes = np.concatenate(batch["codes"].array)
+        weights, tried = np.zeros((len(batch), n_rows)), np.zeros((len(batch), len(tile)))
+        np.add.at(weights, (players, codes % n_rows), np.concatenate(batch["weights"].array))
+        inside = (codes >= tile.start) & (codes < tile.stop)
+        tried[players[inside], codes[inside] - tile.start] = 1
+        return weights, tried
+
+    def partial_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The weight of each opening's players who have tried each code, and in a last column of them all."""
+        total = np.zeros((n_rows, len(tile) + 1))
+        for weights, tried in map(matrices, batches):
+            total += np.column_stack([weights.T @ tried, weights.sum(axis=0)])
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "weight": total.flat[cells]})
+
+    sums = repertoires.mapInPandas(partial_overlaps, "cell int, weight double").groupBy("cell").sum("weight")
+    overlap = np.zeros((n_rows, len(tile) + 1))
+    overlap.put(*map(np.asarray, sums.toArrow().columns))
+    # One more player in every audience damps the affinities of rarely played openings.
+    shares = overlap[:, :-1] / (overlap[:, -1:] + _WEIGHT_UNIT)
+    affinity = repertoires.sparkSession.sparkContext.broadcast(np.rint(_AFFINITY_UNIT * shares))
+
+    def best_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            weights = weight_matrix(batch)
-            scores = np.where(weights > 0, -1.0, weights @ affinity.value)
+            weights, tried = matrices(batch)
+            scores = np.where(tried, -1.0, weights @ affinity.value)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            player, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            names = batch["username"].to_numpy()[player]
-            yield pd.DataFrame({"username": names, "place": place + 1, "eco_code": codes[best[player, place]]})
-
-    return repertoires.mapInPandas(suggest, _SUGGESTIONS)
-
-
-def _codes_by_popularity(repertoires: DataFrame) -> pd.Index:
-    audiences = repertoires.select(F.explode("codes").alias("code")).groupBy("code").count()
-    codes = audiences.orderBy(F.desc("count"), "code").take(MAX_CODES + 1)
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"The games have more than {MAX_CODES} opening codes; clean eco_code first.")
-    return pd.Index([row.code for row in codes])
-
-
-def _affinities(partial_sums: DataFrame, n_codes: int) -> np.ndarray:
-    source, target, weight = map(np.asarray, partial_sums.groupBy("source", "target").sum("weight").toArrow().columns)
-    overlap = np.zeros((n_codes, n_codes))
-    overlap[source, target] = weight
-    # The diagonal is each opening's whole audience. One more player there damps rarely played openings.
-    return np.rint(_AFFINITY_UNIT * overlap / (overlap.diagonal()[:, None] + _WEIGHT_UNIT))
+            found = {
+                "username": np.repeat(batch["username"].to_numpy(), best.shape[1]),
+                "code": best.ravel() + tile.start,
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+            yield pd.DataFrame(found)
+
+    return repertoires.mapInPandas(best_codes, _CANDIDATES).where(F.col("score") >= 0)

@@ -36,7 +36,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     neighbouring aggregation shares the join's partitioning, as one by player would. Joining on a hash of
     the key as well gives the join a partitioning of its own, so the split always happens.
     """
-    key_hash = F.xxhash64(*key)
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
     joined = rows.withColumn("key_hash", key_hash).join(
         table.withColumn("key_hash", key_hash), [*key, "key_hash"], how
     )

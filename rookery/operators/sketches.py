@@ -10,7 +10,8 @@ from rookery.functions.numbers import band
 from rookery.functions.results import tallies, totals
 from rookery.operators.opponents import opponent_name
 
-# 2^14 registers give a standard error of 0.8%.
+# A theta sketch keeps the 2^14 least hashes: exact up to that many, a standard error of 0.8% beyond, and
+# the same estimate whatever the order of the rows.
 _DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most 1 / 2,000 of the group.
 _QUANTILE_ACCURACY = 2_000
@@ -26,10 +27,10 @@ def distinct_opponents(games: DataFrame) -> DataFrame:
     cells = (
         games.where(F.col("opponent") != "")
         .groupBy(times.month_number_of(F.col("end_time")).alias("month"), "time_class")
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(opponent_name(), _DISTINCT_PRECISION).alias("met"))
+        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg(opponent_name(), _DISTINCT_PRECISION).alias("met"))
         .withColumn("end_month", times.month_label(F.col("month")))
     )
-    n_opponents = F.hll_sketch_estimate(F.hll_union_agg("met")).alias("n_opponents")
+    n_opponents = F.theta_sketch_estimate(F.theta_union_agg("met", _DISTINCT_PRECISION)).alias("n_opponents")
     return cells.cube("end_month", "time_class").agg(*totals("n_rows"), n_opponents).fillna("all")
 
 

@@ -9,6 +9,7 @@ from rookery.operators import audit, months
 from rookery.plans.inputs import RUN_TIME, edition_folder, open_store, output_folder
 from rookery.plans.parsing import archive_months
 from rookery.schemas import DEFAULT_TIME_CLASSES
+from rookery.scratch import stage
 from rookery.sources.store import GameStore
 from rookery.sources.tables import read_table
 from rookery.workflows import ingest, reports
@@ -23,7 +24,7 @@ def pending_months(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 def ingest_run_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """For each pending month, whether it would load and with how many games, or why it would fail."""
     archives = read_table(spark, data_dir, "monthly_archives")
-    return audit.load_preview(pending_months(spark, data_dir, run_time), archives)
+    return audit.load_preview(stage(pending_months(spark, data_dir, run_time)), archives)
 
 
 def first_ingest(

@@ -105,6 +105,10 @@ def test_a_bad_element_keeps_its_place_and_its_neighbours(spark):
     ]
 
 
+def test_a_repeated_key_keeps_its_last_value(spark):
+    assert tuples(parsed(spark, ['{"fen": "first", "fen": "last"}']), "fen") == [("last",)]
+
+
 def test_listed_months_skip_junk_entries_and_failed_lists(spark):
     entries = ["a/2024/03/", "2024/3", "a/1/99", None, 7, "a/2024/03\n", "a/2024/+4", "a/1234567890/1", "2024"]
     lists = [archive_list(1, json.dumps({"archives": entries})), archive_list(2, [(2020, 1)], status=500)]

@@ -131,7 +131,9 @@ def test_predictions_do_not_see_the_answers(spark, awkward, awkward_dir, tmp_pat
     assert_same_rows(*(tuples(job(spark, d), "username", "game_id", prediction) for d in (altered_dir, awkward_dir)))
 
 
-def test_recommendations_follow_a_players_own_circle_and_stop_when_codes_run_out(spark):
+@pytest.mark.parametrize("tile_codes", [3, 1_000])
+def test_recommendations_follow_a_players_own_circle_and_stop_when_codes_run_out(spark, monkeypatch, tile_codes):
+    monkeypatch.setattr(repertoire, "TILE_CODES", tile_codes)
     repertoires = {f"many{i}": ["A00", "A01"] for i in range(9)} | {"few": ["E10", "E11"], "new": ["E10"]}
     games = [game(code, name, eco_code=code) for name, codes in repertoires.items() for code in codes]
     suggested = repertoire.recommend_openings(table(spark, "games", [*games, game(1, "none", eco_code=None)]))

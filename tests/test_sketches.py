@@ -26,6 +26,10 @@ def test_distinct_opponents(spark, awkward):
     estimates = {(month, time_class): rest for month, time_class, *rest in tuples(sketches.distinct_opponents(games))}
     assert estimates == {group: [len(names), pytest.approx(len(set(names)), rel=0.03)] for group, names in met.items()}
 
+    for rearranged in (games.union(games), games.orderBy("opponent").coalesce(1)):
+        again = tuples(sketches.distinct_opponents(rearranged))
+        assert all(n_opponents == estimates[month, time_class][1] for month, time_class, _, n_opponents in again)
+
 
 def test_accuracy_quantiles(spark, awkward):
     games = with_bulk(spark, awkward, "int(id % 401) AS my_rating", "float(sqrt(pmod(hash(id), 10000))) AS my_accuracy")
