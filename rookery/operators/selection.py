@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from rookery.schemas import GAME_ORDER
 
-_OLDEST_FIRST = [*GAME_ORDER, "username"]
-
 
 def matching(games: DataFrame, **values: str | None) -> DataFrame:
     """The rows whose columns equal the given values exactly. None switches a filter off; '' is a value."""
@@ -41,7 +39,9 @@ def select_games(
     """The games that pass all given filters, oldest first. The bulky game text is read only on request."""
     chosen = matching(games, username=username, time_class=time_class, color=color, result=result)
     chosen = chosen.where(within_dates(start_date, end_date))
-    return (chosen if include_pgn else chosen.drop("pgn")).orderBy(*_OLDEST_FIRST)
+    # Only exact copies tie on the first three keys. The fourth lets the sort spread a mass of them over tasks.
+    oldest_first = [*GAME_ORDER, "username", F.spark_partition_id()]
+    return (chosen if include_pgn else chosen.drop("pgn")).orderBy(*oldest_first)
 
 
 def rating_history(games: DataFrame, time_class: str = "rapid") -> DataFrame:

@@ -17,7 +17,7 @@ from rookery.frames import literal_table
 from rookery.schemas import BIGINT, INT, record
 from rookery.scratch import checkpoint
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 
 @dataclass(frozen=True)

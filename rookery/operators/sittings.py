@@ -12,40 +12,33 @@ from rookery.schemas import GAME_ORDER
 MAX_PAUSE = 3_600
 
 
-def spans(games: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """Fold distinct games into one span per player and time slot of `max_pause` seconds.
+def sittings(games: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
+    """One row per sitting, numbered from 1 for each player, with its times, tallies and last result.
 
-    Games in one slot always share a sitting. So sittings can be cut from spans, and a player has at most
-    one span per slot (8,784 a year by default) however many games they play.
+    Games in the same time slot of `max_pause` seconds always share a sitting. So they are folded to slots
+    first, and the window sees at most one row per slot (8,784 a year by default) however busy the player.
     """
-    return games.groupBy("username", F.floor(F.col("end_time") / max_pause).alias("slot")).agg(
-        F.min("end_time").alias("first_end_time"),
-        F.max("end_time").alias("last_end_time"),
-        *tallies(),
-        F.max_by("result", F.struct(*GAME_ORDER)).alias("last_result"),
+    slots = (
+        unique_games(games, "end_time", "result")
+        .groupBy("username", F.floor(F.col("end_time") / max_pause).alias("slot"))
+        .agg(
+            F.min("end_time").alias("first_end_time"),
+            F.max("end_time").alias("last_end_time"),
+            *tallies(),
+            F.max_by("result", F.struct(*GAME_ORDER)).alias("last_result"),
+        )
     )
-
-
-def span_totals() -> list[Column]:
-    """The aggregates that unite several spans' times and tallies."""
-    first, last = F.min("first_end_time"), F.max("last_end_time")
-    return [first.alias("first_end_time"), last.alias("last_end_time"), *totals(*TALLIES)]
-
-
-def with_session_number(slots: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """Add to each span the number of its sitting, counted from 1 for each player."""
     by_slot = Window.partitionBy("username").orderBy("slot")
     opens = _opens_sitting("first_end_time", "last_end_time", by_slot, max_pause)
-    return slots.withColumn("session_number", F.count_if(opens).over(by_slot))
-
-
-def sittings(games: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """One row per sitting, with its times, tallies and last result."""
-    slots = spans(unique_games(games, "end_time", "result"), max_pause)
     return (
-        with_session_number(slots, max_pause)
+        slots.withColumn("session_number", F.count_if(opens).over(by_slot))
         .groupBy("username", "session_number")
-        .agg(*span_totals(), F.max_by("last_result", "slot").alias("last_result"))
+        .agg(
+            F.min("first_end_time").alias("first_end_time"),
+            F.max("last_end_time").alias("last_end_time"),
+            *totals(*TALLIES),
+            F.max_by("last_result", "slot").alias("last_result"),
+        )
     )
 
 

@@ -67,6 +67,9 @@ GAMES = record(
 # Where a loaded game came from. Of two versions of a game, the one with the greater origin is newer.
 GAME_ORIGIN = record(fetched_at=BIGINT, archive_id=BIGINT, game_index=INT)
 
+# As much of a game as the streams that follow results need to remember.
+GAME_RESULTS = record(username=TEXT, game_id=TEXT, end_time=BIGINT, result=TEXT)
+
 FETCH_LOG = record(username=TEXT, year=INT, month=INT, fetched_at=BIGINT)
 
 TABLES = {

@@ -1,11 +1,15 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.schemas import TABLES
 from rookery.sources.partitioned import read_if_present
 from rookery.sources.store import GameStore
 
+logger = logging.getLogger(__name__)
+
 # A stream works off a backlog in batches of about this size.
 BATCH_BYTES = 64 * 2**30
 
@@ -22,7 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in _KEPT_BY_STORE:
         return reader.parquet(path)
     table = read_if_present(reader, path)
-    return _KEPT_BY_STORE[name](GameStore(spark, data_dir)) if table is None else table
+    if table is None:
+        table = _KEPT_BY_STORE[name](GameStore(spark, data_dir))
+        if not table.inputFiles():
+            logger.warning("%s has no %s yet; reading an empty table.", data_dir, name)
+    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

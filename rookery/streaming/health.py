@@ -1,4 +1,8 @@
-"""Games joined with health data, where either side may arrive first."""
+"""Games joined with health data, where either side may arrive first.
+
+Each job unites its two streams into one, so that a single checkpoint covers both and a batch can bring
+rows of either. The games are the rows that have a `game_id`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +12,13 @@ from rookery.functions.results import tallies, totals
 from rookery.operators.keys import join_recent
 from rookery.operators.local_time import with_local_time
 from rookery.operators.wearables import PULSE_SECONDS, pulse_readings
-from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, GAME_KEY, INT, TEXT, record
-from rookery.scratch import stage
+from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, GAME_RESULTS, INT, TEXT, record
 from rookery.sources.partitioned import by_month_of_day
-from rookery.streaming.job import StreamJob, first_sightings
-from rookery.streaming.sinks import Journal, RunningTotals
+from rookery.streaming.job import StreamJob
+from rookery.streaming.sinks import Journal, RunningTotals, time_span
 
 _DAYS = record(username=TEXT, local_day=DATE, n_games=BIGINT, wins=BIGINT, sleep_hours=DOUBLE, entry_id=BIGINT)
-_EVENTS = record(username=TEXT, second=BIGINT, game_id=TEXT, result=TEXT, reading_id=BIGINT, bpm=INT)
+_READINGS = record(username=TEXT, reading_id=BIGINT, second=BIGINT, bpm=INT)
 _PAIRS = record(username=TEXT, game_id=TEXT, reading_id=BIGINT, end_time=BIGINT, result=TEXT, bpm=INT)
 
 
@@ -28,21 +31,19 @@ class ResultsWithSleep(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self._players = players
+        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
         self._days = RunningTotals(spark, f"{folder}/days", _DAYS, DAY_KEY, by_month_of_day("local_day"))
 
     def writer(self, games: DataFrame, uploads: DataFrame) -> DataStreamWriter:
         entries = uploads.where(F.col("local_day").isNotNull()).select(*DAY_KEY, "entry_id", "sleep_hours")
-        events = first_sightings(games).unionByName(entries, allowMissingColumns=True)
-        return events.writeStream.foreachBatch(self.write_batch)
+        return _unite(games, entries).writeStream
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        # A stateful query runs without adaptive execution, which the zone lookup needs for a busy account.
-        events = stage(events, self.spark)
-        is_game = F.col("game_id").isNotNull()
-        games = with_local_time(events.where(is_game), self._players)
-        played = games.groupBy(*DAY_KEY).agg(*tallies("n_games", "wins"))
+        games, entries = _separate(events)
+        new_games = with_local_time(self._games.append_unseen(games, batch_id, "end_time"), self._players)
+        played = new_games.groupBy(*DAY_KEY).agg(*tallies("n_games", "wins"))
         self._days.add(
-            played.unionByName(events.where(~is_game), allowMissingColumns=True),
+            played.unionByName(entries, allowMissingColumns=True),
             batch_id,
             *totals("n_games", "wins"),
             F.max_by("sleep_hours", "entry_id").alias("sleep_hours"),
@@ -56,36 +57,41 @@ class ResultsWithSleep(StreamJob):
 class PulsePairs(StreamJob):
     """Every game paired with each pulse reading of its last ten minutes.
 
-    A partner may come at any time, so both sides are kept for good. They are kept in a Parquet journal,
-    which is much cheaper to search than join state. A pair is written by the batch that completes it.
+    A partner may come at any time, so both sides are kept for good. They are kept in Parquet journals,
+    which are much cheaper to search than join state. A pair is written by the batch that completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Journal(spark, f"{folder}/events", _EVENTS)
+        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
+        self._readings = Journal(spark, f"{folder}/readings", _READINGS)
         self._pairs = Journal(spark, f"{folder}/pairs", _PAIRS)
 
     def writer(self, games: DataFrame, heart_readings: DataFrame) -> DataStreamWriter:
-        endings = games.select(*GAME_KEY, F.col("end_time").alias("second"), "result")
-        events = endings.unionByName(pulse_readings(heart_readings), allowMissingColumns=True)
-        return events.dropDuplicates([*GAME_KEY, "reading_id"]).writeStream.foreachBatch(self.write_batch)
+        return _unite(games, pulse_readings(heart_readings)).writeStream
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        new = self._events.append(events, batch_id)
-        first, last = new.agg(F.min("second"), F.max("second")).first()
-        if first is None:
-            return
-        # With this range, Parquet's statistics rule out the earlier batches that cannot hold a partner.
-        in_reach = F.col("second").between(first - PULSE_SECONDS, last + PULSE_SECONDS)
-        old = self._events.through(batch_id - 1).where(in_reach)
-        self._pairs.append(_pairs(new, new.union(old)).union(_pairs(old, new)), batch_id)
+        games, readings = _separate(events)
+        new_games = self._games.append_unseen(games, batch_id, "end_time")
+        new_readings = self._readings.append_unseen(readings, batch_id, "second")
+
+        near_new_games = F.col("second").between(*time_span(new_games, "end_time", PULSE_SECONDS))
+        near_new_readings = F.col("end_time").between(*time_span(new_readings, "second", PULSE_SECONDS))
+        of_new_games = _pairs(new_games, self._readings.through(batch_id).where(near_new_games))
+        of_old_games = _pairs(self._games.through(batch_id - 1).where(near_new_readings), new_readings)
+        self._pairs.append(of_new_games.union(of_old_games), batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
 
-def _pairs(game_events: DataFrame, reading_events: DataFrame) -> DataFrame:
-    is_game = F.col("game_id").isNotNull()
-    games = game_events.where(is_game).select(*GAME_KEY, F.col("second").alias("end_time"), "result")
-    readings = reading_events.where(~is_game).select("username", "reading_id", "second", "bpm")
+def _unite(games: DataFrame, others: DataFrame) -> DataFrame:
+    return games.select(*GAME_RESULTS.names).unionByName(others, allowMissingColumns=True)
+
+
+def _separate(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return events.where(F.col("game_id").isNotNull()), events.where(F.col("game_id").isNull())
+
+
+def _pairs(games: DataFrame, readings: DataFrame) -> DataFrame:
     return join_recent(games, readings, "end_time", "second", PULSE_SECONDS).select(*_PAIRS.names)

@@ -27,7 +27,7 @@ class ArchiveIngest(StreamJob):
 
     def writer(self, archives: DataFrame) -> DataStreamWriter:
         kept = unnest_archives(archives).where(is_kept(self._time_classes))
-        return flatten(kept, carry=GAME_ORIGIN.names).writeStream.foreachBatch(self.write_batch)
+        return flatten(kept, carry=GAME_ORIGIN.names).writeStream
 
     def write_batch(self, games: DataFrame, batch_id: int) -> None:
         self._store.upsert_newer_games(stage(games, self.spark))

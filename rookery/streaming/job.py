@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rookery.schemas import GAME_KEY
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under `folder`, and resumes from there when restarted."""
@@ -17,7 +15,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
-        """The streaming query, short of its checkpoint and trigger."""
+        """The stream whose batches go to `write_batch`."""
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Update the stored tables. After a failure, this is called again with the same batch and id."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -33,10 +35,5 @@ class StreamJob(ABC):
         return self._start(inputs, processingTime=every)
 
     def _start(self, inputs: tuple[DataFrame, ...], **trigger: bool | str) -> StreamingQuery:
-        writer = self.writer(*inputs).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
-
-
-def first_sightings(games: DataFrame) -> DataFrame:
-    """Key, `end_time` and `result` of each game the first time a stream delivers it. State holds only keys."""
-    return games.select(*GAME_KEY, "end_time", "result").dropDuplicates(GAME_KEY)
+        writer = self.writer(*inputs).foreachBatch(self.write_batch)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

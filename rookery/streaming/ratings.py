@@ -31,7 +31,7 @@ class LatestRatings(StreamJob):
             .agg(latest.alias("latest"), F.max("my_rating").alias("peak_rating"))
             .select(*SERIES_KEY, "latest.*", "peak_rating")
         )
-        return ratings.writeStream.outputMode("update").foreachBatch(self.write_batch)
+        return ratings.writeStream.outputMode("update")
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         self._table.upsert(stage(changed, self.spark), SERIES_KEY)

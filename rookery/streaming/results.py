@@ -64,7 +64,7 @@ class HourlyResults(CorrectableTallies):
 
     def writer(self, incoming: DataFrame) -> DataStreamWriter:
         versions = incoming.select(*GAME_KEY, F.col("arrival_id").alias("version"), "result", *self._groups)
-        return versions.writeStream.foreachBatch(self.write_batch)
+        return versions.writeStream
 
     def result(self) -> DataFrame:
         return super().result().select("*", win_rate())
@@ -80,4 +80,4 @@ class DailyResults(CorrectableTallies):
         games = flatten(parse_payloads(payloads).where(is_kept()), carry=["payload_id"])
         day = times.day_of(F.col("end_time")).alias("utc_day")
         versions = games.select(*GAME_KEY, F.col("payload_id").alias("version"), "result", day)
-        return versions.writeStream.foreachBatch(self.write_batch)
+        return versions.writeStream

@@ -1,25 +1,22 @@
 """Sittings and losing streaks, which depend on the order of games and so can be undone by a late one.
 
-Spark's state drops repeated games. The new ones go to a journal, from which each batch works out again
-only what it can have changed.
+New games go to a journal. From it, each batch works out again only what it can have changed: the rows of
+its own players, from their earliest new game on.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rookery.functions.results import TALLIES
 from rookery.operators import sittings, streaks
 from rookery.operators.keys import look_up
-from rookery.schemas import BIGINT, GAME_KEY, GAME_ORDER, TEXT, record
+from rookery.schemas import BIGINT, GAME_KEY, GAME_ORDER, GAME_RESULTS, TEXT, record
+from rookery.scratch import stage
 from rookery.sources.partitioned import PartitionedTable, by_month_of_time
-from rookery.streaming.job import StreamJob, first_sightings
+from rookery.streaming.job import StreamJob
 from rookery.streaming.sinks import Journal, replace_rows
 
-_TIMES = record(username=TEXT, first_end_time=BIGINT, last_end_time=BIGINT)
-_SPANS = record(_TIMES, slot=BIGINT, **dict.fromkeys(TALLIES, BIGINT))
-_SITTINGS = record(_TIMES, n_games=BIGINT, wins=BIGINT)
-_RESULTS = record(username=TEXT, game_id=TEXT, end_time=BIGINT, result=TEXT)
+_SITTINGS = record(username=TEXT, first_end_time=BIGINT, last_end_time=BIGINT, n_games=BIGINT, wins=BIGINT)
 _ALERTS = record(username=TEXT, game_id=TEXT, end_time=BIGINT, streak_start=BIGINT)
 
 
@@ -28,21 +25,21 @@ class Sittings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._spans = Journal(spark, f"{folder}/spans", _SPANS)
+        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
         self._table = PartitionedTable(spark, f"{folder}/sittings", _SITTINGS, by_month_of_time("first_end_time"))
 
     def writer(self, games: DataFrame) -> DataStreamWriter:
-        return first_sightings(games).writeStream.foreachBatch(self.write_batch)
+        return games.select(*GAME_RESULTS.names).writeStream
 
     def write_batch(self, games: DataFrame, batch_id: int) -> None:
-        active = self._spans.append(sittings.spans(games), batch_id).select("username").distinct()
-        spans = self._spans.through(batch_id).join(active, "username", "left_semi")
-        slots = spans.groupBy("username", "slot").agg(*sittings.span_totals())
-        current = (
-            sittings.with_session_number(slots).groupBy("username", "session_number").agg(*sittings.span_totals())
-        )
-        stored = self._table.read().join(active, "username", "left_semi")
-        replace_rows(self._table, stored, current, ["username", "first_end_time"])
+        earliest = _earliest(self._games.append_unseen(games, batch_id, "end_time"), "end_time")
+        reopened = _since(self._table.read(), earliest, "last_end_time", slack=sittings.MAX_PAUSE)
+        # A reopened sitting is cut again from its own start, which can lie before the earliest new game.
+        starts = stage(_earliest(earliest.union(reopened.select("username", "first_end_time")), "since"))
+
+        history = self._games.through(batch_id).where(F.col("end_time") >= starts.agg(F.min("since")).first()[0])
+        current = sittings.sittings(_since(history, starts, "end_time"))
+        replace_rows(self._table, reopened, current, ["username", "first_end_time"])
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -53,28 +50,34 @@ class LosingStreakAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._results = Journal(spark, f"{folder}/results", _RESULTS)
+        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
         self._table = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_month_of_time("end_time"))
 
     def writer(self, games: DataFrame) -> DataStreamWriter:
-        return first_sightings(games).writeStream.foreachBatch(self.write_batch)
+        return games.select(*GAME_RESULTS.names).writeStream
 
     def write_batch(self, games: DataFrame, batch_id: int) -> None:
-        arrived = self._results.append(games, batch_id)
-        earliest = arrived.groupBy("username").agg(F.min("end_time").alias("changed_from"))
-        is_open = F.col("end_time") >= F.col("changed_from")
+        earliest = stage(_earliest(self._games.append_unseen(games, batch_id, "end_time"), "end_time"))
+        history = look_up(self._games.through(batch_id), earliest, ["username"], "inner")
+        is_settled = F.col("end_time") < F.col("since")
 
-        # Alerts before a player's earliest new game stand, and later ones depend on only a few games before it.
-        history = look_up(self._results.through(batch_id), earliest, ["username"], "inner")
+        # An alert depends on only a few games before it. Spark picks those before it shuffles.
         newest_first = Window.partitionBy("username").orderBy(*map(F.desc, GAME_ORDER))
-        settled = history.where(~is_open).withColumn("recency", F.row_number().over(newest_first))
+        settled = history.where(is_settled).withColumn("recency", F.row_number().over(newest_first))
         lead_in = settled.where(F.col("recency") <= streaks.ALERT_LOSSES).drop("recency")
-        alerts = streaks.losing_streak_alerts(history.where(is_open).unionByName(lead_in))
 
-        stored, current = (
-            look_up(rows, earliest, ["username"], "inner").where(is_open) for rows in (self._table.read(), alerts)
-        )
+        alerts = streaks.losing_streak_alerts(history.where(~is_settled).union(lead_in))
+        stored, current = (_since(rows, earliest, "end_time") for rows in (self._table.read(), alerts))
         replace_rows(self._table, stored, current, GAME_KEY)
 
     def result(self) -> DataFrame:
         return self._table.read()
+
+
+def _earliest(rows: DataFrame, time: str) -> DataFrame:
+    return rows.groupBy("username").agg(F.min(time).alias("since"))
+
+
+def _since(rows: DataFrame, earliest: DataFrame, time: str, slack: int = 0) -> DataFrame:
+    """The rows of the players in `earliest` whose `time` is no more than `slack` before their `since`."""
+    return look_up(rows, earliest, ["username"], "inner").where(F.col(time) >= F.col("since") - slack)

@@ -22,6 +22,15 @@ class Journal:
         self._table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
         return self._table.read(F.col("batch_id") == batch_id)
 
+    def append_unseen(self, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
+        """Like `append`, but without repeated rows and copies of earlier batches' rows. No value may be null."""
+        rows = rows.select(*self._table.schema.names).distinct()
+        if batch_id > 0:
+            earlier = self.through(batch_id - 1).where(F.col(time).between(*time_span(rows, time)))
+            # The semi join comes first so that a small batch is broadcast and the journal only scanned.
+            rows = rows.join(earlier.join(rows, rows.columns, "left_semi"), rows.columns, "left_anti")
+        return self.append(rows, batch_id)
+
     def through(self, batch_id: int) -> DataFrame:
         """The rows of all batches up to and including this one."""
         return self._table.read(F.col("batch_id") <= batch_id)
@@ -60,6 +69,14 @@ class RunningTotals:
         return self._table.read().drop("batch_id")
 
 
+def time_span(rows: DataFrame, time: str, margin: int = 0) -> tuple[int | None, int | None]:
+    """The least and greatest `time`, widened by `margin`.
+
+    As a filter on a journal, it lets Parquet's statistics rule out the batches of other periods unread.
+    """
+    return tuple(rows.agg(F.min(time) - margin, F.max(time) + margin).first())
+
+
 def replace_rows(table: PartitionedTable, old: DataFrame, new: DataFrame, key: Sequence[str]) -> None:
     """Put `new` in place of the stored rows `old`, rewriting only the partitions in which the two differ."""
     columns = table.schema.names
