@@ -20,6 +20,17 @@ def won() -> Column:
     return F.col("result") == "win"
 
 
+def rating_lead() -> Column:
+    """The player's rating minus the opponent's; null unless both are known."""
+    mine, theirs = F.col("my_rating"), F.col("opponent_rating")
+    return F.when((mine > 0) & (theirs > 0), mine - theirs)
+
+
+def expected_points(lead: Column) -> Column:
+    """The points per game, from 0 to 1, that Elo's formula expects of a player with this rating lead."""
+    return 1 / (1 + F.pow(10.0, -lead / 400))
+
+
 def tallies(*names: str) -> list[Column]:
     """Aggregates over games for the given `TALLIES`, or for all four."""
     return [_tally(name).alias(name) for name in names or TALLIES]

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.results import totals, won
+from rookery.functions.results import expected_points, rating_lead, totals, won
 from rookery.schemas import FACTORS
 
-_OUTCOMES = ("won", "accuracy")
+_OUTCOMES = ("won", "surprise", "accuracy")
 _WEEK_KEY = ["username", "week"]
 # What is kept of each measure per week. These add up, so a spell's and a player's follow from the weeks'.
 _PARTS = {"n": "count({})", "sum": "sum(double({}))", "squares": "sum(pow(double({}), 2))"}
+# A variance below this is rounding noise around a constant.
+_NO_VARIANCE = 1e-9
 
 
 def unusual_spells(
@@ -25,22 +27,22 @@ def unusual_spells(
     """One row per run of unusual weeks, with how the health figures differed from the player's other days.
 
     A week, Monday to Sunday in local time, is compared with all the player's other weeks. It is unusual
-    if its win rate or its accuracy is `min_score` standard errors off, it has `min_games` games, and the
-    other weeks have `min_usual_games`. Neighbouring weeks that are off in the same direction make one
-    spell, whose `form` is `hot` or `cold`, and whose `score` is that of its most unusual week.
+    if its accuracy or its results, allowing for the opponents' ratings, are `min_score` standard errors
+    off, judging by at least `min_games` games against `min_usual_games`. Neighbouring weeks that are
+    off in the same direction make one spell, whose `form` is `hot` or `cold`, and whose `score` is that of
+    its most unusual week.
 
     Games must be distinct and have their `local_day`. The windows hold one row per week of the calendar.
     """
     measures = [*_OUTCOMES, *names]
     parts = [f"{measure}_{part}" for measure in measures for part in _PARTS]
-    played = games.withColumns({"won": won(), "accuracy": F.col("my_accuracy")})
+    played = games.withColumns({"won": won(), "surprise": _surprise(), "accuracy": F.col("my_accuracy")})
     weeks = _weekly(played, _OUTCOMES).join(_weekly(factors, names), _WEEK_KEY, "full").fillna(0)
     weeks = weeks.selectExpr("*", *(f"sum({part}) OVER (PARTITION BY username) AS all_{part}" for part in parts))
 
-    by_result, by_accuracy = (F.coalesce(_standard_score(name), F.lit(0.0)) for name in _OUTCOMES)
+    by_result, by_accuracy = (_standard_score(name, min_games, min_usual_games) for name in ("surprise", "accuracy"))
     unusual = (
-        weeks.where((F.col("won_n") >= min_games) & (F.expr("all_won_n - won_n") >= min_usual_games))
-        .withColumn("score", F.when(F.abs(by_result) >= F.abs(by_accuracy), by_result).otherwise(by_accuracy))
+        weeks.withColumn("score", F.when(F.abs(by_result) >= F.abs(by_accuracy), by_result).otherwise(by_accuracy))
         .where(F.abs("score") >= min_score)
         .withColumn("form", F.when(F.col("score") > 0, "hot").otherwise("cold"))
     )
@@ -48,12 +50,13 @@ def unusual_spells(
     place = F.row_number().over(Window.partitionBy("username", "form").orderBy("week"))
     spells = (
         unusual.withColumn("spell", F.date_sub("week", 7 * place))
-        .groupBy("username", "form", "spell", *(f"all_{part}" for part in parts))
+        .groupBy("username", "form", "spell")
         .agg(
             F.min("week").alias("first_day"),
             F.date_add(F.max("week"), 6).alias("last_day"),
             F.max_by("score", F.abs("score")).alias("score"),
             *totals(*parts),
+            *(F.max(f"all_{part}").alias(f"all_{part}") for part in parts),
         )
     )
     return spells.select(
@@ -71,6 +74,12 @@ def unusual_spells(
     )
 
 
+def _surprise() -> Column:
+    """A game's points minus those that the ratings promised. Without both ratings the odds are even."""
+    points = F.when(won(), 1.0).when(F.col("result") == "draw", 0.5).otherwise(0.0)
+    return points - expected_points(F.coalesce(rating_lead(), F.lit(0)))
+
+
 def _weekly(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     sums = [F.expr(f"{sql.format(name)} AS {name}_{part}") for name in measures for part, sql in _PARTS.items()]
     return rows.groupBy("username", F.trunc("local_day", "week").alias("week")).agg(*sums)
@@ -84,9 +93,10 @@ def _usual(name: str) -> Column:
     return F.expr(f"try_divide(all_{name}_sum - {name}_sum, all_{name}_n - {name}_n)")
 
 
-def _standard_score(name: str) -> Column:
-    """How many standard errors the week's mean lies from that of the player's other games."""
+def _standard_score(name: str, min_games: int, min_usual_games: int) -> Column:
+    """How many standard errors the week's mean lies from that of the other weeks; 0 if that can't be told."""
     n, n_all = F.col(f"{name}_n").cast("double"), F.col(f"all_{name}_n")
     variance = F.try_divide(f"all_{name}_squares", n_all) - F.try_divide(f"all_{name}_sum", n_all) ** 2
-    error = F.sqrt(F.when(variance > 1e-9, variance) * F.try_divide(n_all, n * (n_all - n)))
-    return (_mean(name) - _usual(name)) / error
+    error = F.sqrt(variance * F.try_divide(n_all, n * (n_all - n)))
+    telling = (n >= min_games) & (n_all - n >= min_usual_games) & (variance > _NO_VARIANCE)
+    return F.when(telling, F.try_divide(_mean(name) - _usual(name), error)).otherwise(0.0)

@@ -1,9 +1,12 @@
 """Suggesting openings from what players with a similar repertoire play."""
 
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from rookery.operators.series import Series
 from rookery.schemas import BIGINT, DOUBLE, TEXT, record
 from rookery.scratch import checkpoint, stage
 
+# The scoring code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Affinities are broadcast as square tiles of at most this many codes; the standard 500 codes fit in one.
 # With more codes, the candidates are scored tile by tile, and a player's own openings share the tile's rows.
 TILE_CODES = 1_000
@@ -41,8 +47,8 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
     n_codes = codes.count()
     candidates = empty_table(games.sparkSession, _CANDIDATES)
     for first in range(0, n_codes, TILE_CODES):
-        tile = range(first, min(first + TILE_CODES, n_codes))
-        candidates = candidates.union(_best_of_tile(repertoires, tile, min(n_codes, TILE_CODES), n))
+        tile = _Tile(range(first, min(first + TILE_CODES, n_codes)), min(n_codes, TILE_CODES))
+        candidates = candidates.union(tile.best_candidates(repertoires, n))
 
     place = F.row_number().over(Window.partitionBy("username").orderBy(F.desc("score"), "code"))
     best = candidates.withColumn("place", place).where(F.col("place") <= n)
@@ -66,47 +72,55 @@ def _repertoires(played: DataFrame) -> DataFrame:
     )
 
 
-def _best_of_tile(repertoires: DataFrame, tile: range, n_rows: int, n: int) -> DataFrame:
-    """Each player's `n` best untried codes among those of `tile`.
+@dataclass(frozen=True)
+class _Tile:
+    """The affinities from all openings, in `n_rows` rows, to the candidates `codes`."""
 
-    The task functions are local so that they travel with the job; executors need not have this package.
-    """
+    codes: range
+    n_rows: int
 
-    def matrices(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """A row per player: the weights of their openings, and which of the tile's codes they have tried."""
-        players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
-        codes = np.concatenate(batch["codes"].array)
-        weights, tried = np.zeros((len(batch), n_rows)), np.zeros((len(batch), len(tile)))
-        np.add.at(weights, (players, codes % n_rows), np.concatenate(batch["weights"].array))
-        inside = (codes >= tile.start) & (codes < tile.stop)
-        tried[players[inside], codes[inside] - tile.start] = 1
-        return weights, tried
+    def best_candidates(self, repertoires: DataFrame, n: int) -> DataFrame:
+        """Each player's `n` best untried codes of this tile."""
+        affinity = repertoires.sparkSession.sparkContext.broadcast(self._affinities(repertoires))
+        scored = repertoires.mapInPandas(
+            lambda batches: (self._score(batch, affinity.value, n) for batch in batches), _CANDIDATES
+        )
+        return scored.where(F.col("score") >= 0)
 
-    def partial_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _affinities(self, repertoires: DataFrame) -> np.ndarray:
+        partial_sums = repertoires.mapInPandas(self._overlaps, "cell int, weight double")
+        cells, weights = map(np.asarray, partial_sums.groupBy("cell").sum("weight").toArrow().columns)
+        overlap = np.zeros((self.n_rows, len(self.codes) + 1))
+        overlap.flat[cells] = weights
+        # One more player in every audience damps the affinities of rarely played openings.
+        return np.rint(_AFFINITY_UNIT * overlap[:, :-1] / (overlap[:, -1:] + _WEIGHT_UNIT))
+
+    def _overlaps(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The weight of each opening's players who have tried each code, and in a last column of them all."""
-        total = np.zeros((n_rows, len(tile) + 1))
-        for weights, tried in map(matrices, batches):
+        total = np.zeros((self.n_rows, len(self.codes) + 1))
+        for weights, tried in map(self._matrices, batches):
             total += np.column_stack([weights.T @ tried, weights.sum(axis=0)])
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "weight": total.flat[cells]})
 
-    sums = repertoires.mapInPandas(partial_overlaps, "cell int, weight double").groupBy("cell").sum("weight")
-    overlap = np.zeros((n_rows, len(tile) + 1))
-    overlap.put(*map(np.asarray, sums.toArrow().columns))
-    # One more player in every audience damps the affinities of rarely played openings.
-    shares = overlap[:, :-1] / (overlap[:, -1:] + _WEIGHT_UNIT)
-    affinity = repertoires.sparkSession.sparkContext.broadcast(np.rint(_AFFINITY_UNIT * shares))
-
-    def best_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            weights, tried = matrices(batch)
-            scores = np.where(tried, -1.0, weights @ affinity.value)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            found = {
+    def _score(self, batch: pd.DataFrame, affinity: np.ndarray, n: int) -> pd.DataFrame:
+        weights, tried = self._matrices(batch)
+        scores = np.where(tried, -1.0, weights @ affinity)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        return pd.DataFrame(
+            {
                 "username": np.repeat(batch["username"].to_numpy(), best.shape[1]),
-                "code": best.ravel() + tile.start,
+                "code": best.ravel() + self.codes.start,
                 "score": np.take_along_axis(scores, best, axis=1).ravel(),
             }
-            yield pd.DataFrame(found)
+        )
 
-    return repertoires.mapInPandas(best_codes, _CANDIDATES).where(F.col("score") >= 0)
+    def _matrices(self, batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """A row per player: the weights of their openings, and which of the tile's codes they have tried."""
+        players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
+        codes = np.concatenate(batch["codes"].array)
+        weights, tried = np.zeros((len(batch), self.n_rows)), np.zeros((len(batch), len(self.codes)))
+        np.add.at(weights, (players, codes % self.n_rows), np.concatenate(batch["weights"].array))
+        inside = (codes >= self.codes.start) & (codes < self.codes.stop)
+        tried[players[inside], codes[inside] - self.codes.start] = 1
+        return weights, tried

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.results import tallies, totals, won
+from rookery.functions.results import rating_lead, tallies, totals, won
 from rookery.operators.keys import look_up
 from rookery.scratch import checkpoint, stage
 
@@ -70,11 +70,11 @@ def player_models(games: DataFrame, min_games: int = 10) -> DataFrame:
     keeps every fit unique and finite. All players take Newton steps together, each step one aggregation
     over the games, so a busy account is fitted by many tasks. Players drop out as they converge.
     """
-    rated = (F.col("my_rating") > 0) & (F.col("opponent_rating") > 0)
-    gap = ((F.col("my_rating") - F.col("opponent_rating")) / 400).alias("gap")
+    terms = {"gap": rating_lead() / 400, "sleep": F.col("sleep_hours") - RESTED_HOURS}
     situations = stage(
-        games.where(rated & F.col("sleep_hours").isNotNull())
-        .groupBy("username", gap, (F.col("sleep_hours") - RESTED_HOURS).alias("sleep"))
+        games.withColumns(terms)
+        .where("gap IS NOT NULL AND sleep IS NOT NULL")
+        .groupBy("username", *terms)
         .agg(*tallies("n_games", "wins"))
     )
     zeros = F.lit([0.0] * len(_COEFFICIENTS))

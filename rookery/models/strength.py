@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery.frames import empty_table
 from rookery.functions import times
-from rookery.functions.results import totals
+from rookery.functions.results import expected_points, totals
 from rookery.operators.keys import look_up
 from rookery.operators.opponents import distinct_games
 from rookery.schemas import BIGINT, DOUBLE, TEXT, record
@@ -51,7 +51,7 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
     pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, Partitioning("end_month", TEXT), "first")
     pairings.overwrite_partitions(_pairings(games, end_month=times.month_label_of(F.col("end_time"))))
 
-    surprise = F.col("points") - F.col("n_games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / 400))
+    surprise = F.col("points") - F.col("n_games") * expected_points(F.col("own") - F.col("other"))
     k = F.least(F.lit(MAX_K), MONTHLY_K_BUDGET / F.sum("n_games"))
     rating = F.max("own") + F.coalesce(k * F.sum(surprise), F.lit(0.0))
 

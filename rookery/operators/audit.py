@@ -1,5 +1,7 @@
 """Checks of the store and previews of what a load or a merge would do. Nothing here writes."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,18 @@ def load_preview(
     )
     report = months.select(*MONTH_KEY).join(answered, MONTH_KEY, "left")
     return report.fillna({"status": "missing", "n_responses": 0})
+
+
+def unmatched_names(players: DataFrame, **tables: DataFrame) -> DataFrame:
+    """The usernames in each of `tables` that are no tracked player's, so that joins silently miss their rows.
+
+    `likely_player` is the one tracked player whose name differs only in case or surrounding spaces, if any.
+    """
+    loose_name = F.lower(F.trim("username"))
+    look_alikes = players.groupBy(loose_name.alias("loose_name")).agg(
+        F.when(F.count("*") == 1, F.min("username")).alias("likely_player")
+    )
+    mentions = (rows.select(F.lit(name).alias("source"), "username") for name, rows in tables.items())
+    names = reduce(DataFrame.union, mentions).groupBy("source", "username").agg(F.count("*").alias("n_rows"))
+    strangers = names.join(players, "username", "left_anti").withColumn("loose_name", loose_name)
+    return look_up(strangers, look_alikes, ["loose_name"]).select("source", "username", "n_rows", "likely_player")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rookery.functions import pgn, times
 from rookery.functions.evaluation import evaluate_once
 from rookery.functions.numbers import band, round_exactly
-from rookery.functions.results import TALLIES, accuracy_parts, mean_accuracy, tallies, totals, win_rate
+from rookery.functions.results import TALLIES, accuracy_parts, mean_accuracy, rating_lead, tallies, totals, win_rate
 from rookery.operators.keys import unique_games
 from rookery.operators.local_time import with_local_time
 from rookery.operators.selection import matching
@@ -122,8 +122,8 @@ def by_rating_gap(games: DataFrame, band_width: int = 100) -> DataFrame:
 
     The two accuracies are averaged over the same games, those that have both, so they can be compared.
     """
-    rated = games.where((F.col("my_rating") > 0) & (F.col("opponent_rating") > 0))
-    gap_band = band(F.col("my_rating") - F.col("opponent_rating"), band_width).alias("gap_band")
+    rated = games.where(rating_lead().isNotNull())
+    gap_band = band(rating_lead(), band_width).alias("gap_band")
     accuracies = ("my_accuracy", "opponent_accuracy")
     has_both = F.col("my_accuracy").isNotNull() & F.col("opponent_accuracy").isNotNull()
     groups = ["time_class", "color", "gap_band"]

@@ -7,9 +7,11 @@ the square of its activity.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions.numbers import band
 from rookery.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from rookery.operators.keys import join_recent, look_up, unique_games
 from rookery.operators.local_time import with_local_time
+from rookery.operators.performance import results_by
 from rookery.operators.series import Series
 from rookery.schemas import DAY_KEY, GAME_KEY
 
@@ -73,6 +75,12 @@ def last_sleep_before_games(games: DataFrame, sleep_logs: DataFrame, max_hours:
     )
 
 
+def by_hours_awake(games: DataFrame, sleep_logs: DataFrame) -> DataFrame:
+    """Results per whole hour since waking, over the games for which that is known."""
+    known = last_sleep_before_games(games, sleep_logs).where(F.col("hours_awake").isNotNull())
+    return results_by(known, band(F.col("hours_awake"), 1).alias("hours_awake")).orderBy("hours_awake")
+
+
 def pulse_readings(heart_readings: DataFrame) -> DataFrame:
     """The readings that show a pulse, each with its time rounded up to a whole `second`.
 
@@ -107,3 +115,9 @@ def pulse_in_games(games: DataFrame, heart_readings: DataFrame, seconds: int = P
     )
     measured = look_up(unique_games(games, "end_time", "result"), pulses, moment).fillna({"n_readings": 0})
     return measured.select(*GAME_KEY, "result", "n_readings", "avg_bpm", "max_bpm")
+
+
+def by_pulse(games: DataFrame, heart_readings: DataFrame, band_width: int = 10) -> DataFrame:
+    """Results per band of mean pulse in a game's last minutes, over the games that have a reading."""
+    measured = pulse_in_games(games, heart_readings).where(F.col("avg_bpm").isNotNull())
+    return results_by(measured, band(F.col("avg_bpm"), band_width).alias("pulse_band")).orderBy("pulse_band")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators import correlation, factors, wearables
+from rookery.operators import audit, correlation, factors, wearables
 from rookery.operators.local_time import with_local_time
 from rookery.plans.inputs import daily_figures, edition_folder, local_games
 from rookery.schemas import FACTORS, GAME_KEY
@@ -65,6 +65,28 @@ def heart_rate_in_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return wearables.pulse_in_games(read_table(spark, data_dir, "games"), readings)
 
 
+def measured_sleep_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sleep as devices measure it goes with winning: its length, its longest period and how broken it is."""
+    figures = ["sleep_hours", "longest_hours", "n_periods"]
+    return correlation.with_winning(_outcomes(spark, data_dir), nightly_sleep(spark, data_dir), figures)
+
+
+def performance_by_hours_awake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate by how long the player had been awake, which the hour on the clock only hints at."""
+    return wearables.by_hours_awake(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "sleep_logs"))
+
+
+def performance_by_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate by the player's pulse during the last ten minutes of a game."""
+    return wearables.by_pulse(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "heart_readings"))
+
+
+def unmatched_health_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in the health tables that match no tracked player, and the player who was probably meant."""
+    uploads = {name: read_table(spark, data_dir, name) for name in ("daily_factors", "sleep_logs", "heart_readings")}
+    return audit.unmatched_names(read_table(spark, data_dir, "tracked_players"), **uploads)
+
+
 def _local_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_local_time(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "tracked_players"))
 

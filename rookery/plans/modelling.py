@@ -56,5 +56,5 @@ def estimate_missing_accuracy(spark: SparkSession, data_dir: str, learn_before:
 
 def unusual_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which a player departs from their own norm, with the health figures that changed alongside."""
-    games = local_games(spark, data_dir, "result", "my_accuracy")
+    games = local_games(spark, data_dir, "result", "my_accuracy", "my_rating", "opponent_rating")
     return form.unusual_spells(games, daily_figures(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.models import pools, rating_trends, strength
+from rookery.models import forecast, pools, strength, turning_points
 from rookery.operators import ratings, selection
 from rookery.plans.inputs import LEARN_BEFORE
 from rookery.sources.tables import read_table
@@ -31,12 +31,12 @@ def rating_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_forecast(spark: SparkSession, data_dir: str, learn_before: int = LEARN_BEFORE) -> DataFrame:
     """Where each rating will stand after another month of play, with an 80% range."""
-    return rating_trends.forecast(read_table(spark, data_dir, "games").where(F.col("end_time") < learn_before))
+    return forecast.next_month(read_table(spark, data_dir, "games").where(F.col("end_time") < learn_before))
 
 
 def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a rating trend breaks, to hold against changes in sleep or health."""
-    return rating_trends.turning_points(read_table(spark, data_dir, "games"))
+    return turning_points.turning_points(read_table(spark, data_dir, "games"))
 
 
 def player_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ ORDERED = {
     "opening_stats",
     "performance_by_day",
     "performance_by_hour",
+    "performance_by_hours_awake",
     "performance_by_local_hour",
+    "performance_by_pulse",
     "player_games_with_text",
     "rating_history",
     "worst_openings",

@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rookery.models import rating_trends, repertoire
+from rookery.models import repertoire
+from rookery.models.turning_points import turning_points
 from rookery.plans import modelling, openings, ratings
 from rookery.plans.cross_checks import cross_check_sql
 from rookery.plans.inputs import LEARN_BEFORE
@@ -157,6 +158,8 @@ def test_turning_points_find_planted_breaks_and_none_on_a_steady_climb(spark):
     curves = {
         "peaks": lambda day: -8 * abs(day - 30),
         "recovers": lambda day: 8 * abs(day - 25),
+        "zigzags": lambda day: 8 * (day - abs(day - 15) + abs(day - 40)),
+        "stalls": lambda day: min(20 * day, 380 + day),
         "climbs": lambda day: 8 * day,
     }
     games = [
@@ -165,11 +168,26 @@ def test_turning_points_find_planted_breaks_and_none_on_a_steady_climb(spark):
         for day in range(60)
     ]
     odd = [game("unrated", "climbs", NEW_YEAR + 20 * DAY + 5, my_rating=0), game("undated", "climbs", 0), game(1, "Bo")]
-    found = rating_trends.turning_points(table(spark, "games", games * 2 + odd))
+    found = turning_points(table(spark, "games", games * 2 + odd))
     assert sorted(tuples(found, "username", "utc_day", "kind")) == [
         ("peaks", date(2024, 1, 31), "peak"),
         ("recovers", date(2024, 1, 26), "trough"),
+        ("stalls", date(2024, 1, 21), "downturn"),
+        ("zigzags", date(2024, 1, 16), "peak"),
+        ("zigzags", date(2024, 2, 10), "trough"),
     ]
+    peak = found.where("username = 'peaks'").first()
+    assert (peak.trend_before, peak.trend_after) == pytest.approx((240, -240), abs=3)
+
+
+def test_lingering_luck_is_seldom_taken_for_a_turning_point(spark):
+    rng, games = random.Random(5), []
+    for player in range(50):
+        luck = 0.0
+        for day in range(150):
+            luck = 0.75 * luck + rng.gauss(0, 12)
+            games.append(game(day, f"p{player}", NEW_YEAR + day * DAY, my_rating=int(1_500 + luck)))
+    assert len(set(tuples(turning_points(table(spark, "games", games)), "username"))) <= 5
 
 
 def test_unusual_form_finds_a_planted_slump_and_the_lost_sleep_behind_it(spark, tmp_path):
