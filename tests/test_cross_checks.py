@@ -1,7 +1,10 @@
 """Every job that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from rookery.operators import series
 from rookery.plans.catalog import JOBS
 from rookery.plans.cross_checks import checked_jobs
 from rookery.schemas import TABLES
@@ -32,17 +35,26 @@ def empty_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
-@pytest.mark.parametrize("job", checked_jobs())
-class TestAgreesWithSql:
-    def test_on_sample_data(self, spark, data_root, job):
-        data_dir = str(data_root / "sf0.01")
-        assert_agrees_with_sql(JOBS[job](spark, data_dir), job, data_dir, job in ORDERED)
+@pytest.fixture(scope="module")
+def running_checks(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected checks, run several at a time because jobs this small leave most cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
-    def test_on_awkward_data(self, spark, awkward_dir, tiny_blocks, job):
-        assert_agrees_with_sql(JOBS[job](spark, awkward_dir), job, awkward_dir, job in ORDERED)
+    def check(job: str, data: str) -> None:
+        assert_agrees_with_sql(JOBS[job](spark, folders[data]), job, folders[data], job in ORDERED)
 
-    def test_on_empty_tables(self, spark, empty_dir, job):
-        assert_agrees_with_sql(JOBS[job](spark, empty_dir), job, empty_dir)
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # Small blocks make the series cross many block borders.
+        patch.setattr(series, "BLOCK_ROWS", 7)
+        yield {(params["job"], params["data"]): pool.submit(check, **params) for params in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", checked_jobs())
+def test_job_agrees_with_sql(running_checks, job, data):
+    running_checks[job, data].result()
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - set(checked_jobs())))
