@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The service's result codes that mean a draw.
 DRAW_CODES = ("agreed", "repetition", "stalemate", "insufficient", "50move", "timevsinsufficient", "draw")
 
+# No real rating is higher.
+MAX_RATING = 4_000
+
 TALLIES = ("n_games", "wins", "losses", "draws")
 _RESULT_COUNTED_BY = {"wins": "win", "losses": "loss", "draws": "draw"}
 
@@ -20,6 +23,11 @@ def won() -> Column:
     return F.col("result") == "win"
 
 
+def plausible_rating(name: str) -> Column:
+    """A rating column with missing and absurd values as null, so that they cannot bend a fitted line."""
+    return F.when(F.col(name).between(1, MAX_RATING), F.col(name))
+
+
 def rating_lead() -> Column:
     """The player's rating minus the opponent's; null unless both are known."""
     mine, theirs = F.col("my_rating"), F.col("opponent_rating")

@@ -48,12 +48,12 @@ def month_number_of(seconds: Column) -> Column:
 
 def month_label(number: Column) -> Column:
     """A `month_number` as YYYY-MM."""
-    return _year_and_month(F.add_months(F.date_from_unix_date(F.lit(0)), number.cast("int")))
+    return year_and_month(F.add_months(F.date_from_unix_date(F.lit(0)), number.cast("int")))
 
 
 def month_label_of(seconds: Column) -> Column:
     """The month as YYYY-MM."""
-    return _year_and_month(day_of(seconds))
+    return year_and_month(day_of(seconds))
 
 
 def iso_utc(seconds: Column) -> Column:
@@ -67,5 +67,6 @@ def wall_clock(seconds: Column, zone: Column) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
 
 
-def _year_and_month(day: Column) -> Column:
+def year_and_month(day: Column) -> Column:
+    """A date's month as YYYY-MM."""
     return F.substring(day.cast("string"), 1, 7)

@@ -1,6 +1,7 @@
 """Linear models of the accuracy that a review gives a player's game."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rookery.frames import literal_table
+from rookery.functions.results import plausible_rating
 from rookery.operators.keys import look_up, unique_games
 from rookery.schemas import BIGINT, DOUBLE, FACTORS, GAME_KEY, TEXT, TIME_CLASSES, record
 from rookery.scratch import checkpoint, stage
@@ -20,13 +22,13 @@ _ESTIMATES = record(time_class=TEXT, term=TEXT, n_games=BIGINT, coefficient=DOUB
 # Predictors count as linearly dependent if their correlation matrix has an eigenvalue below this.
 _DEPENDENT_BELOW = 1e-12
 
-# What is known of a game that was never reviewed. A missing rating is 0, and gets a term of its own.
+# What is known of a game that was never reviewed. An unknown rating counts as 0 and gets a term of its own.
 _GAME_FEATURES = (
-    "my_rating",
-    "my_rating = 0",
-    "opponent_rating",
-    "opponent_rating = 0",
-    "if(my_rating = 0, opponent_rating, 0)",
+    "coalesce(my_rating, 0)",
+    "my_rating IS NULL",
+    "coalesce(opponent_rating, 0)",
+    "opponent_rating IS NULL",
+    "if(my_rating IS NULL, coalesce(opponent_rating, 0), 0)",
     "result = 'win'",
     "result = 'loss'",
     "color = 'white'",
@@ -79,7 +81,8 @@ def estimate_missing(games: DataFrame, learn_before: int) -> DataFrame:
     """
     features = F.array(*(F.expr(sql).cast("double") for sql in _GAME_FEATURES))
     known = F.col("my_accuracy").isNotNull() & (F.col("end_time") < learn_before)
-    facts = ("my_rating", "opponent_rating", "result", "color", "num_moves", "time_class")
+    ratings = (plausible_rating(name).alias(name) for name in ("my_rating", "opponent_rating"))
+    facts = (*ratings, "result", "color", "num_moves", "time_class")
     rows = stage(unique_games(games, "my_accuracy", known.alias("known"), *facts))
 
     training = rows.where("known")
@@ -132,7 +135,7 @@ def _squared_errors(sample: DataFrame, fits: dict[str, _Fit]) -> dict[str, float
     return dict(sample.groupBy("time_class").agg(F.sum((F.col("my_accuracy") - fitted) ** 2)).collect())
 
 
-def _linear(coefficients, terms: tuple[str, ...]) -> Column:
+def _linear(coefficients: Iterable[float], terms: Iterable[str]) -> Column:
     """The first coefficient plus each further one times its term, which is a SQL expression."""
     weighted = zip(map(float, coefficients), ("1", *terms))
     return F.expr(" + ".join(f"{weight!r}D * double({term})" for weight, term in weighted))

@@ -1,6 +1,7 @@
 """What sleep does to winning. Games must be distinct and carry their day's `sleep_hours`."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ _PLAYERS_PER_STRATUM = 500
 
 _COEFFICIENTS = ("intercept", "gap_effect", "sleep_effect")
 _MAX_NEWTON_STEPS = 200
-# Newton's method converges quadratically, so after a step this small the error is far smaller still.
-_SMALL_STEP = 1e-4
+# A fit is settled once a step moves no game's log odds by this much. The error left is about its square.
+_SMALL_STEP = 1e-3
 
 
 def effect_interval(games: DataFrame, n_resamples: int = 2_000, seed: int = 0) -> DataFrame:
@@ -84,26 +85,31 @@ def player_models(games: DataFrame, min_games: int = 10) -> DataFrame:
         .where(F.col("n_games") >= min_games)
     )
 
-    moving = F.exists("step", lambda change: F.abs(change) > _SMALL_STEP)
-    finished = fits.limit(0)
+    settled = []
     for _ in range(_MAX_NEWTON_STEPS):
         stepped = stage(_newton_step(situations, fits))
-        finished, fits = finished.union(stepped.where(~moving)), stepped.where(moving)
+        settled.append(stepped.where(F.col("reach") < _SMALL_STEP))
+        fits = stepped.where(F.col("reach") >= _SMALL_STEP)
         if fits.isEmpty():
             named = (F.col("b")[index].alias(name) for index, name in enumerate(_COEFFICIENTS))
-            return finished.select("username", "n_games", *named)
+            return reduce(DataFrame.union, settled).select("username", "n_games", *named)
     raise RuntimeError(f"Some sleep models did not converge in {_MAX_NEWTON_STEPS} steps.")
 
 
 def _newton_step(situations: DataFrame, fits: DataFrame) -> DataFrame:
-    """Move each player's coefficients `b` on. If the last step raised the loss, take half of it back instead."""
+    """Move each player's coefficients `b` on. If the last step raised the loss, take half of it back instead.
+
+    `reach` is the most that the move can have changed a coefficient or a game's log odds.
+    """
     scored = (
         look_up(situations, fits.drop("n_games"), ["username"], "inner")
         .withColumn("z", F.expr("b[0] + b[1] * gap + b[2] * sleep"))
         .withColumn("p", F.expr("1 / (1 + exp(-z))"))
         .withColumns({"miss": F.expr("wins - n_games * p"), "weight": F.expr("n_games * p * (1 - p)")})
     )
-    sums = scored.groupBy("username", "b", "step", "best_loss").agg(*totals("n_games"), *_loss_and_derivatives())
+    scale = F.expr("max(1 + abs(gap) + abs(sleep)) AS scale")
+    per_player = scored.groupBy("username", "b", "step", "best_loss")
+    sums = per_player.agg(*totals("n_games"), scale, *_loss_and_derivatives())
     # Gaussian elimination of h * d = g. The penalty makes h positive definite, so no pivot is zero.
     solved = sums.selectExpr(
         "*",
@@ -121,6 +127,7 @@ def _newton_step(situations: DataFrame, fits: DataFrame) -> DataFrame:
         "n_games",
         "zip_with(b, next_step, (value, change) -> value + if(improved, change, -change)) AS b",
         "next_step AS step",
+        "scale * greatest(array_max(next_step), -array_min(next_step)) AS reach",
         "least(loss, best_loss) AS best_loss",
     )
 

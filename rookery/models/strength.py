@@ -31,7 +31,8 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     Everyone is credited a win and a loss against an opponent of strength 1, which keeps unbeaten and
     winless players finite and puts separate pools on one scale.
     """
-    pairings = stage(_pairings(games))
+    # With a name's pairings side by side, most of each step's sums are taken before its shuffle.
+    pairings = stage(_pairings(games).repartitionByRange("first", "second"))
     exposure = 2 / (F.max("own") + 1) + F.sum(F.col("n_games") / (F.col("own") + F.col("other")))
     update = [*totals("n_games", "points"), ((F.sum("points") + 1) / exposure).alias("strength")]
 
@@ -44,7 +45,7 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
 def monthly_ratings(games: DataFrame) -> DataFrame:
     """Elo ratings replayed month by month: each name's rating at the end of every month in which it played.
 
-    All games of a month are judged by the ratings at its start, so only the months are sequential.
+    All games of a month are scored against the ratings at its start, so only the months are sequential.
     """
     spark = games.sparkSession
     folder = new_folder(spark, "replay")

@@ -7,19 +7,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions.results import MAX_RATING
 from rookery.schemas import TIME_CLASSES
 
-# Each is 0 for an ordinary game, and counts as 0 where it is unknown. Implausible figures are unknown.
+
+def _known(column: str, least: int, most: int) -> str:
+    """SQL for a column whose implausible values are unknown."""
+    return f"if({column} BETWEEN {least} AND {most}, {column}, NULL)"
+
+
+# Each is 0 for an ordinary game, and counts as 0 where it is unknown.
 _FEATURES = {
-    "rating_lead": "(nullif(my_rating, 0) / 400 - nullif(opponent_rating, 0) / 400)",
+    "rating_lead": f"{_known('my_rating', 1, MAX_RATING)} - {_known('opponent_rating', 1, MAX_RATING)}",
     "first_move": "if(color = 'white', 1, 0) - if(color = 'black', 1, 0)",
     **{f"is_{name}": f"if(time_class = '{name}', 1, 0)" for name in TIME_CLASSES},
     "hour_sin": "sin(local_hour * pi() / 12)",
     "hour_cos": "cos(local_hour * pi() / 12)",
-    "extra_sleep": "if(sleep_hours BETWEEN 2 AND 14, sleep_hours - 7, NULL)",
-    "extra_pulse": "if(resting_bpm BETWEEN 30 AND 120, resting_bpm - 60, NULL)",
-    "extra_steps": "if(steps BETWEEN 0 AND 60000, steps - 8000, NULL)",
-    "extra_caffeine": "if(caffeine_mg BETWEEN 0 AND 1500, caffeine_mg - 150, NULL)",
+    "extra_sleep": f"{_known('sleep_hours', 2, 14)} - 7",
+    "extra_pulse": f"{_known('resting_bpm', 30, 120)} - 60",
+    "extra_steps": f"{_known('steps', 0, 60_000)} - 8000",
+    "extra_caffeine": f"{_known('caffeine_mg', 0, 1_500)} - 150",
 }
 
 # Chances are given to this many places, which hides the noise from the order in which tasks finish.

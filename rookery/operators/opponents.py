@@ -44,10 +44,10 @@ def distinct_games(games: DataFrame) -> DataFrame:
         winner.alias("winner"),
         "end_time",
     )
-    view = F.struct("white_name", "black_name", "winner", "end_time")
+    facts = ("white_name", "black_name", "winner", "end_time")
     folded = views.groupBy("game_id").agg(
-        F.min_by(view, F.struct("from_black", "username")).alias("view"),
+        F.min(F.struct("from_black", "username", *facts)).alias("view"),
         F.count("*").alias("n_views"),
         (F.min("winner") == F.max("winner")).alias("views_agree"),
     )
-    return folded.select("game_id", "view.*", "n_views", "views_agree")
+    return folded.select("game_id", *(f"view.{name}" for name in facts), "n_views", "views_agree")

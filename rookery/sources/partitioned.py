@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from rookery.frames import empty_table, literal_table
-from rookery.functions.times import month_label_of
+from rookery.functions.times import month_label_of, year_and_month
 from rookery.operators.keys import latest_per_key, look_up
-from rookery.schemas import DATE, TEXT, record
+from rookery.schemas import TEXT, record
 
 # In an upsert's precedence, this column ranks the rows being merged above the stored ones.
 INCOMING = "incoming"
@@ -56,8 +56,8 @@ def by_month_of_time(seconds: str) -> Partitioning:
 
 
 def by_month_of_day(day: str) -> Partitioning:
-    """Partitions `month_start=YYYY-MM-01`, from a date column."""
-    return Partitioning("month_start", DATE, lambda: F.trunc(day, "month"))
+    """Partitions `month=YYYY-MM`, from a date column."""
+    return Partitioning("month", TEXT, lambda: year_and_month(F.col(day)))
 
 
 @dataclass(frozen=True)

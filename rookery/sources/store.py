@@ -63,9 +63,12 @@ class GameStore:
         """
         self._games.upsert(_with_origin(games), key, [INCOMING, *version, "username"], collapse_repeats=True)
 
-    def upsert_newer_games(self, games: DataFrame) -> None:
-        """Merge in games that carry their origin, keeping a stored game that came from a later response."""
-        self._games.upsert(games, GAME_KEY, GAME_ORIGIN.names)
+    def upsert_newer_games(self, games: DataFrame, collapse_repeats: bool = False) -> None:
+        """Merge in games that carry their origin, keeping a stored game that came from a later response.
+
+        `collapse_repeats` also folds repeated rows of other games, at the cost of shuffling all keys.
+        """
+        self._games.upsert(games, GAME_KEY, [*GAME_ORIGIN.names, INCOMING], collapse_repeats)
 
     def record_fetches(self, fetches: DataFrame) -> None:
         """Add or replace the log rows of these months."""

@@ -52,8 +52,8 @@ class Load:
         return cls(rows.where("kept").drop("kept"), fetches)
 
     def store_games(self, store: GameStore) -> None:
-        """The first half of `commit`. Of several versions of a game, the latest fetched wins."""
-        store.upsert_games(self.games, version=GAME_ORIGIN.names)
+        """The first half of `commit`. The latest fetched version of a game wins, across loads too."""
+        store.upsert_newer_games(self.games, collapse_repeats=True)
 
     def commit(self, store: GameStore) -> LoadSummary:
         """Merge the games, then log the months. Without a good response, nothing is written."""

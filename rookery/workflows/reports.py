@@ -77,11 +77,11 @@ def overview(games: DataFrame) -> DataFrame:
 
 
 def factor_study(games: DataFrame, players: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
-    """Publish every game with its day's health figures, then how each figure goes with winning per class.
+    """Publish every game, less its text, with its day's health figures; then how those go with winning per class.
 
     Returns the correlation table.
     """
-    local = with_local_time(games.drop("pgn", "fen"), players)
+    local = with_local_time(games.drop("pgn"), players)
     entries = factors.latest_entries(uploads)
     joined = publish(factors.attach(local, entries), f"{folder}/games_with_factors")
     return publish(correlation.per_time_class(joined, entries), f"{folder}/correlations")

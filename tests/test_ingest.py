@@ -71,6 +71,16 @@ def test_only_the_current_month_is_loaded_again(spark, store, responses):
     assert stored(store) == [("2",), ("3",)]
 
 
+def test_a_second_run_does_not_bring_back_the_current_months_older_version(store, responses):
+    landed = responses(
+        archive(1, [raw_game(1, fen="corrected")], month=2, fetched_at=200),
+        archive(2, [raw_game(1, fen="stale")], month=3, fetched_at=100),
+    )
+    for _ in range(2):
+        ingest(store, *landed, run_time=IN_MARCH)
+        assert stored(store, "fen") == [("1", "corrected")]
+
+
 def test_nothing_is_written_when_nothing_is_pending(spark, store, responses):
     store.adopt(table(spark, "games", [game(1), game(1)]), table(spark, "fetch_log", [logged(2024, 1)]))
     before = files_under(store.folder)

@@ -92,6 +92,7 @@ def test_player_sleep_models_converge_for_degenerate_players(spark):
     players = {
         "always wins": base.assign(won=1.0),
         "separable": base.assign(won=1.0 * (base.my_rating > 1_500), sleep_hours=rng.uniform(0, 24, len(base))),
+        "one absurd rating": base[:40].assign(won=[1.0, 0.0] * 20, my_rating=[10**7, 1_100] + [1_900, 1_100] * 19),
         "wild rating": base[:10].assign(won=[1.0] * 9 + [0.0], my_rating=[1_500] * 8 + [90_000, 4_000]),
     }
     games = pd.concat([rows.assign(username=name) for name, rows in players.items()])
