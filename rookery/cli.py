@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from rookery.files import publish
 from rookery.plans.catalog import JOBS
 from rookery.schemas import DEFAULT_TIME_CLASSES, TIME_CLASSES
 from rookery.session import build_session
@@ -57,13 +58,14 @@ def _follow(store: str, tables: str | None, landed: str | None, time_classes, ev
 
 def _report(store: str, output: str) -> None:
     """Publish a store's summary, rating, hourly, weekday and opening tables."""
-    reports.history_report(GameStore(build_session(), store).games(), output).show(100, truncate=False)
+    overview = reports.history_report(read_table(build_session(), store, "games"), output)
+    overview.orderBy("section", "n_games", ascending=False).show(100, truncate=False)
 
 
 def _run(job: Callable, tables: str, save: str | None, **options) -> None:
     """Run a ready-made job on a folder of tables."""
     result = job(build_session(), tables, **options)
-    (reports.publish(result, save) if save else result).show()
+    (publish(result, save) if save else result).show()
 
 
 def _parser() -> argparse.ArgumentParser:

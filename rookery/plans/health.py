@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.files import publish
 from rookery.operators import audit, correlation, factors, wearables
 from rookery.operators.local_time import with_local_time
 from rookery.plans.inputs import daily_figures, edition_folder, local_games
 from rookery.schemas import FACTORS, GAME_KEY
 from rookery.sources.tables import read_table
-from rookery.workflows.reports import publish
 
 
 def join_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.files import read_parquet
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -38,4 +40,4 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return read_parquet(reader or rows.sparkSession, path, rows.schema)

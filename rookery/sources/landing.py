@@ -12,6 +12,7 @@ A month that is fetched again gets a new file, because a stream never reads a pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.files import escaped
 from rookery.schemas import INT, TABLES, TEXT, record
 from rookery.sources.tables import BATCH_BYTES
 
@@ -22,20 +23,21 @@ _ARCHIVE_FILE = record(_LIST_FILE, year=INT, month=INT)
 
 def read_landed_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The archive lists under `folder`."""
-    files = spark.read.load(f"{folder}/index", "text", _LIST_FILE, **_OPTIONS)
+    files = spark.read.load(escaped(f"{folder}/index"), "text", _LIST_FILE, **_OPTIONS)
     return _as_responses(files, "archive_lists")
 
 
 def read_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly archives under `folder`."""
-    files = spark.read.load(f"{folder}/archives", "text", _ARCHIVE_FILE, **_OPTIONS)
+    files = spark.read.load(escaped(f"{folder}/archives"), "text", _ARCHIVE_FILE, **_OPTIONS)
     return _as_responses(files, "monthly_archives")
 
 
 def stream_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly archives under `folder`, as a stream."""
     reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
-    return _as_responses(reader.load(f"{folder}/archives", "text", _ARCHIVE_FILE, **_OPTIONS), "monthly_archives")
+    files = reader.load(escaped(f"{folder}/archives"), "text", _ARCHIVE_FILE, **_OPTIONS)
+    return _as_responses(files, "monthly_archives")
 
 
 def _as_responses(files: DataFrame, table: str) -> DataFrame:

@@ -8,14 +8,15 @@ Spark swaps only partitions that receive a row. So a partition that loses all it
 row, which reading skips; nothing here deletes a path.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from rookery import files
 from rookery.frames import empty_table, literal_table
 from rookery.functions.times import month_label_of, year_and_month
 from rookery.operators.keys import latest_per_key, look_up
@@ -27,16 +28,6 @@ INCOMING = "incoming"
 WITHDRAWN = "withdrawn"
 
 
-def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
-    """The Parquet data at `path`, or None if there is nothing there. Any other failure raises."""
-    try:
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, and how to derive it if the rows do not have it already."""
@@ -72,7 +63,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether any row was ever written."""
-        return self._files() is not None
+        return bool(self._scan().inputFiles())
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, none if the table does not exist yet. `where` may use the partition column."""
@@ -181,15 +172,10 @@ class PartitionedTable:
         declared = self.partitioning.column in self.schema.names
         return self.schema if declared else record(self.schema, self._partition_schema)
 
-    def _files(self) -> DataFrame | None:
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return read_if_present(reader, f"{self.path}/{self.partitioning.column}=*")
-
     def _scan(self) -> DataFrame:
-        rows = self._files()
-        if rows is None:
+        if not files.exists(self.spark, self.path):
             return empty_table(self.spark, self._stored_schema)
-        return rows.where(F.col(self.sort_by).isNotNull())
+        return files.read_parquet(self.spark, self.path, self._stored_schema).where(F.col(self.sort_by).isNotNull())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.partitioning.column
@@ -199,5 +185,7 @@ class PartitionedTable:
             .hint("rebalance", partition)
             .sortWithinPartitions(partition, self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
+            # Under Hadoop's default id, an append would also publish the files that a killed one left behind.
+            .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
             .parquet(self.path, mode=mode, partitionBy=partition)
         )

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery import files
 from rookery.schemas import TABLES
-from rookery.sources.partitioned import read_if_present
 from rookery.sources.store import GameStore
 
 logger = logging.getLogger(__name__)
@@ -22,19 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     If `games` or `fetch_log` is missing, the folder is taken for a game store. So jobs run on what a load
     wrote, and see empty tables before the first load.
     """
-    reader, path = spark.read.schema(TABLES[name]), f"{data_dir}/{name}.parquet"
-    if name not in _KEPT_BY_STORE:
-        return reader.parquet(path)
-    table = read_if_present(reader, path)
-    if table is None:
-        table = _KEPT_BY_STORE[name](GameStore(spark, data_dir))
-        if not table.inputFiles():
-            logger.warning("%s has no %s yet; reading an empty table.", data_dir, name)
+    path = f"{data_dir}/{name}.parquet"
+    if name not in _KEPT_BY_STORE or files.exists(spark, path):
+        return files.read_parquet(spark, path, TABLES[name])
+    table = _KEPT_BY_STORE[name](GameStore(spark, data_dir))
+    if not table.inputFiles():
+        logger.warning("%s has no %s yet; reading an empty table.", data_dir, name)
     return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a table as a stream: the files it has now, then each file that is added."""
-    # A stream's path must be a folder or a pattern; as a pattern it matches a single file as well.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    leaf = f"{name}.parquet"
+    if files.is_file(spark, f"{data_dir}/{leaf}"):
+        # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
+        leaf = f"{{{leaf}}}"
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(files.escaped(f"{data_dir}/") + leaf)

@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.files import publish
 from rookery.functions import times
 from rookery.functions.results import TALLIES, tallies, totals, win_rate
 from rookery.operators import correlation, factors, openings, performance, selection
@@ -21,12 +22,6 @@ _OPENING_LISTS = {
 }
 
 
-def publish(table: DataFrame, path: str) -> DataFrame:
-    """Write a table to a path that doesn't exist yet, and return it as read back."""
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def history_report(games: DataFrame, folder: str) -> DataFrame:
     """Publish the summary, the rating series and the hourly, weekday and opening tables under `folder`.
 

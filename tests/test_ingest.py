@@ -100,7 +100,7 @@ def test_unknown_time_classes_are_refused(store, responses, time_classes):
         ingest(store, *responses(), time_classes=time_classes)
 
 
-@pytest.mark.parametrize("failing_step", ["upsert_games", "record_fetches"])
+@pytest.mark.parametrize("failing_step", ["upsert_newer_games", "record_fetches"])
 def test_a_stopped_load_logs_nothing_and_a_restart_completes_it(spark, store, responses, monkeypatch, failing_step):
     def stop(*args, **kwargs):
         raise ConnectionError

@@ -93,6 +93,24 @@ def test_only_months_with_a_replaced_game_are_rewritten(store, games):
     assert sorted(tuples(store.games(), "game_id")) == [("1",), ("2",), ("3",), ("4",)]
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path, games):
+    store = GameStore(spark, tmp_path / "my [old] {store}*")
+    store.save_games(games(game(1)))
+    store.upsert_games(games(game(2)))
+    assert_holds(store, game(1), game(2))
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(store, games):
+    store.save_games(games(game(1)))
+    (written,) = files_under(store.folder)
+    left_behind = Path(store.folder) / "games/_temporary/0/task_202401010000_0001_m_000000" / written.parent.name
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-00000.parquet").write_bytes(written.read_bytes())
+
+    store.upsert_games(games(game(2)))
+    assert_holds(store, game(1), game(2))
+
+
 def test_an_upsert_collapses_repeats_in_months_the_batch_does_not_touch(store, games):
     store.save_games(games(game(1), game(1), game(1, "Bo")))
     store.upsert_games(games(game(2, end_time=MARCH)))
