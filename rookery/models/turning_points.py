@@ -42,9 +42,11 @@ def turning_points(games: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def _turns(series: pd.DataFrame, min_days: int) -> pd.DataFrame:
-    time = np.array([(day - series["utc_day"].iloc[0]).days for day in series["utc_day"]]) / TREND_DAYS
-    rating = series["rating"].to_numpy(float)
+    days = series["utc_day"].to_numpy("datetime64[D]").astype(int)
+    time, rating = (days - days[0]) / TREND_DAYS, series["rating"].to_numpy(float)
     bends = _choose_bends(time, rating, min_days)
+    if not bends:
+        return pd.DataFrame()
 
     trends = np.linalg.lstsq(_design(time, bends), rating)[0][1:].cumsum()
     before, after = trends[:-1], trends[1:]
@@ -60,14 +62,19 @@ def _choose_bends(time: np.ndarray, rating: np.ndarray, min_days: int) -> list[i
         added = _best_bend(time, rating, bends, min_days)
         if added is None:
             break
-        bends = [*bends, added]
-        for _ in range(2 * len(bends)):
-            bends = [*bends[1:], _best_bend(time, rating, bends[1:], min_days)]
+        bends = _settle(time, rating, [*bends, added], min_days)
         if (cost := _cost(time, rating, bends)) < best_cost:
             best, best_cost = sorted(bends), cost
     return best
 
 
+def _settle(time: np.ndarray, rating: np.ndarray, bends: list[int], min_days: int) -> list[int]:
+    """Move the earlier bends, then the newest, each to its best day given the others."""
+    for _ in range(len(bends) if len(bends) > 1 else 0):
+        bends = [*bends[1:], _best_bend(time, rating, bends[1:], min_days)]
+    return bends
+
+
 def _best_bend(time: np.ndarray, rating: np.ndarray, bends: list[int], min_days: int) -> int | None:
     """The day at which one more bend cuts the squared error most; None if there is no room for one."""
     taken = np.array([0, *bends, len(time) - 1])

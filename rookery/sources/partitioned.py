@@ -27,6 +27,9 @@ INCOMING = "incoming"
 # A merged row in which this optional column is true takes its key out of the table.
 WITHDRAWN = "withdrawn"
 
+# Up to this many tasks share a partition even while it is too small for Spark to split by size.
+_LANES = 4
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -53,13 +56,17 @@ def by_month_of_day(day: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The Parquet table at `path`. Its files are sorted by the column `sort_by`, which must never be null."""
+    """The Parquet table at `path`. Its files are sorted by the column `sort_by`, which must never be null.
+
+    Without `rebalance`, every task writes its own rows, which suits writes that fill a single partition.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning
     sort_by: str = "username"
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether any row was ever written."""
@@ -179,10 +186,12 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.partitioning.column
+        if self.rebalance:
+            # This gathers a small partition into a few files and spreads a large one over many tasks.
+            rows = rows.select(*self._stored_schema.names, (F.spark_partition_id() % _LANES).alias("lane"))
+            rows = rows.hint("rebalance", partition, "lane")
         (
             rows.select(*self._stored_schema.names)
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            .hint("rebalance", partition)
             .sortWithinPartitions(partition, self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
             # Under Hadoop's default id, an append would also publish the files that a killed one left behind.

@@ -13,6 +13,7 @@ from rookery.operators.keys import join_recent
 from rookery.operators.local_time import with_local_time
 from rookery.operators.wearables import PULSE_SECONDS, pulse_readings
 from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, GAME_RESULTS, INT, TEXT, record
+from rookery.scratch import checkpoint
 from rookery.sources.partitioned import by_month_of_day
 from rookery.streaming.job import StreamJob
 from rookery.streaming.sinks import Journal, RunningTotals, time_span
@@ -41,7 +42,7 @@ class ResultsWithSleep(StreamJob):
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         games, entries = _separate(events)
         new_games = with_local_time(self._games.append_unseen(games, batch_id, "end_time"), self._players)
-        played = new_games.groupBy(*DAY_KEY).agg(*tallies("n_games", "wins"))
+        played = checkpoint(new_games.groupBy(*DAY_KEY).agg(*tallies("n_games", "wins")))
         self._days.add(
             played.unionByName(entries, allowMissingColumns=True),
             batch_id,

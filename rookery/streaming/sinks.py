@@ -15,7 +15,7 @@ class Journal:
     """An append-only table with one partition per batch, which a replay of that batch replaces."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = PartitionedTable(spark, path, schema, Partitioning("batch_id", BIGINT))
+        self._table = PartitionedTable(spark, path, schema, Partitioning("batch_id", BIGINT), rebalance=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows and return them as read back."""

@@ -1,6 +1,8 @@
 """The command line, from JSON files to published tables. All responses are made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +54,8 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_job_guide_covers_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)", guide, re.MULTILINE) == list(JOBS)
