@@ -29,21 +29,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.pop("command")(**arguments)
 
 
-def _ingest(store: str, tables: str | None, landed: str | None, players, time_classes, run_time) -> None:
+def _ingest(
+    store: str, tables: str | None, landed: str | None, players: list[str] | None, reload_partial: bool, **options
+) -> None:
     """Bring a store up to date from landed responses."""
     spark = build_session()
     if landed:
         lists, archives = landing.read_landed_lists(spark, landed), landing.read_landed_archives(spark, landed)
     else:
         lists, archives = (read_table(spark, tables, name) for name in ("archive_lists", "monthly_archives"))
-    summary = ingest.ingest(
-        GameStore(spark, store), lists, archives, players=players, time_classes=time_classes, run_time=run_time
-    )
+    target = GameStore(spark, store)
+    if reload_partial:
+        report = ingest.reload_partial_months(target, archives, **options)
+        print(f"Reloaded {report.where('reloaded').count()} months that were logged before they ended.")
+    summary = ingest.ingest(target, lists, archives, players=players, **options)
     print(f"Loaded {summary.games_loaded} games from {summary.months_loaded} months.")
     print(f"The store holds {summary.games_stored} games.")
 
 
-def _follow(store: str, tables: str | None, landed: str | None, time_classes, every: str | None) -> None:
+def _follow(store: str, tables: str | None, landed: str | None, time_classes: Sequence[str], every: str | None) -> None:
     """Merge monthly archives into a store as they land."""
     spark = build_session()
     archives = (
@@ -84,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_option(command, "time_classes", DEFAULT_TIME_CLASSES)
     _add_option(load, "players", None)
     _add_option(load, "run_time", None)
+    load.add_argument(
+        "--reload-partial", action="store_true", help="first reload all months that were logged before they ended"
+    )
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes', once caught up")
     report.add_argument("--output", required=True, help="new folder for the tables")
 

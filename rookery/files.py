@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a `column=value` folder. It lists no files, of which there may be millions."""
+    file_system, pattern = _locate(spark, f"{escaped(path)}/*=*")
+    return len(file_system.globStatus(pattern)) > 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     file_system, location = _locate(spark, path)

@@ -70,7 +70,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether any row was ever written."""
-        return bool(self._scan().inputFiles())
+        return files.has_partitions(self.spark, self.path)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, none if the table does not exist yet. `where` may use the partition column."""
@@ -180,7 +180,7 @@ class PartitionedTable:
         return self.schema if declared else record(self.schema, self._partition_schema)
 
     def _scan(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return empty_table(self.spark, self._stored_schema)
         return files.read_parquet(self.spark, self.path, self._stored_schema).where(F.col(self.sort_by).isNotNull())
 

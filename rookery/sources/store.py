@@ -24,8 +24,12 @@ class GameStore:
         self._games = PartitionedTable(spark, f"{folder}/games", with_origin, by_month_of_time("end_time"))
         self._log = PartitionedTable(spark, f"{folder}/fetch_log", FETCH_LOG, Partitioning("year", INT))
 
+    def exists(self) -> bool:
+        """Whether a game or a log row was ever written."""
+        return self._games.exists() or self._log.exists()
+
     def games(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
-        """The stored games as they are now. With date bounds (see `within_dates`), other months stay shut."""
+        """The stored games as they are now. With date bounds (see `within_dates`), other months are not opened."""
         months = F.lit(True)
         if start_date is not None:
             months &= F.col("end_month") >= start_date[: len("YYYY-MM")]

@@ -25,10 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if name not in _KEPT_BY_STORE or files.exists(spark, path):
         return files.read_parquet(spark, path, TABLES[name])
-    table = _KEPT_BY_STORE[name](GameStore(spark, data_dir))
-    if not table.inputFiles():
+    store = GameStore(spark, data_dir)
+    if not store.exists():
         logger.warning("%s has no %s yet; reading an empty table.", data_dir, name)
-    return table
+    return _KEPT_BY_STORE[name](store)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

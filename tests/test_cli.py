@@ -45,6 +45,18 @@ def test_ingest_then_report_then_run_a_job_on_the_store(spark, landed, tmp_path,
     assert tuples(spark.read.parquet(str(result)), "username", "game_id", "fen") == [("007", "1", "new")]
 
 
+def test_ingest_can_reload_a_month_that_was_logged_before_it_ended(spark, landed, tmp_path, capsys):
+    command = f"ingest --landed {landed} --store {tmp_path / 'store'}".split()
+    main(command)
+    (landed / "archives/username=007/year=2024/month=1/300.json").write_text(json.dumps({"games": [raw_game(3)]}))
+    main([*command, "--reload-partial"])
+    assert capsys.readouterr().out.splitlines()[2:] == [
+        "Reloaded 1 months that were logged before they ended.",
+        "Loaded 0 games from 0 months.",
+        "The store holds 2 games.",
+    ]
+
+
 def test_follow_catches_up_with_landed_files(spark, landed, tmp_path, capsys):
     main(f"follow --landed {landed} --store {tmp_path / 'store'}".split())
     assert capsys.readouterr().out == "The store holds 1 games.\n"

@@ -28,7 +28,16 @@ def plan_of(capsys, set_conf):
 
 
 @pytest.mark.parametrize(
-    "job", ["games_by_attributes", "store_summary", "opening_stats", "play_sessions", "join_factors", "head_to_head"]
+    "job",
+    [
+        "games_by_attributes",
+        "rating_history",
+        "store_summary",
+        "opening_stats",
+        "play_sessions",
+        "join_factors",
+        "head_to_head",
+    ],
 )
 def test_the_game_text_is_not_read_unless_it_is_needed(spark, awkward_dir, plan_of, job):
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(JOBS[job](spark, awkward_dir)))

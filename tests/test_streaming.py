@@ -56,6 +56,15 @@ def test_three_shuffled_deliveries_with_a_crash_and_replay(spark, awkward, tmp_p
     assert_agrees_with_sql(deliver(2), name, data_dir)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward, tmp_path):
+    for part in range(3):
+        data_dir = land(tmp_path, incoming_games=awkward["incoming_games"][part::3])
+    backlog = stream_table(spark, data_dir, "incoming_games", batch_bytes=1)
+    result = HourlyResults(spark, tmp_path / "out").catch_up(backlog)
+    assert_agrees_with_sql(result, "stream_performance_by_hour", data_dir)
+    assert len(list(tmp_path.glob("out/ledger/batch_id=*"))) == 3
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Land some records, let a job catch up, and return its result."""
