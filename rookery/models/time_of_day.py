@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ HOURS = 24
 _HOUR_EFFECTS = record(local_hour=INT, n_games=BIGINT, win_rate=DOUBLE, adjusted_win_rate=DOUBLE)
 _PROFILES_PER_TASK = 250_000
 _MIN_TASKS = 8
-# A start that leaves a cluster empty is replaced by another, up to this many in all.
+# K-means can settle on a poor grouping, so the best of this many starts is kept.
 _KMEANS_STARTS = 3
 
 
@@ -100,8 +100,10 @@ def _with_cluster(profiles: DataFrame, n_clusters: int) -> DataFrame:
     n_tasks = max(_MIN_TASKS, math.ceil(n_players / _PROFILES_PER_TASK))
     laid_out = profiles.repartition(n_tasks, "username").sortWithinPartitions("username")
     points = checkpoint(laid_out.withColumn("features", array_to_vector(F.col("shares"))))
-    for seed in range(_KMEANS_STARTS):
-        model = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+    kmeans = KMeans(k=k, initSteps=k, maxIter=100, predictionCol="cluster")
+    return min((kmeans.setSeed(seed).fit(points) for seed in range(_KMEANS_STARTS)), key=_badness).transform(points)
+
+
+def _badness(model: KMeansModel) -> tuple[int, float]:
+    """Empty clusters, then the cost. Its last digits are noise that must not decide between equal groupings."""
+    return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.6g}")
