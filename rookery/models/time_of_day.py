@@ -81,6 +81,7 @@ def playing_time_clusters(games: DataFrame, n_clusters: int = 4, min_games: int
     )
     assigned = _with_cluster(profiles, n_clusters)
     mean_shares = F.array(*(F.expr(f"avg(shares[{hour}])") for hour in range(HOURS)))
+    # One row per cluster, so these are safe to broadcast.
     centres = assigned.groupBy("cluster").agg(mean_shares.alias("centre"))
     squares = F.zip_with("shares", "centre", lambda share, centre: (share - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -152,7 +152,10 @@ def _pooled_correlation(cells: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _for_all(found: DataFrame, **groups: Sequence) -> DataFrame:
-    """`found` with a row of zero counts for each combination of the given values that had no data."""
+    """`found` with a row of zero counts for each combination of the given values that had no data.
+
+    `found` has no other rows than those combinations, which bounds the broadcast.
+    """
     expected = literal_table(found.sparkSession, list(product(*groups.values())), found.select(*groups).schema)
     counts = [name for name in found.columns if name.startswith("n_")]
     return expected.join(F.broadcast(found), list(groups), "left").fillna(0, counts)

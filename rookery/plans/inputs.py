@@ -28,7 +28,7 @@ def edition_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def open_store(spark: SparkSession, output: str | None) -> GameStore:
-    """The store in the job's output folder."""
+    """The store in the job's output folder; a new, empty one unless `output` names an earlier run's."""
     return GameStore(spark, output_folder(spark, output))
 
 

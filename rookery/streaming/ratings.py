@@ -16,7 +16,7 @@ class LatestRatings(StreamJob):
     """Per player and class: the rating of the game that ended last, and the highest rating ever reported.
 
     Spark's state holds one row per series, and each batch passes on only the rows it changed. The table
-    is partitioned by the month of the latest game, so players who stopped long ago are left in peace.
+    is partitioned by the month of the latest game, so the rows of long-idle players are not rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
