@@ -8,19 +8,19 @@ from pyspark.sql.types import StructType
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`. Finding out by a failed read would log a stack trace."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def has_partitions(spark: SparkSession, path: str) -> bool:
     """Whether `path` holds a `column=value` folder. It lists no files, of which there may be millions."""
-    file_system, pattern = _locate(spark, f"{escaped(path)}/*=*")
+    file_system, pattern = locate(spark, f"{escaped(path)}/*=*")
     return len(file_system.globStatus(pattern)) > 0
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
@@ -40,6 +40,7 @@ def publish(table: DataFrame, path: str) -> DataFrame:
     return read_parquet(table.sparkSession, path, table.schema)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

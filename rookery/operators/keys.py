@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from rookery.schemas import GAME_KEY
 
+ROWS_PER_SALT = 1_000
+_MAX_SALTS = 20_000
+
+# Bounds the broadcast of hot keys. A key that misses the list has under 1 in 50,000 of all rows.
+_MAX_HOT_KEYS = 50_000
+
 
 def unique_games(games: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per (username, game_id) with the given columns.
@@ -29,21 +35,53 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str |
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has one row per key, without leaving a hot key to one task.
+    """Join `rows` to a `table` that has one row per key, in a shape whose hot keys Spark can split.
 
     Spark broadcasts the table if its size is under the session's threshold. Beyond that it shuffles both
-    sides, and adaptive execution splits the hot key's rows over many tasks. It declines to split when a
-    neighbouring aggregation shares the join's partitioning, as one by player would. Joining on a hash of
-    the key as well gives the join a partitioning of its own, so the split always happens.
+    sides, and adaptive execution splits a partition that is large in bytes. It declines to split when a
+    neighbouring aggregation shares the join's partitioning, as one by player would, so the join is given a
+    partitioning of its own. `salted_look_up` does not depend on adaptive execution.
     """
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
+    key_hash = _key_hash(rows, key)
     joined = rows.withColumn("key_hash", key_hash).join(
         table.withColumn("key_hash", key_hash), [*key, "key_hash"], how
     )
     return joined.drop("key_hash")
 
 
+def salted_look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows` to a `table` that has one row per key, dealing each hot key's rows out to many tasks.
+
+    The keys are counted first, which reads the key columns a second time. A key gets one salt for every
+    `ROWS_PER_SALT` rows and its row of the table is repeated once per salt. A row picks its salt by a hash
+    of the columns `spread_by`, so a task that runs again deals its rows the same way.
+    """
+    key_hash = _key_hash(rows, key)
+    hot_keys = (
+        rows.groupBy(key_hash.alias("hot_key"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_salts"), "hot_key")
+        .limit(_MAX_HOT_KEYS)
+    )
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("hot_key"), "left")
+        return marked.withColumn("key_salt", salt).drop("hot_key", "n_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts).cast("int"))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), (n_salts - 1).cast("int"))))
+    return dealt.join(repeated, [*key, "key_salt"], how).drop("key_salt")
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
+
+
 def join_recent(rows: DataFrame, earlier: DataFrame, time: str, earlier_time: str, width: int) -> DataFrame:
     """Pair each row with the same player's `earlier` rows of its own `time` or the `width` - 1 units before.
 

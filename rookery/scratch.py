@@ -2,10 +2,22 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.files import read_parquet
+from rookery.files import locate, read_parquet
+from rookery.session import settings_applied
+
+# A written table replaces the shuffles that made it, so their files can go at once.
+_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Rows may hold megabytes of packed arrays, so the writer checks a row group's size after every row.
+_BULKY_ROWS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,5 +51,44 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     it chooses between a broadcast and a shuffle.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    _write(rows, path)
     return read_parquet(reader or rows.sparkSession, path, rows.schema)
+
+
+class Workspace:
+    """Staged tables that one computation needs only while it runs.
+
+    Leaving the `with` block removes the tables that the workspace wrote, and nothing else. So a result
+    that outlives the block must be written by the function `stage`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to a new folder and read them back."""
+        path = new_folder(self._spark, "work")
+        _write(rows, path)
+        table = read_parquet(self._spark, path, rows.schema)
+        self._tables.append((table, path))
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Free the disk of tables that `stage` returned and that nothing will read again."""
+        finished = {path for table, path in self._tables if any(table is other for other in tables)}
+        self._tables = [entry for entry in self._tables if entry[1] not in finished]
+        for path in finished:
+            file_system, location = locate(self._spark, path)
+            file_system.delete(location, True)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    with settings_applied(rows.sparkSession, _STAGING_SETTINGS):
+        rows.write.options(**_BULKY_ROWS).parquet(path, compression="zstd")

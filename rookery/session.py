@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. They run on any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,16 @@ SETTINGS = {
 def build_session(app_name: str = "rookery", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with `SETTINGS`, overridden by `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    changed = {name: spark.conf.get(name) for name, value in settings.items() if spark.conf.get(name) != value}
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, original in changed.items():
+            spark.conf.set(name, original)
