@@ -26,18 +26,18 @@ _MATCHES = "array<struct<item_id: long, distance: int>>"
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.07, min_chars: int = 20
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 7, min_chars: int = 20
 ) -> DataFrame:
     """`docs` with `matches`, the sorted (item_id, distance) of each benchmark item in the text, and `contaminated`.
 
     Both sides are compared case-folded, with each run of white space as one space. An item of n characters
-    matches a passage that floor(`error_rate` * n) insertions, deletions or substitutions turn it into, and
+    matches a passage that `error_percent` * n // 100 insertions, deletions or substitutions turn it into, and
     `distance` is the least number that does. Null items, and those under `min_chars` characters, which any
     text may hold by chance, match nothing. Items that share an id are reported once, with the least
     distance. Null and empty texts are clean. The documents are not shuffled.
     """
-    if not 0 <= error_rate < 0.5:
-        raise ValueError("error_rate must be at least 0 and under 0.5.")
+    if not 0 <= error_percent < 50:
+        raise ValueError("error_percent must be at least 0 and under 50.")
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     n_shards = math.ceil((items.select(F.sum(F.length("text"))).first()[0] or 0) / SHARD_CHARS)
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
@@ -45,7 +45,7 @@ def find_benchmark_items(
         if shard:
             docs = stage(docs)
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_shards)) == shard).collect()
-        index = docs.sparkSession.sparkContext.broadcast(_index_pieces(own, error_rate, max(1, min_chars)))
+        index = docs.sparkSession.sparkContext.broadcast(_index_pieces(own, error_percent, max(1, min_chars)))
         found = text_function(partial(_search, index), f"matches {_MATCHES}")("text")["matches"]
         docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found)))
     return docs.withColumn("contaminated", F.size("matches") > 0)
@@ -85,10 +85,10 @@ def substring_distance(pattern: str, text: str) -> int:
     return least
 
 
-def _index_pieces(items: Iterable[tuple], error_rate: float, min_chars: int) -> tuple[list, ahocorasick.Automaton]:
+def _index_pieces(items: Iterable[tuple], percent: int, min_chars: int) -> tuple[list, ahocorasick.Automaton]:
     """The items as (id, text, allowed edits), and an automaton from each piece to its (item, end) pairs."""
     normalized = ((item_id, normalize(text)) for item_id, text in items)
-    patterns = [(item_id, text, int(error_rate * len(text))) for item_id, text in normalized if len(text) >= min_chars]
+    patterns = [(item_id, text, percent * len(text) // 100) for item_id, text in normalized if len(text) >= min_chars]
     holders = defaultdict(list)
     for number, (_, text, budget) in enumerate(patterns):
         for start, end in pairwise(len(text) * cut // (budget + 1) for cut in range(budget + 2)):

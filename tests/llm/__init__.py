@@ -1,0 +1 @@
+"""Tests of the corpus operators. All texts, names, addresses and numbers in them are made up."""
