@@ -7,7 +7,7 @@ from datetime import datetime
 
 from rookery.files import publish
 from rookery.plans.catalog import JOBS
-from rookery.schemas import DEFAULT_TIME_CLASSES, TIME_CLASSES
+from rookery.schemas import DEFAULT_TIME_CLASSES, MONTH_KEY, TIME_CLASSES
 from rookery.session import build_session
 from rookery.sources import landing
 from rookery.sources.store import GameStore
@@ -20,6 +20,8 @@ _OPTIONS = {
     "players": {"nargs": "+", "metavar": "NAME", "help": "load only these players"},
     "time_classes": {"nargs": "+", "choices": TIME_CLASSES, "help": "the time classes to keep"},
     "run_time": {"type": datetime.fromisoformat, "help": "the UTC time that decides the current month"},
+    "landed_before": {"nargs": "*", "type": datetime.fromisoformat, "help": "what each of the earlier runs sees"},
+    "learn_before": {"type": int, "metavar": "SECONDS", "help": "learn from the games before this Unix time only"},
 }
 
 
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(
-    store: str, tables: str | None, landed: str | None, players: list[str] | None, reload_partial: bool, **options
+    store: str, tables: str | None, landed: str | None, player_buckets: int | None, reload_partial: bool, **options
 ) -> None:
     """Bring a store up to date from landed responses."""
     spark = build_session()
@@ -38,12 +40,16 @@ def _ingest(
         lists, archives = landing.read_landed_lists(spark, landed), landing.read_landed_archives(spark, landed)
     else:
         lists, archives = (read_table(spark, tables, name) for name in ("archive_lists", "monthly_archives"))
-    target = GameStore(spark, store)
+    target = GameStore(spark, store, player_buckets)
     if reload_partial:
         report = ingest.reload_partial_months(target, archives, **options)
         print(f"Reloaded {report.where('reloaded').count()} months that were logged before they ended.")
-    summary = ingest.ingest(target, lists, archives, players=players, **options)
+    summary = ingest.ingest(target, lists, archives, **options)
     print(f"Loaded {summary.games_loaded} games from {summary.months_loaded} months.")
+    if summary.months_failed:
+        print(f"{summary.months_failed} months failed and will be tried again:")
+        for username, year, month, cause in summary.failures.orderBy(*MONTH_KEY).toLocalIterator():
+            print(f"  {username} {year}-{month:02}: {cause}")
     print(f"The store holds {summary.games_stored} games.")
 
 
@@ -66,8 +72,8 @@ def _report(store: str, output: str) -> None:
     overview.orderBy("section", "n_games", ascending=False).show(100, truncate=False)
 
 
-def _run(job: Callable, tables: str, save: str | None, **options) -> None:
-    """Run a ready-made job on a folder of tables."""
+def _run(job: Callable, tables: list[str], save: str | None, **options) -> None:
+    """Run a ready-made job on one or more folders of tables."""
     result = job(build_session(), tables, **options)
     (publish(result, save) if save else result).show()
 
@@ -91,13 +97,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--reload-partial", action="store_true", help="first reload all months that were logged before they ended"
     )
+    load.add_argument("--player-buckets", type=int, help="for a new, large store: the parts of each month")
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes', once caught up")
     report.add_argument("--output", required=True, help="new folder for the tables")
 
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = _add_command(jobs, name, job=job)
-        command.add_argument("--tables", required=True, help="folder of input tables, or a game store")
+        command.add_argument("--tables", required=True, nargs="+", help="folders of input tables, or game stores")
         command.add_argument("--save", help="new folder to write the result to, as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
@@ -107,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_command(commands, name: str, **action: Callable) -> argparse.ArgumentParser:
     (function,) = action.values()
-    command = commands.add_parser(name, help=function.__doc__.replace("%", "%%"), description=function.__doc__)
+    summary = function.__doc__.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=function.__doc__)
     command.set_defaults(**action)
     return command
 

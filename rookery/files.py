@@ -1,6 +1,8 @@
 """Paths on whichever file system Spark is set up for."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,10 +14,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds a `column=value` folder. It lists no files, of which there may be millions."""
-    file_system, pattern = locate(spark, f"{escaped(path)}/*=*")
-    return len(file_system.globStatus(pattern)) > 0
+def find(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """The paths under `path` that match a glob pattern, relative to `path`."""
+    file_system, location = locate(spark, f"{escaped(path)}/{pattern}")
+    n_parts = pattern.count("/") + 1
+    for status in file_system.globStatus(location) or ():
+        yield "/".join(status.getPath().toString().split("/")[-n_parts:])
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if there is none."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

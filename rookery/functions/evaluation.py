@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluate_once(*columns: Column) -> Column:
+def evaluate_once(*columns: str | Column) -> Column:
     """Select `columns` so that later filters use their values instead of repeating their expressions.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which would

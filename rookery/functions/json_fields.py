@@ -4,17 +4,38 @@
 element. So bodies are declared with VARIANT leaves, and each leaf is checked when it is read.
 """
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _NUMERAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# No text can know this value, so none can imitate the end of the array that it is parsed in.
+_SEAL = secrets.token_hex(16)
+
+# A well-formed text under this size always fits into a variant.
+_SAFE_BYTES = 16 * 2**20
+
+
+def parse_object(spark: SparkSession, text: Column, schema: str) -> Column:
+    """`text` as a struct of the DDL type `schema`, or null unless it is exactly one well-formed JSON object.
+
+    A key that an object repeats keeps its last value. Spark has only a session-wide setting for that, so it
+    is switched on in `spark`. Well-formed text that is too large for a variant (128 MiB) raises an error, so
+    that it is never mistaken for broken text.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value. The seal comes second only if the text is one value.
+    sealed = F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
+
+    def if_whole(parsed: Column) -> Column:
+        too_large = parsed.isNull() & (F.octet_length(text) >= _SAFE_BYTES) & (F.json_array_length(sealed) == 2)
+        complaint = F.format_string("A JSON text of %d bytes is too large to be read.", F.octet_length(text))
+        whole = F.try_variant_get(parsed, "$[1]", "string") == _SEAL
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", schema)).when(too_large, F.raise_error(complaint))
 
-def parse_object(text: Column, schema: str) -> Column:
-    """`text` as a struct of the DDL type `schema`, or null unless it is one well-formed JSON object."""
-    # The parser stops after the first value. Inside a wrapper, anything after that value is an error.
-    wrapped = F.concat(F.lit('[[{"body":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0][0].body", schema)
+    return F.transform(F.array(F.try_parse_json(sealed)), if_whole)[0]
 
 
 def as_text(value: Column) -> Column:

@@ -20,6 +20,13 @@ _HALF_MOVE = r"(?<!\S)[A-Za-z]\S*+"
 # A clock mark, captured down to tenths of a second.
 _CLOCK_MARK = r"\[%clk (\d+:\d\d:\d\d(?:\.\d)?)(?:(?<=\.\d)\d+)?\]"
 
+# A half-move with all that stands between it and the next. A tag ends at its first ] outside a comment.
+_SPAN = rf"{_COMMENT}|\[(?:[^\]{{]++|{_COMMENT}|\{{)*+\]"
+_WORD = rf"(?:[^\s\[{{]++|(?!{_SPAN})\S)++"
+_BETWEEN_MOVES = rf"(?:\s|{_SPAN}|(?![A-Za-z]){_WORD})*+"
+_ANNOTATED_MOVE = rf"\G{_BETWEEN_MOVES}({_WORD}{_BETWEEN_MOVES})"
+_EXACT_CLOCK_MARK = r"\[%clk ([0-9]{1,9}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)\]"
+
 
 def game_id_of(url: Column) -> Column:
     """The last segment of a game's URL, ignoring trailing slashes; '' without a URL."""
@@ -52,6 +59,26 @@ def opening_moves(pgn: Column, depth: int) -> Column:
     return F.regexp_extract_all(opening, F.lit(_HALF_MOVE), 0)
 
 
+def tag_value(pgn: Column, name: str) -> Column:
+    """The X of the first [name "X"]; null without one."""
+    return F.get(F.regexp_extract_all(pgn, F.lit(rf'\[{name} "([^"]*+)"\]'), 1), 0)
+
+
+def annotated_moves(pgn: Column) -> Column:
+    """All half-moves as written, each followed by the comments, tags and numbers up to the next."""
+    return F.regexp_extract_all(pgn, F.lit(_ANNOTATED_MOVE), 1)
+
+
+def bare_move(annotated: Column) -> Column:
+    """One of `annotated_moves` without what follows it."""
+    return F.regexp_extract(annotated, _WORD, 0)
+
+
+def clock_after(annotated: Column) -> Column:
+    """The seconds that the first clock mark of one of `annotated_moves` shows; null without one."""
+    return _clock_seconds(F.get(F.regexp_extract_all(annotated, F.lit(_EXACT_CLOCK_MARK), 1), 0))
+
+
 def own_clock_marks(pgn: Column, color: Column) -> Column:
     """The clock marks of one side, as H:MM:SS or H:MM:SS.t. The sides alternate, and white begins."""
     turn = F.when(color == "white", 0).otherwise(1)
@@ -60,7 +87,11 @@ def own_clock_marks(pgn: Column, color: Column) -> Column:
 
 def clock_tenths(mark: Column) -> Column:
     """The whole tenths of a second that one of `own_clock_marks` shows."""
+    return F.rint(_clock_seconds(mark) * 10)
+
+
+def _clock_seconds(mark: Column) -> Column:
     hours = F.substring_index(mark, ":", 1).cast("double")
     minutes = F.substring(F.substring_index(mark, ":", -2), 1, 2).cast("int")
     seconds = F.substring_index(mark, ":", -1).cast("double")
-    return F.rint(((hours * 60 + minutes) * 60 + seconds) * 10)
+    return (hours * 60 + minutes) * 60 + seconds

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import openings, performance, selection
-from rookery.sources.tables import read_table
+from rookery.sources.tables import read_games
 
 
 class GameHistory:
@@ -18,9 +18,9 @@ class GameHistory:
         self._folder = folder
         self._username = username
 
-    def games(self, **filters: str | bool | None) -> DataFrame:
+    def games(self, start_date: str | None = None, end_date: str | None = None, **filters: str | bool) -> DataFrame:
         """The games, oldest first. Takes the filters of `rookery.operators.selection.select_games`."""
-        return selection.select_games(self._games(), **filters)
+        return selection.select_games(self._games(start_date, end_date), **filters)
 
     def players(self) -> DataFrame:
         """The players that have games."""
@@ -47,5 +47,5 @@ class GameHistory:
         row = performance.summary(self._games()).first()
         return {**row.asDict(), "games_by_type": dict(row.games_by_type)}
 
-    def _games(self) -> DataFrame:
-        return selection.matching(read_table(self._spark, self._folder, "games"), username=self._username)
+    def _games(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+        return selection.matching(read_games(self._spark, self._folder, start_date, end_date), username=self._username)

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions import times
 from rookery.functions.results import tallies
-from rookery.operators.keys import look_up, unique_games
+from rookery.operators.keys import look_up, salted_look_up, unique_games
 from rookery.operators.normalize import TimeClasses, is_kept
 from rookery.schemas import DEFAULT_TIME_CLASSES, GAME_KEY, GAMES, MONTH_KEY, SERIES_KEY
 from rookery.sources.responses import unnest_archives
@@ -72,7 +72,7 @@ def merge_preview(games: DataFrame, incoming: DataFrame) -> DataFrame:
         F.max_by(F.struct(*compared), "arrival_id").alias("new"),
     )
     # The store is cut down to the batch's keys first, so that a small batch doesn't shuffle all of it.
-    stored = unique_games(look_up(games, unique_games(incoming), GAME_KEY, "left_semi"), *compared)
+    stored = salted_look_up(games, unique_games(incoming), GAME_KEY, [], "left_semi").dropDuplicates(GAME_KEY)
     paired = latest.join(stored.select(*GAME_KEY, F.struct(*compared).alias("old")), GAME_KEY, "left")
 
     new, old = F.col("new"), F.col("old")
@@ -122,3 +122,14 @@ def unmatched_names(players: DataFrame, **tables: DataFrame) -> DataFrame:
     names = reduce(DataFrame.union, mentions).groupBy("source", "username").agg(F.count("*").alias("n_rows"))
     strangers = names.join(players, "username", "left_anti").withColumn("loose_name", loose_name)
     return look_up(strangers, look_alikes, ["loose_name"]).select("source", "username", "n_rows", "likely_player")
+
+
+def other_spellings(players: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Each `username` of `tables` that differs only in case from a preferred one, with that as `new_name`.
+
+    A tracked player's spelling is preferred, and after that the least by code point.
+    """
+    mentions = (rows.select("username", F.lit(rows is not players).alias("untracked")) for rows in (players, *tables))
+    names = reduce(DataFrame.union, mentions).groupBy("username").agg(F.min("untracked").alias("untracked"))
+    preferred = F.min(F.struct("untracked", "username")).over(Window.partitionBy(F.lower("username")))
+    return names.select("username", preferred["username"].alias("new_name")).where("username != new_name")

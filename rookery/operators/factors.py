@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.results import TALLIES, accuracy_parts, mean_accuracy, tallies, totals, win_rate
-from rookery.operators.keys import look_up
+from rookery.operators.keys import salted_look_up
 from rookery.schemas import DAY_KEY
 
 
@@ -21,7 +21,7 @@ def latest_entries(uploads: DataFrame, version: str = "entry_id") -> DataFrame:
 
 def attach(games: DataFrame, factors: DataFrame) -> DataFrame:
     """Add the day's figures to every game, nulls where there are none. `factors` has one row per day."""
-    return look_up(games, factors, DAY_KEY)
+    return salted_look_up(games, factors, DAY_KEY, ["game_id"] if "game_id" in games.columns else [])
 
 
 def daily_play(games: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.schemas import GAME_KEY
+from rookery.scratch import stage
 
 ROWS_PER_SALT = 1_000
 _MAX_SALTS = 20_000
@@ -23,6 +24,16 @@ def unique_games(games: DataFrame, *columns: str | Column) -> DataFrame:
     return games.select(*GAME_KEY, *columns).distinct()
 
 
+def fold_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where rows that share a key are exact copies and bulky.
+
+    The repeated keys are found from the key columns alone, and only their rows are folded.
+    """
+    repeated = stage(rows.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    single, copies = (look_up(rows, repeated, key, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates(list(key)))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str | Column]) -> DataFrame:
     """The whole row with the greatest `version` for each key; a null version is the least.
 
@@ -54,12 +65,15 @@ def salted_look_up(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, dealing each hot key's rows out to many tasks.
 
-    The keys are counted first, which reads the key columns a second time. A key gets one salt for every
-    `ROWS_PER_SALT` rows and its row of the table is repeated once per salt. A row picks its salt by a hash
-    of the columns `spread_by`, so a task that runs again deals its rows the same way.
+    A table under the session's broadcast threshold needs none of that. Otherwise the keys are counted first,
+    which reads the key columns a second time. A key gets one salt for every `ROWS_PER_SALT` rows, and its
+    row of the table is repeated once per salt. A row picks its salt by a hash of the columns `spread_by` and
+    of its partition, which parts even exact copies. A task that runs again deals its rows the same way.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(key), how)
     key_hash = _key_hash(rows, key)
-    hot_keys = (
+    hot_keys = stage(
         rows.groupBy(key_hash.alias("hot_key"))
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("n_salts"))
         .where(F.col("n_salts") > 1)
@@ -72,11 +86,16 @@ def salted_look_up(
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("hot_key"), "left")
         return marked.withColumn("key_salt", salt).drop("hot_key", "n_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts).cast("int"))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), n_salts).cast("int"))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), (n_salts - 1).cast("int"))))
     return dealt.join(repeated, [*key, "key_salt"], how).drop("key_salt")
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
     types = dict(rows.dtypes)
     return F.xxhash64(*(F.col(name).cast(types[name]) for name in key))

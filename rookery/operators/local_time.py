@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions import times
-from rookery.operators.keys import look_up
+from rookery.operators.keys import salted_look_up
 
 # IANA names that Java's list leaves out, and the zones they stand for.
 _UNLISTED_ZONES = {
@@ -36,7 +36,7 @@ def in_time_zone(rows: DataFrame, zone: str | Column, seconds: str = "end_time")
 
 def with_local_time(rows: DataFrame, players: DataFrame, seconds: str = "end_time") -> DataFrame:
     """`in_time_zone` with each row's own player's zone."""
-    zoned = look_up(rows, player_zones(players), ["username"])
+    zoned = salted_look_up(rows, player_zones(players), ["username"], [seconds])
     return in_time_zone(zoned, F.coalesce("time_zone", F.lit("UTC")), seconds).drop("time_zone")
 
 

@@ -14,7 +14,7 @@ from rookery.schemas import DEFAULT_TIME_CLASSES, MONTH_KEY, TIME_CLASSES
 
 def pending_months(listed: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame:
     """The listed months that are `unlogged`, or logged but `current` and so still growing."""
-    now = _in_utc(run_time)
+    now = in_utc(run_time)
     is_current = (F.col("year") == now.year) & (F.col("month") == now.month)
     reason = F.when(F.col("fetched_at").isNull(), "unlogged").when(is_current, "current")
     months = listed.join(log, MONTH_KEY, "left").select(*MONTH_KEY, reason.alias("reason"))
@@ -23,7 +23,7 @@ def pending_months(listed: DataFrame, log: DataFrame, run_time: datetime) -> Dat
 
 def partial_months(log: DataFrame, run_time: datetime) -> DataFrame:
     """The log rows of past months that were last fetched before they ended, and so may lack games."""
-    now = _in_utc(run_time)
+    now = in_utc(run_time)
     month = times.month_number(F.col("year"), F.col("month"))
     is_past = month < times.month_number(F.lit(now.year), F.lit(now.month))
     return log.where(is_past & (times.month_number_of(F.col("fetched_at")) <= month))
@@ -47,6 +47,6 @@ def _valid_classes(classes: Column) -> Column:
     return F.array_intersect(class_list(TIME_CLASSES), classes)
 
 
-def _in_utc(moment: datetime) -> datetime:
+def in_utc(moment: datetime) -> datetime:
     """A time without a zone is taken as UTC, so that runs don't depend on the machine's zone."""
-    return moment.astimezone(UTC) if moment.tzinfo else moment
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

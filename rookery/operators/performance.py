@@ -57,7 +57,18 @@ def players(games: DataFrame) -> DataFrame:
 
 def summary(games: DataFrame) -> DataFrame:
     """The whole store in one row, even if it is empty. Players are counted here; `players` lists them."""
-    per_class = _summary_parts(games, "time_class")
+    return summary_of_parts(games.groupBy("time_class").agg(*summary_parts()), players(games))
+
+
+def summary_parts() -> list[Column]:
+    """Aggregates over games that can be taken per group, and added up to a summary later."""
+    return [*tallies(), *accuracy_parts(), F.min("end_time").alias("first_time"), F.max("end_time").alias("last_time")]
+
+
+def summary_of_parts(parts: DataFrame, names: DataFrame) -> DataFrame:
+    """`summary` from the `summary_parts` of groups that each have one `time_class`, and the players' `names`."""
+    span = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    per_class = parts.groupBy("time_class").agg(*totals(*TALLIES, "n_reviewed", "accuracy_sum"), *span)
     most_first = F.array_sort(F.collect_list(F.struct(-F.col("n_games"), "time_class", "n_games")))
     return per_class.agg(*_summary_totals(), most_first.alias("classes")).select(
         "total_games",
@@ -67,7 +78,7 @@ def summary(games: DataFrame) -> DataFrame:
         "draws",
         "first_game",
         "last_game",
-        players(games).agg(F.count("*")).scalar().alias("n_players"),
+        names.agg(F.count("*")).scalar().alias("n_players"),
         F.arrays_zip("classes.time_class", "classes.n_games").alias("games_by_type"),
         round_exactly(F.col("avg_my_accuracy"), 1).alias("avg_my_accuracy"),
     )
@@ -76,7 +87,7 @@ def summary(games: DataFrame) -> DataFrame:
 def player_summaries(games: DataFrame) -> DataFrame:
     """An unrounded summary for each player, with the class they play most."""
     main_class = F.min_by("time_class", F.struct(-F.col("n_games"), "time_class")).alias("main_class")
-    summaries = _summary_parts(games, "username", "time_class").groupBy("username")
+    summaries = games.groupBy("username", "time_class").agg(*summary_parts()).groupBy("username")
     return summaries.agg(*_summary_totals(), main_class).select(
         "username",
         "total_games",
@@ -155,11 +166,6 @@ def under_clock_pressure(games: DataFrame) -> DataFrame:
     )
 
 
-def _summary_parts(games: DataFrame, *groups: str) -> DataFrame:
-    span = F.min("end_time").alias("first_time"), F.max("end_time").alias("last_time")
-    return games.groupBy(*groups).agg(*tallies(), *accuracy_parts(), *span)
-
-
 def _summary_totals() -> list[Column]:
     names = {"n_games": "total_games"}
     return [

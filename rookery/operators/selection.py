@@ -39,9 +39,7 @@ def select_games(
     """The games that pass all given filters, oldest first. The bulky game text is read only on request."""
     chosen = matching(games, username=username, time_class=time_class, color=color, result=result)
     chosen = chosen.where(within_dates(start_date, end_date))
-    # Only exact copies tie on the first three keys. The fourth lets the sort spread a mass of them over tasks.
-    oldest_first = [*GAME_ORDER, "username", F.spark_partition_id()]
-    return (chosen if include_pgn else chosen.drop("pgn")).orderBy(*oldest_first)
+    return (chosen if include_pgn else chosen.drop("pgn")).orderBy(*GAME_ORDER, "username")
 
 
 def rating_history(games: DataFrame, time_class: str = "rapid") -> DataFrame:

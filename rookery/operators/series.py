@@ -75,6 +75,10 @@ class Series:
         rows = self.running_max(**{name: -F.col("position")}).rows
         return replace(self, rows=rows.withColumn(name, F.col("position") + F.col(name) + 1))
 
+    def checkpointed(self) -> Self:
+        """Compute the columns added so far. A running maximum reads its input twice, so chained ones need this."""
+        return replace(self, rows=checkpoint(self.rows))
+
     def _max_through(self, last_row: int, values: dict[str, Column]) -> Self:
         block_key = [*self.key, "block"]
         maxima = self.rows.groupBy(*block_key).agg(*(F.max(v).alias(name) for name, v in values.items()))

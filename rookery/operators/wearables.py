@@ -32,6 +32,7 @@ def sleep_periods(sleep_logs: DataFrame) -> DataFrame:
     opens = F.col("asleep_until").isNull() | (F.col("start") > F.col("asleep_until"))
     return (
         series.earlier_max(asleep_until=F.col("end"))
+        .checkpointed()
         .running_max(period_start=F.when(opens, F.col("start")))
         .rows.groupBy("username", F.col("period_start").alias("start"))
         .agg(F.max("end").alias("end"))

@@ -2,14 +2,35 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from rookery.plans import games, health, loading, modelling, openings, parsing, ratings, results, storage, streams
+from rookery.plans import (
+    games,
+    health,
+    loading,
+    modelling,
+    openings,
+    parsing,
+    pinned,
+    ratings,
+    results,
+    storage,
+    streams,
+)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (parsing, loading, storage, games, results, openings, ratings, health, modelling, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _jobs_of(parsing, loading, storage, games, results, openings, ratings, health, modelling, streams)
+
+# The same jobs, with the clock and the filters fixed wherever they matter.
+PINNED_JOBS = JOBS | _jobs_of(pinned)

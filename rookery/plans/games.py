@@ -2,29 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators import opponents, performance, selection
+from rookery.files import publish
+from rookery.operators import moves, opponents, performance, selection
+from rookery.plans.inputs import edition_folder
 from rookery.schemas import GAME_KEY
-from rookery.sources.tables import read_table
+from rookery.sources.tables import read_games, read_table
 
 
 def games_by_attributes(
     spark: SparkSession,
     data_dir: str,
     username: str | None = None,
-    time_class: str | None = "rapid",
-    color: str | None = "white",
-    result: str | None = "win",
+    time_class: str | None = None,
+    color: str | None = None,
+    result: str | None = None,
 ) -> DataFrame:
-    """Games by player, class, colour and result, oldest first; by default all rapid wins with white."""
+    """Games by player, class, colour and result, oldest first."""
     games = read_table(spark, data_dir, "games")
     return selection.select_games(games, username=username, time_class=time_class, color=color, result=result)
 
 
 def games_by_date_range(
-    spark: SparkSession, data_dir: str, start_date: str | None = "2024-01-01", end_date: str | None = "2024-12-31"
+    spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
-    """The games that ended between two UTC dates, both included, oldest first; by default those of 2024."""
-    return selection.select_games(read_table(spark, data_dir, "games"), start_date=start_date, end_date=end_date)
+    """The games that ended between two UTC dates, both included, oldest first."""
+    return selection.select_games(read_games(spark, data_dir, start_date, end_date))
 
 
 def games_projection(spark: SparkSession, data_dir: str, include_pgn: bool = False) -> DataFrame:
@@ -57,3 +59,13 @@ def players(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per real game, flagging those whose two players' rows disagree about the winner."""
     return opponents.distinct_games(read_table(spark, data_dir, "games"))
+
+
+def game_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a table of all half-moves, each with the mover's clock and thinking time, and return it."""
+    return publish(moves.half_moves(read_table(spark, data_dir, "games")), edition_folder(spark, output, "moves"))
+
+
+def verify_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored colour and result, checked against the tags of the game's own text."""
+    return moves.verify_results(read_table(spark, data_dir, "games"))

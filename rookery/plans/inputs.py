@@ -11,10 +11,10 @@ from rookery.scratch import new_folder
 from rookery.sources.store import GameStore
 from rookery.sources.tables import read_table
 
-# Jobs take the time as an argument, so that a run can be repeated exactly. These are their defaults: the
-# moment of the load, and the moment up to which models learn, later games being held out to test them.
-RUN_TIME = datetime(2025, 3, 20, tzinfo=UTC)
-LEARN_BEFORE = int(datetime(2024, 12, 1, tzinfo=UTC).timestamp())
+
+def learning_cut(learn_before: int | None) -> int:
+    """The Unix time up to which a model learns: `learn_before`, or else now."""
+    return int(datetime.now(UTC).timestamp()) if learn_before is None else learn_before
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

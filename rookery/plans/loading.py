@@ -1,27 +1,31 @@
 """Jobs that load landed responses into a store, and the reports that follow a load."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rookery.files import publish, read_parquet
+from rookery.frames import literal_table
 from rookery.operators import audit, months
-from rookery.plans.inputs import RUN_TIME, edition_folder, open_store, output_folder
+from rookery.operators.keys import fold_copies, unique_games
+from rookery.plans.inputs import edition_folder, open_store, output_folder
 from rookery.plans.parsing import archive_months
-from rookery.schemas import DEFAULT_TIME_CLASSES
+from rookery.schemas import BIGINT, DEFAULT_TIME_CLASSES, GAME_KEY, INT, TABLES, TEXT, record
 from rookery.scratch import stage
 from rookery.sources.store import GameStore
 from rookery.sources.tables import read_table
 from rookery.workflows import ingest, reports
 
 
-def pending_months(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def pending_months(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The months that the next load will read: those not yet logged, and the current one."""
     log = read_table(spark, data_dir, "fetch_log")
-    return months.pending_months(archive_months(spark, data_dir), log, run_time)
+    return months.pending_months(archive_months(spark, data_dir), log, run_time or datetime.now(UTC))
 
 
-def ingest_run_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def ingest_run_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """For each pending month, whether it would load and with how many games, or why it would fail."""
     archives = read_table(spark, data_dir, "monthly_archives")
     return audit.load_preview(stage(pending_months(spark, data_dir, run_time)), archives)
@@ -46,19 +50,45 @@ def incremental_ingest(
     output: str | None = None,
     players: Iterable[str] | None = None,
     time_classes: Iterable[str] = DEFAULT_TIME_CLASSES,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Bring the store that earlier loads left up to date, and return its games."""
     store = _existing_store(spark, data_dir, output)
     summary = ingest.ingest(
         store, *_responses(spark, data_dir), players=players, time_classes=time_classes, run_time=run_time
     )
-    # A load that finds nothing writes nothing, which leaves the repeated rows of earlier loads in place.
-    return store.games() if summary.months_loaded else store.games().distinct()
+    # With no month pending nothing is written, which leaves the repeated rows of earlier loads in place.
+    return store.games() if summary.months_pending else fold_copies(store.games(), GAME_KEY)
+
+
+def periodic_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime | None = None,
+    n_runs: int = 1,
+    landed_before: Sequence[datetime] = (),
+) -> DataFrame:
+    """Load the store `n_runs` times, each run retrying the failed months, and tell what each run did.
+
+    To replay how responses arrived, the first runs see only those fetched before the times in `landed_before`.
+    """
+    folder, runs = _existing_store(spark, data_dir, output).folder, []
+    for number in range(n_runs):
+        store, responses = GameStore(spark, folder), _responses(spark, data_dir)
+        if number < len(landed_before):
+            horizon = months.in_utc(landed_before[number]).timestamp()
+            responses = [table.where(F.col("fetched_at") < horizon) for table in responses]
+        run = ingest.ingest(store, *responses, run_time=run_time)
+        total = run.games_stored if run.months_pending else unique_games(store.games()).count()
+        month_counts = run.months_pending, run.months_loaded, run.months_failed
+        runs.append((number + 1, run.status, *month_counts, run.games_loaded, run.games_added, total))
+    counts = dict.fromkeys(("n_pending", "n_loaded", "n_failed", "n_games", "n_added", "total_games"), BIGINT)
+    return literal_table(spark, runs, record(run_number=INT, status=TEXT, **counts))
 
 
 def ingest_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """A recovery drill: stop a load between its two writes, run it again, and return the log with its games."""
     stopped = _existing_store(spark, data_dir, output)
@@ -79,7 +109,7 @@ def backfill_time_classes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def reload_partial_months(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Reload the months that were logged before they ended, and count the games this recovers."""
     archives = read_table(spark, data_dir, "monthly_archives")
@@ -87,7 +117,7 @@ def reload_partial_months(
 
 
 def history_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Update the store, publish its summary, rating, hourly, weekday and opening tables, and return an overview."""
     folder = output_folder(spark, output)
@@ -96,7 +126,7 @@ def history_report(
 
 
 def factor_study(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Update the store, publish its games with their health figures, and correlate those with winning."""
     folder = output_folder(spark, output)
@@ -105,6 +135,36 @@ def factor_study(
     return reports.factor_study(games, players, uploads, edition_folder(spark, folder, "factor_study"))
 
 
+def store_health_join(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    output: str | None = None,
+    run_time: datetime | None = None,
+    tracked_players: str | None = None,
+    daily_factors: str | None = None,
+    sleep_logs: str | None = None,
+    heart_readings: str | None = None,
+) -> DataFrame:
+    """Update the store, and publish each of its games with its daily figures, measured sleep and pulse.
+
+    The last four options are the Parquet paths of tables that are not in the data folder. They are read where
+    they lie, and the result goes to `output`, so the folder `store` holds nothing but the store.
+    """
+
+    def outside(name: str, path: str | None) -> DataFrame:
+        return read_parquet(spark, str(path), TABLES[name]) if path else read_table(spark, data_dir, name)
+
+    joined = reports.games_with_health(
+        incremental_ingest(spark, data_dir, store, run_time=run_time),
+        outside("tracked_players", tracked_players),
+        outside("daily_factors", daily_factors),
+        outside("sleep_logs", sleep_logs),
+        outside("heart_readings", heart_readings),
+    )
+    return publish(joined, edition_folder(spark, output, "games_with_health"))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "archive_lists"), read_table(spark, data_dir, "monthly_archives")
 

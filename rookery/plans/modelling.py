@@ -6,18 +6,25 @@ from pyspark.sql import functions as F
 
 from rookery.functions.results import won
 from rookery.models import accuracy, form, sleep, time_of_day, winning
-from rookery.plans.inputs import LEARN_BEFORE, daily_figures, edition_folder, games_with_figures, local_games
+from rookery.plans.inputs import daily_figures, edition_folder, games_with_figures, learning_cut, local_games
 from rookery.schemas import GAME_KEY
 from rookery.scratch import stage
 from rookery.sources.tables import read_table
 
+SCORED_DAYS = 90
+
 
 def win_probability_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, learn_before: int = LEARN_BEFORE
+    spark: SparkSession, data_dir: str, output: str | None = None, learn_before: int | None = None
 ) -> DataFrame:
-    """Learn the chance of winning from earlier games, save the model, and score the later games with it."""
+    """Learn the chance of winning from earlier games, save the model, and score the later games with it.
+
+    Unless `learn_before` is given, the later games are those of the last `SCORED_DAYS` days of play.
+    """
     facts = ("color", "my_rating", "opponent_rating", "time_class", won().alias("won"))
     games = stage(games_with_figures(spark, data_dir, *facts))
+    if learn_before is None:
+        learn_before = (games.select(F.max("end_time")).first()[0] or 0) - SCORED_DAYS * 86_400
     is_earlier = F.col("end_time") < learn_before
     path = edition_folder(spark, output, "win_model")
     winning.train(games.where(is_earlier)).save(path)
@@ -49,9 +56,9 @@ def accuracy_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.factor_model(games_with_figures(spark, data_dir, "time_class", "my_rating", "my_accuracy"))
 
 
-def estimate_missing_accuracy(spark: SparkSession, data_dir: str, learn_before: int = LEARN_BEFORE) -> DataFrame:
-    """An estimated accuracy for the games that were never reviewed, and for later reviewed ones as a test."""
-    return accuracy.estimate_missing(read_table(spark, data_dir, "games"), learn_before)
+def estimate_missing_accuracy(spark: SparkSession, data_dir: str, learn_before: int | None = None) -> DataFrame:
+    """An estimated accuracy for the games that were never reviewed, and for those after the cut as a test."""
+    return accuracy.estimate_missing(read_table(spark, data_dir, "games"), learning_cut(learn_before))
 
 
 def unusual_form(spark: SparkSession, data_dir: str) -> DataFrame:

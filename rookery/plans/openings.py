@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.models import repertoire
 from rookery.operators import openings, sketches
 from rookery.operators.keys import unique_games
-from rookery.plans.inputs import LEARN_BEFORE, open_store
+from rookery.plans.inputs import learning_cut, open_store
 from rookery.sources.tables import read_table
 
 
@@ -59,7 +59,7 @@ def recover_opening_codes(spark: SparkSession, data_dir: str, output: str | None
     return unique_games(recovered, "eco_code", "origin")
 
 
-def opening_recommendations(spark: SparkSession, data_dir: str, learn_before: int = LEARN_BEFORE) -> DataFrame:
+def opening_recommendations(spark: SparkSession, data_dir: str, learn_before: int | None = None) -> DataFrame:
     """Five openings that each player hasn't tried, from what similar players play."""
     games = read_table(spark, data_dir, "games")
-    return repertoire.recommend_openings(games.where(F.col("end_time") < learn_before))
+    return repertoire.recommend_openings(games.where(F.col("end_time") < learning_cut(learn_before)))

@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.functions.evaluation import evaluate_once
 from rookery.operators import normalize
+from rookery.operators.keys import fold_copies
 from rookery.schemas import DEFAULT_TIME_CLASSES, MONTH_KEY
 from rookery.sources import responses
 from rookery.sources.tables import read_table
@@ -27,7 +29,9 @@ def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload, of any class, flattened to the 20 stored columns."""
-    return normalize.flatten(_valid_payloads(spark, data_dir), carry=["payload_id"]).distinct()
+    folded = fold_copies(read_table(spark, data_dir, "game_payloads"), ["payload_id"])
+    payloads = folded.select(evaluate_once("payload_id", "username", "payload"))
+    return normalize.flatten(normalize.keep_valid(responses.parse_payloads(payloads)), carry=["payload_id"])
 
 
 def screen_raw_games(

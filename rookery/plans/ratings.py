@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rookery.models import forecast, pools, strength, turning_points
 from rookery.operators import ratings, selection
-from rookery.plans.inputs import LEARN_BEFORE
+from rookery.plans.inputs import learning_cut
 from rookery.sources.tables import read_table
 
 
@@ -29,9 +29,10 @@ def rating_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.peaks(read_table(spark, data_dir, "games"))
 
 
-def rating_forecast(spark: SparkSession, data_dir: str, learn_before: int = LEARN_BEFORE) -> DataFrame:
+def rating_forecast(spark: SparkSession, data_dir: str, learn_before: int | None = None) -> DataFrame:
     """Where each rating will stand after another month of play, with an 80% range."""
-    return forecast.next_month(read_table(spark, data_dir, "games").where(F.col("end_time") < learn_before))
+    games = read_table(spark, data_dir, "games")
+    return forecast.next_month(games.where(F.col("end_time") < learning_cut(learn_before)))
 
 
 def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:

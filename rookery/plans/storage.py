@@ -61,6 +61,15 @@ def record_fetch(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.fetch_log()
 
 
+def merge_player_spellings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reunite the games and log rows of players who were loaded under several spellings, and read the store back."""
+    store = open_store(spark, output)
+    store.adopt(scan_games(spark, data_dir), scan_fetch_log(spark, data_dir))
+    players = read_table(spark, data_dir, "tracked_players")
+    store.rename_players(audit.other_spellings(players, store.games(), store.fetch_log()))
+    return store.games()
+
+
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed, logged and stored months side by side, to find the months where they disagree."""
     log, games = scan_fetch_log(spark, data_dir), scan_games(spark, data_dir)

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.files import locate, read_parquet
 from rookery.session import settings_applied
 
-# A written table replaces the shuffles that made it, so their files can go at once.
-_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGING_SETTINGS = {
+    # A written table replaces the shuffles that made it, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Small batches keep Python workers small, and their buffers can be reused.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
-# Rows may hold megabytes of packed arrays, so the writer checks a row group's size after every row.
-_BULKY_ROWS = {
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Rows may hold megabytes of packed arrays, so the writer must check a row group's size often.
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "100",
@@ -44,15 +50,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Write `rows` as Parquet and read them back, in the session `reader` if one is given.
+def stage(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet and read them back.
 
     Unlike a checkpoint, a staged table can be read column by column, and Spark knows its true size when
     it chooses between a broadcast and a shuffle.
     """
     path = new_folder(rows.sparkSession, "stage")
     _write(rows, path)
-    return read_parquet(reader or rows.sparkSession, path, rows.schema)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 class Workspace:
@@ -91,4 +97,4 @@ class Workspace:
 
 def _write(rows: DataFrame, path: str) -> None:
     with settings_applied(rows.sparkSession, _STAGING_SETTINGS):
-        rows.write.options(**_BULKY_ROWS).parquet(path, compression="zstd")
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)

@@ -14,8 +14,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A key that a JSON object repeats keeps its last value. By default it makes the whole body unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

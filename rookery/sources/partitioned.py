@@ -3,24 +3,23 @@
 Spark writes new partitions aside and swaps them in once every task has finished. So a rewrite can read
 the partitions it replaces, and a lost executor or a failed job leaves the table as it was. The swap goes
 one partition at a time: a table takes one writer, and frames read before a write are stale after it.
-
-Spark swaps only partitions that receive a row. So a partition that loses all its rows is given one blank
-row, which reading skips; nothing here deletes a path.
+A partition that loses all its rows keeps one file without rows, so any Parquet reader sees the same table.
 """
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from rookery import files
-from rookery.frames import empty_table, literal_table
+from rookery.frames import empty_table
 from rookery.functions.times import month_label_of, year_and_month
 from rookery.operators.keys import latest_per_key, look_up
 from rookery.schemas import TEXT, record
+from rookery.scratch import Workspace
 
 # In an upsert's precedence, this column ranks the rows being merged above the stored ones.
 INCOMING = "incoming"
@@ -31,6 +30,10 @@ WITHDRAWN = "withdrawn"
 _LANES = 4
 
 
+class InterruptedSwapError(RuntimeError):
+    """A writer was killed while it swapped partitions in, so the table may lack some of its rows."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, and how to derive it if the rows do not have it already."""
@@ -56,8 +59,9 @@ def by_month_of_day(day: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The Parquet table at `path`. Its files are sorted by the column `sort_by`, which must never be null.
+    """The Parquet table at `path`. Its files are sorted by the column `sort_by`.
 
+    With a `subpartitioning`, each partition is divided again, and only the parts that change are rewritten.
     Without `rebalance`, every task writes its own rows, which suits writes that fill a single partition.
     """
 
@@ -67,15 +71,20 @@ class PartitionedTable:
     partitioning: Partitioning
     sort_by: str = "username"
     rebalance: bool = True
+    subpartitioning: Partitioning | None = None
 
     def exists(self) -> bool:
-        """Whether any row was ever written."""
-        return files.has_partitions(self.spark, self.path)
+        """Whether any row was ever written. Every read and merge asks this, so none goes on after a broken swap."""
+        if stranded := next(files.find(self.spark, self.path, f".spark-staging-*/{self._leaf_pattern}"), None):
+            raise InterruptedSwapError(
+                f"A write to {self.path} stopped before it had moved {stranded} into place. Unless it is still "
+                "running, move each partition in that staging folder over the table's own, and run the load again."
+            )
+        return any(files.find(self.spark, self.path, "*=*"))
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The rows, none if the table does not exist yet. `where` may use the partition column."""
-        rows = self._scan()
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
+        """The rows, none if the table does not exist yet. `where` may use the partition columns."""
+        return self._scan(where).select(*self.schema.names)
 
     def partitions(self) -> set:
         """The partitions that hold rows."""
@@ -92,15 +101,10 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with `rows`."""
-        vacated = self.partitions() - self.partitions_of(rows) if self.exists() else ()
-        self.overwrite_partitions(rows, vacated)
-
-    def overwrite_partitions(self, rows: DataFrame, even_if_empty: Collection = ()) -> None:
-        """Replace the partitions that `rows` belong in, and those in `even_if_empty`."""
-        rows = self.partitioning.add_to(rows)
-        if even_if_empty:
-            blanks = literal_table(self.spark, [(name,) for name in even_if_empty], self._partition_schema)
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        self._replace(list(files.find(self.spark, self.path, self._leaf_pattern)) if self.exists() else [], rows)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions, or subpartitions, that `rows` belong in."""
         self._write(rows, "overwrite")
 
     def upsert(
@@ -109,92 +113,109 @@ class PartitionedTable:
         key: Sequence[str],
         precedence: Sequence[str | Column] = (INCOMING,),
         collapse_repeats: bool = False,
+        where: Column | None = None,
     ) -> None:
         """Merge `rows` in. Per key, the whole row with the greatest `precedence` stays.
 
         A precedence column that the table does not store is null for stored rows, and null ranks lowest.
-        A winner can lie in another partition than the row it replaces. With `collapse_repeats`, keys that
-        are stored more than once are settled as well, even if `rows` lacks them; that shuffles all stored
-        keys instead of only scanning them. Merging the same rows again changes nothing.
+        A winner can lie in another partition than the row it replaces, so the stored keys are scanned for
+        rivals; `where` narrows that scan. With `collapse_repeats`, keys that are stored more than once are
+        settled as well, even if `rows` lacks them, which shuffles all stored keys.
 
-        A partition that only gains new keys is appended to, not rewritten. `rows` is read more than once,
-        so stage it first if it is costly or depends on this table.
+        Winners are chosen from keys and precedence alone. A partition is rewritten only if a row in it loses,
+        and otherwise appended to. `rows` is read more than once, so stage it first if it is costly or depends
+        on this table.
         """
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in rows.columns else F.lit(False)
-        rows = self.partitioning.add_to(rows).withColumns({INCOMING: F.lit(True), WITHDRAWN: withdrawn})
-
-        def winners(versions: DataFrame) -> DataFrame:
-            return latest_per_key(versions, key, precedence).where(~F.col(WITHDRAWN))
-
+        rows = self._placed(rows).withColumns({INCOMING: F.lit(True), WITHDRAWN: withdrawn, "leaf": self._leaf})
         if not self.exists():
-            self.overwrite_partitions(winners(rows))
+            self.overwrite_partitions(latest_per_key(rows, key, precedence).where(~F.col(WITHDRAWN)))
             return
 
-        stored = self._scan().withColumns({INCOMING: F.lit(False), WITHDRAWN: F.lit(False)})
+        address = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+        marks = {INCOMING: F.lit(False), WITHDRAWN: F.lit(False), "leaf": self._leaf, "address": address}
+        stored = self._scan(where).withColumns(marks)
         rivals = stored if collapse_repeats else look_up(stored, rows.select(*key).distinct(), key, "left_semi")
-        touched = self._touched(rivals, rows, key)
-        contested = [partition for partition in touched if partition.contested]
-        rewritten = self.within([partition.name for partition in contested])
-        if contested:
-            merged = winners(rows.unionByName(stored, allowMissingColumns=True).where(rewritten))
-            self.overwrite_partitions(merged, [each.name for each in contested if not each.keeps_a_row])
-        if len(contested) < len(touched):
-            self._write(winners(rows.where(~rewritten)), "append")
-
-    def _touched(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> list[Row]:
-        """The partitions that an upsert changes, found from the keys alone.
-
-        One is `contested` if a row in it may lose to a row that is stored or lies elsewhere, and it
-        `keeps_a_row` if it is sure not to end up empty.
-        """
-        columns = [*key, F.col(self.partitioning.column).alias("place"), INCOMING, WITHDRAWN]
-        keys = (
-            rows.select(columns)
-            .union(stored.select(columns))
-            .groupBy(*key)
-            .agg(
-                F.collect_set("place").alias("places"),
-                F.count_if(INCOMING).alias("n_incoming"),
-                F.count_if(~F.col(INCOMING)).alias("n_stored"),
-                F.max(WITHDRAWN).alias("may_vanish"),
-            )
-        )
-        return (
-            keys.where("n_incoming > 0 OR n_stored > 1")
-            .withColumn("name", F.explode("places"))
-            .groupBy("name")
-            .agg(
-                F.expr("bool_or(n_stored > 0 OR size(places) > 1) AS contested"),
-                F.expr("bool_or(size(places) = 1 AND NOT may_vanish) AS keeps_a_row"),
-            )
-            .collect()
-        )
+        with Workspace(self.spark) as work:
+            changes = work.stage(_changes(rows.unionByName(rivals, allowMissingColumns=True), key, precedence))
+            enters = F.col(INCOMING) & ~F.col(WITHDRAWN)
+            moves = changes.select(F.explode_outer("losing").alias("old"), F.when(enters, F.col("leaf")).alias("new"))
+            losing, gaining = moves.select(F.collect_set("old"), F.collect_set("new")).first()
+
+            def entering(leaves: Column) -> DataFrame:
+                winning = rows.where(leaves).join(changes.where(enters), [*key, "leaf"], "left_semi")
+                return latest_per_key(winning, key, precedence).select(*self._stored_schema.names)
+
+            rewritten = F.col("leaf").isin(losing)
+            if losing:
+                old, change = stored.where(rewritten).alias("old"), changes.alias("change")
+                same_key = [F.col(f"old.{name}") == F.col(f"change.{name}") for name in key]
+                kept = old.join(change, [*same_key, F.expr("NOT old.address <=> change.address")], "left_anti")
+                self._replace(losing, kept.select(*self._stored_schema.names).union(entering(rewritten)))
+            if set(gaining) - set(losing):
+                self._write(entering(~rewritten), "append")
 
     @property
-    def _partition_schema(self) -> StructType:
-        return record(**{self.partitioning.column: self.partitioning.kind})
+    def _levels(self) -> list[Partitioning]:
+        return [level for level in (self.partitioning, self.subpartitioning) if level]
+
+    @property
+    def _leaf(self) -> Column:
+        """The folder that a row lies in, relative to the table's."""
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(level.column), level.column) for level in self._levels))
+
+    @property
+    def _leaf_pattern(self) -> str:
+        return "/".join(f"{level.column}=*" for level in self._levels)
 
     @property
     def _stored_schema(self) -> StructType:
-        declared = self.partitioning.column in self.schema.names
-        return self.schema if declared else record(self.schema, self._partition_schema)
+        derived = {level.column: level.kind for level in self._levels if level.column not in self.schema.names}
+        return record(self.schema, **derived)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        for level in self._levels:
+            rows = level.add_to(rows)
+        return rows
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, where: Column | None = None) -> DataFrame:
         if not self.exists():
             return empty_table(self.spark, self._stored_schema)
-        return files.read_parquet(self.spark, self.path, self._stored_schema).where(F.col(self.sort_by).isNotNull())
+        rows = files.read_parquet(self.spark, self.path, self._stored_schema)
+        return rows if where is None else rows.where(where)
+
+    def _replace(self, leaves: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in place of these folders. Spark swaps only those that receive a row; the rest are emptied."""
+        old_files = {leaf: next(files.find(self.spark, self.path, f"{leaf}/*.parquet"), None) for leaf in leaves}
+        self.overwrite_partitions(rows)
+        for leaf, old_file in old_files.items():
+            if old_file and files.exists(self.spark, f"{self.path}/{old_file}"):
+                no_rows = empty_table(self.spark, self.schema).drop(*(level.column for level in self._levels))
+                no_rows.write.parquet(f"{self.path}/{leaf}", mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        partition = self.partitioning.column
+        rows, partitions = self._placed(rows), [level.column for level in self._levels]
         if self.rebalance:
             # This gathers a small partition into a few files and spreads a large one over many tasks.
             rows = rows.select(*self._stored_schema.names, (F.spark_partition_id() % _LANES).alias("lane"))
-            rows = rows.hint("rebalance", partition, "lane")
+            rows = rows.hint("rebalance", *partitions, "lane")
         (
             rows.select(*self._stored_schema.names)
-            .sortWithinPartitions(partition, self.sort_by)
+            .sortWithinPartitions(*partitions, self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
             # Under Hadoop's default id, an append would also publish the files that a killed one left behind.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-            .parquet(self.path, mode=mode, partitionBy=partition)
+            .parquet(self.path, mode=mode, partitionBy=partitions)
         )
+
+
+def _changes(versions: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> DataFrame:
+    """Each key whose stored rows do not stay as they are: where its winner lies, and the folders `losing` a row."""
+    is_stored = ~F.col(INCOMING)
+    contests = versions.groupBy(*key).agg(
+        F.max(F.struct(F.struct(*precedence).alias("rank"), "address", "leaf", INCOMING, WITHDRAWN)).alias("winner"),
+        F.count_if(is_stored).alias("n_stored"),
+        F.collect_set(F.when(is_stored, F.col("leaf"))).alias("losing"),
+    )
+    changed = contests.where(F.col("winner")[INCOMING] | (F.col("n_stored") > 1))
+    return changed.select(*key, "winner.*", "losing").drop("rank")

@@ -30,7 +30,7 @@ _URL_MONTH = r"(?:\A|/)([0-9]{1,9})/([0-9]{1,9})/*\z"
 
 def listed_months(lists: DataFrame) -> DataFrame:
     """The distinct (username, year, month) that any good archive list names in a URL ending in year/month."""
-    urls = lists.select("username", F.explode(_good_body(LIST_BODY)["archives"]).alias("url"))
+    urls = lists.select("username", F.explode(_good_body(lists, LIST_BODY)["archives"]).alias("url"))
     year, month = (F.regexp_extract(as_text(F.col("url")), _URL_MONTH, n).try_cast("int") for n in (1, 2))
     months = urls.select("username", evaluate_once(year.alias("year"), month.alias("month")))
     return months.where(F.col("year").isNotNull()).distinct()
@@ -38,7 +38,7 @@ def listed_months(lists: DataFrame) -> DataFrame:
 
 def fetches(archives: DataFrame) -> DataFrame:
     """Fetch log rows for the months that have a good response, stamped with the latest one's time."""
-    good = archives.where(_good_body("struct<unread: boolean>").isNotNull())
+    good = archives.where(_good_body(archives, "struct<unread: boolean>").isNotNull())
     return good.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
 
 
@@ -51,7 +51,7 @@ def unnest_archives(archives: DataFrame) -> DataFrame:
     """
     kept = [name for name in archives.columns if name != "body"]
     elements = (
-        archives.select(*kept, _good_body(ARCHIVE_BODY).alias("body"))
+        archives.select(*kept, _good_body(archives, ARCHIVE_BODY).alias("body"))
         .select(*kept, F.col("body").isNotNull().alias("parsed"), "body.games")
         .select(*kept, "parsed", F.posexplode_outer("games").alias("game_index", "game"))
     )
@@ -60,12 +60,12 @@ def unnest_archives(archives: DataFrame) -> DataFrame:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each delivered payload as a raw game; `readable` tells whether it was a JSON object at all."""
-    parsed = payloads.withColumn("game", parse_object(F.col("payload"), RAW_GAME))
+    parsed = payloads.withColumn("game", parse_object(payloads.sparkSession, F.col("payload"), RAW_GAME))
     return _raw_games(parsed, ["payload_id", "username"], F.col("game").isNotNull().alias("readable"))
 
 
-def _good_body(schema: str) -> Column:
-    return parse_object(F.when(F.col("http_status") == 200, F.col("body")), schema)
+def _good_body(responses: DataFrame, schema: str) -> Column:
+    return parse_object(responses.sparkSession, F.when(F.col("http_status") == 200, F.col("body")), schema)
 
 
 def _raw_games(rows: DataFrame, kept: list[str], flag: Column) -> DataFrame:

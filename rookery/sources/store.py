@@ -2,12 +2,15 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookery import files
+from rookery.operators.keys import look_up
 from rookery.operators.selection import within_dates
 from rookery.schemas import FETCH_LOG, GAME_KEY, GAME_ORIGIN, GAMES, INT, MONTH_KEY, record
-from rookery.sources.partitioned import INCOMING, PartitionedTable, Partitioning, by_month_of_time
+from rookery.scratch import Workspace
+from rookery.sources.partitioned import INCOMING, WITHDRAWN, PartitionedTable, Partitioning, by_month_of_time
 
 
 class GameStore:
@@ -15,13 +18,26 @@ class GameStore:
 
     `games/` is partitioned by the month in which a game ended, so a load rewrites only the months in which
     it replaces a game. `fetch_log/` is partitioned by year. Both are sorted by player inside each file.
+
+    Give a large store `player_buckets` when it is first written, and it remembers them. Each month is then
+    divided by a hash of the player, and a replaced game costs only its own bucket.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, player_buckets: int | None = None):
         self.spark = spark
         self.folder = str(folder)
-        with_origin = record(GAMES, GAME_ORIGIN)
-        self._games = PartitionedTable(spark, f"{folder}/games", with_origin, by_month_of_time("end_time"))
+        self._buckets_note, self._key_note = f"{folder}/_player_buckets", f"{folder}/_unique_key"
+        self._n_buckets = int(files.read_note(spark, self._buckets_note) or player_buckets or 1)
+        if player_buckets not in (None, self._n_buckets):
+            raise ValueError(f"The store in {folder} has {self._n_buckets} player buckets, not {player_buckets}.")
+        bucket = Partitioning("player_bucket", INT, lambda: F.pmod(F.hash("username"), F.lit(self._n_buckets)))
+        self._games = PartitionedTable(
+            spark,
+            f"{folder}/games",
+            record(GAMES, GAME_ORIGIN),
+            by_month_of_time("end_time"),
+            subpartitioning=bucket if self._n_buckets > 1 else None,
+        )
         self._log = PartitionedTable(spark, f"{folder}/fetch_log", FETCH_LOG, Partitioning("year", INT))
 
     def exists(self) -> bool:
@@ -50,6 +66,7 @@ class GameStore:
 
     def save_games(self, games: DataFrame) -> None:
         """Replace all stored games with exactly these rows."""
+        self._take_notes(unique_key=[])
         self._games.overwrite(_with_origin(games))
 
     def save_fetch_log(self, log: DataFrame) -> None:
@@ -65,23 +82,52 @@ class GameStore:
         wins. With `key=["game_id"]`, a game between two tracked players keeps one side only, on a tie that
         of the greater username.
         """
-        self._games.upsert(_with_origin(games), key, [INCOMING, *version, "username"], collapse_repeats=True)
-
-    def upsert_newer_games(self, games: DataFrame, collapse_repeats: bool = False) -> None:
-        """Merge in games that carry their origin, keeping a stored game that came from a later response.
+        self._merge(_with_origin(games), key, [INCOMING, *version, "username"])
 
-        `collapse_repeats` also folds repeated rows of other games, at the cost of shuffling all keys.
-        """
-        self._games.upsert(games, GAME_KEY, [*GAME_ORIGIN.names, INCOMING], collapse_repeats)
+    def upsert_newer_games(self, games: DataFrame) -> None:
+        """Merge in games that carry their origin. A stored game from the same or a later response stays."""
+        self._merge(games, GAME_KEY, [*GAME_ORIGIN.names, ~F.col(INCOMING)])
 
     def record_fetches(self, fetches: DataFrame) -> None:
         """Add or replace the log rows of these months."""
         self._log.upsert(fetches, MONTH_KEY, [INCOMING, "fetched_at"])
 
+    def rename_players(self, renames: DataFrame) -> None:
+        """Move the games, and then the log rows, of each `username` to its `new_name`, which must itself stay.
+
+        Of games that then share a key, the one that had the name already stays, or else that of the least old
+        name. Of log rows, the latest stays. Rows are added under the new name before they are taken out under
+        the old, so a run that stops halfway has lost nothing and is simply run again.
+        """
+        with Workspace(self.spark) as work:
+            renames = work.stage(renames)
+            games, log = (
+                work.stage(look_up(table.read(), renames, ["username"], "inner")) for table in (self._games, self._log)
+            )
+            least_name = F.row_number().over(Window.partitionBy("new_name", "game_id").orderBy("username"))
+            moving = games.withColumn("choice", least_name).where("choice = 1")
+            self._merge(moving.withColumn("username", F.col("new_name")), GAME_KEY, [~F.col(INCOMING)])
+            self._games.upsert(games.withColumn(WITHDRAWN, F.lit(True)), GAME_KEY)
+            self._log.upsert(log.withColumn("username", F.col("new_name")), MONTH_KEY, ["fetched_at"])
+            self._log.upsert(log.withColumn(WITHDRAWN, F.lit(True)), MONTH_KEY)
+
     def compact(self, months: Collection[str]) -> None:
         """Rewrite these months (YYYY-MM) of games into few files, after many loads have appended to them."""
         self._games.overwrite_partitions(self._games.read(self._games.within(months)))
 
+    def _merge(self, games: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> None:
+        """Only a saved table can hold repeats, so only the first merge after a save looks at all stored keys."""
+        unique_key = files.read_note(self.spark, self._key_note).split()
+        is_unique = bool(unique_key) and set(unique_key) <= set(key)
+        self._take_notes(key if is_unique else [])
+        self._games.upsert(games, key, precedence, collapse_repeats=not is_unique)
+        self._take_notes(key)
+
+    def _take_notes(self, unique_key: Sequence[str]) -> None:
+        for path, text in ((self._buckets_note, str(self._n_buckets)), (self._key_note, " ".join(unique_key))):
+            if files.read_note(self.spark, path) != text:
+                files.write_note(self.spark, path, text)
+
 
 def _with_origin(games: DataFrame) -> DataFrame:
     """Games of unknown origin get nulls there, which ranks them below any landed response."""

@@ -1,10 +1,12 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery import files
+from rookery.operators.selection import within_dates
 from rookery.schemas import TABLES
 from rookery.sources.store import GameStore
 
@@ -13,29 +15,59 @@ logger = logging.getLogger(__name__)
 # A stream works off a backlog in batches of about this size.
 BATCH_BYTES = 64 * 2**30
 
+# One folder, or several, of which the first that has a table supplies it.
+Folders = str | Sequence[str]
+
 _KEPT_BY_STORE = {"games": GameStore.games, "fetch_log": GameStore.fetch_log}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """Read a table with its declared schema.
 
-    If `games` or `fetch_log` is missing, the folder is taken for a game store. So jobs run on what a load
-    wrote, and see empty tables before the first load.
+    A game store serves as a folder with `games` and `fetch_log`. So jobs run on what a load wrote, and see
+    empty tables before the first load.
     """
-    path = f"{data_dir}/{name}.parquet"
-    if name not in _KEPT_BY_STORE or files.exists(spark, path):
-        return files.read_parquet(spark, path, TABLES[name])
-    store = GameStore(spark, data_dir)
-    if not store.exists():
-        logger.warning("%s has no %s yet; reading an empty table.", data_dir, name)
-    return _KEPT_BY_STORE[name](store)
+    folder = _folder_with(spark, data_dir, name)
+    if store := _as_store(spark, folder, name):
+        return _KEPT_BY_STORE[name](store)
+    return files.read_parquet(spark, f"{folder}/{name}.parquet", TABLES[name])
+
 
+def read_games(spark: SparkSession, data_dir: Folders, start_date: str | None, end_date: str | None) -> DataFrame:
+    """The games between two dates (see `within_dates`). A store's other months are not opened."""
+    folder = _folder_with(spark, data_dir, "games")
+    if store := _as_store(spark, folder, "games"):
+        return store.games(start_date, end_date)
+    return read_table(spark, folder, "games").where(within_dates(start_date, end_date))
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+
+def stream_table(spark: SparkSession, data_dir: Folders, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a table as a stream: the files it has now, then each file that is added."""
+    folder = _folder_with(spark, data_dir, name)
+    if _as_store(spark, folder, name):
+        raise ValueError(
+            f"{folder} has no {name}.parquet. A stream needs a table to which files are only added, so it cannot "
+            "follow a game store, whose files are rewritten."
+        )
     leaf = f"{name}.parquet"
-    if files.is_file(spark, f"{data_dir}/{leaf}"):
+    if files.is_file(spark, f"{folder}/{leaf}"):
         # A stream's path must be a folder or a pattern, so a single file is named by a pattern.
         leaf = f"{{{leaf}}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(files.escaped(f"{data_dir}/") + leaf)
+    return reader.parquet(files.escaped(f"{folder}/") + leaf)
+
+
+def _folder_with(spark: SparkSession, data_dir: Folders, name: str) -> str:
+    """The first folder that has the table, or else the last."""
+    *earlier, last = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+    leaves = [f"{name}.parquet", name] if name in _KEPT_BY_STORE else [f"{name}.parquet"]
+    return next((folder for folder in earlier for leaf in leaves if files.exists(spark, f"{folder}/{leaf}")), last)
+
+
+def _as_store(spark: SparkSession, folder: str, name: str) -> GameStore | None:
+    if name not in _KEPT_BY_STORE or files.exists(spark, f"{folder}/{name}.parquet"):
+        return None
+    store = GameStore(spark, folder)
+    if not store.exists():
+        logger.warning("%s has no %s yet.", folder, name)
+    return store

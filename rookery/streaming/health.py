@@ -16,7 +16,7 @@ from rookery.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, GAME_RESULTS, INT, TE
 from rookery.scratch import checkpoint
 from rookery.sources.partitioned import by_month_of_day
 from rookery.streaming.job import StreamJob
-from rookery.streaming.sinks import Journal, RunningTotals, time_span
+from rookery.streaming.sinks import Journal, RunningTotals, Timeline
 
 _DAYS = record(username=TEXT, local_day=DATE, n_games=BIGINT, wins=BIGINT, sleep_hours=DOUBLE, entry_id=BIGINT)
 _READINGS = record(username=TEXT, reading_id=BIGINT, second=BIGINT, bpm=INT)
@@ -32,7 +32,7 @@ class ResultsWithSleep(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, players: DataFrame):
         super().__init__(spark, folder)
         self._players = players
-        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
+        self._games = Timeline(spark, f"{folder}/results", GAME_RESULTS, "end_time")
         self._days = RunningTotals(spark, f"{folder}/days", _DAYS, DAY_KEY, by_month_of_day("local_day"))
 
     def writer(self, games: DataFrame, uploads: DataFrame) -> DataStreamWriter:
@@ -58,14 +58,14 @@ class ResultsWithSleep(StreamJob):
 class PulsePairs(StreamJob):
     """Every game paired with each pulse reading of its last ten minutes.
 
-    A partner may come at any time, so both sides are kept for good. They are kept in Parquet journals,
+    A partner may come at any time, so both sides are kept for good. They are kept in Parquet timelines,
     which are much cheaper to search than join state. A pair is written by the batch that completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
-        self._readings = Journal(spark, f"{folder}/readings", _READINGS)
+        self._games = Timeline(spark, f"{folder}/results", GAME_RESULTS, "end_time")
+        self._readings = Timeline(spark, f"{folder}/readings", _READINGS, "second")
         self._pairs = Journal(spark, f"{folder}/pairs", _PAIRS)
 
     def writer(self, games: DataFrame, heart_readings: DataFrame) -> DataStreamWriter:
@@ -76,11 +76,10 @@ class PulsePairs(StreamJob):
         new_games = self._games.append_unseen(games, batch_id, "end_time")
         new_readings = self._readings.append_unseen(readings, batch_id, "second")
 
-        near_new_games = F.col("second").between(*time_span(new_games, "end_time", PULSE_SECONDS))
-        near_new_readings = F.col("end_time").between(*time_span(new_readings, "second", PULSE_SECONDS))
-        of_new_games = _pairs(new_games, self._readings.through(batch_id).where(near_new_games))
-        of_old_games = _pairs(self._games.through(batch_id - 1).where(near_new_readings), new_readings)
-        self._pairs.append(of_new_games.union(of_old_games), batch_id)
+        end_time, second = F.col("end_time"), F.col("second")
+        near_new_games = self._readings.during(new_games, end_time - PULSE_SECONDS, end_time, batch_id)
+        near_new_readings = self._games.during(new_readings, second, second + PULSE_SECONDS, batch_id - 1)
+        self._pairs.append(_pairs(new_games, near_new_games).union(_pairs(near_new_readings, new_readings)), batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rookery.operators.normalize import class_list, flatten, is_kept
 from rookery.schemas import DEFAULT_TIME_CLASSES, GAME_ORIGIN
-from rookery.scratch import stage
+from rookery.scratch import Workspace
 from rookery.sources.responses import unnest_archives
 from rookery.sources.store import GameStore
 from rookery.streaming.job import StreamJob
@@ -30,7 +30,8 @@ class ArchiveIngest(StreamJob):
         return flatten(kept, carry=GAME_ORIGIN.names).writeStream
 
     def write_batch(self, games: DataFrame, batch_id: int) -> None:
-        self._store.upsert_newer_games(stage(games, self.spark))
+        with Workspace(self.spark) as work:
+            self._store.upsert_newer_games(work.stage(games))
 
     def result(self) -> DataFrame:
         return self._store.games()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rookery.schemas import BIGINT, INT, SERIES_KEY, TEXT, record
-from rookery.scratch import stage
+from rookery.scratch import Workspace
 from rookery.sources.partitioned import PartitionedTable, by_month_of_time
 from rookery.streaming.job import StreamJob
 
@@ -34,7 +34,8 @@ class LatestRatings(StreamJob):
         return ratings.writeStream.outputMode("update")
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        self._table.upsert(stage(changed, self.spark), SERIES_KEY)
+        with Workspace(self.spark) as work:
+            self._table.upsert(work.stage(changed), SERIES_KEY)
 
     def result(self) -> DataFrame:
         return self._table.read()

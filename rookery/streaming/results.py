@@ -1,26 +1,30 @@
 """Running tallies of results over games that can be corrected later."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from rookery.functions import times
 from rookery.functions.results import TALLIES, tallies, totals, win_rate
 from rookery.operators.normalize import flatten, is_kept
 from rookery.schemas import BIGINT, DATE, GAME_KEY, INT, TEXT, TINYINT, record
-from rookery.scratch import stage
+from rookery.scratch import Workspace
 from rookery.sources.partitioned import Partitioning, by_month_of_day
 from rookery.sources.responses import parse_payloads
 from rookery.streaming.job import StreamJob
-from rookery.streaming.sinks import Journal, RunningTotals
+from rookery.streaming.sinks import RunningTotals
 
 
 class CorrectableTallies(StreamJob):
     """Games, wins, losses and draws per group, counting only the greatest `version` of each game.
 
-    A ledger books every version that takes effect with sign 1, and the version it replaces with sign -1.
-    The tallies then move by each batch's bookings, and are never recounted from the whole history.
+    Spark's keyed state holds each game's counted version. A greater one is booked with sign 1, and the one it
+    replaces with sign -1. The tallies move by those bookings, so a batch reads no game but its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, groups: StructType, partitioning: Partitioning):
@@ -28,31 +32,36 @@ class CorrectableTallies(StreamJob):
         self._groups = groups.names
         own_columns = {field.name: field.dataType for field in groups if field.name not in GAME_KEY}
         self._details = record(version=BIGINT, result=TEXT, **own_columns)
-        booking = record(record(username=TEXT, game_id=TEXT, sign=INT), self._details)
-        self._ledger = Journal(spark, f"{folder}/ledger", booking)
         counts = record(groups, **dict.fromkeys(TALLIES, BIGINT))
         self._totals = RunningTotals(spark, f"{folder}/totals", counts, groups.names, partitioning)
 
-    def write_batch(self, versions: DataFrame, batch_id: int) -> None:
-        arrived = stage(self._latest(versions, "new"), self.spark)
-        booked = self._ledger.through(batch_id - 1).join(arrived, GAME_KEY, "left_semi")
-        changes = arrived.join(self._latest(booked, "old"), GAME_KEY, "left").where(
-            F.col("old").isNull() | (F.col("new.version") > F.col("old.version"))
-        )
-        bookings = (
-            changes.selectExpr(*GAME_KEY, "stack(2, 1, new, -1, old) AS (sign, details)")
-            .where(F.col("details").isNotNull())
-            .select(*GAME_KEY, "sign", "details.*")
-        )
-        moves = self._ledger.append(bookings, batch_id).groupBy(*self._groups, "sign").agg(*tallies())
-        signed = moves.withColumns({name: F.col(name) * F.col("sign") for name in TALLIES})
-        self._totals.add(signed, batch_id, *totals(*TALLIES))
+    def write_batch(self, bookings: DataFrame, batch_id: int) -> None:
+        moves = bookings.groupBy(*self._groups, "sign").agg(*tallies())
+        with Workspace(self.spark) as work:
+            signed = work.stage(moves.withColumns({name: F.col(name) * F.col("sign") for name in TALLIES}))
+            self._totals.add(signed, batch_id, *totals(*TALLIES))
 
     def result(self) -> DataFrame:
         return self._totals.read().where(F.col("n_games") > 0)
 
-    def _latest(self, versions: DataFrame, name: str) -> DataFrame:
-        return versions.groupBy(*GAME_KEY).agg(F.max_by(F.struct(*self._details.names), "version").alias(name))
+    def _bookings(self, versions: DataFrame) -> DataStreamWriter:
+        details, booking = self._details.names, record(record(username=TEXT, sign=INT), self._details)
+
+        def drop_outdated(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Before the shuffle, so that a game with very many versions sends only one from each chunk."""
+            for chunk in chunks:
+                yield chunk.sort_values("version").drop_duplicates(GAME_KEY, keep="last")
+
+        def book(game: tuple, chunks: Iterable[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
+            new = max(row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in details), strict=True))
+            if not counted.exists or new[0] > counted.get[0]:
+                withdrawal = [(game[0], -1, *counted.get)] if counted.exists else []
+                counted.update(new)
+                yield pd.DataFrame([(game[0], 1, *new), *withdrawal], columns=booking.names)
+
+        by_game = versions.mapInPandas(drop_outdated, versions.schema).groupBy(*GAME_KEY)
+        bookings = by_game.applyInPandasWithState(book, booking, self._details, "append", GroupStateTimeout.NoTimeout)
+        return bookings.writeStream
 
 
 class HourlyResults(CorrectableTallies):
@@ -64,7 +73,7 @@ class HourlyResults(CorrectableTallies):
 
     def writer(self, incoming: DataFrame) -> DataStreamWriter:
         versions = incoming.select(*GAME_KEY, F.col("arrival_id").alias("version"), "result", *self._groups)
-        return versions.writeStream
+        return self._bookings(versions)
 
     def result(self) -> DataFrame:
         return super().result().select("*", win_rate())
@@ -80,4 +89,4 @@ class DailyResults(CorrectableTallies):
         games = flatten(parse_payloads(payloads).where(is_kept()), carry=["payload_id"])
         day = times.day_of(F.col("end_time")).alias("utc_day")
         versions = games.select(*GAME_KEY, F.col("payload_id").alias("version"), "result", day)
-        return versions.writeStream
+        return self._bookings(versions)

@@ -1,83 +1,111 @@
 """Sittings and losing streaks, which depend on the order of games and so can be undone by a late one.
 
-New games go to a journal. From it, each batch works out again only what it can have changed: the rows of
-its own players, from their earliest new game on.
+New games go to a timeline. From it, each batch works out again only what it can have changed: the rows of
+its own players, around the times of their new games.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rookery.operators import sittings, streaks
-from rookery.operators.keys import look_up
-from rookery.schemas import BIGINT, GAME_KEY, GAME_ORDER, GAME_RESULTS, TEXT, record
-from rookery.scratch import stage
+from rookery.operators.keys import salted_look_up
+from rookery.schemas import BIGINT, GAME_KEY, GAME_RESULTS, TEXT, record
+from rookery.scratch import Workspace
 from rookery.sources.partitioned import PartitionedTable, by_month_of_time
 from rookery.streaming.job import StreamJob
-from rookery.streaming.sinks import Journal, replace_rows
+from rookery.streaming.sinks import Timeline, monthly_spans, overlaps, replace_rows
 
 _SITTINGS = record(username=TEXT, first_end_time=BIGINT, last_end_time=BIGINT, n_games=BIGINT, wins=BIGINT)
 _ALERTS = record(username=TEXT, game_id=TEXT, end_time=BIGINT, streak_start=BIGINT)
+_SLOT_KEY = ["username", "slot"]
+_DAY = 86_400
 
 
 class Sittings(StreamJob):
-    """Every player's sittings, open ones included. A late game extends a sitting or joins two."""
+    """Every player's sittings, open ones included. A late game extends a sitting or joins two.
+
+    Time is cut into slots of the longest pause. All games of a slot lie in one sitting, and a new game can
+    touch only the sittings of its own slot and the two beside it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
-        self._table = PartitionedTable(spark, f"{folder}/sittings", _SITTINGS, by_month_of_time("first_end_time"))
+        self._games = Timeline(spark, f"{folder}/results", GAME_RESULTS, "end_time")
+        by_month = by_month_of_time("first_end_time")
+        self._table = PartitionedTable(spark, f"{folder}/sittings", _SITTINGS, by_month, "first_end_time")
 
     def writer(self, games: DataFrame) -> DataStreamWriter:
         return games.select(*GAME_RESULTS.names).writeStream
 
     def write_batch(self, games: DataFrame, batch_id: int) -> None:
-        earliest = _earliest(self._games.append_unseen(games, batch_id, "end_time"), "end_time")
-        reopened = _since(self._table.read(), earliest, "last_end_time", slack=sittings.MAX_PAUSE)
-        # A reopened sitting is cut again from its own start, which can lie before the earliest new game.
-        starts = stage(_earliest(earliest.union(reopened.select("username", "first_end_time")), "since"))
+        pause, first, last = sittings.MAX_PAUSE, "first_end_time", "last_end_time"
+        new_games = self._games.append_unseen(games, batch_id)
+        with Workspace(self.spark) as work:
+            touched = work.stage(new_games.select("username", _slot("end_time", pause)).distinct())
+            nearby = self._table.read(overlaps(monthly_spans(touched, *_bounds(pause, margin=1)), first, last))
+
+            def slots_of(margin: int) -> Column:
+                return F.explode(F.sequence(_slot(first, pause) - margin, _slot(last, pause) + margin)).alias("slot")
 
-        history = self._games.through(batch_id).where(F.col("end_time") >= starts.agg(F.min("since")).first()[0])
-        current = sittings.sittings(_since(history, starts, "end_time"))
-        replace_rows(self._table, reopened, current, ["username", "first_end_time"])
+            reopened = nearby.select("*", slots_of(1)).join(touched, _SLOT_KEY, "left_semi").drop("slot").distinct()
+            slots = work.stage(touched.union(reopened.select("username", slots_of(0))).distinct())
+            history = _in_slots(self._games.during(slots, *_bounds(pause), batch_id), slots, pause)
+            replace_rows(self._table, reopened, sittings.sittings(history), ["username", first])
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
 class LosingStreakAlerts(StreamJob):
-    """One alert for every run of three or more losses. A late game can add, move or withdraw an alert."""
+    """One alert for every run of three or more losses. A late game can add, move or withdraw an alert.
+
+    An alert depends on the three games before it, however long ago. To find those without a search, Spark's
+    state lists each player's days of play, of which the calendar allows 366 a year.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._games = Journal(spark, f"{folder}/results", GAME_RESULTS)
-        self._table = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_month_of_time("end_time"))
+        self._games = Timeline(spark, f"{folder}/results", GAME_RESULTS, "end_time")
+        self._table = PartitionedTable(spark, f"{folder}/alerts", _ALERTS, by_month_of_time("end_time"), "end_time")
 
     def writer(self, games: DataFrame) -> DataStreamWriter:
-        return games.select(*GAME_RESULTS.names).writeStream
-
-    def write_batch(self, games: DataFrame, batch_id: int) -> None:
-        earliest = stage(_earliest(self._games.append_unseen(games, batch_id, "end_time"), "end_time"))
-        history = look_up(self._games.through(batch_id), earliest, ["username"], "inner")
-        is_settled = F.col("end_time") < F.col("since")
-
-        # An alert depends on only a few games before it. Spark picks those before it shuffles.
-        newest_first = Window.partitionBy("username").orderBy(*map(F.desc, GAME_ORDER))
-        settled = history.where(is_settled).withColumn("recency", F.row_number().over(newest_first))
-        lead_in = settled.where(F.col("recency") <= streaks.ALERT_LOSSES).drop("recency")
-
-        alerts = streaks.losing_streak_alerts(history.where(~is_settled).union(lead_in))
-        stored, current = (_since(rows, earliest, "end_time") for rows in (self._table.read(), alerts))
-        replace_rows(self._table, stored, current, GAME_KEY)
+        calendars = games.groupBy("username").agg(F.collect_set(_slot("end_time", _DAY)).alias("days"))
+        events = games.select(*GAME_RESULTS.names).unionByName(calendars, allowMissingColumns=True)
+        return events.writeStream.outputMode("update")
+
+    def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        with Workspace(self.spark) as work:
+            events = work.stage(events)
+            new_games = self._games.append_unseen(events.where(F.col("days").isNull()), batch_id)
+            touched = new_games.select("username", _slot("end_time", _DAY), F.lit(True).alias("touched")).distinct()
+            days = events.select("username", F.explode("days").alias("slot")).join(touched, _SLOT_KEY, "left")
+
+            # Every listed day has a game, so as many days as an alert has losses hold enough games.
+            in_order, reach = Window.partitionBy("username").orderBy("slot"), streaks.ALERT_LOSSES
+            changing, needed = (F.max("touched").over(in_order.rowsBetween(-reach, ahead)) for ahead in (0, reach))
+            days = work.stage(days.withColumns({"changing": changing, "needed": needed}).where("needed"))
+
+            history = _in_slots(self._games.during(days, *_bounds(_DAY), batch_id), days, _DAY)
+            alerts = streaks.losing_streak_alerts(history)
+            stored = self._table.read(overlaps(monthly_spans(days, *_bounds(_DAY)), "end_time", "end_time"))
+            old, new = (_in_slots(rows, days.where("changing"), _DAY) for rows in (stored, alerts))
+            replace_rows(self._table, old, new, GAME_KEY)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
-def _earliest(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy("username").agg(F.min(time).alias("since"))
+def _slot(time: str, seconds: int) -> Column:
+    return F.floor(F.col(time) / seconds).alias("slot")
+
+
+def _bounds(seconds: int, margin: int = 0) -> tuple[Column, Column]:
+    """The first and last second of the column `slot`, widened by `margin` slots on each side."""
+    return (F.col("slot") - margin) * seconds, (F.col("slot") + margin + 1) * seconds - 1
 
 
-def _since(rows: DataFrame, earliest: DataFrame, time: str, slack: int = 0) -> DataFrame:
-    """The rows of the players in `earliest` whose `time` is no more than `slack` before their `since`."""
-    return look_up(rows, earliest, ["username"], "inner").where(F.col(time) >= F.col("since") - slack)
+def _in_slots(rows: DataFrame, slots: DataFrame, seconds: int) -> DataFrame:
+    """The rows whose `end_time` lies in one of their player's `slots`."""
+    slotted = rows.select("*", _slot("end_time", seconds))
+    return salted_look_up(slotted, slots.select(*_SLOT_KEY), _SLOT_KEY, ["game_id"], "left_semi")

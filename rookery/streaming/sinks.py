@@ -1,14 +1,17 @@
 """Tables that micro-batches write to. After a failure Spark replays a batch; these count it only once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rookery.functions.times import month_label_of
 from rookery.schemas import BIGINT, record
-from rookery.scratch import stage
-from rookery.sources.partitioned import INCOMING, WITHDRAWN, PartitionedTable, Partitioning
+from rookery.scratch import Workspace
+from rookery.sources.partitioned import INCOMING, WITHDRAWN, PartitionedTable, Partitioning, by_month_of_time
+
+_SHORTEST_MONTH = 28 * 86_400
 
 
 class Journal:
@@ -22,22 +25,38 @@ class Journal:
         self._table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
         return self._table.read(F.col("batch_id") == batch_id)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
-        """Like `append`, but without repeated rows and copies of earlier batches' rows. No value may be null."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._table.read()
+
+
+class Timeline:
+    """A journal that is searched by the Unix seconds in its column `time`. No value may be null.
+
+    It is partitioned by month and then by batch, and its files are sorted by time. A search opens only the
+    months that it asks for, and Parquet's statistics rule out the rest of those months unread.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        by_batch = Partitioning("batch_id", BIGINT)
+        self._table = PartitionedTable(spark, path, schema, by_month_of_time(time), time, subpartitioning=by_batch)
+        self._time = time
+
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's rows, without repeats and copies of earlier batches' rows, and return those written."""
         rows = rows.select(*self._table.schema.names).distinct()
         if batch_id > 0:
-            earlier = self.through(batch_id - 1).where(F.col(time).between(*time_span(rows, time)))
-            # The semi join comes first so that a small batch is broadcast and the journal only scanned.
+            earlier = self.during(rows, self._time, self._time, batch_id - 1)
+            # The semi join comes first so that a small batch is broadcast and the timeline only scanned.
             rows = rows.join(earlier.join(rows, rows.columns, "left_semi"), rows.columns, "left_anti")
-        return self.append(rows, batch_id)
+        self._table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        return self._table.read(F.col("batch_id") == batch_id)
 
-    def through(self, batch_id: int) -> DataFrame:
-        """The rows of all batches up to and including this one."""
-        return self._table.read(F.col("batch_id") <= batch_id)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._table.read()
+    def during(self, periods: DataFrame, first: str | Column, last: str | Column, batch_id: int) -> DataFrame:
+        """At least the rows, up to and including this batch, whose time lies in one of the `periods`."""
+        spans = monthly_spans(periods, first, last)
+        in_reach = self._table.within(spans) & overlaps(spans, self._time, self._time)
+        return self._table.read(in_reach & (F.col("batch_id") <= batch_id))
 
 
 class RunningTotals:
@@ -69,18 +88,31 @@ class RunningTotals:
         return self._table.read().drop("batch_id")
 
 
-def time_span(rows: DataFrame, time: str, margin: int = 0) -> tuple[int | None, int | None]:
-    """The least and greatest `time`, widened by `margin`.
+def monthly_spans(periods: DataFrame, first: str | Column, last: str | Column) -> dict[str, tuple[int, int]]:
+    """For each month (YYYY-MM) that one of the periods touches, the Unix seconds that cover all those that do.
 
-    As a filter on a journal, it lets Parquet's statistics rule out the batches of other periods unread.
+    One late row adds a short span in its own month, and does not stretch those of the others.
     """
-    return tuple(rows.agg(F.min(time) - margin, F.max(time) + margin).first())
+    bounds = periods.select(first, last).toDF("first", "last")
+    moments = F.array_append(F.sequence("first", "last", F.lit(_SHORTEST_MONTH).cast(BIGINT)), F.col("last"))
+    by_month = bounds.withColumn("moment", F.explode(moments)).groupBy(month_label_of(F.col("moment")))
+    return {month: (low, high) for month, low, high in by_month.agg(F.min("first"), F.max("last")).collect()}
+
+
+def overlaps(spans: Mapping[str, tuple[int, int]], first: str, last: str) -> Column:
+    """Whether the time from the column `first` to the column `last` touches a span. It reaches the scan."""
+    touches = [(F.col(last) >= low) & (F.col(first) <= high) for low, high in spans.values()] or [F.lit(False)]
+    # Joined two by two, because a chain of hundreds of conditions would overflow the optimiser's stack.
+    while len(touches) > 1:
+        touches = [*touches[2:], touches[0] | touches[1]]
+    return touches[0]
 
 
 def replace_rows(table: PartitionedTable, old: DataFrame, new: DataFrame, key: Sequence[str]) -> None:
-    """Put `new` in place of the stored rows `old`, rewriting only the partitions in which the two differ."""
+    """Put `new` in place of the stored rows `old`, opening only the partitions in which the two differ."""
     columns = table.schema.names
     signed = new.select(*columns, F.lit(1).alias("sign")).union(old.select(*columns, F.lit(-1)))
     differences = signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
-    changes = stage(differences.select(*columns, (F.col("sign") < 0).alias(WITHDRAWN)))
-    table.upsert(changes, key, [INCOMING, ~F.col(WITHDRAWN)])
+    with Workspace(table.spark) as work:
+        changes = work.stage(differences.select(*columns, (F.col("sign") < 0).alias(WITHDRAWN)))
+        table.upsert(changes, key, [INCOMING, ~F.col(WITHDRAWN)], where=table.within(table.partitions_of(changes)))

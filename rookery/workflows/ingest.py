@@ -7,13 +7,15 @@ good response stays unlogged, and the next load tries it again.
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.audit import load_preview
 from rookery.operators.keys import look_up, unique_games
 from rookery.operators.months import partial_months, pending_months, with_player_classes
 from rookery.operators.normalize import TimeClasses, class_list, flatten, is_kept
@@ -27,41 +29,72 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What a load did. `games_loaded` counts distinct games, whether new or replacing stored ones."""
+    """What a load did.
+
+    `games_loaded` counts distinct games, and `games_added` those of them that the store didn't have. A month
+    fails if it was due but had no good response. `failures` names each such month with its `cause`: `missing`,
+    `http_error` or `unreadable`.
+    """
 
     months_loaded: int
+    months_failed: int
     games_loaded: int
+    games_added: int
     games_stored: int
+    failures: DataFrame = field(repr=False, compare=False)
+
+    @property
+    def months_pending(self) -> int:
+        """The months that were due."""
+        return self.months_loaded + self.months_failed
+
+    @property
+    def status(self) -> str:
+        """`up_to_date` if no month was due; otherwise `complete`, `partial` or `failed`."""
+        if not self.months_failed:
+            return "complete" if self.months_loaded else "up_to_date"
+        return "partial" if self.months_loaded else "failed"
 
 
 @dataclass(frozen=True)
 class Load:
-    """What some responses hold: their kept games, each with its month and origin, and their log rows."""
+    """The months that are due: their kept games, each with its month and origin, their log rows and failures."""
 
+    months: DataFrame
     games: DataFrame
     fetches: DataFrame
+    failures: DataFrame
 
     @classmethod
-    def of(cls, archives: DataFrame, time_classes: TimeClasses = DEFAULT_TIME_CLASSES) -> Self:
-        """Parse each body once and stage the result."""
-        elements = unnest_archives(archives).withColumn("kept", is_kept(time_classes))
+    def of(cls, months: DataFrame, archives: DataFrame, time_classes: TimeClasses, where: Column | None = None) -> Self:
+        """Parse the responses for `months`, or those of them that pass `where`, once, and stage the result."""
+        # Staging shows Spark how few the months are, so that it can leave the large bodies unshuffled.
+        months = stage(months)
+        responses = look_up(archives, months, MONTH_KEY, "inner").where(F.lit(True) if where is None else where)
+        elements = unnest_archives(responses).withColumn("kept", is_kept(time_classes))
         stands_for_response = F.col("good") & (F.coalesce("game_index", F.lit(0)) == 0)
         wanted = elements.where(F.col("kept") | stands_for_response)
         rows = stage(flatten(wanted, carry=["kept", "year", "month", *GAME_ORIGIN.names]))
         fetches = rows.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-        return cls(rows.where("kept").drop("kept"), fetches)
+        failed = load_preview(months.join(fetches, MONTH_KEY, "left_anti"), responses)
+        failures = failed.select(*MONTH_KEY, F.col("status").alias("cause"))
+        return cls(months, rows.where("kept").drop("kept"), fetches, failures)
 
     def store_games(self, store: GameStore) -> None:
         """The first half of `commit`. The latest fetched version of a game wins, across loads too."""
-        store.upsert_newer_games(self.games, collapse_repeats=True)
+        store.upsert_newer_games(self.games)
 
     def commit(self, store: GameStore) -> LoadSummary:
-        """Merge the games, then log the months. Without a good response, nothing is written."""
-        n_months = self.fetches.count()
-        if n_months:
+        """Merge the games, then log the months. If no month is due, nothing is written."""
+        loaded = unique_games(self.games)
+        known = unique_games(look_up(store.games(), loaded, GAME_KEY, "left_semi"))
+        n_due, n_loaded, n_games, n_known = _counts(self.months, self.fetches, loaded, known)
+        if n_due:
             self.store_games(store)
+        if n_loaded:
             store.record_fetches(self.fetches)
-        summary = LoadSummary(n_months, unique_games(self.games).count(), store.games().count())
+        n_stored = store.games().count()
+        summary = LoadSummary(n_loaded, n_due - n_loaded, n_games, n_games - n_known, n_stored, self.failures)
         logger.info("%s: %s", store.folder, summary)
         return summary
 
@@ -77,10 +110,9 @@ def pending_load(
 ) -> Load:
     """The load that `ingest` would commit."""
     classes = class_list(time_classes)
-    if players is not None:
-        lists = lists.where(F.col("username").isin([players] if isinstance(players, str) else list(players)))
-    pending = pending_months(listed_months(lists), store.fetch_log(), run_time or datetime.now(UTC))
-    return Load.of(_responses_for(pending.select(*MONTH_KEY), archives), classes)
+    listed = listed_months(_of_players(lists, players))
+    pending = pending_months(listed, store.fetch_log(), run_time or datetime.now(UTC))
+    return Load.of(pending.select(*MONTH_KEY), archives, classes)
 
 
 def ingest(
@@ -107,13 +139,14 @@ def backfill(store: GameStore, lists: DataFrame, archives: DataFrame, players: D
     The log doesn't record classes, so `ingest` would skip logged months after a player adds one.
     """
     months = with_player_classes(listed_months(lists), players)
-    return Load.of(_responses_for(months, archives), F.col("time_classes")).commit(store)
+    return Load.of(months, archives, F.col("time_classes")).commit(store)
 
 
 def reload_partial_months(
     store: GameStore,
     archives: DataFrame,
     *,
+    players: Iterable[str] | None = None,
     time_classes: Iterable[str] = DEFAULT_TIME_CLASSES,
     run_time: datetime | None = None,
 ) -> DataFrame:
@@ -123,16 +156,15 @@ def reload_partial_months(
     the number of its games that the store didn't have.
     """
     classes = class_list(time_classes)
-    months = partial_months(store.fetch_log(), run_time or datetime.now(UTC))
-    months = stage(months.withColumnRenamed("fetched_at", "logged_at"))
-    responses = look_up(archives, months, MONTH_KEY, "inner")
-    load = Load.of(responses.where(F.col("fetched_at") > F.col("logged_at")), classes)
+    months = partial_months(_of_players(store.fetch_log(), players), run_time or datetime.now(UTC))
+    is_later = F.col("fetched_at") > F.col("logged_at")
+    load = Load.of(months.withColumnRenamed("fetched_at", "logged_at"), archives, classes, is_later)
 
     unknown = unique_games(load.games, "year", "month").join(unique_games(store.games()), GAME_KEY, "left_anti")
     recovered = unknown.groupBy(*MONTH_KEY).count()
     # Staged now, because it compares with the store as it is before the merge.
     report = stage(
-        months.join(load.fetches, MONTH_KEY, "left")
+        load.months.join(load.fetches, MONTH_KEY, "left")
         .join(recovered, MONTH_KEY, "left")
         .select(
             *MONTH_KEY,
@@ -145,6 +177,14 @@ def reload_partial_months(
     return report
 
 
-def _responses_for(months: DataFrame, archives: DataFrame) -> DataFrame:
-    """Staging shows Spark how few the months are, so that it can leave the large bodies unshuffled."""
-    return look_up(archives, stage(months), MONTH_KEY, "inner")
+def _counts(*tables: DataFrame) -> list[int]:
+    """The number of rows of each table, from one job."""
+    numbered = reduce(DataFrame.union, (table.select(F.lit(i).alias("table")) for i, table in enumerate(tables)))
+    counts = dict(numbered.groupBy("table").count().collect())
+    return [counts.get(i, 0) for i in range(len(tables))]
+
+
+def _of_players(rows: DataFrame, players: Iterable[str] | None) -> DataFrame:
+    if players is None:
+        return rows
+    return rows.where(F.col("username").isin([players] if isinstance(players, str) else list(players)))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rookery.files import publish
 from rookery.functions import times
-from rookery.functions.results import TALLIES, tallies, totals, win_rate
-from rookery.operators import correlation, factors, openings, performance, selection
+from rookery.functions.results import TALLIES, mean_accuracy, totals, win_rate
+from rookery.operators import correlation, factors, openings, performance, selection, wearables
 from rookery.operators.local_time import with_local_time
-from rookery.schemas import DEFAULT_TIME_CLASSES
+from rookery.schemas import DAY_KEY, DEFAULT_TIME_CLASSES, FACTORS, GAME_KEY
+from rookery.scratch import Workspace, stage
 
 # Each list of openings: how many games an opening needs for it, and its length.
 _OPENING_LISTS = {
@@ -25,32 +26,41 @@ _OPENING_LISTS = {
 def history_report(games: DataFrame, folder: str) -> DataFrame:
     """Publish the summary, the rating series and the hourly, weekday and opening tables under `folder`.
 
-    Returns the `overview`, which is published with them.
+    Returns the `overview`, which is published with them. All totals come from one pass over the games; only
+    the rating series and the number of players read them again.
     """
-    tables = {
-        "overview": overview(games),
-        "summary": performance.summary(games),
-        **{f"{name}_ratings": selection.rating_history(games, name) for name in DEFAULT_TIME_CLASSES},
-        "by_hour": performance.by_hour(games),
-        "by_day": performance.by_day(games),
-        "most_played_openings": openings.most_played(games),
-        "best_openings": openings.best(games),
-        "worst_openings": openings.worst(games),
-    }
-    return _publish_all(tables, folder)["overview"]
-
-
-def overview(games: DataFrame) -> DataFrame:
-    """Results by `section` and `label`, from a single scan.
+    with Workspace(games.sparkSession) as work:
+        by_cell = games.groupBy("time_class", "hour_of_day", "day_of_week", "eco_code")
+        cells = work.stage(by_cell.agg(*performance.summary_parts(), *totals("num_moves")))
+
+        def results_by(column: str) -> DataFrame:
+            return cells.groupBy(column).agg(*totals(*TALLIES)).select("*", win_rate()).orderBy(column)
+
+        means = mean_accuracy().alias("avg_my_accuracy"), (F.sum("num_moves") / F.sum("n_games")).alias("avg_moves")
+        by_opening = cells.where(F.col("eco_code").isNotNull()).groupBy("eco_code")
+        stats = by_opening.agg(*totals("n_games", "wins"), *means).select("*", win_rate())
+        tables = {
+            "overview": _overview(cells),
+            "summary": performance.summary_of_parts(cells, performance.players(games)),
+            **{f"{name}_ratings": selection.rating_history(games, name) for name in DEFAULT_TIME_CLASSES},
+            "by_hour": results_by("hour_of_day"),
+            "by_day": performance.with_day_name(results_by("day_of_week")),
+        }
+        for name, (min_games, length) in _OPENING_LISTS.items():
+            ranked = stats.where(F.col("n_games") >= min_games).orderBy(*openings.ranking_order(name))
+            tables[f"{name}_openings"] = ranked.limit(length)
+        return _publish_all(tables, folder)["overview"]
+
+
+def _overview(cells: DataFrame) -> DataFrame:
+    """Results by `section` and `label`.
 
     The sections are `total`, `class`, `hour`, `day` and the opening lists `most_played`, `best` and `worst`.
     """
     dimensions = {"class": "time_class", "hour": "hour_of_day", "day": "day_of_week", "opening": "eco_code"}
     section = F.coalesce(*(F.when(F.grouping(c) == 0, name) for name, c in dimensions.items()), F.lit("total"))
     groups = (
-        games.groupBy(*dimensions.values())
-        .agg(*tallies())
-        .groupingSets([[], *([name] for name in dimensions.values())], *dimensions.values())
+        cells.groupingSets([[], *([name] for name in dimensions.values())], *dimensions.values())
         .agg(section.alias("section"), *totals(*TALLIES))
         .select("*", win_rate())
     )
@@ -82,6 +92,22 @@ def factor_study(games: DataFrame, players: DataFrame, uploads: DataFrame, folde
     return publish(correlation.per_time_class(joined, entries), f"{folder}/correlations")
 
 
+def games_with_health(
+    games: DataFrame, players: DataFrame, uploads: DataFrame, sleep_logs: DataFrame, heart_readings: DataFrame
+) -> DataFrame:
+    """Each of the distinct `games` with its day's figures and measured sleep, the hours awake and the pulse."""
+    facts = [*GAME_KEY, "end_time", "time_class", "result", "local_day"]
+    local = stage(with_local_time(games, players).select(*facts))
+    measured = F.col("sleep_hours").alias("measured_sleep_hours")
+    nights = wearables.nightly_sleep(sleep_logs, players).select(*DAY_KEY, measured)
+    return (
+        factors.attach(local, factors.latest_entries(uploads).join(nights, DAY_KEY, "full"))
+        .join(wearables.last_sleep_before_games(local, sleep_logs).select(*GAME_KEY, "hours_awake"), GAME_KEY)
+        .join(wearables.pulse_in_games(local, heart_readings).select(*GAME_KEY, "avg_bpm"), GAME_KEY)
+        .select(*facts, *FACTORS, "measured_sleep_hours", "hours_awake", "avg_bpm")
+    )
+
+
 def _publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """The tables don't depend on each other, so they are written side by side."""
     with ThreadPoolExecutor(len(tables)) as pool:

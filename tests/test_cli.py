@@ -2,13 +2,16 @@
 
 import json
 import re
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from rookery.cli import main
 from rookery.plans.catalog import JOBS
-from tests.support import archive_list, raw_game, tuples
+from tests.support import NEW_YEAR, archive, archive_list, game, land, logged, raw_game, tuples
+
+FAILED = ["2 months failed and will be tried again:", "  007 2024-02: unreadable", "  007 2024-03: missing"]
 
 
 @pytest.fixture
@@ -32,7 +35,7 @@ def landed(tmp_path):
 def test_ingest_then_report_then_run_a_job_on_the_store(spark, landed, tmp_path, capsys):
     store, report, result = (tmp_path / name for name in ("store", "report", "result"))
     main(f"ingest --landed {landed} --store {store} --players 007 --time-classes rapid bullet".split())
-    assert capsys.readouterr().out == "Loaded 2 games from 1 months.\nThe store holds 2 games.\n"
+    assert capsys.readouterr().out.splitlines() == ["Loaded 2 games from 1 months.", *FAILED, "The store holds 2 games."]
 
     main(f"report --store {store} --output {report}".split())
     assert tuples(spark.read.parquet(str(report / "summary")), "total_games") == [(2,)]
@@ -50,13 +53,38 @@ def test_ingest_can_reload_a_month_that_was_logged_before_it_ended(spark, landed
     main(command)
     (landed / "archives/username=007/year=2024/month=1/300.json").write_text(json.dumps({"games": [raw_game(3)]}))
     main([*command, "--reload-partial"])
-    assert capsys.readouterr().out.splitlines()[2:] == [
+    assert capsys.readouterr().out.splitlines()[5:] == [
         "Reloaded 1 months that were logged before they ended.",
         "Loaded 0 games from 0 months.",
+        *FAILED,
         "The store holds 2 games.",
     ]
 
 
+def test_a_store_is_correlated_with_factors_from_another_folder(spark, tmp_path):
+    loser = {"username": "Ada", "rating": 1500, "result": "resigned"}
+    played = [raw_game(1), raw_game(2, end_time=NEW_YEAR + 86_400, white=loser)]
+    responses = land(tmp_path / "in", archive_lists=[archive_list(1, [(2024, 1)])], monthly_archives=[archive(1, played)])
+    nights = [{"entry_id": d, "username": "Ada", "local_day": date(2024, 1, d), "sleep_hours": 9.0 - d} for d in (1, 2)]
+    health = land(tmp_path / "health", daily_factors=nights, tracked_players=[])
+
+    main(f"ingest --tables {responses} --store {tmp_path}/store --player-buckets 2".split())
+    main(f"run factor_correlation --tables {tmp_path}/store {health} --save {tmp_path}/result".split())
+    correlations = dict(tuples(spark.read.parquet(f"{tmp_path}/result"), "factor", "pearson_r"))
+    assert correlations["sleep_hours"] == pytest.approx(1)
+
+
+def test_jobs_default_to_the_present_and_to_no_filter(spark, tmp_path):
+    now = datetime.now(UTC)
+    months = [(2024, 1), (now.year, now.month)]
+    games = [game(1, end_time=int(now.timestamp()) - 60, result="loss", color="black", time_class="daily")]
+    lists, log = [archive_list(1, months)], [logged(*month) for month in months]
+    folder = land(tmp_path, archive_lists=lists, fetch_log=log, games=games)
+    assert tuples(JOBS["pending_months"](spark, folder), "year", "month") == months[1:]
+    for name in ("games_by_attributes", "games_by_date_range", "rating_forecast"):
+        assert JOBS[name](spark, folder).count() == 1
+
+
 def test_follow_catches_up_with_landed_files(spark, landed, tmp_path, capsys):
     main(f"follow --landed {landed} --store {tmp_path / 'store'}".split())
     assert capsys.readouterr().out == "The store holds 1 games.\n"

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rookery.operators import series
-from rookery.plans.catalog import JOBS
+from rookery.plans.catalog import PINNED_JOBS
 from rookery.plans.cross_checks import checked_jobs
 from rookery.schemas import TABLES
 from tests.support import assert_agrees_with_sql, land
@@ -41,7 +41,7 @@ def running_checks(request, spark, data_root, awkward_dir, empty_dir):
     folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
     def check(job: str, data: str) -> None:
-        assert_agrees_with_sql(JOBS[job](spark, folders[data]), job, folders[data], job in ORDERED)
+        assert_agrees_with_sql(PINNED_JOBS[job](spark, folders[data]), job, folders[data], job in ORDERED)
 
     selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
@@ -57,7 +57,7 @@ def test_job_agrees_with_sql(running_checks, job, data):
     running_checks[job, data].result()
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - set(checked_jobs())))
+@pytest.mark.parametrize("job", sorted(PINNED_JOBS.keys() - set(checked_jobs())))
 def test_estimates_and_models_take_empty_tables(spark, empty_dir, job):
-    rows = [tuple(row) for row in JOBS[job](spark, empty_dir).collect()]
+    rows = [tuple(row) for row in PINNED_JOBS[job](spark, empty_dir).collect()]
     assert rows == ([(0, 0, 0, None, None, None)] if job == "sleep_effect_interval" else [])

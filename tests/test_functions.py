@@ -102,5 +102,6 @@ def test_only_one_whole_json_object_parses(spark):
     good = ["{}", ' {"other": [1]}\n', '{"n": "wrong type"}']
     # Deliberately broken for this test.
     bad = [None, "", "null", "[]", "[{}]", "7", '"{}"', "{", "{}}", "{}{}", "{},{}", "{} x", "{'n': 1}", '{"n": NaN}']
-    parsed = apply(spark, parse_object(F.col("x"), "struct<n: int>").isNotNull(), good + bad)
+    bad += ['{},"x":1', "{}}]]<html>", '{}},{"x":1', "{}]", '{},"x"]', '{"n": [1', '{"n": "']
+    parsed = apply(spark, parse_object(spark, F.col("x"), "struct<n: int>").isNotNull(), good + bad)
     assert parsed == [True] * len(good) + [False] * len(bad)

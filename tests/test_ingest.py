@@ -1,12 +1,16 @@
 """Batch loads. Every response is made up, and some are broken on purpose."""
 
+import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from rookery import GameStore, ingest
 from rookery.operators.months import partial_months, pending_months
-from rookery.workflows.ingest import LoadSummary, backfill, reload_partial_months
+from rookery.sources.responses import fetches
+from rookery.workflows.ingest import backfill, reload_partial_months
 from tests.support import archive, archive_list, at, files_under, game, logged, raw_game, table, tuples
 
 IN_MARCH = datetime(2024, 3, 20)
@@ -31,6 +35,11 @@ def stored(store, *columns):
     return sorted(tuples(store.games(), "game_id", *columns))
 
 
+def figures(summary):
+    months = summary.months_loaded, summary.months_failed
+    return summary.status, *months, summary.games_loaded, summary.games_added, summary.games_stored
+
+
 def logged_months(store):
     return sorted(month for (month,) in tuples(store.fetch_log(), "month"))
 
@@ -46,11 +55,14 @@ def test_empty_months_are_logged_and_failed_ones_are_tried_again(store, response
         archive(6, [raw_game(4)], month=6, status=429),
         archive(7, [raw_game(5)], month=12),
     ]
-    assert ingest(store, *responses(*archives, months=year)) == LoadSummary(4, 1, 1)
+    summary = ingest(store, *responses(*archives, months=year))
+    assert figures(summary) == ("partial", 4, 10, 1, 1, 1)
+    causes = dict(tuples(summary.failures.where("username = 'Ada'"), "month", "cause"))
+    assert causes == {5: "unreadable", 6: "http_error", 7: "missing"}
     assert (stored(store), logged_months(store)) == ([("1",)], [1, 2, 3, 4])
 
     archives += [archive(8, [raw_game(6)], month=5), archive(9, [raw_game(7)], month=1)]
-    assert ingest(store, *responses(*archives, months=year)) == LoadSummary(1, 1, 2)
+    assert figures(ingest(store, *responses(*archives, months=year))) == ("partial", 1, 9, 1, 1, 2)
     assert (stored(store), logged_months(store)) == ([("1",), ("6",)], [1, 2, 3, 4, 5])
 
 
@@ -85,7 +97,7 @@ def test_nothing_is_written_when_nothing_is_pending(spark, store, responses):
     store.adopt(table(spark, "games", [game(1), game(1)]), table(spark, "fetch_log", [logged(2024, 1)]))
     before = files_under(store.folder)
     summary = ingest(store, *responses(archive(1, [raw_game(2)]), months=[(2024, 1)]), players=["Ada"])
-    assert (summary, files_under(store.folder)) == (LoadSummary(0, 0, 2), before)
+    assert (figures(summary), files_under(store.folder)) == (("up_to_date", 0, 0, 0, 0, 2), before)
 
 
 def test_players_and_time_classes_can_be_chosen(store, responses):
@@ -141,3 +153,44 @@ def test_the_current_month_is_the_one_in_utc(spark):
     log = table(spark, "fetch_log", [logged(2024, 2), logged(2024, 3)])
     just_past_midnight = datetime(2024, 3, 1, 0, 30, tzinfo=timezone(timedelta(hours=1)))
     assert tuples(pending_months(log.drop("fetched_at"), log, just_past_midnight)) == [("Ada", 2024, 2, "current")]
+
+
+def test_bodies_are_judged_exactly_on_a_session_with_default_settings(store, responses, set_conf):
+    set_conf({"spark.sql.variant.allowDuplicateKeys": "false"})
+    first, second = (json.dumps(raw_game(game_id)) for game_id in (1, 2))
+    bodies = [
+        '{"games":[' + first + ']},"x":1',
+        '{"games":[]}}]]<html>',
+        '{"games":[]}},{"x":1',
+        '{"games":[' + second + ',{"k":1,"k":2}]}',
+    ]
+    archives = [archive(month, body, month=month) for month, body in enumerate(bodies, start=1)]
+    ingest(store, *responses(*archives, months=[(2024, month) for month in range(1, 5)]))
+    assert (stored(store), logged_months(store)) == ([("2",)], [4])
+
+
+def test_a_body_that_is_too_large_to_read_raises_instead_of_failing_its_month_for_ever(spark):
+    body = F.concat(F.lit('{"games": ['), F.repeat(F.lit("1e0,"), F.col("archive_id").cast("int")), F.lit("0]}"))
+    archives = table(spark, "monthly_archives", [archive(11_000_000, "")]).repartition(1).withColumn("body", body)
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        fetches(archives).collect()
+
+
+def test_an_identical_second_load_changes_no_games_file(store, responses):
+    landed = responses(archive(1, [raw_game(1), raw_game(2)], month=3))
+    ingest(store, *landed, run_time=IN_MARCH)
+    before = files_under(f"{store.folder}/games")
+    assert figures(ingest(store, *landed, run_time=IN_MARCH)) == ("partial", 1, 5, 2, 0, 2)
+    assert files_under(f"{store.folder}/games") == before
+
+
+def test_repeats_collapse_even_if_every_pending_month_fails(spark, store, responses):
+    store.save_games(table(spark, "games", [game(1), game(1)]))
+    assert figures(ingest(store, *responses())) == ("failed", 0, 6, 0, 0, 1)
+
+
+def test_partial_months_are_reloaded_for_the_chosen_players_only(spark, store, responses):
+    store.save_fetch_log(table(spark, "fetch_log", [logged(2024, 1, at("2024-01-15"), name) for name in ("Ada", "Bo")]))
+    _, archives = responses(archive(1, [raw_game(1)]), archive(2, [raw_game(2)], "Bo"))
+    reload_partial_months(store, archives, players=["Bo"])
+    assert stored(store, "username") == [("2", "Bo")]

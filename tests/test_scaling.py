@@ -6,14 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rookery import GameStore
+from rookery import GameHistory, GameStore, files
 from rookery.operators import factors
 from rookery.operators.keys import latest_per_key
 from rookery.operators.local_time import with_local_time
-from rookery.plans.catalog import JOBS
-from rookery.scratch import checkpoint, shared_folder, stage
+from rookery.plans.catalog import PINNED_JOBS
+from rookery.plans.games import games_by_date_range
+from rookery.scratch import Workspace, checkpoint, shared_folder, stage
 from rookery.sources.tables import read_table
-from tests.support import game, table
+from tests.support import game, table, tuples
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def plan_of(capsys, set_conf):
     ],
 )
 def test_the_game_text_is_not_read_unless_it_is_needed(spark, awkward_dir, plan_of, job):
-    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(JOBS[job](spark, awkward_dir)))
+    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(PINNED_JOBS[job](spark, awkward_dir)))
     assert schemas and not any("pgn" in schema for schema in schemas)
 
 
@@ -53,26 +54,34 @@ def test_the_game_text_is_not_read_unless_it_is_needed(spark, awkward_dir, plan_
     ],
 )
 def test_filters_reach_the_scan(spark, awkward_dir, plan_of, job, pushed):
-    assert pushed in plan_of(JOBS[job](spark, awkward_dir))
+    assert pushed in plan_of(PINNED_JOBS[job](spark, awkward_dir))
 
 
 @pytest.mark.parametrize("job", ["first_games", "most_played_openings", "best_openings", "worst_openings"])
 def test_top_lists_do_not_sort_everything(spark, awkward_dir, plan_of, job):
-    plan = plan_of(JOBS[job](spark, awkward_dir))
+    plan = plan_of(PINNED_JOBS[job](spark, awkward_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
 @pytest.mark.parametrize("job", ["archive_months", "raw_games", "normalize_games", "filter_time_classes"])
 def test_json_is_parsed_once_and_in_the_jvm(spark, awkward_dir, plan_of, job):
-    plan = plan_of(JOBS[job](spark, awkward_dir))
+    plan = plan_of(PINNED_JOBS[job](spark, awkward_dir))
     assert plan.count("parseJson") == 1 and "Python" not in plan
 
 
-def test_date_bounds_prune_the_stores_months(spark, tmp_path, plan_of):
-    store = GameStore(spark, tmp_path)
-    store.save_games(table(spark, "games", [game(1)]))
-    (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(store.games("2024-02-10", "2024-03")))
-    assert ">= 2024-02)" in pruning and "<= 2024-03Z)" in pruning
+def test_date_bounds_prune_a_stores_months_and_later_filters_reach_its_scan(spark, tmp_path, plan_of):
+    GameStore(spark, tmp_path).save_games(table(spark, "games", [game(1)]))
+    bounds = {"start_date": "2024-02-10", "end_date": "2024-03"}
+    for games in (GameHistory(spark, tmp_path).games(**bounds), games_by_date_range(spark, tmp_path, **bounds)):
+        plan = plan_of(games.where("opponent = 'Bo'"))
+        (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+        assert ">= 2024-02)" in pruning and "<= 2024-03Z)" in pruning and "EqualTo(opponent,Bo)" in plan
+
+
+@pytest.mark.parametrize("job", ["normalize_games", "upsert_changes", "verify_results"])
+def test_the_game_text_is_in_no_shuffle_key(spark, awkward_dir, plan_of, job):
+    keys = re.findall(r"hashpartitioning\(.*", plan_of(PINNED_JOBS[job](spark, awkward_dir)))
+    assert keys and not any(re.search(r"\b(pgn|payload)#", key) for key in keys)
 
 
 def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, awkward_dir, plan_of):
@@ -81,25 +90,31 @@ def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, awkward_dir, pl
 
 
 def test_a_busy_player_is_split_when_zones_and_figures_are_too_large_to_broadcast(spark, plan_of, set_conf):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        }
-    )
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    set_conf({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(90_000, numPartitions=8)
-    games = rows.selectExpr("if(id % 3 = 0, '0', string(id)) AS username", "id % 80000 AS end_time", "hash(id) AS x")
+    games = rows.selectExpr("if(id % 3 = 0, '0', string(id)) AS username", "id % 80000 AS end_time", "id AS game_id")
     players = rows.selectExpr("string(id) AS username", "'UTC' AS time_zone")
     uploads = rows.selectExpr(
         "string(id) AS username", "date_from_unix_date(int(id % 2)) AS local_day", "id AS entry_id", "1 AS y"
     )
 
-    joined = factors.attach(with_local_time(games, players), factors.latest_entries(uploads))
-    per_player = joined.groupBy("username", "local_day").sum("x", "y").agg(F.max("sum(x)"), F.max("sum(y)"))
-    assert per_player.collect()[0][1] == 30_000
-    assert plan_of(per_player).count("SortMergeJoin(skew=true)") == 2
+    local = with_local_time(games, players)
+    joined = factors.attach(local, factors.latest_entries(uploads))
+    assert tuples(joined.where("username = '0'").agg(F.count("*"), F.sum("y"))) == [(30_000, 30_000)]
+    for step in (local, joined):
+        per_task = step.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        task_rows = [n for (n,) in tuples(per_task, "count")]
+        assert sum(task_rows) == 90_000 and max(task_rows) < 9_000
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    lasting = stage(spark.range(3))
+    with Workspace(spark) as work:
+        (written, *_) = work.stage(spark.range(3)).inputFiles()
+        work.discard(lasting)
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written) and lasting.count() == 3
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,12 +1,16 @@
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rookery import GameStore
 from rookery.schemas import FETCH_LOG, GAMES
+from rookery.sources.partitioned import InterruptedSwapError
 from rookery.sources.tables import read_table
+from tests.metering import metered
 from tests.support import assert_same_rows, at, files_under, game, logged, table, tuples
 
 JANUARY, FEBRUARY, MARCH = at("2024-01-31T23:59:59"), at("2024-02-01"), at("2024-03-15")
@@ -139,3 +143,67 @@ def test_date_bounds_include_their_whole_period(store, games):
         ("2024-02-02", "2024-03-14"): "",
     }.items():
         assert "".join(sorted(game_id for (game_id,) in tuples(store.games(*bounds), "game_id"))) == ids
+
+
+@pytest.mark.parametrize("player_buckets", [1, 4])
+def test_any_parquet_reader_sees_exactly_the_stored_games(spark, tmp_path, games, player_buckets):
+    store, path = GameStore(spark, tmp_path, player_buckets), f"{tmp_path}/games"
+    store.save_games(games(game(1, end_time=JANUARY), game(2, end_time=FEBRUARY), game(3, "Bo", MARCH)))
+    store.save_games(games(game(1, end_time=JANUARY)))
+    assert tuples(spark.read.parquet(path), "end_time") == [(JANUARY,)]
+    store.upsert_games(games(game(1, end_time=MARCH)))
+    assert tuples(spark.read.parquet(path), "end_time") == [(MARCH,)]
+    assert pq.read_table(path)["end_time"].to_pylist() == [MARCH]
+
+
+def test_a_swap_that_was_interrupted_stops_reads_and_merges_until_it_is_mended(store, games):
+    store.save_games(games(game(1), game(2, end_time=MARCH)))
+    month, staging = Path(store.folder, "games/end_month=2024-03"), Path(store.folder, "games/.spark-staging-1")
+    staging.mkdir()
+    stranded = month.rename(staging / month.name)
+    for step in (store.games, lambda: store.upsert_games(games(game(3)))):
+        with pytest.raises(InterruptedSwapError, match="end_month=2024-03"):
+            step()
+    stranded.rename(month)
+    assert_holds(store, game(1), game(2, end_time=MARCH))
+
+
+def test_a_store_remembers_its_buckets_and_rewrites_only_that_of_a_replaced_game(spark, tmp_path, games):
+    stored = [game(1, f"p{i}") for i in range(40)]
+    GameStore(spark, tmp_path, player_buckets=4).save_games(games(*stored))
+    store, before = GameStore(spark, tmp_path), files_under(tmp_path)
+    store.upsert_games(games(game(1, "p0", result="draw")))
+    assert len({path.parent for path in before}) == 4
+    assert len({path.parent for path in before ^ files_under(tmp_path)}) == 1
+    assert_holds(store, game(1, "p0", result="draw"), *stored[1:])
+    with pytest.raises(ValueError, match="4 player buckets"):
+        GameStore(spark, tmp_path, player_buckets=8)
+
+
+def test_a_merge_shuffles_no_stored_keys_and_the_texts_of_a_rewritten_month_once(spark, store, games, tmp_path):
+    draw, n_games, text_bytes = random.Random(0), 2_000, 2_000
+    stored = [game(i, pgn=draw.randbytes(text_bytes // 2).hex()) for i in range(n_games)]
+    store.save_games(games(*stored))
+    store.upsert_games(games())
+    with metered(spark, tmp_path / "append") as appending:
+        store.upsert_games(games(game("new")))
+    with metered(spark, tmp_path / "replace") as replacing:
+        store.upsert_games(games(game(7, result="draw")))
+    assert appending["rows_shuffled"] < 20
+    assert n_games * text_bytes / 2 < replacing["bytes_shuffled"] < 1.2 * n_games * text_bytes
+
+
+def test_repeats_that_a_later_save_brings_are_collapsed_again(store, games):
+    store.upsert_games(games(game(1)))
+    store.save_games(games(game(1), game(1)))
+    store.upsert_games(games())
+    assert_holds(store, game(1))
+
+
+def test_renamed_players_keep_one_version_of_each_game_and_their_latest_fetch(spark, store, games):
+    store.save_games(games(game(1), game(1, "ADA", MARCH), game(2, "ada", fen="b"), game(2, "ADA", MARCH, fen="a")))
+    log = [logged(2024, 1, 10), logged(2024, 1, 30, "ada"), logged(2024, 2, 20), logged(2024, 2, 5, "ADA")]
+    store.save_fetch_log(table(spark, "fetch_log", log))
+    store.rename_players(spark.sql("VALUES ('ADA', 'Ada'), ('ada', 'Ada') AS renames(username, new_name)"))
+    assert_holds(store, game(1), game(2, "Ada", MARCH, fen="a"))
+    assert sorted(tuples(store.fetch_log())) == [("Ada", 2024, 1, 30), ("Ada", 2024, 2, 20)]

@@ -18,7 +18,8 @@ from rookery.streaming.ratings import LatestRatings
 from rookery.streaming.results import DailyResults, HourlyResults
 from rookery.streaming.sequences import LosingStreakAlerts, Sittings
 from rookery.streaming.sinks import RunningTotals
-from tests.support import NEW_YEAR, archive, assert_agrees_with_sql, game, land, raw_game, tuples
+from tests.metering import metered
+from tests.support import NEW_YEAR, archive, assert_agrees_with_sql, game, land, raw_game, table, tuples
 
 # Each job's class and the tables that it streams.
 STREAMS = {
@@ -62,7 +63,7 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, awkward, tmp_
     backlog = stream_table(spark, data_dir, "incoming_games", batch_bytes=1)
     result = HourlyResults(spark, tmp_path / "out").catch_up(backlog)
     assert_agrees_with_sql(result, "stream_performance_by_hour", data_dir)
-    assert len(list(tmp_path.glob("out/ledger/batch_id=*"))) == 3
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]"))) == 3
 
 
 @pytest.fixture
@@ -119,3 +120,32 @@ def test_a_batch_that_was_half_added_to_the_totals_is_completed_by_its_replay(sp
     for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 10)]), (1, [("a", 10), ("b", 10)])]:
         totals.add(literal_table(spark, rows, schema), batch_id, F.sum("n").alias("n"))
     assert sorted(tuples(totals.read())) == [("a", 11), ("b", 11)]
+
+
+def test_a_streak_is_followed_over_months_without_play(feed):
+    job, month = streams.stream_losing_streak_alerts, 31 * 86_400
+    assert feed(job, games=[game(i, "Ada", i * month, "loss") for i in (1, 5)]) == []
+    assert feed(job, games=[game(i, "Ada", i * month, "loss") for i in (9, 30)]) == [("Ada", "9", 9 * month, month)]
+    assert feed(job, games=[game(3, "Ada", 3 * month)]) == [("Ada", "30", 30 * month, 5 * month)]
+
+
+@pytest.mark.parametrize("name", ["stream_performance_by_hour", "stream_play_sessions", "stream_losing_streak_alerts"])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_unrelated_history(spark, tmp_path, set_conf, name):
+    set_conf({"spark.sql.shuffle.partitions": "1"})
+    (table_name,), rows_read = STREAMS[name][1], []
+    for batch in range(10):
+        start = NEW_YEAR + batch * 10 * 86_400
+        games = [game(f"{batch}-{i}", f"p{i % 10}", start + i * 4_000, "loss") for i in range(200)]
+        late = game(batch, f"late{batch}", NEW_YEAR)
+        data_dir = land(tmp_path / "in", **{table_name: [{**row, "arrival_id": batch} for row in (*games, late)]})
+        with metered(spark, tmp_path / f"events{batch}") as totals:
+            result = getattr(streams, name)(spark, data_dir, str(tmp_path / "out"))
+        rows_read.append(totals["rows_read"])
+    assert max(rows_read[6:]) < 1.1 * max(rows_read[:6])
+    assert_agrees_with_sql(result, name, data_dir)
+
+
+def test_a_stream_refuses_to_follow_a_store(spark, tmp_path):
+    GameStore(spark, tmp_path).save_games(table(spark, "games", [game(1)]))
+    with pytest.raises(ValueError, match="cannot follow a game store"):
+        streams.stream_play_sessions(spark, str(tmp_path))
