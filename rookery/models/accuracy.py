@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rookery.frames import literal_table
 from rookery.functions.results import plausible_rating
-from rookery.operators.keys import look_up, unique_games
+from rookery.operators.keys import salted_look_up, unique_games
 from rookery.schemas import BIGINT, DOUBLE, FACTORS, GAME_KEY, TEXT, TIME_CLASSES, record
 from rookery.scratch import checkpoint, stage
 
@@ -95,7 +95,7 @@ def estimate_missing(games: DataFrame, learn_before: int) -> DataFrame:
     offset = F.sum(F.col("my_accuracy") - general) / (F.count("*") + _OFFSET_PRIOR_GAMES)
     offsets = training.groupBy("username").agg(offset.alias("offset"))
     estimate = F.least(F.greatest(general + F.coalesce("offset", F.lit(0.0)), F.lit(0.0)), F.lit(100.0))
-    return look_up(rows.where(~F.col("known")), offsets, ["username"]).select(
+    return salted_look_up(rows.where(~F.col("known")), offsets, ["username"], ["game_id"]).select(
         *GAME_KEY, "my_accuracy", F.round(estimate, 2).alias("estimated_accuracy")
     )
 

@@ -8,8 +8,8 @@ from rookery.operators.ratings import closing_rating, rated_games
 from rookery.schemas import SERIES_KEY
 from rookery.scratch import checkpoint
 
-# A group of series gets its own range once it has shown this many monthly changes.
-_MIN_CHANGES = 50
+# In a group's range, that of all series weighs as much as this many of the group's own monthly changes.
+_PRIOR_CHANGES = 25
 # The low, middle and high change assumed when no series has two months of play yet.
 _UNINFORMED_CHANGES = [-30.0, 0.0, 30.0]
 
@@ -19,7 +19,8 @@ def next_month(games: DataFrame, coverage: float = 0.8) -> DataFrame:
 
     Ratings move almost like a random walk whose spread grows with the number of games. So series are
     grouped by their games per active month, in doublings, and the forecast adds the median and outer
-    quantiles of all past month-to-month changes in that group. Small groups use those of all series.
+    quantiles of all past month-to-month changes in that group. These are blended with those of all series,
+    the more so the fewer changes the group has shown.
     """
     by_month = Window.partitionBy(*SERIES_KEY).orderBy("month")
     months = checkpoint(
@@ -37,13 +38,15 @@ def next_month(games: DataFrame, coverage: float = 0.8) -> DataFrame:
     tail = (1 - coverage) / 2
     quantiles = F.percentile("next_change", [tail, 0.5, 1 - tail])
     # One row per doubling, so fewer than 64 however many games there are.
-    by_pace = months.groupBy("pace").agg(F.when(F.count("next_change") >= _MIN_CHANGES, quantiles).alias("own"))
-    changes = F.coalesce("own", months.agg(quantiles).scalar(), F.lit(_UNINFORMED_CHANGES))
+    by_pace = months.groupBy("pace").agg(quantiles.alias("own"), F.count("next_change").alias("n_changes"))
+    pooled = F.coalesce(months.agg(quantiles).scalar(), F.lit(_UNINFORMED_CHANGES))
+    trust = F.col("n_changes") / (F.col("n_changes") + _PRIOR_CHANGES)
+    own, overall = F.coalesce("own", "pooled"), F.col("pooled")
 
-    low, middle, high = (F.col("last_rating") + F.col("changes")[index] for index in range(3))
+    low, middle, high = (F.col("last_rating") + (trust * own[i] + (1 - trust) * overall[i]) for i in range(3))
     return (
         months.where(F.col("next_change").isNull())
         .join(F.broadcast(by_pace), "pace")
-        .withColumn("changes", changes)
+        .withColumn("pooled", pooled)
         .select(*SERIES_KEY, "last_rating", middle.alias("forecast"), low.alias("low"), high.alias("high"))
     )

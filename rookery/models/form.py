@@ -1,12 +1,19 @@
 """Spells in which a player did clearly better or worse than they usually do."""
 
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.results import expected_points, rating_lead, totals, won
-from rookery.schemas import FACTORS
+from rookery.schemas import DOUBLE, FACTORS, INT, record
+
+# The search travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUTCOMES = ("won", "surprise", "accuracy")
 _WEEK_KEY = ["username", "week"]
@@ -17,22 +24,16 @@ _NO_VARIANCE = 1e-9
 
 
 def unusual_spells(
-    games: DataFrame,
-    factors: DataFrame,
-    names: Sequence[str] = FACTORS,
-    min_score: float = 2.5,
-    min_games: int = 5,
-    min_usual_games: int = 20,
+    games: DataFrame, factors: DataFrame, names: Sequence[str] = FACTORS, min_score: float = 3.5
 ) -> DataFrame:
-    """One row per run of unusual weeks, with how the health figures differed from the player's other days.
+    """One row per unusual run of weeks, with how the health figures differed from the player's other days.
 
-    A week, Monday to Sunday in local time, is compared with all the player's other weeks. It is unusual
-    if its accuracy or its results, allowing for the opponents' ratings, are `min_score` standard errors
-    off, judging by at least `min_games` games against `min_usual_games`. Neighbouring weeks that are
-    off in the same direction make one spell, whose `form` is `hot` or `cold`, and whose `score` is that of
-    its most unusual week.
+    Every run of a player's weeks, Monday to Sunday in local time, that holds at most half of their games is
+    compared with all their other weeks. Its `score` is the number of standard errors by which its accuracy or
+    its results, allowing for the opponents' ratings, are off. The standard error carries the sample size, so
+    thin weeks add up. The highest scores from `min_score` on make spells, `hot` or `cold`, that don't overlap.
 
-    Games must be distinct and have their `local_day`. The windows hold one row per week of the calendar.
+    Games must be distinct and have their `local_day`. A player's search holds one row per week of the calendar.
     """
     measures = [*_OUTCOMES, *names]
     parts = [f"{measure}_{part}" for measure in measures for part in _PARTS]
@@ -40,21 +41,15 @@ def unusual_spells(
     weeks = _weekly(played, _OUTCOMES).join(_weekly(factors, names), _WEEK_KEY, "full").fillna(0)
     weeks = weeks.selectExpr("*", *(f"sum({part}) OVER (PARTITION BY username) AS all_{part}" for part in parts))
 
-    by_result, by_accuracy = (_standard_score(name, min_games, min_usual_games) for name in ("surprise", "accuracy"))
-    unusual = (
-        weeks.withColumn("score", F.when(F.abs(by_result) >= F.abs(by_accuracy), by_result).otherwise(by_accuracy))
-        .where(F.abs("score") >= min_score)
-        .withColumn("form", F.when(F.col("score") > 0, "hot").otherwise("cold"))
+    marked = weeks.groupBy("username").applyInPandas(
+        lambda rows: _mark_spells(rows.sort_values("week"), min_score), record(weeks.schema, spell=INT, score=DOUBLE)
     )
-    # Consecutive weeks keep the same distance from their own place in the list.
-    place = F.row_number().over(Window.partitionBy("username", "form").orderBy("week"))
     spells = (
-        unusual.withColumn("spell", F.date_sub("week", 7 * place))
-        .groupBy("username", "form", "spell")
+        marked.withColumn("form", F.when(F.col("score") > 0, "hot").otherwise("cold"))
+        .groupBy("username", "spell", "form", "score")
         .agg(
             F.min("week").alias("first_day"),
             F.date_add(F.max("week"), 6).alias("last_day"),
-            F.max_by("score", F.abs("score")).alias("score"),
             *totals(*parts),
             *(F.max(f"all_{part}").alias(f"all_{part}") for part in parts),
         )
@@ -93,10 +88,25 @@ def _usual(name: str) -> Column:
     return F.expr(f"try_divide(all_{name}_sum - {name}_sum, all_{name}_n - {name}_n)")
 
 
-def _standard_score(name: str, min_games: int, min_usual_games: int) -> Column:
-    """How many standard errors the week's mean lies from that of the other weeks; 0 if that can't be told."""
-    n, n_all = F.col(f"{name}_n").cast("double"), F.col(f"all_{name}_n")
-    variance = F.try_divide(f"all_{name}_squares", n_all) - F.try_divide(f"all_{name}_sum", n_all) ** 2
-    error = F.sqrt(variance * F.try_divide(n_all, n * (n_all - n)))
-    telling = (n >= min_games) & (n_all - n >= min_usual_games) & (variance > _NO_VARIANCE)
-    return F.when(telling, F.try_divide(_mean(name) - _usual(name), error)).otherwise(0.0)
+def _mark_spells(weeks: pd.DataFrame, min_score: float) -> pd.DataFrame:
+    """The weeks that lie in a spell, with its number and score."""
+    played = np.flatnonzero(weeks["won_n"])
+    by_result, by_accuracy = (_standard_scores(weeks.iloc[played], name) for name in ("surprise", "accuracy"))
+    scores = np.where(np.abs(by_result) >= np.abs(by_accuracy), by_result, by_accuracy)
+    spells = []
+    while np.abs(scores).max(initial=0) >= min_score > 0:
+        first, last = np.unravel_index(np.abs(scores).argmax(), scores.shape)
+        spells.append(weeks.iloc[played[first] : played[last] + 1].assign(spell=len(spells), score=scores[first, last]))
+        scores[: last + 1, first:] = 0
+    return pd.concat(spells) if spells else pd.DataFrame()
+
+
+def _standard_scores(weeks: pd.DataFrame, name: str) -> np.ndarray:
+    """For each first and last week, how many standard errors their mean lies from that of the other weeks."""
+    counts, sums, squares = (weeks[f"{name}_{part}"].to_numpy(float) for part in _PARTS)
+    n_all = max(counts.sum(), 1)
+    mean = sums.sum() / n_all
+    variance = squares.sum() / n_all - mean**2
+    n, total = (values.cumsum() - (values.cumsum() - values)[:, None] for values in (counts, sums))
+    telling = (n > 0) & (2 * n <= n_all) & (variance > _NO_VARIANCE)
+    return np.where(telling, total - n * mean, 0) / np.sqrt(np.where(telling, variance * n * (1 - n / n_all), 1))

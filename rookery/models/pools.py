@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.keys import look_up
+from rookery.operators.keys import salted_look_up
 from rookery.operators.opponents import opponent_name
 from rookery.scratch import stage
 
@@ -14,7 +14,8 @@ def player_pools(games: DataFrame) -> DataFrame:
     links = games.select(player.alias("a"), F.coalesce(opponent_name(), player).alias("b"))
     members = stage(connected_components(links))
     pools = members.groupBy("leader").agg(F.min("node").alias("pool"), F.count("*").alias("pool_size"))
-    return look_up(members, pools, ["leader"]).select(F.col("node").alias("player_name"), "pool", "pool_size")
+    pooled = salted_look_up(members, pools, ["leader"], ["node"])
+    return pooled.select(F.col("node").alias("player_name"), "pool", "pool_size")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,4 +58,5 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` with their leaders; a node that has none stays."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("moved_to"))
-    return look_up(rows, moves, [column]).withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+    joined = salted_look_up(rows, moves, [column], rows.columns)
+    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

@@ -19,9 +19,9 @@ from rookery.scratch import checkpoint, stage
 # The scoring code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Affinities are broadcast as square tiles of at most this many codes; the standard 500 codes fit in one.
-# With more codes, the candidates are scored tile by tile, and a player's own openings share the tile's rows.
-TILE_CODES = 1_000
+# Affinities are worked out in tiles of about this many cells: from every code to as many candidates as fit.
+# One tile at a time is collected and broadcast. The standard 500 codes need just one.
+TILE_CELLS = 4_000_000
 
 # Weights and affinities are whole numbers of thousandths and millionths. Their sums are then exact, so the
 # suggestions don't depend on how players are spread over tasks.
@@ -45,9 +45,10 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
     repertoires = checkpoint(_repertoires(look_up(played, codes, ["eco_code"])))
 
     n_codes = codes.count()
+    width = max(1, TILE_CELLS // max(n_codes, 1))
     candidates = empty_table(games.sparkSession, _CANDIDATES)
-    for first in range(0, n_codes, TILE_CODES):
-        tile = _Tile(range(first, min(first + TILE_CODES, n_codes)), min(n_codes, TILE_CODES))
+    for first in range(0, n_codes, width):
+        tile = _Tile(range(first, min(first + width, n_codes)), n_codes, players_at_once=width)
         candidates = candidates.union(tile.best_candidates(repertoires, n))
 
     place = F.row_number().over(Window.partitionBy("username").orderBy(F.desc("score"), "code"))
@@ -74,18 +75,26 @@ def _repertoires(played: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Tile:
-    """The affinities from all openings, in `n_rows` rows, to the candidates `codes`."""
+    """The affinities from all `n_rows` openings to the candidates `codes`."""
 
     codes: range
     n_rows: int
+    players_at_once: int
 
     def best_candidates(self, repertoires: DataFrame, n: int) -> DataFrame:
         """Each player's `n` best untried codes of this tile."""
         affinity = repertoires.sparkSession.sparkContext.broadcast(self._affinities(repertoires))
         scored = repertoires.mapInPandas(
-            lambda batches: (self._score(batch, affinity.value, n) for batch in batches), _CANDIDATES
+            lambda batches: (self._score(batch, affinity.value, n) for batch in self._slices(batches)), _CANDIDATES
         )
-        return scored.where(F.col("score") >= 0)
+        staged = stage(scored.where(F.col("score") >= 0))
+        affinity.destroy()
+        return staged
+
+    def _slices(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), self.players_at_once):
+                yield batch.iloc[start : start + self.players_at_once]
 
     def _affinities(self, repertoires: DataFrame) -> np.ndarray:
         partial_sums = repertoires.mapInPandas(self._overlaps, "cell int, weight double")
@@ -98,7 +107,7 @@ class _Tile:
     def _overlaps(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The weight of each opening's players who have tried each code, and in a last column of them all."""
         total = np.zeros((self.n_rows, len(self.codes) + 1))
-        for weights, tried in map(self._matrices, batches):
+        for weights, tried in map(self._matrices, self._slices(batches)):
             total += np.column_stack([weights.T @ tried, weights.sum(axis=0)])
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "weight": total.flat[cells]})
@@ -120,7 +129,7 @@ class _Tile:
         players = np.repeat(np.arange(len(batch)), batch["codes"].map(len))
         codes = np.concatenate(batch["codes"].array)
         weights, tried = np.zeros((len(batch), self.n_rows)), np.zeros((len(batch), len(self.codes)))
-        np.add.at(weights, (players, codes % self.n_rows), np.concatenate(batch["weights"].array))
+        weights[players, codes] = np.concatenate(batch["weights"].array)
         inside = (codes >= self.codes.start) & (codes < self.codes.stop)
         tried[players[inside], codes[inside] - self.codes.start] = 1
         return weights, tried

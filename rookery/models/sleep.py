@@ -1,18 +1,22 @@
 """What sleep does to winning. Games must be distinct and carry their day's `sleep_hours`."""
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.results import rating_lead, tallies, totals, won
-from rookery.operators.keys import look_up
+from rookery.operators.keys import salted_look_up
+from rookery.operators.series import Series
 from rookery.scratch import checkpoint, stage
 
 RESTED_HOURS = 7
 
-_PLAYERS_PER_STRATUM = 500
+PLAYERS_PER_GROUP = 500
 
 _COEFFICIENTS = ("intercept", "gap_effect", "sleep_effect")
 _MAX_NEWTON_STEPS = 200
@@ -23,10 +27,10 @@ _SMALL_STEP = 1e-3
 def effect_interval(games: DataFrame, n_resamples: int = 2_000, seed: int = 0) -> DataFrame:
     """The win rate after a rested night minus that after a short one, with a 95% bootstrap interval.
 
-    One player's games are not independent, so whole players are resampled. They are dealt into random
-    strata of a few hundred, and each resample draws from every stratum as many as it holds. That is the
-    ordinary bootstrap for one stratum and within a fraction of a percent of it for many, and no draw has
-    to be shuffled. Draws come from a hash, so a retried task draws the same players.
+    One player's games are not independent, so whole players are resampled: as many as there are, uniformly
+    and with replacement. They are laid out in groups of a few hundred. A multinomial draw says how many picks
+    of a resample fall to each group, and the group makes them, so no pick has to be shuffled. All draws are
+    seeded, so a retried task picks the same players.
     """
     rested = F.col("sleep_hours") >= RESTED_HOURS
     counts = {"n_rested": rested, "rested_wins": rested & won(), "n_short": ~rested, "short_wins": ~rested & won()}
@@ -35,18 +39,20 @@ def effect_interval(games: DataFrame, n_resamples: int = 2_000, seed: int = 0) -
         .groupBy("username")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
-    n_strata = max(1, math.ceil(players.count() / _PLAYERS_PER_STRATUM))
-    strata = players.groupBy(F.pmod(F.xxhash64("username"), F.lit(n_strata)).alias("stratum")).agg(
+    n_players = players.count()
+    numbered = Series.of(players, [], ["username"]).rows
+    groups = numbered.groupBy(F.floor(F.col("position") / PLAYERS_PER_GROUP).alias("group")).agg(
         F.array_sort(F.collect_list(F.struct(*counts))).alias("members")
     )
 
-    pick = F.pmod(F.xxhash64(F.lit(seed), "stratum", "resample", "draw"), F.size("members")).cast("int")
+    pick = F.pmod(F.xxhash64(F.lit(seed), "group", "resample", "draw"), F.size("members")).cast("int")
     difference = F.try_divide("rested_wins", "n_rested") - F.try_divide("short_wins", "n_short")
     bounds = (
-        # Strata are small but each is much work, so they are spread by number and not by size.
-        strata.repartition(min(n_strata, 4 * games.sparkSession.sparkContext.defaultParallelism))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("members"))))
+        groups.join(picks_per_group(games.sparkSession, n_players, n_resamples, seed), "group")
+        # Groups are small but each is much work, so they are spread by number and not by size.
+        .repartition(min(1 + n_players // PLAYERS_PER_GROUP, 4 * games.sparkSession.sparkContext.defaultParallelism))
+        .select("group", "members", F.inline("picks"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "n_picks")))
         .select("resample", F.get("members", pick).alias("drawn"))
         .select("resample", "drawn.*")
         .groupBy("resample")
@@ -64,6 +70,23 @@ def effect_interval(games: DataFrame, n_resamples: int = 2_000, seed: int = 0) -
     )
 
 
+def picks_per_group(spark: SparkSession, n_players: int, n_resamples: int, seed: int) -> DataFrame:
+    """Each `group` of players with `picks`, the (resample, n_picks) of the resamples that pick from it."""
+    group_size = PLAYERS_PER_GROUP
+
+    def share_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shares = np.diff([*range(0, n_players, group_size), n_players]) / n_players
+        for batch in batches:
+            for resample in batch["id"]:
+                n_picks = np.random.default_rng([seed, resample]).multinomial(n_players, shares)
+                groups = np.flatnonzero(n_picks)
+                yield pd.DataFrame({"group": groups, "resample": resample, "n_picks": n_picks[groups]})
+
+    resamples = spark.range(n_resamples if n_players else 0)
+    counts = resamples.mapInPandas(share_out, "group long, resample int, n_picks int")
+    return counts.groupBy("group").agg(F.collect_list(F.struct("resample", "n_picks")).alias("picks"))
+
+
 def player_models(games: DataFrame, min_games: int = 10) -> DataFrame:
     """One logistic regression per player: the log odds of winning, from rating lead and sleep.
 
@@ -102,7 +125,7 @@ def _newton_step(situations: DataFrame, fits: DataFrame) -> DataFrame:
     `reach` is the most that the move can have changed a coefficient or a game's log odds.
     """
     scored = (
-        look_up(situations, fits.drop("n_games"), ["username"], "inner")
+        salted_look_up(situations, fits.drop("n_games"), ["username"], ["gap", "sleep"], "inner")
         .withColumn("z", F.expr("b[0] + b[1] * gap + b[2] * sleep"))
         .withColumn("p", F.expr("1 / (1 + exp(-z))"))
         .withColumns({"miss": F.expr("wins - n_games * p"), "weight": F.expr("n_games * p * (1 - p)")})

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rookery.frames import empty_table
 from rookery.functions import times
 from rookery.functions.results import expected_points, totals
-from rookery.operators.keys import look_up
+from rookery.operators.keys import salted_look_up
 from rookery.operators.opponents import distinct_games
 from rookery.schemas import BIGINT, DOUBLE, TEXT, record
-from rookery.scratch import new_folder, stage
+from rookery.scratch import Workspace, new_folder, stage
 from rookery.sources.partitioned import PartitionedTable, Partitioning
 
 INITIAL_RATING = 1500.0
@@ -31,15 +31,18 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     Everyone is credited a win and a loss against an opponent of strength 1, which keeps unbeaten and
     winless players finite and puts separate pools on one scale.
     """
-    # With a name's pairings side by side, most of each step's sums are taken before its shuffle.
-    pairings = stage(_pairings(games).repartitionByRange("first", "second"))
+    spark = games.sparkSession
     exposure = 2 / (F.max("own") + 1) + F.sum(F.col("n_games") / (F.col("own") + F.col("other")))
     update = [*totals("n_games", "points"), ((F.sum("points") + 1) / exposure).alias("strength")]
-
-    current = empty_table(games.sparkSession, record(player_name=TEXT, strength=DOUBLE))
-    for _ in range(iterations):
-        current = stage(_both_sides(pairings, current, "strength", 1.0).groupBy("player_name").agg(*update))
-    return current
+    with Workspace(spark) as work:
+        # With a name's pairings side by side, most of each step's sums are taken before its shuffle.
+        pairings = work.stage(_pairings(games).repartitionByRange("first", "second"))
+        current = empty_table(spark, record(player_name=TEXT, strength=DOUBLE))
+        for _ in range(iterations):
+            sides = _both_sides(pairings, current, "strength", 1.0)
+            earlier, current = current, work.stage(sides.groupBy("player_name").agg(*update))
+            work.discard(earlier)
+        return stage(current)
 
 
 def monthly_ratings(games: DataFrame) -> DataFrame:
@@ -85,7 +88,8 @@ def _pairings(games: DataFrame, **periods: Column) -> DataFrame:
 def _both_sides(pairings: DataFrame, values: DataFrame, column: str, initial: float) -> DataFrame:
     """Each pairing as both players see it, with their `own` and the `other` player's value of `column`."""
     for side in ("first", "second"):
-        pairings = look_up(pairings, values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}"), [side])
+        of_side = values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}")
+        pairings = salted_look_up(pairings, of_side, [side], ["first", "second"])
     return pairings.fillna(initial, ["of_first", "of_second"]).selectExpr(
         "n_games",
         """stack(2, first, points, of_first, of_second, second, n_games - points, of_second, of_first)

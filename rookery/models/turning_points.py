@@ -23,8 +23,8 @@ TREND_DAYS = 30
 _TURNS = record(
     username=TEXT, time_class=TEXT, utc_day=DATE, rating=INT, kind=TEXT, trend_before=DOUBLE, trend_after=DOUBLE
 )
-# A zigzag needs several bends before any pays off, so the search goes on this far past the best fit.
-_PATIENCE = 3
+# Choosing a bend's day among all days costs more than fitting a slope does.
+_PARAMETERS_PER_BEND = 3
 # Ratings are whole numbers, so their scatter is never taken to be less than that of rounding.
 _LEAST_VARIANCE = 1 / 12
 
@@ -56,22 +56,24 @@ def _turns(series: pd.DataFrame, min_days: int) -> pd.DataFrame:
 
 
 def _choose_bends(time: np.ndarray, rating: np.ndarray, min_days: int) -> list[int]:
-    """Add bends one by one, each time letting the others shift, and keep the set that explains most simply."""
-    bends, best, best_cost = [], [], _cost(time, rating, [])
-    while len(bends) < len(best) + _PATIENCE:
-        added = _best_bend(time, rating, bends, min_days)
-        if added is None:
-            break
-        bends = _settle(time, rating, [*bends, added], min_days)
+    """Add bends one by one while there is room, and keep the set that explains most simply.
+
+    No bend at all has two explanations to compete with: a straight trend, and a random walk.
+    """
+    bends, best, best_cost = [], [], min(_cost(time, rating, []), _random_walk_cost(rating))
+    while (added := _best_bend(time, rating, bends, min_days)) is not None:
+        bends = _settle(time, rating, sorted([*bends, added]), added, min_days)
         if (cost := _cost(time, rating, bends)) < best_cost:
-            best, best_cost = sorted(bends), cost
+            best, best_cost = bends, cost
     return best
 
 
-def _settle(time: np.ndarray, rating: np.ndarray, bends: list[int], min_days: int) -> list[int]:
-    """Move the earlier bends, then the newest, each to its best day given the others."""
-    for _ in range(len(bends) if len(bends) > 1 else 0):
-        bends = [*bends[1:], _best_bend(time, rating, bends[1:], min_days)]
+def _settle(time: np.ndarray, rating: np.ndarray, bends: list[int], added: int, min_days: int) -> list[int]:
+    """Move the new bend's neighbours, then itself, each to its best day given the others."""
+    place = bends.index(added)
+    for moving in (*bends[max(0, place - 1) : place], *bends[place + 1 : place + 2], added):
+        others = [bend for bend in bends if bend != moving]
+        bends = sorted([*others, _best_bend(time, rating, others, min_days)])
     return bends
 
 
@@ -93,7 +95,7 @@ def _best_bend(time: np.ndarray, rating: np.ndarray, bends: list[int], min_days:
 
 
 def _cost(time: np.ndarray, rating: np.ndarray, bends: list[int]) -> float:
-    """The Bayesian information criterion, corrected for short series.
+    """How badly a broken line explains the ratings, given its number of bends.
 
     Luck lingers in a rating and would pass for a trend. So each error is first predicted from the one
     before, and only the remaining shock counts.
@@ -101,7 +103,17 @@ def _cost(time: np.ndarray, rating: np.ndarray, bends: list[int]) -> float:
     design = _design(time, bends)
     errors = rating - design @ np.linalg.lstsq(design, rating)[0]
     shocks = errors[1:] - errors[:-1] * np.linalg.lstsq(errors[:-1, None], errors[1:])[0]
-    n, n_parameters = len(shocks), 3 + 2 * len(bends)
+    return _information_criterion(shocks, 3 + _PARAMETERS_PER_BEND * len(bends))
+
+
+def _random_walk_cost(rating: np.ndarray) -> float:
+    steps = np.diff(rating)
+    return min(_information_criterion(steps, 0), _information_criterion(steps - steps.mean(), 1))
+
+
+def _information_criterion(shocks: np.ndarray, n_parameters: int) -> float:
+    """The Bayesian one, per day and corrected for short series."""
+    n = len(shocks)
     if n <= n_parameters + 1:
         return np.inf
     return np.log(np.mean(shocks**2) + _LEAST_VARIANCE) + n_parameters * np.log(n) / (n - n_parameters - 1)

@@ -10,9 +10,9 @@ import pytest
 
 from rookery.models import repertoire
 from rookery.models.turning_points import turning_points
-from rookery.plans import modelling, openings, ratings
+from rookery.plans import modelling, pinned
 from rookery.plans.cross_checks import cross_check_sql
-from rookery.plans.inputs import LEARN_BEFORE
+from rookery.plans.pinned import LEARN_BEFORE
 from tests.support import NEW_YEAR, assert_same_rows, at, game, land, run_sql, table, tuples
 
 DAY = 86_400
@@ -44,7 +44,7 @@ def later(sample):
 
 
 def test_win_chances_beat_the_overall_win_rate_on_later_games(spark, sample_dir, earlier, later, tmp_path):
-    scored = modelling.win_probability_model(spark, sample_dir, str(tmp_path)).toPandas()
+    scored = modelling.win_probability_model(spark, sample_dir, str(tmp_path), LEARN_BEFORE).toPandas()
 
     def log_loss(chance):
         return -np.log(np.where(scored.won, chance, 1 - chance)).mean()
@@ -55,7 +55,7 @@ def test_win_chances_beat_the_overall_win_rate_on_later_games(spark, sample_dir,
 
 
 def test_estimated_accuracy_beats_the_mean_on_later_games(spark, sample_dir, sample, earlier):
-    estimates = modelling.estimate_missing_accuracy(spark, sample_dir).toPandas()
+    estimates = pinned.estimate_missing_accuracy(spark, sample_dir).toPandas()
 
     def error(guess):
         return np.sqrt(((estimates.my_accuracy - guess) ** 2).mean())
@@ -71,7 +71,7 @@ def test_recommendations_beat_the_most_popular_openings_on_later_games(spark, sa
     baseline = {(name, code) for name, own in tried.items() for code in [c for c in popular if c not in own][:5]}
     played_later = set(zip(later.username, later.eco_code))
 
-    suggested = set(tuples(openings.opening_recommendations(spark, sample_dir), "username", "eco_code"))
+    suggested = set(tuples(pinned.opening_recommendations(spark, sample_dir), "username", "eco_code"))
     assert len(suggested) == 5 * len(tried)
     assert not any(code in tried[name] for name, code in suggested)
     assert len(suggested & played_later) > len(baseline & played_later)
@@ -80,7 +80,7 @@ def test_recommendations_beat_the_most_popular_openings_on_later_games(spark, sa
 def test_rating_forecast_is_close_and_its_range_is_honest(spark, sample_dir, later):
     december = later[(later.end_time < at("2025-01-01")) & (later.my_rating > 0)]
     truths = december.groupby(["username", "time_class"], as_index=False).my_rating.last()
-    rows = ratings.rating_forecast(spark, sample_dir).toPandas().merge(truths)
+    rows = pinned.rating_forecast(spark, sample_dir).toPandas().merge(truths)
     assert len(rows) > 100
     assert (rows.forecast - rows.my_rating).abs().mean() < 1.05 * (rows.last_rating - rows.my_rating).abs().mean()
     assert 0.7 < rows.my_rating.between(rows.low, rows.high).mean() < 0.9
@@ -101,11 +101,11 @@ def test_playing_time_clusters_are_a_converged_and_useful_grouping(spark, sample
 
 # What must hold in each row of a model's output, whatever the input.
 SANE = {
-    modelling.win_probability_model: "p_win > 0 AND p_win < 1",
-    modelling.estimate_missing_accuracy: "estimated_accuracy BETWEEN 0 AND 100",
+    pinned.win_probability_model: "p_win > 0 AND p_win < 1",
+    pinned.estimate_missing_accuracy: "estimated_accuracy BETWEEN 0 AND 100",
     modelling.playing_time_clusters: "cluster BETWEEN 0 AND 3 AND distance >= 0",
-    openings.opening_recommendations: "place BETWEEN 1 AND 5",
-    ratings.rating_forecast: "low <= forecast AND forecast <= high AND last_rating > 0",
+    pinned.opening_recommendations: "place BETWEEN 1 AND 5",
+    pinned.rating_forecast: "low <= forecast AND forecast <= high AND last_rating > 0",
 }
 
 
@@ -122,8 +122,8 @@ def test_odd_rows_give_sane_output_that_ignores_their_order(spark, awkward, awkw
 @pytest.mark.parametrize(
     "job, hidden, prediction",
     [
-        (modelling.win_probability_model, {"result": "draw", "my_accuracy": 1.0, "num_moves": 1}, "p_win"),
-        (modelling.estimate_missing_accuracy, {"my_accuracy": 1.0, "opponent_accuracy": 2.0}, "estimated_accuracy"),
+        (pinned.win_probability_model, {"result": "draw", "my_accuracy": 1.0, "num_moves": 1}, "p_win"),
+        (pinned.estimate_missing_accuracy, {"my_accuracy": 1.0, "opponent_accuracy": 2.0}, "estimated_accuracy"),
     ],
 )
 def test_predictions_do_not_see_the_answers(spark, awkward, awkward_dir, tmp_path, job, hidden, prediction):
@@ -132,9 +132,9 @@ def test_predictions_do_not_see_the_answers(spark, awkward, awkward_dir, tmp_pat
     assert_same_rows(*(tuples(job(spark, d), "username", "game_id", prediction) for d in (altered_dir, awkward_dir)))
 
 
-@pytest.mark.parametrize("tile_codes", [3, 1_000])
-def test_recommendations_follow_a_players_own_circle_and_stop_when_codes_run_out(spark, monkeypatch, tile_codes):
-    monkeypatch.setattr(repertoire, "TILE_CODES", tile_codes)
+@pytest.mark.parametrize("tile_cells", [12, 1_000])
+def test_recommendations_follow_a_players_own_circle_and_stop_when_codes_run_out(spark, monkeypatch, tile_cells):
+    monkeypatch.setattr(repertoire, "TILE_CELLS", tile_cells)
     repertoires = {f"many{i}": ["A00", "A01"] for i in range(9)} | {"few": ["E10", "E11"], "new": ["E10"]}
     games = [game(code, name, eco_code=code) for name, codes in repertoires.items() for code in codes]
     suggested = repertoire.recommend_openings(table(spark, "games", [*games, game(1, "none", eco_code=None)]))
@@ -207,3 +207,33 @@ def test_unusual_form_finds_a_planted_slump_and_the_lost_sleep_behind_it(spark,
     assert (spell.n_games, spell.win_rate, spell.usual_win_rate) == (28, 0.0, 0.5)
     assert (spell.avg_my_accuracy, spell.usual_accuracy) == (60.0, 80.0)
     assert (spell.sleep_hours_change, spell.steps_change, spell.caffeine_mg_change) == (-3.0, 0.0, None)
+
+
+def test_a_long_slump_is_found_at_three_games_a_week(spark, tmp_path):
+    rng, slump = random.Random(1), range(20, 30)
+    games = [
+        game(f"{week}-{day}", name, NEW_YEAR + (7 * week + day) * DAY, rng.choice(["win", "loss"]))
+        | {"my_accuracy": rng.gauss(66 if name == "Ada" and week in slump else 80, 5)}
+        for name in ("Ada", "Bo")
+        for week in range(60)
+        for day in (0, 2, 4)
+    ]
+    spells = modelling.unusual_form(spark, land(tmp_path, games=games, daily_factors=[], tracked_players=[]))
+    assert [spell[:4] for spell in tuples(spells)] == [("Ada", date(2024, 5, 20), date(2024, 7, 28), "cold")]
+
+
+@pytest.mark.parametrize("n_days", [30, 100, 250])
+def test_a_random_walk_is_seldom_taken_for_a_turning_point(spark, n_days):
+    walks = 1_500 + np.random.default_rng(n_days).normal(0, 12, (100, n_days)).cumsum(axis=1)
+    games = [game(day, f"p{i}", NEW_YEAR + day * DAY, my_rating=int(r)) for (i, day), r in np.ndenumerate(walks)]
+    assert len(set(tuples(turning_points(table(spark, "games", games)), "username"))) <= 5
+
+
+def test_recommendations_over_many_codes_do_not_depend_on_the_tile_size(spark, monkeypatch):
+    rng = random.Random(2)
+    played = [game(i, f"p{i % 150}", eco_code=f"A{rng.randrange(1_300)}") for i in range(6_000)]
+    games = table(spark, "games", played)
+    in_one_tile = tuples(repertoire.recommend_openings(games))
+    monkeypatch.setattr(repertoire, "TILE_CELLS", 130 * 1_300)
+    assert len({row["eco_code"] for row in played}) > 1_200
+    assert_same_rows(tuples(repertoire.recommend_openings(games)), in_one_tile)

@@ -125,10 +125,18 @@ def test_bootstrap_of_few_players_against_every_possible_resample(spark):
     assert_is_the_central_interval(row, players, np.array(list(itertools.product(range(5), repeat=5))))
 
 
-def test_bootstrap_over_several_strata_with_a_dominant_player(spark):
+def test_bootstrap_over_several_groups_with_a_dominant_player(spark):
     rng = np.random.default_rng(2)
     players = np.vstack([rng.integers(1, 4, (1_200, 4)), [1_800, 700, 900, 1_600]])
     games = nights(spark, players)
     row = sleep.effect_interval(games).first()
     assert_is_the_central_interval(row, players, rng.integers(len(players), size=(5_000, len(players))))
     assert sleep.effect_interval(games.repartition(5)).first() == row
+
+
+def test_a_resample_picks_as_many_players_as_there_are_but_not_a_fixed_number_from_each_group(spark):
+    picks = sleep.picks_per_group(spark, 1_200, 2_000, seed=0).selectExpr("group", "inline(picks)").toPandas()
+    shares, per_group = np.array([500, 500, 200]) / 1_200, picks.groupby("group").n_picks
+    assert set(picks.groupby("resample").n_picks.sum()) == {1_200}
+    assert per_group.mean().to_numpy() == pytest.approx(1_200 * shares, rel=0.01)
+    assert per_group.var().to_numpy() == pytest.approx(1_200 * shares * (1 - shares), rel=0.15)
