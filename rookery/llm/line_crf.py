@@ -23,14 +23,12 @@ def good_marginals(weights: np.ndarray, features: np.ndarray, offsets: np.ndarra
     return _logistic(forward + evidence + backward)
 
 
-def fit(
-    features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, prior: np.ndarray, penalties: np.ndarray
-) -> np.ndarray:
+def fit(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, prior: np.ndarray, penalty: float) -> np.ndarray:
     """The weights of greatest conditional likelihood, each pulled to its `prior` by a squared penalty."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = negative_log_likelihood(weights, features, labels, offsets)
-        pull = penalties * (weights - prior)
+        pull = penalty * (weights - prior)
         return loss + pull @ (weights - prior) / 2, gradient + pull
 
     return _minimize(objective, prior)

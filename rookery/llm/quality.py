@@ -15,24 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm import line_crf
-from rookery.llm.arrays import GOLDEN, from_binary, offsets_of, segment_of, segment_sums, to_binary
+from rookery.llm.arrays import from_binary, mix, offsets_of, segment_of, segment_sums, to_binary
 from rookery.llm.columns import text_function, with_fields
 from rookery.llm.words import split_words
 from rookery.scratch import Workspace
 
 # Classes of bytes whose share of a line is a feature. Lower-case letters and non-ASCII bytes make up the rest.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " \t\r", ".,;:'\"()-", "!?", "|/\\<>[]{}=_", "#$%&*+@^`~")
-_SENTENCE_END = r"[.?\"”»。]\s*$"
 _SHORT_WORD_BYTES = 3
-_N_SHAPES = len(_BYTE_CLASSES) + 7
+_N_SHAPES = len(_BYTE_CLASSES) + 6
 
 # Without any labels every text counts as good: the prior is the log odds of good for a line of any shape.
 _PRIOR_LOG_ODDS = 2.0
-_FEATURE_PENALTY = 0.03
+_PENALTY = 0.03
 
-# Inherited labels never change inside a document. This penalty, per training line, keeps the field from
-# concluding that they cannot, so that it still tells a bad line from its good neighbours.
-_STAY_PENALTY = 2e-4
+# Inherited labels never change inside a document. So this share of the training lines trade places, each with
+# its label, which teaches the field to tell a bad line from good neighbours.
+_TRADED_SHARE = 0.05
 
 
 def fit_quality_model(
@@ -60,11 +59,12 @@ def fit_quality_model(
                 lengths.append(row.n_lines)
 
     offsets = offsets_of(np.array(lengths, np.int64))
-    features = _with_neighbours(np.concatenate(shapes), offsets)
+    random, order = np.random.default_rng(0), np.arange(offsets[-1])
+    traded = np.flatnonzero(random.random(len(order)) < _TRADED_SHARE)
+    order[traded] = random.permutation(traded)
+    features = _with_neighbours(np.concatenate(shapes)[order], offsets)
     prior = np.concatenate([[_PRIOR_LOG_ODDS], np.zeros(features.shape[1] + 1)])
-    penalties = np.full(len(prior), _FEATURE_PENALTY)
-    penalties[-2:] += _STAY_PENALTY * len(line_labels)
-    return line_crf.fit(features, np.array(line_labels), offsets, prior, penalties)
+    return line_crf.fit(features, np.array(line_labels)[order], offsets, prior, _PENALTY)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -108,7 +108,12 @@ def _line_shapes(lines: pa.Array) -> np.ndarray:
     line_of = segment_of(words.offsets)
     n_words = np.maximum(np.diff(words.offsets), 1)
     # The line's number takes the high half of a key, so sorting leaves every word inside its line.
-    keys = line_of.astype(np.uint64) << 32 | (words.hashes * GOLDEN) >> 32
+    line_bits = line_of.astype(np.uint64) << 32
+    keys = line_bits | words.hashes >> 32
+    phrases = keys.copy()
+    for distance in (1, 2):
+        same_line = line_of[distance:] == line_of[:-distance]
+        phrases[distance:] ^= same_line * (mix(words.hashes[:-distance] + distance) >> 32)
 
     def share_equal_to_previous(ordered: np.ndarray) -> np.ndarray:
         return np.bincount(line_of[1:][ordered[1:] == ordered[:-1]], minlength=len(lines)) / n_words
@@ -117,11 +122,10 @@ def _line_shapes(lines: pa.Array) -> np.ndarray:
         *np.sqrt(class_counts[:, 1:].T / np.maximum(n_bytes, 1)),
         np.log1p(np.minimum(n_bytes, 2_000)) / 8,
         n_bytes == 0,
-        pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(False),
         np.minimum(segment_sums(words.n_bytes, words.offsets) / n_words, 30) / 10,
         segment_sums(words.n_bytes <= _SHORT_WORD_BYTES, words.offsets) / n_words,
         share_equal_to_previous(keys),
-        share_equal_to_previous(np.sort(keys)),
+        share_equal_to_previous(np.sort(phrases)),
     ]
     return np.column_stack(figures).astype(np.float32)
 

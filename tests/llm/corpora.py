@@ -64,7 +64,8 @@ def arrow_rows(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def read_rows(folder: Path, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(folder / f"{name}.parquet", columns=columns).to_pylist()]
+    table = pq.read_table(folder / f"{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def ascii_lower(text: str) -> str:
