@@ -1,4 +1,4 @@
-"""Small DataFrames made from a schema and a few known values."""
+"""Small DataFrames made from a schema and a few known values, and names for temporary columns."""
 
 from collections.abc import Sequence
 
@@ -19,3 +19,11 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType
         return empty_table(spark, schema)
     columns = {name: list(values) for name, values in zip(schema.names, zip(*rows), strict=True)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

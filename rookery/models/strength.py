@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rookery.frames import empty_table
 from rookery.functions import times
 from rookery.functions.results import expected_points, totals
-from rookery.operators.keys import salted_look_up
+from rookery.operators.keys import Salting
 from rookery.operators.opponents import distinct_games
-from rookery.schemas import BIGINT, DOUBLE, TEXT, record
+from rookery.schemas import BIGINT, DOUBLE, INT, TEXT, record
 from rookery.scratch import Workspace, new_folder, stage
 from rookery.sources.partitioned import PartitionedTable, Partitioning
 
@@ -21,7 +21,7 @@ INITIAL_RATING = 1500.0
 MAX_K = 20
 MONTHLY_K_BUDGET = 700
 
-_PAIRINGS = record(first=TEXT, second=TEXT, n_games=BIGINT, points=DOUBLE)
+_PAIRINGS = record(first=TEXT, second=TEXT, n_games=BIGINT, points=DOUBLE, first_salt=INT, second_salt=INT)
 _RATINGS = record(player_name=TEXT, end_month=TEXT, n_games=BIGINT, rating=DOUBLE)
 
 
@@ -35,13 +35,15 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     exposure = 2 / (F.max("own") + 1) + F.sum(F.col("n_games") / (F.col("own") + F.col("other")))
     update = [*totals("n_games", "points"), ((F.sum("points") + 1) / exposure).alias("strength")]
     with Workspace(spark) as work:
-        # With a name's pairings side by side, most of each step's sums are taken before its shuffle.
-        pairings = work.stage(_pairings(games).repartitionByRange("first", "second"))
+        pairings, saltings = _salted(work.stage(_pairings(games)))
+        # Partitioned once, so that only the strengths move for each step's first lookup.
+        pairings = pairings.repartition("first", saltings["first"].column).persist()
         current = empty_table(spark, record(player_name=TEXT, strength=DOUBLE))
         for _ in range(iterations):
-            sides = _both_sides(pairings, current, "strength", 1.0)
+            sides = _both_sides(pairings, saltings, current, "strength", 1.0)
             earlier, current = current, work.stage(sides.groupBy("player_name").agg(*update))
             work.discard(earlier)
+        pairings.unpersist()
         return stage(current)
 
 
@@ -53,7 +55,8 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
     spark = games.sparkSession
     folder = new_folder(spark, "replay")
     pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, Partitioning("end_month", TEXT), "first")
-    pairings.overwrite_partitions(_pairings(games, end_month=times.month_label_of(F.col("end_time"))))
+    salted, saltings = _salted(stage(_pairings(games, end_month=times.month_label_of(F.col("end_time")))))
+    pairings.overwrite_partitions(salted)
 
     surprise = F.col("points") - F.col("n_games") * expected_points(F.col("own") - F.col("other"))
     k = F.least(F.lit(MAX_K), MONTHLY_K_BUDGET / F.sum("n_games"))
@@ -61,7 +64,7 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
 
     standings = history = empty_table(spark, _RATINGS)
     for month in sorted(pairings.partitions()):
-        sides = _both_sides(pairings.read(pairings.within([month])), standings, "rating", INITIAL_RATING)
+        sides = _both_sides(pairings.read(pairings.within([month])), saltings, standings, "rating", INITIAL_RATING)
         # Everyone also enters without games, which carries the idle players' ratings on.
         carried = standings.select("player_name", F.col("rating").alias("own"))
         everyone = sides.unionByName(carried, allowMissingColumns=True).groupBy("player_name")
@@ -85,11 +88,18 @@ def _pairings(games: DataFrame, **periods: Column) -> DataFrame:
     )
 
 
-def _both_sides(pairings: DataFrame, values: DataFrame, column: str, initial: float) -> DataFrame:
+def _salted(pairings: DataFrame) -> tuple[DataFrame, dict[str, Salting]]:
+    """The pairings with a salt for each of their names, and each side's salting."""
+    saltings = {side: Salting(pairings, [side], f"{side}_salt") for side in ("first", "second")}
+    for salting in saltings.values():
+        pairings = salting.deal(pairings, list(saltings))
+    return pairings, saltings
+
+
+def _both_sides(pairings: DataFrame, saltings: dict, values: DataFrame, column: str, initial: float) -> DataFrame:
     """Each pairing as both players see it, with their `own` and the `other` player's value of `column`."""
-    for side in ("first", "second"):
-        of_side = values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}")
-        pairings = salted_look_up(pairings, of_side, [side], ["first", "second"])
+    for side, salting in saltings.items():
+        pairings = salting.join(pairings, values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}"))
     return pairings.fillna(initial, ["of_first", "of_second"]).selectExpr(
         "n_games",
         """stack(2, first, points, of_first, of_second, second, n_games - points, of_second, of_first)

@@ -1,10 +1,11 @@
 """Deduplicating and joining by key when a single key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.frames import spare_name
 from rookery.schemas import GAME_KEY
 from rookery.scratch import stage
 
@@ -66,29 +67,46 @@ def salted_look_up(
     """Join `rows` to a `table` that has one row per key, dealing each hot key's rows out to many tasks.
 
     A table under the session's broadcast threshold needs none of that. Otherwise the keys are counted first,
-    which reads the key columns a second time. A key gets one salt for every `ROWS_PER_SALT` rows, and its
-    row of the table is repeated once per salt. A row picks its salt by a hash of the columns `spread_by` and
-    of its partition, which parts even exact copies. A task that runs again deals its rows the same way.
+    which reads the key columns a second time; see `Salting`.
     """
     if _will_be_broadcast(table):
         return rows.join(table, list(key), how)
-    key_hash = _key_hash(rows, key)
-    hot_keys = stage(
-        rows.groupBy(key_hash.alias("hot_key"))
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"), "hot_key")
-        .limit(_MAX_HOT_KEYS)
-    )
-    n_salts = F.coalesce("n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("hot_key"), "left")
-        return marked.withColumn("key_salt", salt).drop("hot_key", "n_salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), n_salts).cast("int"))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), (n_salts - 1).cast("int"))))
-    return dealt.join(repeated, [*key, "key_salt"], how).drop("key_salt")
+    salting = Salting(rows, key, spare_name(rows, "salt"))
+    return salting.join(salting.deal(rows, spread_by), table, how).drop(salting.column)
+
+
+class Salting:
+    """Salts for the hot keys of `rows`: one for every `ROWS_PER_SALT` rows of a key. They are counted once."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], column: str):
+        self.column, self._key, self._key_hash = column, list(key), _key_hash(rows, key)
+        self._hot_keys = stage(
+            rows.groupBy(self._key_hash.alias("key_hash"))
+            .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int").alias("n_salts"))
+            .where(F.col("n_salts") > 1)
+            .orderBy(F.desc("n_salts"), "key_hash")
+            .limit(_MAX_HOT_KEYS)
+        )
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        It is picked by a hash of the columns `spread_by` and of the row's partition, which parts even exact
+        copies. A task that runs again deals its rows the same way.
+        """
+        return self._with_salt(rows, lambda n_salts: F.pmod(F.hash(*spread_by, F.spark_partition_id()), n_salts))
+
+    def join(self, dealt: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join dealt rows to a `table`, whose rows are repeated once per salt unless it is broadcast."""
+        if _will_be_broadcast(table):
+            return dealt.join(table, self._key, how)
+        repeated = self._with_salt(table, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(repeated, [*self._key, self.column], how)
+
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        hot_keys, found = self._hot_keys.select(F.struct("*").alias(self.column)), F.col(self.column)
+        marked = rows.join(F.broadcast(hot_keys), self._key_hash == found["key_hash"], "left")
+        return marked.withColumn(self.column, salt(F.coalesce(found["n_salts"], F.lit(1))))
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

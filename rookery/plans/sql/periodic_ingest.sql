@@ -13,7 +13,9 @@ answered AS (
     FROM ({{archive_games}}) JOIN due USING (username, year, month)
     WHERE time_class IN ('rapid', 'blitz') AND fetched_at < horizon
 ), added AS (
-    SELECT min(run_number) AS run_number FROM loaded ANTI JOIN games USING (username, game_id) GROUP BY username, game_id
+    SELECT min(run_number) AS run_number
+    FROM loaded ANTI JOIN games USING (username, game_id)
+    GROUP BY username, game_id
 ), counted AS (
     SELECT run_number,
            (SELECT count(*) FROM due WHERE due.run_number = runs.run_number) AS n_pending,

@@ -35,7 +35,8 @@ def landed(tmp_path):
 def test_ingest_then_report_then_run_a_job_on_the_store(spark, landed, tmp_path, capsys):
     store, report, result = (tmp_path / name for name in ("store", "report", "result"))
     main(f"ingest --landed {landed} --store {store} --players 007 --time-classes rapid bullet".split())
-    assert capsys.readouterr().out.splitlines() == ["Loaded 2 games from 1 months.", *FAILED, "The store holds 2 games."]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["Loaded 2 games from 1 months.", *FAILED, "The store holds 2 games."]
 
     main(f"report --store {store} --output {report}".split())
     assert tuples(spark.read.parquet(str(report / "summary")), "total_games") == [(2,)]
@@ -64,7 +65,8 @@ def test_ingest_can_reload_a_month_that_was_logged_before_it_ended(spark, landed
 def test_a_store_is_correlated_with_factors_from_another_folder(spark, tmp_path):
     loser = {"username": "Ada", "rating": 1500, "result": "resigned"}
     played = [raw_game(1), raw_game(2, end_time=NEW_YEAR + 86_400, white=loser)]
-    responses = land(tmp_path / "in", archive_lists=[archive_list(1, [(2024, 1)])], monthly_archives=[archive(1, played)])
+    lists, archives = [archive_list(1, [(2024, 1)])], [archive(1, played)]
+    responses = land(tmp_path / "in", archive_lists=lists, monthly_archives=archives)
     nights = [{"entry_id": d, "username": "Ada", "local_day": date(2024, 1, d), "sleep_hours": 9.0 - d} for d in (1, 2)]
     health = land(tmp_path / "health", daily_factors=nights, tracked_players=[])
 

@@ -25,7 +25,8 @@ def plain_half_moves(row):
 
 
 def test_thinking_times_of_a_short_game(spark):
-    text = '[White "x"] 1. e4 {[%clk 0:03:01.5]} 1... c5 {[%clk 0:02:50]} 2. Nf3 d6{a [%clk 0:02:55]} 3. d4 [%clk 0:01:00]'
+    text = '[White "x"] 1. e4 {[%clk 0:03:01.5]} 1... c5 {[%clk 0:02:50]} '
+    text += "2. Nf3 d6{a [%clk 0:02:55]} 3. d4 [%clk 0:01:00]"
     played = game(1, pgn=text, time_control="180+2", color="black")
     assert sorted(row[2:] for row in tuples(moves.half_moves(table(spark, "games", [played, played])))) == [
         (1, "e4", False, 181.5, 0.5),

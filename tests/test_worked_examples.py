@@ -95,8 +95,8 @@ def test_the_run_report_goes_by_any_good_response_and_else_by_the_latest(run):
 
 def test_coverage_unites_listed_logged_and_stored_months(run):
     games = [game(1), game(1), game(""), game(2, end_time=0)]
-    tables = {"archive_lists": [archive_list(1, [(2024, 1), (2024, 2)])], "fetch_log": [logged(2024, 2), logged(2024, 3)]}
-    assert sorted(run("store_coverage", games=games, **tables)) == [
+    lists, log = [archive_list(1, [(2024, 1), (2024, 2)])], [logged(2024, 2), logged(2024, 3)]
+    assert sorted(run("store_coverage", games=games, archive_lists=lists, fetch_log=log)) == [
         ("Ada", 1970, 1, False, False, 1),
         ("Ada", 2024, 1, True, False, 2),
         ("Ada", 2024, 2, True, True, 0),
@@ -123,7 +123,7 @@ def test_daily_ratings_carry_over_idle_days_and_order_ties_by_id_as_text(run):
 def test_an_openings_previous_share_is_zero_if_unplayed_and_null_after_an_empty_month(run):
     played = [("01", "A1", "win"), ("02", "A1", "win"), ("02", "A1", "loss"), ("02", "A1", "win"), ("02", "B1", "draw")]
     played += [("03", None, "win"), ("04", "A1", "win")]
-    games = [game(i, "Ada", at(f"2024-{month}-05"), result, eco_code=code) for i, (month, code, result) in enumerate(played)]
+    games = [game(i, "Ada", at(f"2024-{m}-05"), result, eco_code=code) for i, (m, code, result) in enumerate(played)]
     assert sorted(run("opening_trends", games=games + games[:2])) == [
         ("2024-01", "A1", 1, 1.0, 1.0, None),
         ("2024-02", "A1", 3, 2 / 3, 0.75, 1.0),
@@ -187,5 +187,6 @@ def test_a_games_pulse_is_the_mean_of_the_real_readings_in_its_last_ten_minutes(
 def test_an_unmatched_name_points_to_a_player_only_if_just_one_fits(run):
     players = [{"username": name} for name in ("Ada", "Bo", "BO")]
     uploads = [{"entry_id": i, "username": name} for i, name in enumerate(["Ada", "ada ", "ada ", "bo", "Cy"])]
-    found = run("unmatched_health_names", tracked_players=players, daily_factors=uploads, sleep_logs=[], heart_readings=[])
+    health = {"daily_factors": uploads, "sleep_logs": [], "heart_readings": []}
+    found = run("unmatched_health_names", tracked_players=players, **health)
     assert sorted(row[1:] for row in found) == [("Cy", 1, None), ("ada ", 2, "Ada"), ("bo", 1, None)]
