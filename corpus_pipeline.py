@@ -6,6 +6,8 @@ columns are left behind. Null and empty texts, null ids and repeated rows fare a
 and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from rookery.llm.queries import MIN_QUALITY, MIX_TARGETS
 from rookery.llm.tables import COLUMNS, read_table
 from rookery.llm.topics import with_topics
 from rookery.scratch import Workspace, stage
+from rookery.session import build_session
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, work.stage(step(spark, docs, sf_dir))
             work.discard(previous)
         return stage(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training mix")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)

@@ -102,7 +102,8 @@ def _index_pieces(items: Iterable[tuple], percent: int, min_chars: int) -> tuple
 
 def _search(index: Broadcast, texts: pa.Array) -> list[list]:
     patterns, automaton = index.value
-    return [[_items_in(normalize(text), patterns, automaton) if text and patterns else [] for text in texts.to_pylist()]]
+    normalized = map(normalize, texts.fill_null("").to_pylist())
+    return [[_items_in(text, patterns, automaton) if patterns else [] for text in normalized]]
 
 
 def _items_in(text: str, patterns: list, automaton: ahocorasick.Automaton) -> list[tuple]:

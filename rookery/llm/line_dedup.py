@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from rookery.llm.arrays import find_sorted
 from rookery.llm.columns import row_key, text_function, text_slices, with_fields, with_findings
 from rookery.llm.perfect_hash import PerfectHash
+from rookery.operators.keys import salted_look_up
 from rookery.scratch import Workspace, stage
 
 SHARD_LINES = 250_000
 
 # An index up to this size travels to the documents. The hashes of their lines travel to a larger one.
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 PROBES_PER_TASK = 1_000_000
 
 _RESULT = "text string, n_lines long, n_dropped long"
@@ -129,8 +130,8 @@ def _probe_at_shards(lines: DataFrame, index: DataFrame, n_shards: int, min_docs
     """The lines that each row loses. A shard that many probes go to is copied, and they are dealt out."""
     n_copies = F.ceil(F.col("n_probes") / PROBES_PER_TASK)
     copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), n_copies - 1)))
-    sizes = index.select(F.col("shard").alias("target"), n_copies.alias("n_copies"))
-    probes = lines.join(sizes, F.pmod("high", F.lit(n_shards)) == F.col("target"))
+    sizes = stage(index.select(F.col("shard").alias("target"), n_copies.alias("n_copies")))
+    probes = salted_look_up(lines.withColumn("target", F.pmod("high", F.lit(n_shards))), sizes, ["target"], ["doc_id"])
     probes = probes.withColumn("target_copy", F.pmod(F.xxhash64("doc_id", "line"), F.col("n_copies")))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.columns import spare_name
-from rookery.operators.keys import look_up
+from rookery.frames import spare_name
+from rookery.operators.keys import salted_look_up
 from rookery.scratch import Workspace, stage
 
 logger = logging.getLogger(__name__)
@@ -46,8 +46,8 @@ def mix_to_targets(
     `targets` gives, for each column to balance, either a weight for each of its values or `Tempered`. Null
     is a value like any other. Values that the weights omit weigh 0, and the weights are scaled to add up
     over the values that have tokens. No document is drawn twice, so a value with too few tokens gives all it
-    has, and a warning says how far the mix is off. Null and negative token counts are 0, and a cell
-    without tokens has probability 0.
+    has, and a warning says how far the mix is off. A document whose token count is null, 0 or negative
+    has probability 0.
 
     The draw is a hash of `doc_id` and `seed`: it repeats exactly, and rows that share an id, or have none,
     share their draw.
@@ -67,12 +67,15 @@ def mix_to_targets(
             raked = stage(_rake_in_spark(cells, len(targets), token_share, work))
         _warn_of_gaps(raked, list(targets), token_share * (n_tokens or 0))
 
-    name = spare_name(docs, "cell")
-    chances = raked.select(F.struct("cell", "probability").alias(name))
-    joined = docs.join(F.broadcast(chances) if n_cells <= LOCAL_CELLS else chances, cell == F.col(name)["cell"], "left")
-    probability = F.coalesce(F.col(name)["probability"], F.lit(0.0))
+    key, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
+    keyed, chances = docs.withColumn(key, cell), raked.select("cell", "probability").toDF(key, chance)
+    if n_cells <= LOCAL_CELLS:
+        joined = keyed.join(F.broadcast(chances), key, "left")
+    else:
+        joined = salted_look_up(keyed, chances, [key], ["doc_id"])
+    probability = F.when(F.col(tokens) > 0, F.col(chance)).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
-    return joined.withColumns({"probability": probability, "selected": draw < probability}).drop(name)
+    return joined.withColumns({"probability": probability, "selected": draw < probability}).drop(key, chance)
 
 
 def _with_targets(cells: DataFrame, targets: list[Target], budget: float) -> DataFrame:
@@ -81,9 +84,9 @@ def _with_targets(cells: DataFrame, targets: list[Target], budget: float) -> Dat
     for i, target in enumerate(targets):
         weights = hashed.groupBy(f"margin_{i}", f"value_{i}").agg(_weight(target, F.col(f"value_{i}")).alias("weight"))
         total = weights.select(F.sum("weight")).first()[0]
-        wanted = weights.select(f"margin_{i}", (F.col("weight") * (budget / total if total else 0)).alias(f"target_{i}"))
-        result = look_up(result, wanted, [f"margin_{i}"]).drop(f"value_{i}")
-    return result
+        wanted = (F.col("weight") * (budget / total if total else 0)).alias(f"target_{i}")
+        result = salted_look_up(result, weights.select(f"margin_{i}", wanted), [f"margin_{i}"], ["cell"])
+    return result.drop(*(f"value_{i}" for i in range(len(targets))))
 
 
 def _weight(target: Target, value: Column) -> Column:
@@ -119,8 +122,8 @@ def _rake_in_spark(cells: DataFrame, n_dimensions: int, start: float, work: Work
             margins = raked.groupBy(f"margin_{i}").agg(F.sum(F.col("tokens") * probability).alias("reached"))
             scaled = F.coalesce(F.try_divide(probability * F.col(f"target_{i}"), "reached"), F.lit(0.0))
             changes = {"before": F.col("before") if i else probability, "probability": F.least(scaled, F.lit(1.0))}
-            earlier = raked
-            raked = work.stage(look_up(raked, margins, [f"margin_{i}"]).withColumns(changes).drop("reached"))
+            compared = salted_look_up(raked, margins, [f"margin_{i}"], ["cell"])
+            earlier, raked = raked, work.stage(compared.withColumns(changes).drop("reached"))
             work.discard(earlier)
         if raked.where(F.abs(probability - F.col("before")) >= TOLERANCE).isEmpty():
             break

@@ -13,12 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.llm.arrays import ranges
 from rookery.llm.columns import per_group
-from rookery.operators.keys import look_up
 from rookery.scratch import stage
 
 SHARD_BYTES = 32 * 2**20
@@ -61,11 +60,9 @@ def nearest_neighbours(forest: DataFrame, queries: DataFrame, k: int = 10) -> Da
     distance. Unusable queries, as in `build_forest`, have no rows.
     """
     blocks = stage(_deal(_usable(queries), "block", QUERY_BLOCK_BYTES))
-    shard_numbers = forest.select(F.col("dimension").alias("length"), F.col("shard").alias("visited"))
-    visits = blocks.join(shard_numbers, F.col("dimension") == F.col("length")).drop("dimension")
-    block_numbers = blocks.select("dimension", F.col("block").alias("visitor")).distinct()
-    hosts = forest.join(block_numbers, "dimension")
-    meetings = visits.groupBy("length", "visited", "block").cogroup(hosts.groupBy("dimension", "shard", "visitor"))
+    visits, hosts = _sent_to_all(blocks, forest, "shard"), _sent_to_all(forest, blocks, "block")
+    meeting = "dimension", "shard", "block"
+    meetings = visits.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
     found = meetings.applyInArrow(partial(_search, k), "query_id long, vec_id long, distance double")
     distinct = found.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
@@ -153,6 +150,8 @@ def _calibrate(forest: _Forest, probes: np.ndarray, hashes: np.ndarray, k: int,
 
 
 def _search(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
+    if not len(queries) or not len(shard):
+        return _FOUND.empty_table()
     arrays = {name: np.frombuffer(shard[name][0].as_py(), dtype) for name, dtype in _ARRAYS.items()}
     thresholds = arrays.pop("thresholds").reshape(-1, _HASH_BITS)
     forest = _Forest(**arrays)
@@ -190,5 +189,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _deal(rows: DataFrame, name: str, part_bytes: int, extra_bytes: int = 0) -> DataFrame:
     """Each distinct row with the number of its part, such that a part of one dimension holds about `part_bytes`."""
     n_parts = F.ceil(F.count("*") * (8 * F.col("dimension") + extra_bytes) / part_bytes)
-    sized = look_up(rows.distinct(), rows.groupBy("dimension").agg(n_parts.alias("n_parts")), ["dimension"])
-    return sized.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))).drop("n_parts")
+    sized = _with_figure(rows.distinct(), rows, n_parts.alias("n_parts"))
+    return sized.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.col("n_parts"))).drop("n_parts")
+
+
+def _sent_to_all(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+    """Each row once for every part of its dimension, whose number is in the column `name`."""
+    return _with_figure(rows, parts, F.max(name).alias(name)).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+
+
+def _with_figure(rows: DataFrame, table: DataFrame, figure: Column) -> DataFrame:
+    """Add an aggregate of `table` per dimension. There are no more dimensions than the longest vector has values."""
+    return rows.join(F.broadcast(table.groupBy("dimension").agg(figure)), "dimension")

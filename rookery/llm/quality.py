@@ -31,7 +31,7 @@ _PENALTY = 0.03
 
 # Inherited labels never change inside a document. So this share of the training lines trade places, each with
 # its label, which teaches the field to tell a bad line from good neighbours.
-_TRADED_SHARE = 0.05
+_TRADED_SHARE = 0.15
 
 
 def fit_quality_model(

@@ -51,7 +51,8 @@ def _group_means(profiles: DataFrame, n_groups: int, assign: Callable) -> np.nda
             rows = from_binary(batch["profile"], np.uint16)[0].reshape(-1, _WORD_SLOTS)
             groups, vectors = assign(batch["language"].to_numpy(), rows)
             for group in np.unique(groups):
-                totals[group] += np.append(vectors[groups == group].sum(axis=0, dtype=np.int64), np.sum(groups == group))
+                members = vectors[groups == group]
+                totals[group] += np.append(members.sum(axis=0, dtype=np.int64), len(members))
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 

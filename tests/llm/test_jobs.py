@@ -40,7 +40,7 @@ PER_DOCUMENT = [
     queries.language_model_scores,
 ]
 CLASHING = (
-    "new_fields FINDING text_hash cell key row line high digest node label count tokens language dotted.name "
+    "new_fields FINDING text_hash cell chance salt key row line digest node label count tokens language dotted.name "
     "n_lines n_dropped kept removed spans score line_scores n_tokens matches contaminated topic probability selected"
 ).split()
 OPERATORS = {
@@ -48,7 +48,7 @@ OPERATORS = {
     "kept removed": remove_repeated_passages,
     "spans": find_personal_data,
     "topic probability selected": lambda docs: mix_to_targets(with_topics(docs), {"topic": Tempered(1)}, 1, "n_words"),
-    "score line_scores": lambda docs: score_quality(docs, fit_quality_model(docs, docs.withColumn("quality", F.lit(1)))),
+    "score line_scores": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("*", "1 quality"))),
     "": drop_near_duplicates,
     "n_tokens": count_tokens,
     "matches contaminated": lambda docs: find_benchmark_items(docs, docs.withColumnRenamed("doc_id", "item_id")),

@@ -35,7 +35,8 @@ def test_marginals_and_likelihood_match_the_sum_over_all_labellings(chains):
 def test_the_gradient_is_the_slope_of_the_loss(chains):
     weights, features, labels = chains
     loss, gradient = line_crf.negative_log_likelihood(weights, features, labels, OFFSETS)
-    moved = [line_crf.negative_log_likelihood(weights + step, features, labels, OFFSETS)[0] for step in 1e-7 * np.eye(5)]
+    nearby = weights + 1e-7 * np.eye(5)
+    moved = [line_crf.negative_log_likelihood(point, features, labels, OFFSETS)[0] for point in nearby]
     assert gradient == pytest.approx((np.array(moved) - loss) / 1e-7, abs=1e-5)
 
 

@@ -45,8 +45,8 @@ class PlainTree:
     def divergence(self, context):
         counts, total = self.followers[context], 0
         for token, count in counts.items():
-            own = (count - 1 - DISCOUNT) / (counts.total() - 1) / self.probability(context[1:], token) if count > 3 else 0
-            total += count * math.log(own + self.escape(context))
+            own = (count - 1 - DISCOUNT) / (counts.total() - 1) if count > 3 else 0
+            total += count * math.log(own / self.probability(context[1:], token) + self.escape(context))
         return total
 
     def scores(self, text):
@@ -95,6 +95,7 @@ def test_the_job_learns_from_its_folds_only_and_beats_word_counts_on_the_other(s
     scored = records(queries.language_model_scores(spark, str(data_root / "sf0.01")).where("held_out"))
     assert {(row["doc_id"], row["train_tokens"]) for row in scored} == {(doc_id, counts.total()) for doc_id in held_out}
     for row in scored:
-        shares = ((counts[t] + 1) / (row["train_tokens"] + len(counts) + 1) for t in [*words(texts[row["doc_id"]]), END])
+        tokens = [*words(texts[row["doc_id"]]), END]
+        shares = ((counts[token] + 1) / (row["train_tokens"] + len(counts) + 1) for token in tokens)
         assert row["base_score"] == pytest.approx(sum(map(math.log10, shares)), rel=1e-11)
     assert sum(row["score"] - row["base_score"] for row in scored) > 0
