@@ -107,6 +107,17 @@ def sorted_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, run_offsets(keyed >> index_bits, *(digit[order] for digit in digits[:-1]))
 
 
+def merged_intervals(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each group's union of intervals below 2^32, as sorted (groups, starts, ends) that neither overlap nor touch."""
+    # Each group gets 2^32 places on one line, so that all are merged at once.
+    names, numbers = np.unique(groups, return_inverse=True)
+    starts, ends = np.sort((numbers << 32) + starts), np.sort((numbers << 32) + ends)
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
+    return names[starts >> 32], starts % 2**32, ends % 2**32
+
+
 def _pack_digits(columns: tuple[np.ndarray, ...], digit_bits: int) -> list[np.ndarray]:
     """The bits in which the columns vary, cut into digits. The least significant digit comes first."""
     digits, used = [np.zeros(len(columns[0]), np.uint64)], 0

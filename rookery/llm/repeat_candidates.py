@@ -1,8 +1,10 @@
-"""The stretches of text that can take part in a repeat. Leaving out the rest loses no repeat.
+"""The stretches of text that can take part in a repeat, dealt into shards that share no repeat.
 
 A window's anchor is the substring of half its length that has the least hash (Schleimer, Wilkerson and
 Aiken, "Winnowing", 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs, so
-there are few. A window whose anchor occurs in no other document is not repeated in any.
+there are few. A window whose anchor occurs in no other document is not repeated in any, and is left out.
+Every other window goes to the shard of its anchor's home, the earliest document with that anchor. So equal
+windows meet in one shard, and a copied passage, whose anchors have one home, stays in one piece.
 """
 
 import math
@@ -13,52 +15,64 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from rookery.llm.arrays import GOLDEN, from_binary, mix, run_offsets, sorted_runs
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from rookery.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    merged_intervals,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    segment_of,
+    sorted_runs,
+    to_binary,
+)
 from rookery.llm.columns import SLICE_BYTES, per_group, text_slices
-from rookery.llm.parcels import PARCELS, make_records, pack, unpack
+from rookery.llm.parcels import PARCELS, make_records, pack
 from rookery.llm.words import eight_bytes_at
+from rookery.operators.keys import salted_look_up
 from rookery.scratch import Workspace
 
 ANCHORS_PER_TASK = 300_000
-SHARED_ANCHORS_PER_BLOCK = 50_000
-_TEXT_BYTES_PER_BLOCK = 16 * 2**20
+ANCHORS_PER_SHARD = 10_000
+TEXT_BYTES_PER_TASK = 8 * 2**20
+
+# An anchor that this many documents of one slice hold is common. Only a note of the earliest of them goes to
+# the task that finds its home, so that no task gathers all its holders. They learn the home by a join.
+_COMMON_HOLDERS = 4
 
-# An anchor serves the windows that start from `first` up to `end`.
+# An anchor serves the windows that start from `first` up to `end`. Its `hash` is at first that of its bytes,
+# and once it is known to be shared, that of its home.
 _ANCHOR = np.dtype([("hash", np.uint32), ("first", np.uint32), ("end", np.uint32), ("doc_id", np.int64)])
+_SHARED = pa.schema({"records": pa.binary(), "n_anchors": pa.int64(), "common_key": pa.int64(), "home": pa.int64()})
 
-STRETCH = np.dtype([("doc_id", np.int64), ("text_hash", np.int64), ("start", np.int64), ("length", np.int64)])
-_BLOCKS = "block long, symbols binary, stretches binary, n_symbols long, n_windows long"
-MAX_SYMBOL = 256
+STRETCH = np.dtype([("doc_id", np.int64), ("text_hash", np.int64), ("start", np.int32), ("length", np.int32)])
+_PIECES = "shard long, data binary, stretches binary, n_bytes long, n_stretches long"
 
 
-def candidate_blocks(texts: DataFrame, n_bytes: int, window: int, work: Workspace) -> DataFrame:
+def candidate_stretches(texts: DataFrame, n_bytes: int, window: int, work: Workspace) -> DataFrame:
     """The stretches of `texts` (doc_id, text_hash, text) that hold every window which two documents share.
 
-    They are laid end to end in blocks. `symbols` holds their bytes plus one, and `stretches` their origins.
+    Each row has some of one shard's: their bytes laid end to end in `data`, and their origins in `stretches`.
     """
     n_tasks = max(1, math.ceil(n_bytes * min(1, 4 / window) / ANCHORS_PER_TASK))
     anchors = texts.select("doc_id", "text").mapInArrow(partial(_send_anchors, window, n_tasks), PARCELS)
-    settled_by = F.when(F.col("destination") == n_tasks, F.xxhash64("records"))
-    groups = anchors.withColumn("salt", settled_by).groupBy("destination", "salt")
-    shared = work.stage(groups.applyInArrow(per_group(_keep_shared, n_tasks), "records binary, n_anchors long"))
-
-    n_shared = shared.select(F.sum("n_anchors")).first()[0] or 0
-    n_blocks = _prime_from(max(n_shared // SHARED_ANCHORS_PER_BLOCK, n_bytes // _TEXT_BYTES_PER_BLOCK, 3))
-    owners = texts.withColumn("block", F.pmod("doc_id", F.lit(n_blocks))).groupBy("block")
-    returning = shared.mapInArrow(partial(_send_to_blocks, n_blocks), PARCELS).groupBy("destination")
-    blocks = owners.cogroup(returning).applyInArrow(partial(_cut_stretches, window), _BLOCKS)
-    staged = work.stage(blocks.where(F.col("n_windows") > 0))
+    salt = F.when(F.col("destination") == n_tasks, F.xxhash64("records") % n_tasks)
+    groups = anchors.withColumn("salt", salt).groupBy("destination", "salt")
+    shared = work.stage(groups.applyInArrow(per_group(_find_homes, n_tasks), from_arrow_schema(_SHARED)))
+    holders = shared.where(F.col("common_key").isNotNull() & F.col("home").isNull()).drop("home")
+    homes = shared.where(F.col("home").isNotNull()).select("common_key", "home")
+    homed = shared.where(F.col("common_key").isNull()).unionByName(salted_look_up(holders, homes, ["common_key"], []))
+
+    n_shards = 1 + (shared.select(F.sum("n_anchors")).first()[0] or 0) // ANCHORS_PER_SHARD
+    n_parts = _prime_from(3 + n_bytes // TEXT_BYTES_PER_TASK)
+    owners = texts.withColumn("part", F.pmod("doc_id", F.lit(n_parts))).groupBy("part")
+    returning = homed.mapInArrow(partial(_send_to_texts, n_parts), PARCELS).groupBy("destination")
+    pieces = work.stage(owners.cogroup(returning).applyInArrow(partial(_cut_stretches, window, n_shards), _PIECES))
     work.discard(shared)
-    return staged
-
-
-def merged_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of intervals, as intervals that neither overlap nor touch."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    is_gap = np.ones(len(starts) + 1, bool)
-    is_gap[1:-1] = starts[1:] > ends[:-1]
-    return starts[is_gap[:-1]], ends[is_gap[1:]]
+    return pieces
 
 
 def _prime_from(number: int) -> int:
@@ -69,28 +83,44 @@ def _prime_from(number: int) -> int:
 
 
 def _send_anchors(window: int, n_tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each hash of a slice to its task once. What the slice alone shows to be shared goes past the tasks."""
+    """Send each anchor to the task for its hash. The holders of a common one go past the tasks, under its key."""
     for docs in text_slices(batches):
-        data, offsets = from_binary(docs["text"])
-        for start in range(0, len(data) - window + 1, SLICE_BYTES):
-            least = _least_hashes(data[start : start + SLICE_BYTES + window - 1], window)
-            cuts = np.sort(np.concatenate([run_offsets(least), np.clip(offsets - start, 0, len(least))])) + start
-            row = np.searchsorted(offsets, cuts[:-1], "right") - 1
-            first, end = cuts[:-1], np.minimum(cuts[1:], offsets[row + 1] - window + 1)
-            row, first, end = row[first < end], first[first < end], end[first < end]
-            hashes = mix(least[first - start])
-
-            order, _ = sorted_runs(hashes)
-            runs = run_offsets(hashes[order], row[order])
-            heads, tails = order[runs[:-1]], order[runs[1:] - 1]
-            hashes, row = hashes[heads], row[heads]
-            spans = {"first": first[heads] - offsets[row], "end": end[tails] - offsets[row]}
-            anchors = make_records(_ANCHOR, hash=hashes, doc_id=docs["doc_id"].to_numpy()[row], **spans)
-
-            runs = run_offsets(hashes)
-            yield pack(anchors.take(runs[:-1]), (hashes[runs[:-1]] >> 32) % np.uint64(n_tasks))
-            settled = anchors[np.repeat(np.diff(runs) > 1, np.diff(runs))]
-            yield pack(settled, np.full(len(settled), n_tasks))
+        for hashes, anchors in _anchors(docs, window):
+            tasks, runs = ((hashes >> 32) * n_tasks >> 32).view(np.int64), run_offsets(hashes)
+            is_common = np.diff(runs) >= _COMMON_HOLDERS
+            bypassing, notes = np.repeat(is_common, np.diff(runs)), runs[:-1][is_common]
+            holders, offsets = anchors[bypassing], offsets_of(np.diff(runs)[is_common])
+            records = to_binary(holders.view(np.uint8), offsets * _ANCHOR.itemsize)
+            keys = _common_keys(tasks[notes], anchors[notes])
+            yield pa.record_batch({"destination": np.full(len(notes), n_tasks), "sender": keys, "records": records})
+
+            anchors["doc_id"][notes] = np.minimum.reduceat(holders["doc_id"], offsets[:-1])
+            anchors["end"][notes], bypassing[notes] = 0, False
+            sent = np.flatnonzero(~bypassing)
+            yield pack(anchors.take(sent), tasks[sent])
+
+
+def _common_keys(tasks: np.ndarray | int, anchors: np.ndarray) -> np.ndarray:
+    return tasks << 32 | anchors["hash"].astype(np.int64)
+
+
+def _anchors(docs: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Full hashes in ascending order and their anchors, one per hash and text, for each slice of the bytes."""
+    data, offsets = from_binary(docs["text"])
+    for start in range(0, len(data) - window + 1, SLICE_BYTES):
+        least = _least_hashes(data[start : start + SLICE_BYTES + window - 1], window)
+        cuts = np.sort(np.concatenate([run_offsets(least), np.clip(offsets - start, 0, len(least))])) + start
+        row = np.searchsorted(offsets[1:-1], cuts[:-1], "right")
+        first, end = cuts[:-1], np.minimum(cuts[1:], offsets[row + 1] - window + 1)
+        row, first, end = row[first < end], first[first < end], end[first < end]
+
+        hashes = mix(least[first - start])
+        order, _ = sorted_runs(hashes)
+        runs = run_offsets(hashes[order], row[order])
+        heads, tails = order[runs[:-1]], order[runs[1:] - 1]
+        hashes, row = hashes[heads], row[heads]
+        served = {"first": first[heads] - offsets[row], "end": end[tails] - offsets[row]}
+        yield hashes, make_records(_ANCHOR, hash=hashes, doc_id=docs["doc_id"].to_numpy()[row], **served)
 
 
 def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
@@ -110,41 +140,54 @@ def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _keep_shared(n_tasks: int, parcels: pa.Table) -> pa.Table:
-    anchors, _ = from_binary(parcels["records"], _ANCHOR)
-    if parcels["destination"][0].as_py() < n_tasks:
+def _find_homes(n_tasks: int, parcels: pa.Table) -> pa.Table:
+    """The shared anchors, with the hash of their home; the holders of common ones; and the homes of those."""
+    task, (anchors, offsets) = parcels["destination"][0].as_py(), from_binary(parcels["records"], _ANCHOR)
+    if task == n_tasks:
+        parts = [{"records": parcels["records"], "n_anchors": np.diff(offsets), "common_key": parcels["sender"]}]
+    else:
         order, runs = sorted_runs(anchors["hash"])
-        anchors = anchors.take(order[np.repeat(np.diff(runs) > 1, np.diff(runs))])
-    return pa.table({"records": [anchors.tobytes()], "n_anchors": [len(anchors)]})
-
-
-def _send_to_blocks(n_blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes = np.repeat(np.minimum.reduceat(anchors["doc_id"][order], runs[:-1]), np.diff(runs))
+        is_note = anchors["end"][order] == 0
+        kept = np.flatnonzero(np.repeat(np.diff(runs) > 1, np.diff(runs)) & ~is_note)
+        shared = anchors.take(order[kept])
+        shared["hash"] = mix(homes[kept].view(np.uint64))
+        keys, firsts = np.unique(_common_keys(task, anchors[order[is_note]]), return_index=True)
+        parts = [{"records": [shared.tobytes()], "n_anchors": [len(shared)]}]
+        parts.append({"common_key": keys, "home": homes[is_note][firsts]})
+    return pa.concat_tables([_SHARED.empty_table(), *map(pa.table, parts)], promote_options="default")
+
+
+def _send_to_texts(n_parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, _ = from_binary(batch["records"], _ANCHOR)
-        yield pack(anchors, anchors["doc_id"] % n_blocks)
+        anchors, offsets = from_binary(batch["records"], _ANCHOR)
+        anchors, homes = anchors.copy(), batch["home"].take(segment_of(offsets))
+        anchors["hash"][homes.is_valid().to_numpy(False)] = mix(homes.drop_null().to_numpy().view(np.uint64))
+        yield pack(anchors, anchors["doc_id"] % n_parts)
 
 
-def _cut_stretches(window: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    anchors, _ = unpack(parcels, _ANCHOR)
-    anchors = anchors.take(np.argsort(anchors["doc_id"]))
+def _cut_stretches(window: int, n_shards: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
+    anchors, _ = from_binary(parcels["records"], _ANCHOR)
     doc_ids, (data, offsets) = texts["doc_id"].to_numpy(), from_binary(texts["text"])
-    lows, highs = (np.searchsorted(anchors["doc_id"], doc_ids, side) for side in ("left", "right"))
-    pieces, stretches = [data[:0]], []
-    for row in np.flatnonzero(lows < highs):
-        own, text = anchors[lows[row] : highs[row]], data[offsets[row] : offsets[row + 1]]
-        key = doc_ids[row], texts["text_hash"][row].as_py()
-        starts, ends = merged_intervals(own["first"], own["end"] + (window - 1))
-        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            # The anchors of another text with the same id can point past this one's end.
-            if len(piece := text[start:end]) >= window:
-                pieces.append(piece)
-                stretches.append((*key, start, len(piece)))
-    symbols = np.concatenate(pieces).astype(np.min_scalar_type(MAX_SYMBOL)) + 1
-    block = {
-        "block": texts["block"][:1],
-        "symbols": [symbols.tobytes()],
-        "stretches": [np.array(stretches, STRETCH).tobytes()],
-        "n_symbols": [len(symbols)],
-        "n_windows": [len(symbols) - len(stretches) * (window - 1)],
+    by_id = np.argsort(anchors["doc_id"])
+    lows, highs = (np.searchsorted(anchors["doc_id"][by_id], doc_ids, side) for side in ("left", "right"))
+    anchors, row = anchors.take(by_id[ranges(lows, highs - lows)]), segment_of(offsets_of(highs - lows))
+
+    # The anchors of another text with the same id can point past this one's end.
+    end = np.minimum(anchors["end"] + (window - 1), np.diff(offsets)[row])
+    fits = anchors["first"] + window <= end
+    shard_and_row = anchors["hash"].astype(np.int64) % n_shards * len(texts) + row
+    shard_and_row, start, end = merged_intervals(shard_and_row[fits], anchors["first"][fits], end[fits])
+    (shard, row), length = np.divmod(shard_and_row, len(texts)), end - start
+
+    origin = {"doc_id": doc_ids[row], "text_hash": texts["text_hash"].to_numpy()[row]}
+    stretches, shards = make_records(STRETCH, **origin, start=start, length=length), run_offsets(shard)
+    byte_offsets = offsets_of(length)[shards]
+    pieces = {
+        "shard": shard[shards[:-1]],
+        "data": to_binary(data[ranges(offsets[row] + start, length)], byte_offsets),
+        "stretches": to_binary(stretches.view(np.uint8), shards * STRETCH.itemsize),
+        "n_bytes": np.diff(byte_offsets),
+        "n_stretches": np.diff(shards),
     }
-    return pa.table(block)
+    return pa.table(pieces)

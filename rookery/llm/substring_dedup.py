@@ -1,32 +1,50 @@
-"""Removing passages that an earlier document already holds, with a suffix array.
+"""Removing passages that an earlier document already holds, with suffix arrays.
 
 Sorted suffixes that begin with the same window of bytes stand side by side. In each such run, the windows
-of all documents but the earliest are repeats. Two steps shrink the text before it is sorted, and neither
-changes the result: a text that occurs several times enters once, and stretches that provably occur nowhere
-else stay out.
+of all documents but the earliest are repeats. Two steps come before the sort, and neither changes the
+result: a text that occurs several times enters once, and the stretches that may occur elsewhere are dealt
+into shards that share no window. A shard that fits into a task is sorted there. The crowded shards, those of
+boilerplate and of large families of copies, are sorted together across the cluster, by the same algorithm.
 """
 
+import math
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import from_binary, mix, offsets_of, ranges, run_offsets, segment_of, sorted_runs, to_binary
-from rookery.llm.columns import row_key, text_function, with_findings
+from rookery.llm.arrays import (
+    from_binary,
+    merged_intervals,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    segment_of,
+    sorted_runs,
+    to_binary,
+)
+from rookery.llm.columns import per_group, row_key, text_function, with_findings
 from rookery.llm.parcels import PARCELS, pack, unpack
-from rookery.llm.repeat_candidates import MAX_SYMBOL, STRETCH, candidate_blocks, merged_intervals
-from rookery.llm.suffix_array import Suffixes, SuffixSorter, Text
+from rookery.llm.repeat_candidates import STRETCH, candidate_stretches
+from rookery.llm.suffix_array import Suffixes, SuffixSorter, Text, rank_block_samples
 from rookery.operators.keys import look_up
 from rookery.scratch import Workspace, stage
 
-# A sort runs in waves that each shuffle about this share of the corpus's size, which bounds the disk it needs.
-WAVE_SHARE = 0.5
+# The most text that one task sorts. It needs about 200 bytes of memory for each byte.
+TASK_BYTES = 1_200_000
+
+# A sort across the cluster runs in waves that each shuffle about this share of the corpus, to bound its disk.
+WAVE_SHARE = 0.75
 MIN_WAVE_BYTES = 256 * 2**20
 
-_SPANS = "array<struct<start: long, end: long>>"
+_MAX_SYMBOL = 256
+_SPANS = "doc_id long, text_hash long, start long, end long"
+_RESULT = "removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -43,33 +61,31 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     rows = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     with Workspace(docs.sparkSession) as work:
         earliest = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-        size = F.octet_length("text").cast("long").alias("n_bytes")
-        originals = work.stage(earliest.select(*row_key(), size, "text"))
-        copies = work.stage(rows.select(*row_key(), size).subtract(originals.drop("text")))
-        n_bytes = originals.select(F.sum("n_bytes")).first()[0] or 0
-        blocks = candidate_blocks(originals.drop("n_bytes"), n_bytes, min_bytes, work)
+        whole = F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end")
+        originals = work.stage(earliest.select(*row_key(), *whole, "text"))
+        copies = work.stage(rows.select(*row_key(), *whole).subtract(originals.drop("text")))
+        n_bytes = originals.select(F.sum("end")).first()[0] or 0
+        pieces = candidate_stretches(originals.drop("start", "end"), n_bytes, min_bytes, work)
         work.discard(originals)
 
-        whole = F.array(F.struct(F.lit(0), "n_bytes")).cast(_SPANS)
-        findings = copies.select("doc_id", "text_hash", whole.alias("removed"))
-        if not blocks.isEmpty():
-            sorter = SuffixSorter(work, max(MIN_WAVE_BYTES, int(WAVE_SHARE * n_bytes)))
-            findings = findings.union(_find_repeats(blocks, min_bytes, sorter))
-        findings = stage(findings)
-
-    def fields(found: Column) -> Column:
-        removed = F.coalesce(found["removed"], F.array())
-        return text_function(_cut_out, "kept binary")("text", removed).withField("removed", removed)
-
-    return with_findings(docs, findings, fields)
+        sizes = pieces.groupBy("shard").agg(F.sum("n_bytes").alias("size"))
+        crowded = work.stage(sizes.where(F.col("size") > TASK_BYTES).select("shard"))
+        small, large = (look_up(pieces, crowded, ["shard"], how) for how in ("left_anti", "left_semi"))
+        spans = copies.union(small.groupBy("shard").applyInArrow(per_group(_sort_in_task, min_bytes), _SPANS))
+        if not crowded.isEmpty():
+            wave_bytes = max(MIN_WAVE_BYTES, int(WAVE_SHARE * n_bytes))
+            spans = spans.union(_sort_across_tasks(large, min_bytes, wave_bytes, work))
+        listed = F.collect_list(F.struct("start", "end")).alias("spans")
+        findings = stage(spans.groupBy("doc_id", "text_hash").agg(listed))
+    return with_findings(docs, findings, lambda found: text_function(_cut_out, _RESULT)("text", found["spans"]))
 
 
 class _Windows(Suffixes):
     """The suffixes that begin with a whole window. Each carries its document and a digest of that window."""
 
-    def __init__(self, text: Text, window: int, n_windows: int):
+    def __init__(self, text: Text, window: int, n_stretches: int):
         super().__init__(text, window)
-        self.share = n_windows / text.length
+        self.share = 1 - n_stretches * (window - 1) / text.length
         self.dtype = np.dtype([*self.dtype.descr, ("doc_id", np.int64), ("digest", np.uint64)])
         self._window = window
 
@@ -85,20 +101,47 @@ class _Windows(Suffixes):
         records["digest"] = self._digests(block["symbols"].astype(np.uint8), block["positions"][chosen])
         return records
 
+    def repeats(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffix order, its runs of equal windows, and which of those windows an earlier document holds."""
+        order, _ = sorted_runs(self.n_smaller(records))
+        runs, doc_ids = run_offsets(records["digest"][order]), records["doc_id"][order]
+        return order, runs, doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
+
     def _digests(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Only neighbours are ever compared, so 64 bits err about once in 10^19 windows."""
         words = np.zeros((len(positions), -(-self._window // 8)), np.uint64)
-        words.view(np.uint8)[:, : self._window] = np.lib.stride_tricks.sliding_window_view(data, self._window)[positions]
+        words.view(np.uint8)[:, : self._window] = sliding_window_view(data, self._window)[positions]
         digests = np.zeros(len(positions), np.uint64)
         for word in words.T:
             digests = mix(digests ^ word)
         return digests
 
 
-def _find_repeats(blocks: DataFrame, window: int, sorter: SuffixSorter) -> DataFrame:
-    n_symbols, n_windows = blocks.select(F.sum("n_symbols"), F.sum("n_windows")).first()
-    text = sorter.rank_samples(Text([blocks.select("block", "symbols", "stretches")], n_symbols, MAX_SYMBOL), window)
-    windows = _Windows(text, window, n_windows)
+def _sort_in_task(window: int, pieces: pa.Table) -> pa.Table:
+    stretches, _ = from_binary(pieces["stretches"], STRETCH)
+    text, block = rank_block_samples(_symbols(pieces), _MAX_SYMBOL, window)
+    windows = _Windows(text, window, len(stretches))
+    records = windows.all_records(block | {"stretches": stretches})
+    order, _, repeated = windows.repeats(records)
+    return _to_spans(window, stretches, records["place"][order[repeated]])
+
+
+def _sort_across_tasks(pieces: DataFrame, window: int, wave_bytes: int, work: Workspace) -> DataFrame:
+    def join_pieces(some: pa.Table) -> pa.Table:
+        arrays = {"symbols": _symbols(some), "stretches": from_binary(some["stretches"])[0]}
+        return pa.table({"block": some["block"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
+    def spans_of(block: pa.Table, marked: pa.Table) -> pa.Table:
+        stretches, _ = from_binary(block["stretches"], STRETCH)
+        return _to_spans(window, stretches, unpack(marked, np.uint32)[0])
+
+    n_bytes, n_stretches = pieces.select(F.sum("n_bytes"), F.sum("n_stretches")).first()
+    block = F.pmod(F.xxhash64("stretches"), F.lit(math.ceil(2 * n_bytes / TASK_BYTES)))
+    by_block = pieces.withColumn("block", block).groupBy("block")
+    blocks = work.stage(by_block.applyInArrow(join_pieces, "block long, symbols binary, stretches binary"))
+    sorter = SuffixSorter(work, wave_bytes)
+    text = sorter.rank_samples(Text([blocks], n_bytes, _MAX_SYMBOL), window)
+    windows = _Windows(text, window, n_stretches)
     waves = sorter.sort(text, windows, _compare_neighbours, f"{PARCELS}, digest long, doc_id long")
     marks = reduce(DataFrame.union, waves)
 
@@ -107,7 +150,7 @@ def _find_repeats(blocks: DataFrame, window: int, sorter: SuffixSorter) -> DataF
     outranked = look_up(undecided, earliest, ["digest"]).where(F.col("doc_id") > F.col("earliest"))
     repeats = marks.where(F.col("digest").isNull()).unionByName(outranked.drop("earliest"))
     meetings = blocks.select("block", "stretches").groupBy("block").cogroup(repeats.groupBy("destination"))
-    return meetings.applyInArrow(partial(_to_spans, window), f"doc_id long, text_hash long, removed {_SPANS}")
+    return meetings.applyInArrow(spans_of, _SPANS)
 
 
 def _compare_neighbours(windows: _Windows, parcels: pa.Table) -> pa.Table:
@@ -117,44 +160,44 @@ def _compare_neighbours(windows: _Windows, parcels: pa.Table) -> pa.Table:
     their digest and document.
     """
     records, blocks = unpack(parcels, windows.dtype)
-    order, _ = sorted_runs(windows.n_smaller(records))
-    records, blocks = records.take(order), blocks[order]
-    runs = run_offsets(records["digest"])
-    earliest = np.minimum.reduceat(records["doc_id"], runs[:-1])
-    repeated = records["doc_id"] > np.repeat(earliest, np.diff(runs))
+    order, runs, repeated = windows.repeats(records)
 
-    def report(rows: np.ndarray, digest: int | None = None, doc_id: int | None = None) -> pa.Table:
+    def report(rows: np.ndarray, decided: bool) -> pa.Table:
         marks = pa.table(pack(records["place"][rows], blocks[rows]))
-        for name, value in (("digest", digest), ("doc_id", doc_id)):
+        for name in ("digest", "doc_id"):
+            value = None if decided else records[name][rows[0]].astype(np.int64)
             marks = marks.append_column(name, pa.repeat(pa.scalar(value, pa.int64()), len(marks)))
         return marks
 
-    reports = [report(np.flatnonzero(repeated))]
-    for run in {0, len(earliest) - 1}:
-        start, end = runs[run], runs[run + 1]
-        digest = records["digest"][start].astype(np.int64)
-        reports.append(report(start + np.flatnonzero(~repeated[start:end]), digest, earliest[run]))
-    return pa.concat_tables(reports)
+    outer_runs = {slice(runs[0], runs[1]), slice(runs[-2], runs[-1])}
+    undecided = [report(order[run][~repeated[run]], decided=False) for run in outer_runs]
+    return pa.concat_tables([report(order[repeated], decided=True), *undecided])
+
 
+def _symbols(pieces: pa.Table) -> np.ndarray:
+    """The bytes plus one, since 0 marks the end of a string."""
+    return from_binary(pieces["data"])[0].astype(np.min_scalar_type(_MAX_SYMBOL)) + 1
 
-def _to_spans(window: int, block: pa.Table, marks: pa.Table) -> pa.Table:
-    stretches, _ = from_binary(block["stretches"], STRETCH)
-    places = np.sort(from_binary(marks["records"], np.uint32)[0]).astype(np.int64)
-    offsets, texts = offsets_of(stretches["length"]), run_offsets(stretches["doc_id"], stretches["text_hash"])
-    # Each text gets a span of 2^32 on one line, so that the intervals of all texts are merged at once.
-    shifts = (segment_of(texts) << 32) + stretches["start"] - offsets[:-1]
-    places += np.repeat(shifts, np.diff(np.searchsorted(places, offsets)))
-    starts, ends = merged_intervals(places, places + window)
-    spans = pa.StructArray.from_arrays([starts % 2**32, ends % 2**32], ["start", "end"])
-    removed = pa.ListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(len(texts))), spans)
-    return pa.table({name: stretches[name][texts[:-1]] for name in ("doc_id", "text_hash")} | {"removed": removed})
 
+def _to_spans(window: int, stretches: np.ndarray, places: np.ndarray) -> pa.Table:
+    """The byte spans that the windows at these places cover, in the texts that the stretches come from."""
+    places, offsets = np.sort(places).astype(np.int64), offsets_of(stretches["length"])
+    stretch = segment_of(np.searchsorted(places, offsets))
+    runs = run_offsets(stretch, places - np.arange(len(places)))
+    stretch, places = stretch[runs[:-1]], places[runs[:-1]]
+    starts = stretches["start"][stretch] + places - offsets[stretch]
+    origin = {name: stretches[name][stretch] for name in ("doc_id", "text_hash")}
+    return pa.table(origin | {"start": starts, "end": starts + np.diff(runs) + window - 1})
 
-def _cut_out(texts: pa.Array, removed: pa.Array) -> Iterable:
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> Iterable:
     data, offsets = from_binary(texts)
-    spans, rows = removed.flatten(), segment_of(offsets_of(removed.value_lengths().to_numpy()))
-    starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
-    borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel() + np.repeat(offsets[rows], 2), [len(data)]])
+    bounds = (values.to_numpy() for values in spans.flatten().flatten())
+    rows, starts, ends = merged_intervals(spans.value_parent_indices().to_numpy(), *bounds)
+    merged = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    removed = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(offsets))), merged)
+
+    borders = np.concatenate([[0], (np.column_stack([starts, ends]) + offsets[rows, None]).ravel(), [len(data)]])
     is_kept = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
     n_removed = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
-    return [to_binary(data[is_kept], offsets - offsets_of(n_removed))]
+    return removed, to_binary(data[is_kept], offsets - offsets_of(n_removed))

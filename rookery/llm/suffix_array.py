@@ -8,9 +8,10 @@
 The text is a table of blocks, each a string of its own. Suffixes are ordered by their first `depth` symbols
 only, which ends the recursion after log3(depth) levels however repetitive the text is.
 
-Every sort spans all blocks. Sampled splitters send each record to a range, Spark shuffles the records, and
-one task sorts each range. Records that equal a splitter need no sorting and never meet, so a triple or a
-passage may fill any share of the text.
+`rank_block_samples` does this for a single block, in memory. With `SuffixSorter`, every sort spans all
+blocks: sampled splitters send each record to a range, Spark shuffles the records, and one task sorts each
+range. Records that equal a splitter need no sorting and never meet, so a triple or a passage may fill any
+share of the text.
 """
 
 import math
@@ -80,6 +81,11 @@ class Items(ABC):
             leads += block["symbols"][step : step + n_leads]
         return leads[positions]
 
+    def all_records(self, block: Mapping) -> np.ndarray:
+        """The records of all items of a block that has not been opened."""
+        opened = self.open(block)
+        return self.records(opened, np.arange(len(opened["positions"])))
+
     @abstractmethod
     def records(self, block: Mapping, chosen: np.ndarray) -> np.ndarray:
         """The records of the block's items with these numbers."""
@@ -162,6 +168,19 @@ class Suffixes(Items):
         return ranks
 
 
+def rank_block_samples(symbols: np.ndarray, max_symbol: int, depth: int) -> tuple[Text, dict]:
+    """One string as a block with the ranks of its sampled suffixes, and the text that describes that block."""
+    text = Text([], len(symbols), max_symbol, max_rank=len(symbols))
+    block = {"symbols": symbols.astype(np.min_scalar_type(max_symbol))}
+    triples = Triples(text)
+    ranks = triples.n_smaller(triples.all_records(block)) + 1
+    if depth > 3:
+        reduced_text, reduced = rank_block_samples(ranks, len(ranks), math.ceil(depth / 3))
+        suffixes = Suffixes(reduced_text, math.ceil(depth / 3))
+        ranks = suffixes.n_smaller(suffixes.all_records(reduced)) + 1
+    return text, block | {"ranks": ranks.astype(np.min_scalar_type(text.max_rank))}
+
+
 class SuffixSorter:
     """Sorts suffixes with tables in `work`, in waves that each shuffle about `wave_bytes` at most."""
 

@@ -14,12 +14,14 @@ from tests.support import tuples
 
 @pytest.fixture
 def many_small_tasks(monkeypatch):
-    """Make a small corpus cross the borders of slices, blocks, ranges and waves."""
+    """Make a small corpus cross the borders of slices, shards, blocks, ranges and waves."""
     monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 1_500)
     monkeypatch.setattr(substring_dedup, "MIN_WAVE_BYTES", 400_000)
     monkeypatch.setattr(repeat_candidates, "SLICE_BYTES", 7_000)
     monkeypatch.setattr(repeat_candidates, "ANCHORS_PER_TASK", 3_000)
-    monkeypatch.setattr(repeat_candidates, "SHARED_ANCHORS_PER_BLOCK", 500)
+    monkeypatch.setattr(repeat_candidates, "ANCHORS_PER_SHARD", 100)
+    monkeypatch.setattr(repeat_candidates, "TEXT_BYTES_PER_TASK", 30_000)
+    monkeypatch.setattr(substring_dedup, "TASK_BYTES", 2_500)
 
 
 def brute_force(rows, width):
@@ -67,7 +69,8 @@ def test_it_matches_brute_force_with_a_passage_in_most_documents(spark, many_sma
 def test_other_widths_on_a_two_letter_alphabet(spark, many_small_tasks, width):
     draw = random.Random(width)
     rows = [(draw.randrange(60), "".join(draw.choices("aé", k=draw.randrange(60)))) for _ in range(90)]
-    assert_rows(remove_repeated_passages(documents(spark, rows), width), "doc_id removed kept", brute_force(rows, width))
+    cleaned = remove_repeated_passages(documents(spark, rows), width)
+    assert_rows(cleaned, "doc_id removed kept", brute_force(rows, width))
 
 
 def test_a_repeat_needs_the_full_width_inside_one_earlier_document(spark):
