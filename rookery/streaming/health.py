@@ -41,7 +41,7 @@ class ResultsWithSleep(StreamJob):
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         games, entries = _separate(events)
-        new_games = with_local_time(self._games.append_unseen(games, batch_id, "end_time"), self._players)
+        new_games = with_local_time(self._games.append_unseen(games, batch_id), self._players)
         played = checkpoint(new_games.groupBy(*DAY_KEY).agg(*tallies("n_games", "wins")))
         self._days.add(
             played.unionByName(entries, allowMissingColumns=True),
@@ -73,8 +73,8 @@ class PulsePairs(StreamJob):
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         games, readings = _separate(events)
-        new_games = self._games.append_unseen(games, batch_id, "end_time")
-        new_readings = self._readings.append_unseen(readings, batch_id, "second")
+        new_games = self._games.append_unseen(games, batch_id)
+        new_readings = self._readings.append_unseen(readings, batch_id)
 
         end_time, second = F.col("end_time"), F.col("second")
         near_new_games = self._readings.during(new_games, end_time - PULSE_SECONDS, end_time, batch_id)

@@ -2,6 +2,7 @@
 
 from rookery import GameStore
 from rookery.plans import health, loading, openings
+from rookery.plans.pinned import RUN_TIME
 from rookery.schemas import FACTORS
 from rookery.sources.tables import read_table
 from tests.support import assert_agrees_with_sql, assert_same_rows, files_under, tuples
@@ -18,10 +19,10 @@ def test_a_restarted_and_a_repeated_load_equal_one_undisturbed_load(spark, awkwa
         return [sorted(tuples(table), key=repr) for table in (store.games(), store.fetch_log())]
 
     inputs = files_under(awkward_dir)
-    loading.incremental_ingest(spark, awkward_dir, tmp_path / "plain")
+    loading.incremental_ingest(spark, awkward_dir, tmp_path / "plain", run_time=RUN_TIME)
     undisturbed = state("plain")
-    loading.incremental_ingest(spark, awkward_dir, tmp_path / "plain")
-    loading.ingest_restart(spark, awkward_dir, tmp_path / "restarted")
+    loading.incremental_ingest(spark, awkward_dir, tmp_path / "plain", run_time=RUN_TIME)
+    loading.ingest_restart(spark, awkward_dir, tmp_path / "restarted", RUN_TIME)
     assert state("plain") == state("restarted") == undisturbed
     assert files_under(awkward_dir) == inputs
 
@@ -34,7 +35,7 @@ def test_recovering_opening_codes_changes_nothing_else(spark, awkward_dir, tmp_p
 
 
 def test_the_factor_study_publishes_every_game_and_the_correlations(spark, awkward_dir, tmp_path):
-    loading.factor_study(spark, awkward_dir, tmp_path)
+    loading.factor_study(spark, awkward_dir, tmp_path, RUN_TIME)
     games = edition(spark, tmp_path, "factor_study/*/games_with_factors")
     assert games.count() == GameStore(spark, tmp_path).games().count() > games.dropna("all", subset=FACTORS).count()
     assert_agrees_with_sql(edition(spark, tmp_path, "factor_study/*/correlations"), "factor_study", awkward_dir)
