@@ -28,7 +28,7 @@ from rookery.scratch import Workspace, stage
 
 # A bucket with more nodes than this is crowded, and is cut into chunks of about this size.
 CHUNK_NODES = 256
-_PAIRS_AT_ONCE = 200_000
+PAIRS_AT_ONCE = 200_000
 
 # A tile compares the nodes of one chunk with each other, or those of its left chunk with those of its right.
 _LEFT, _RIGHT, _BOTH = 0, 1, 2
@@ -63,8 +63,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each group of near duplicates: that of the smallest id. A repeated row stays once."""
     kept = near_duplicate_groups(docs, similarity).where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("row")).join(kept, "key", "left_semi")
-    return latest_per_key(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
+    rows = docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("row"))
+    single = latest_per_key(rows, ["key"], [F.col("row").dropFields("text").cast("string")])
+    return single.join(kept, "key", "left_semi").select("row.*")
 
 
 class _Linker:
@@ -76,8 +77,8 @@ class _Linker:
         bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.n_hashes // HASHES_PER_BAND)))))
         values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
         entries = bands.select(F.xxhash64("band", values).alias("bucket"), "band", "node")
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        self._entries = work.stage(look_up(entries, sizes, ["bucket"], "inner"))
+        sizes = work.stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+        self._entries = work.stage(salted_look_up(entries, sizes, ["bucket"], ["node"], "inner"))
 
         candidates = nodes.join(self._entries.select("node").distinct(), "node")
         keyed = texts.join(candidates.drop("digest"), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
@@ -102,16 +103,17 @@ class _Linker:
         """Nodes with so many shingles that no other node of a crowded bucket has, that they can link with none."""
         own = self._sets.join(crowded.select("node").distinct(), "node")
         holders = own.select("node", "n_shingles", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        held = holders.agg(F.count("*").alias("n_holders"), *(F.min(name).alias(name) for name in ("node", "n_shingles")))
-        unique = held.where(F.col("n_holders") == 1).groupBy("node", "n_shingles").agg(F.count("*").alias("n_unique"))
-        return unique.where(~self._similarity.reached(F.col("n_shingles") - F.col("n_unique"), F.col("n_shingles")))
+        held = holders.agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("n_shingles").alias("size"))
+        unique = held.where(F.col("n") == 1).groupBy("node", "size").agg(F.count("*").alias("n_unique"))
+        return unique.where(~self._similarity.reached(F.col("size") - F.col("n_unique"), F.col("size")))
 
     def _with_centres(self, crowded: DataFrame) -> DataFrame:
         """Adds each bucket's size and `centre`, its node in most crowded buckets: the likeliest original."""
         crowded = self._work.stage(crowded)
         ranked = crowded.join(crowded.groupBy("node").agg(F.count("*").alias("n_buckets")), "node")
         centre = F.max(F.struct("n_buckets", "node"))["node"].alias("centre")
-        return look_up(crowded, ranked.groupBy("bucket").agg(centre, F.count("*").alias("size")), ["bucket"])
+        buckets = self._work.stage(ranked.groupBy("bucket").agg(centre, F.count("*").alias("size")))
+        return salted_look_up(crowded, buckets, ["bucket"], ["node"])
 
     def _remaining_tiles(self, crowded: DataFrame) -> DataFrame:
         """Tiles for all pairs of a bucket's chunks, except where both hold nothing but its largest group."""
@@ -121,7 +123,7 @@ class _Linker:
             _n_chunks(F.max("n_nodes")).alias("n_closed"),
             _n_chunks(F.sum("n_nodes") - F.max("n_nodes")).alias("n_open"),
         )
-        rows = look_up(crowded, self._work.stage(buckets.where(F.col("n_open") > 0)), ["bucket"], "inner")
+        rows = salted_look_up(crowded, self._work.stage(buckets.where("n_open > 0")), ["bucket"], ["node"], "inner")
         closed, n_open = F.col("group") == F.col("largest"), F.col("n_open")
         chunk = F.when(closed, n_open + _chunk_of(F.col("n_closed"))).otherwise(_chunk_of(n_open))
         n_partners = F.when(closed, n_open).otherwise(n_open + F.col("n_closed"))
@@ -184,22 +186,22 @@ def _screen(
     """The members of surviving pairs, each with the places of its `earlier` partners in the tile."""
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-        for some in slices_by_weight(sizes**2 // 2, _PAIRS_AT_ONCE):
-            members, offsets = pa.record_batch(batch["members"][some].flatten()), offsets_of(sizes[some])
+        for some in slices_by_weight(sizes**2 // 2, PAIRS_AT_ONCE):
+            members, offsets = batch["members"][some].flatten(), offsets_of(sizes[some])
             tile = segment_of(offsets)
             place = np.arange(len(members)) - offsets[tile]
             later, earlier = np.repeat(np.arange(len(members)), place), ranges(offsets[tile], place)
             later, earlier = _promising(members, later, earlier, similarity, least_matches)
             partners = to_binary(place[earlier].astype(np.uint16), np.searchsorted(later, np.arange(len(members) + 1)))
-            columns = {"tile": batch["tile"][some].take(tile), "place": place.astype(np.int32), "node": members["node"]}
-            yield pa.record_batch(columns | {"earlier": partners}).take(np.union1d(later, earlier))
+            columns = [batch["tile"][some].take(tile), place.astype(np.int32), members.field("node"), partners]
+            yield pa.record_batch(columns, ["tile", "place", "node", "earlier"]).take(np.union1d(later, earlier))
 
 
 def _promising(
-    members: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: Similarity, least_matches: list[int]
+    members: pa.StructArray, left: np.ndarray, right: np.ndarray, similarity: Similarity, least_matches: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    side, group, band, size = (members[name].to_numpy() for name in ("side", "group", "band", "n_shingles"))
-    rows = from_binary(members["signature"], np.uint16)[0].reshape(len(members), -1)
+    side, group, band, size = (members.field(name).to_numpy() for name in ("side", "group", "band", "n_shingles"))
+    rows = from_binary(members.field("signature"), np.uint16)[0].reshape(len(members), -1)
     wanted = ((side[left] != side[right]) | (side[left] == _BOTH)) & (group[left] != group[right])
     wanted &= similarity.reached(np.minimum(size[left], size[right]), np.maximum(size[left], size[right]))
     left, right = surviving_pairs(rows, left[wanted], right[wanted], least_matches)

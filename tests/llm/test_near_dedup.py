@@ -59,6 +59,7 @@ def test_the_threshold_is_exact_and_links_are_followed_along_a_chain(spark):
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "CHUNK_NODES", 8)
+    monkeypatch.setattr(near_dedup, "PAIRS_AT_ONCE", 2_000)
     original, passage = prose(1, 150), prose(2, 60)
     texts = [edited(original, 1 + seed % 7, seed) for seed in range(150)]
     texts += [edited(texts[6], 1, seed) for seed in range(200, 240)]
