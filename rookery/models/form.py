@@ -31,7 +31,8 @@ def unusual_spells(
     Every run of a player's weeks, Monday to Sunday in local time, that holds at most half of their games is
     compared with all their other weeks. Its `score` is the number of standard errors by which its accuracy or
     its results, allowing for the opponents' ratings, are off. The standard error carries the sample size, so
-    thin weeks add up. The highest scores from `min_score` on make spells, `hot` or `cold`, that don't overlap.
+    thin weeks add up. The highest score, if it reaches `min_score`, makes a `hot` or `cold` spell, and the
+    search goes on among the remaining weeks.
 
     Games must be distinct and have their `local_day`. A player's search holds one row per week of the calendar.
     """
@@ -91,19 +92,22 @@ def _usual(name: str) -> Column:
 def _mark_spells(weeks: pd.DataFrame, min_score: float) -> pd.DataFrame:
     """The weeks that lie in a spell, with its number and score."""
     played = np.flatnonzero(weeks["won_n"])
-    by_result, by_accuracy = (_standard_scores(weeks.iloc[played], name) for name in ("surprise", "accuracy"))
-    scores = np.where(np.abs(by_result) >= np.abs(by_accuracy), by_result, by_accuracy)
-    spells = []
-    while np.abs(scores).max(initial=0) >= min_score > 0:
+    usual, is_free, spells = np.ones(len(played)), np.ones((len(played), len(played))), []
+    while usual.any():
+        by_result, by_accuracy = (_scores(weeks.iloc[played], usual, name) for name in ("surprise", "accuracy"))
+        scores = is_free * np.where(np.abs(by_result) >= np.abs(by_accuracy), by_result, by_accuracy)
         first, last = np.unravel_index(np.abs(scores).argmax(), scores.shape)
+        if not abs(scores[first, last]) >= min_score > 0:
+            break
         spells.append(weeks.iloc[played[first] : played[last] + 1].assign(spell=len(spells), score=scores[first, last]))
-        scores[: last + 1, first:] = 0
+        # A spell leaves the norm, or the ordinary weeks beside a deep slump would pass for a hot spell.
+        usual[first : last + 1] = is_free[: last + 1, first:] = 0
     return pd.concat(spells) if spells else pd.DataFrame()
 
 
-def _standard_scores(weeks: pd.DataFrame, name: str) -> np.ndarray:
-    """For each first and last week, how many standard errors their mean lies from that of the other weeks."""
-    counts, sums, squares = (weeks[f"{name}_{part}"].to_numpy(float) for part in _PARTS)
+def _scores(weeks: pd.DataFrame, usual: np.ndarray, name: str) -> np.ndarray:
+    """For each first and last week, how many standard errors their mean lies from that of the other usual weeks."""
+    counts, sums, squares = (usual * weeks[f"{name}_{part}"].to_numpy(float) for part in _PARTS)
     n_all = max(counts.sum(), 1)
     mean = sums.sum() / n_all
     variance = squares.sum() / n_all - mean**2
