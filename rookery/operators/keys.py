@@ -76,13 +76,17 @@ def salted_look_up(
 
 
 class Salting:
-    """Salts for the hot keys of `rows`: one for every `ROWS_PER_SALT` rows of a key. They are counted once."""
+    """Salts for the hot keys of `rows`: one for every `ROWS_PER_SALT` rows of a key. They are counted once.
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], column: str):
+    If the keys have been counted already, pass those counts as `rows` and name their column as `weight`.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], column: str, weight: str | None = None):
+        n_rows = F.sum(weight) if weight else F.count("*")
         self.column, self._key, self._key_hash = column, list(key), _key_hash(rows, key)
         self._hot_keys = stage(
             rows.groupBy(self._key_hash.alias("key_hash"))
-            .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int").alias("n_salts"))
+            .agg(F.least(F.ceil(n_rows / ROWS_PER_SALT), F.lit(_MAX_SALTS)).cast("int").alias("n_salts"))
             .where(F.col("n_salts") > 1)
             .orderBy(F.desc("n_salts"), "key_hash")
             .limit(_MAX_HOT_KEYS)
