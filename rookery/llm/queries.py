@@ -11,18 +11,19 @@ from rookery.llm.personal_data import find_personal_data
 from rookery.llm.prefix_forest import build_forest, nearest_neighbours
 from rookery.llm.quality import fit_quality_model, score_quality
 from rookery.llm.substring_dedup import remove_repeated_passages
-from rookery.llm.suffix_tree import fit_suffix_tree, score_texts
+from rookery.llm.suffix_tree import fit_suffix_tree
 from rookery.llm.tables import read_table
 from rookery.llm.token_counts import count_tokens
 from rookery.llm.topics import with_topics
+from rookery.llm.tree_scoring import score_texts
 
 MIN_QUALITY = 0.7
 TOKEN_LIMIT = 512
 QUERY_EVERY = 100
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# Square roots keep a dominant source, language or topic in the lead, but give the small ones more room.
-MIX_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.5), "topic": Tempered(0.5)}
+# This gives small sources, languages and topics more room, but seldom more than their documents can fill.
+MIX_TARGETS = dict.fromkeys(("source", "lang", "topic"), Tempered(0.7))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.llm import mixing
+from rookery.llm import mixing, queries
 from rookery.llm.mixing import Tempered, mix_to_targets
 from rookery.llm.topics import with_topics
 from tests.llm.corpora import assert_rows, documents, prose
@@ -36,6 +36,14 @@ def test_all_marginals_are_met_at_once(spark):
         assert dict(tokens_by(mixed, dimension, "selected")) == pytest.approx(wanted, rel=0.08)
 
 
+def test_the_job_meets_its_targets_on_the_sample_corpus(spark, data_root):
+    mixed = queries.source_mix(spark, str(data_root / "sf0.1")).toPandas()
+    for dimension, target in queries.MIX_TARGETS.items():
+        weights = mixed.groupby(dimension).n_words.sum() ** target.exponent
+        reached = (mixed.n_words * mixed.probability).groupby(mixed[dimension]).sum()
+        assert list(reached) == pytest.approx(list(weights / weights.sum() * mixed.n_words.sum() / 2), rel=1e-4)
+
+
 def test_raking_in_spark_gives_the_same_probabilities(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SWEEPS", 3)
     cells = [("a", "en", 90), ("a", "de", 10), ("b", "en", 20), ("b", None, 5), ("c", "de", 7)]
