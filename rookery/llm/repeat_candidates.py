@@ -39,9 +39,12 @@ ANCHORS_PER_TASK = 300_000
 ANCHORS_PER_SHARD = 10_000
 TEXT_BYTES_PER_TASK = 8 * 2**20
 
-# An anchor that this many documents of one slice hold is common. Only a note of the earliest of them goes to
-# the task that finds its home, so that no task gathers all its holders. They learn the home by a join.
-_COMMON_HOLDERS = 4
+# Stretches, and the rows that carry them, are cut to about this size, so that any shard can be divided.
+PIECE_BYTES = 2**15
+
+# An anchor is common if documents of one slice share it this often. Only a note of the earliest of them goes
+# to the task that finds its home, so that no task gathers all its holders. They learn the home by a join.
+_COMMON_OCCURRENCES = 4
 
 # An anchor serves the windows that start from `first` up to `end`. Its `hash` is at first that of its bytes,
 # and once it is known to be shared, that of its home.
@@ -49,7 +52,7 @@ _ANCHOR = np.dtype([("hash", np.uint32), ("first", np.uint32), ("end", np.uint32
 _SHARED = pa.schema({"records": pa.binary(), "n_anchors": pa.int64(), "common_key": pa.int64(), "home": pa.int64()})
 
 STRETCH = np.dtype([("doc_id", np.int64), ("text_hash", np.int64), ("start", np.int32), ("length", np.int32)])
-_PIECES = "shard long, data binary, stretches binary, n_bytes long, n_stretches long"
+PIECES = "shard long, data binary, stretches binary, n_bytes long, n_stretches long"
 
 
 def candidate_stretches(texts: DataFrame, n_bytes: int, window: int, work: Workspace) -> DataFrame:
@@ -70,11 +73,25 @@ def candidate_stretches(texts: DataFrame, n_bytes: int, window: int, work: Works
     n_parts = _prime_from(3 + n_bytes // TEXT_BYTES_PER_TASK)
     owners = texts.withColumn("part", F.pmod("doc_id", F.lit(n_parts))).groupBy("part")
     returning = homed.mapInArrow(partial(_send_to_texts, n_parts), PARCELS).groupBy("destination")
-    pieces = work.stage(owners.cogroup(returning).applyInArrow(partial(_cut_stretches, window, n_shards), _PIECES))
+    pieces = work.stage(owners.cogroup(returning).applyInArrow(partial(_cut_stretches, window, n_shards), PIECES))
     work.discard(shared)
     return pieces
 
 
+def to_pieces(shards: np.ndarray, stretches: np.ndarray, data: np.ndarray, places: np.ndarray) -> pa.Table:
+    """Rows of `PIECES` for stretches that are sorted by their shard, and whose bytes begin at `places` in `data`."""
+    byte_offsets = offsets_of(stretches["length"])
+    cuts = run_offsets(shards, byte_offsets[:-1] // PIECE_BYTES)
+    pieces = {
+        "shard": shards[cuts[:-1]],
+        "data": to_binary(data[ranges(places, stretches["length"])], byte_offsets[cuts]),
+        "stretches": to_binary(stretches.view(np.uint8), cuts * STRETCH.itemsize),
+        "n_bytes": np.diff(byte_offsets[cuts]),
+        "n_stretches": np.diff(cuts),
+    }
+    return pa.table(pieces)
+
+
 def _prime_from(number: int) -> int:
     """Dealing ids by their remainder is even for a prime divisor, also where the ids go up in steps."""
     while any(number % divisor == 0 for divisor in range(2, math.isqrt(number) + 1)):
@@ -87,7 +104,8 @@ def _send_anchors(window: int, n_tasks: int, batches: Iterable[pa.RecordBatch])
     for docs in text_slices(batches):
         for hashes, anchors in _anchors(docs, window):
             tasks, runs = ((hashes >> 32) * n_tasks >> 32).view(np.int64), run_offsets(hashes)
-            is_common = np.diff(runs) >= _COMMON_HOLDERS
+            in_several = anchors["doc_id"][runs[:-1]] != anchors["doc_id"][runs[1:] - 1]
+            is_common = in_several & (np.diff(runs) >= _COMMON_OCCURRENCES)
             bypassing, notes = np.repeat(is_common, np.diff(runs)), runs[:-1][is_common]
             holders, offsets = anchors[bypassing], offsets_of(np.diff(runs)[is_common])
             records = to_binary(holders.view(np.uint8), offsets * _ANCHOR.itemsize)
@@ -105,7 +123,7 @@ def _common_keys(tasks: np.ndarray | int, anchors: np.ndarray) -> np.ndarray:
 
 
 def _anchors(docs: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Full hashes in ascending order and their anchors, one per hash and text, for each slice of the bytes."""
+    """Full hashes in ascending order and their anchors for each slice of the bytes."""
     data, offsets = from_binary(docs["text"])
     for start in range(0, len(data) - window + 1, SLICE_BYTES):
         least = _least_hashes(data[start : start + SLICE_BYTES + window - 1], window)
@@ -116,10 +134,12 @@ def _anchors(docs: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np
 
         hashes = mix(least[first - start])
         order, _ = sorted_runs(hashes)
-        runs = run_offsets(hashes[order], row[order])
-        heads, tails = order[runs[:-1]], order[runs[1:] - 1]
-        hashes, row = hashes[heads], row[heads]
-        served = {"first": first[heads] - offsets[row], "end": end[tails] - offsets[row]}
+        hashes, row, first, end = hashes[order], row[order], first[order], end[order]
+        # In periodic text an anchor recurs at once, and one record serves for all those occurrences.
+        n_gaps = np.cumsum(first > np.roll(end, 1) + window)
+        runs = run_offsets(hashes, row, n_gaps)
+        hashes, row = hashes[runs[:-1]], row[runs[:-1]]
+        served = {"first": first[runs[:-1]] - offsets[row], "end": end[runs[1:] - 1] - offsets[row]}
         yield hashes, make_records(_ANCHOR, hash=hashes, doc_id=docs["doc_id"].to_numpy()[row], **served)
 
 
@@ -178,16 +198,10 @@ def _cut_stretches(window: int, n_shards: int, texts: pa.Table, parcels: pa.Tabl
     fits = anchors["first"] + window <= end
     shard_and_row = anchors["hash"].astype(np.int64) % n_shards * len(texts) + row
     shard_and_row, start, end = merged_intervals(shard_and_row[fits], anchors["first"][fits], end[fits])
-    (shard, row), length = np.divmod(shard_and_row, len(texts)), end - start
+    n_cuts = (end - start - window) // PIECE_BYTES + 1
+    start = np.repeat(start, n_cuts) + PIECE_BYTES * ranges(np.zeros_like(n_cuts), n_cuts)
+    length = np.minimum(np.repeat(end, n_cuts) - start, PIECE_BYTES + window - 1)
+    shard, row = np.divmod(np.repeat(shard_and_row, n_cuts), len(texts))
 
     origin = {"doc_id": doc_ids[row], "text_hash": texts["text_hash"].to_numpy()[row]}
-    stretches, shards = make_records(STRETCH, **origin, start=start, length=length), run_offsets(shard)
-    byte_offsets = offsets_of(length)[shards]
-    pieces = {
-        "shard": shard[shards[:-1]],
-        "data": to_binary(data[ranges(offsets[row] + start, length)], byte_offsets),
-        "stretches": to_binary(stretches.view(np.uint8), shards * STRETCH.itemsize),
-        "n_bytes": np.diff(byte_offsets),
-        "n_stretches": np.diff(shards),
-    }
-    return pa.table(pieces)
+    return to_pieces(shard, make_records(STRETCH, **origin, start=start, length=length), data, offsets[row] + start)

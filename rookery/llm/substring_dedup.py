@@ -3,8 +3,10 @@
 Sorted suffixes that begin with the same window of bytes stand side by side. In each such run, the windows
 of all documents but the earliest are repeats. Two steps come before the sort, and neither changes the
 result: a text that occurs several times enters once, and the stretches that may occur elsewhere are dealt
-into shards that share no window. A shard that fits into a task is sorted there. The crowded shards, those of
-boilerplate and of large families of copies, are sorted together across the cluster, by the same algorithm.
+into shards that share no window.
+
+Every shard is sorted in parts that fit into a task. That settles a shard of one part. Of a crowded shard, such
+as that of a footer, the windows that come earliest in their part are then sorted together across the cluster.
 """
 
 import math
@@ -30,13 +32,13 @@ from rookery.llm.arrays import (
 )
 from rookery.llm.columns import per_group, row_key, text_function, with_findings
 from rookery.llm.parcels import PARCELS, pack, unpack
-from rookery.llm.repeat_candidates import STRETCH, candidate_stretches
+from rookery.llm.repeat_candidates import PIECES, STRETCH, candidate_stretches, to_pieces
 from rookery.llm.suffix_array import Suffixes, SuffixSorter, Text, rank_block_samples
-from rookery.operators.keys import look_up
+from rookery.operators.keys import look_up, salted_look_up
 from rookery.scratch import Workspace, stage
 
-# The most text that one task sorts. It needs about 200 bytes of memory for each byte.
-TASK_BYTES = 1_200_000
+# About the most text that one task sorts. It needs some 200 bytes of memory for each byte.
+TASK_BYTES = 600_000
 
 # A sort across the cluster runs in waves that each shuffle about this share of the corpus, to bound its disk.
 WAVE_SHARE = 0.75
@@ -68,13 +70,17 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         pieces = candidate_stretches(originals.drop("start", "end"), n_bytes, min_bytes, work)
         work.discard(originals)
 
-        sizes = pieces.groupBy("shard").agg(F.sum("n_bytes").alias("size"))
-        crowded = work.stage(sizes.where(F.col("size") > TASK_BYTES).select("shard"))
-        small, large = (look_up(pieces, crowded, ["shard"], how) for how in ("left_anti", "left_semi"))
-        spans = copies.union(small.groupBy("shard").applyInArrow(per_group(_sort_in_task, min_bytes), _SPANS))
+        n_parts = F.ceil(F.sum("n_bytes") / TASK_BYTES).alias("n_parts")
+        crowded = work.stage(pieces.groupBy("shard").agg(n_parts).where(F.col("n_parts") > 1))
+        part = F.pmod(F.xxhash64("stretches"), F.col("n_parts"))
+        parts = salted_look_up(pieces, crowded, ["shard"], []).withColumn("part", part).groupBy("shard", "part")
+        results = work.stage(parts.applyInArrow(per_group(_sort_in_task, min_bytes), f"{_SPANS}, {PIECES}"))
+        work.discard(pieces)
+
+        spans = copies.union(results.where(F.col("shard").isNull()).select(copies.columns))
         if not crowded.isEmpty():
-            wave_bytes = max(MIN_WAVE_BYTES, int(WAVE_SHARE * n_bytes))
-            spans = spans.union(_sort_across_tasks(large, min_bytes, wave_bytes, work))
+            unsettled, wave_bytes = results.where(F.col("shard").isNotNull()), max(MIN_WAVE_BYTES, WAVE_SHARE * n_bytes)
+            spans = spans.union(_sort_across_tasks(unsettled, min_bytes, int(wave_bytes), work))
         listed = F.collect_list(F.struct("start", "end")).alias("spans")
         findings = stage(spans.groupBy("doc_id", "text_hash").agg(listed))
     return with_findings(docs, findings, lambda found: text_function(_cut_out, _RESULT)("text", found["spans"]))
@@ -118,12 +124,17 @@ class _Windows(Suffixes):
 
 
 def _sort_in_task(window: int, pieces: pa.Table) -> pa.Table:
+    """The spans of the repeats in one part of a shard and, if there are more parts, its other windows as pieces."""
     stretches, _ = from_binary(pieces["stretches"], STRETCH)
     text, block = rank_block_samples(_symbols(pieces), _MAX_SYMBOL, window)
     windows = _Windows(text, window, len(stretches))
     records = windows.all_records(block | {"stretches": stretches})
     order, _, repeated = windows.repeats(records)
-    return _to_spans(window, stretches, records["place"][order[repeated]])
+    places, has_more_parts = records["place"][order], pieces["part"][0].is_valid
+    unsettled, starts = _covered(window, stretches, places[~repeated & has_more_parts])
+    shards = np.full(len(unsettled), pieces["shard"][0].as_py())
+    rest = to_pieces(shards, unsettled, from_binary(pieces["data"])[0], starts)
+    return pa.concat_tables([_to_spans(window, stretches, places[repeated]), rest], promote_options="default")
 
 
 def _sort_across_tasks(pieces: DataFrame, window: int, wave_bytes: int, work: Workspace) -> DataFrame:
@@ -179,15 +190,22 @@ def _symbols(pieces: pa.Table) -> np.ndarray:
     return from_binary(pieces["data"])[0].astype(np.min_scalar_type(_MAX_SYMBOL)) + 1
 
 
-def _to_spans(window: int, stretches: np.ndarray, places: np.ndarray) -> pa.Table:
-    """The byte spans that the windows at these places cover, in the texts that the stretches come from."""
+def _covered(window: int, stretches: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of a block's stretches that the windows at `places` cover, and where in the block they begin."""
     places, offsets = np.sort(places).astype(np.int64), offsets_of(stretches["length"])
     stretch = segment_of(np.searchsorted(places, offsets))
     runs = run_offsets(stretch, places - np.arange(len(places)))
     stretch, places = stretch[runs[:-1]], places[runs[:-1]]
-    starts = stretches["start"][stretch] + places - offsets[stretch]
-    origin = {name: stretches[name][stretch] for name in ("doc_id", "text_hash")}
-    return pa.table(origin | {"start": starts, "end": starts + np.diff(runs) + window - 1})
+    covered = stretches.take(stretch)
+    covered["start"] += places - offsets[stretch]
+    covered["length"] = np.diff(runs) + window - 1
+    return covered, places
+
+
+def _to_spans(window: int, stretches: np.ndarray, places: np.ndarray) -> pa.Table:
+    covered, _ = _covered(window, stretches, places)
+    spans = {name: covered[name].astype(np.int64) for name in ("doc_id", "text_hash", "start")}
+    return pa.table(spans | {"end": spans["start"] + covered["length"]})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> Iterable:

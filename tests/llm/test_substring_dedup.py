@@ -15,13 +15,14 @@ from tests.support import tuples
 @pytest.fixture
 def many_small_tasks(monkeypatch):
     """Make a small corpus cross the borders of slices, shards, blocks, ranges and waves."""
-    monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 1_500)
-    monkeypatch.setattr(substring_dedup, "MIN_WAVE_BYTES", 400_000)
+    monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 500)
+    monkeypatch.setattr(substring_dedup, "MIN_WAVE_BYTES", 150_000)
     monkeypatch.setattr(repeat_candidates, "SLICE_BYTES", 7_000)
     monkeypatch.setattr(repeat_candidates, "ANCHORS_PER_TASK", 3_000)
     monkeypatch.setattr(repeat_candidates, "ANCHORS_PER_SHARD", 100)
     monkeypatch.setattr(repeat_candidates, "TEXT_BYTES_PER_TASK", 30_000)
     monkeypatch.setattr(substring_dedup, "TASK_BYTES", 2_500)
+    monkeypatch.setattr(repeat_candidates, "PIECE_BYTES", 300)
 
 
 def brute_force(rows, width):
