@@ -12,7 +12,6 @@ Every run of words has a 64-bit key, and the model is one table of keys. It stor
 follower adds to the log probability of the state below, so that walking down to the longest suffix is a sum.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,30 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import GOLDEN, from_binary, mix, segment_sums
+from rookery.llm.arrays import from_binary, mix
 from rookery.llm.columns import per_group, text_slices
 from rookery.llm.parcels import PARCELS, make_records, pack
-from rookery.llm.words import split_words
+from rookery.llm.token_walk import BLOCK_BYTES, KEYS_PER_TASK, TokenWalk, tally
 from rookery.operators.keys import look_up
 from rookery.scratch import Workspace, stage
 
 DISCOUNT = 0.75
 
-# Scoring broadcasts the entries with the highest counts, up to this many, and finds the others by a join.
-HEAD_ENTRIES = 1_500_000
-_FILTER_WORDS = 2**21
-
-COUNTS_PER_TASK = 500_000
-_COUNTING_BYTES = 4 * 2**20
-
-# The token that ends a text also stands before its first word. The empty context has the key 0.
-_END = GOLDEN
 _COUNT = np.dtype([("key", np.uint64), ("context", np.uint32), ("count", np.uint32)])
 _GRAMS = "key long, suffix long, context long, context_suffix long, context_count long, count long"
-_PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, word_gain double, context_gain double, "
-    "rare_words array<long>, rare_followers array<long>"
-)
 
 
 @dataclass(frozen=True)
@@ -98,54 +84,10 @@ def fit_suffix_tree(
         return SuffixTree(*tables, n_tokens, n_words)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for each row of `docs`, whatever its id.
-
-    `score` is the text's log10 probability, and `base_score` the same under the root alone. `n_known` counts
-    the tokens that occur in training. A null or empty text is one end token. Under a tree that was learnt
-    from nothing, every score is 0. The texts are not shuffled.
-    """
-    spark = docs.sparkSession
-    with Workspace(spark) as work:
-        head, tail = _split_entries(tree.entries)
-        states = tree.states.toArrow()
-        model = {
-            "states": (states["key"].to_numpy(), states["log_escape"].to_numpy()),
-            "head": (head["key"].to_numpy(), head["gain"].to_numpy()),
-            "tail_filter": _key_filter(tail),
-            "depth": int(states["depth"].to_numpy().max(initial=0)),
-        }
-        score = partial(_score_with_head, spark.sparkContext.broadcast(model))
-        scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _PARTIAL_SCORES)
-        scored = work.stage(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        keys = F.posexplode(F.concat("rare_words", "rare_followers")).alias("place", "key")
-        asked = scored.select("row", F.size("rare_words").alias("n_words"), keys)
-        asked = asked.select("row", "key", (F.col("place") < F.col("n_words")).alias("is_word"))
-        found = look_up(asked, tail.select("key", "gain"), ["key"], "inner").groupBy("row")
-        rare = found.agg(
-            F.count_if("is_word").alias("n_rare"),
-            F.sum(F.when(F.col("is_word"), F.col("gain"))).alias("rare_word_gain"),
-            F.sum(F.when(~F.col("is_word"), F.col("gain"))).alias("rare_follower_gain"),
-        )
-        totals = scored.join(rare, "row", "left").fillna(0, rare.columns)
-        floor = -math.log10(tree.n_tokens + tree.n_words + 1) * F.col("n_tokens")
-        base = floor + F.col("word_gain") + F.col("rare_word_gain")
-        return stage(
-            totals.select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_known") + F.col("n_rare")).alias("n_known"),
-                base.alias("base_score"),
-                (base + F.col("context_gain") + F.col("rare_follower_gain")).alias("score"),
-            )
-        )
-
-
 def _count_followers(texts: DataFrame, contexts: list[dict], n_expected: int, min_count: int) -> DataFrame:
     """How often each token follows each context of the last depth. `contexts` holds those of every depth."""
     sent = texts.sparkSession.sparkContext.broadcast(contexts)
-    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_expected // COUNTS_PER_TASK)
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_expected // KEYS_PER_TASK)
     parcels = texts.mapInArrow(partial(_count_in_slices, sent, n_tasks), PARCELS)
     return parcels.groupBy("destination").applyInArrow(per_group(_add_counts, sent, min_count), _GRAMS)
 
@@ -155,7 +97,8 @@ def _smooth(counts: DataFrame, shorter: DataFrame) -> DataFrame:
     n, count = F.col("context_count"), F.col("count")
     contexts = counts.groupBy("context").agg((1 - F.sum(count - DISCOUNT) / F.max(n)).alias("escape"))
     below = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherits"))
-    rows = look_up(look_up(counts, below, ["suffix"], "inner"), contexts, ["context"])
+    # A depth has at most 1 / min_share contexts. That bounds the broadcast, and the rows of any one suffix.
+    rows = look_up(counts, below, ["suffix"], "inner").join(F.broadcast(contexts), "context")
     return rows.withColumn("probability", (count - DISCOUNT) / n + F.col("escape") * F.col("inherits"))
 
 
@@ -174,75 +117,25 @@ def _prune(levels: list[DataFrame], min_count: int, min_gain: float, work: Works
         retained = work.stage(tested.where("passed").select("context", "context_suffix", "escape"))
         needed = retained.select(F.col("context_suffix").alias("context"), F.lit(True).alias("needed")).distinct()
         states.append(retained.select("context", F.lit(depth), F.log10("escape")))
-        kept = look_up(grams, retained.select("context"), ["context"], "inner")
+        kept = grams.join(F.broadcast(retained.select("context")), "context")
         followers.append(kept.select("key", "count", F.log10(F.col("probability") / escaping)))
     return states, followers
 
 
-def _split_entries(entries: DataFrame) -> tuple[pa.Table, DataFrame]:
-    """At most `HEAD_ENTRIES` entries, collected, and the others. N tokens give under sqrt(2N) counts a depth."""
-    histogram = entries.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
-    beyond = histogram["count"].to_numpy()[np.cumsum(histogram["n"].to_numpy()) > HEAD_ENTRIES]
-    in_head = F.col("count") > int(beyond.max(initial=0))
-    return entries.where(in_head).select("key", "gain").toArrow(), entries.where(~in_head)
-
-
-def _key_filter(entries: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with the low bits of each key, so that few keys are looked for in vain."""
-    word = F.shiftrightunsigned("key", 6) % _FILTER_WORDS
-    set_bits = entries.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits"))
-    found, words = set_bits.toArrow(), np.zeros(_FILTER_WORDS, np.uint64)
-    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return words
-
-
-class _Walk:
-    """All tokens of a slice of texts, each on its way down from the root to its longest known context."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        self._sequence = np.insert(words.hashes, words.offsets, _END)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.tokens = self._sequence[1:]
-        self.positions = np.arange(len(self.tokens))
-        self.contexts = np.zeros(len(self.tokens), np.uint64)
-        self._depth = 0
-
-    def follower_keys(self) -> np.ndarray:
-        """The key of each remaining token's context followed by that token."""
-        return mix(self.contexts) ^ self.tokens[self.positions]
-
-    def descend(self, known: pd.Index) -> np.ndarray:
-        """Lengthen each context by a word, keep the tokens whose context is `known`, and say where it is."""
-        if self._depth:
-            self.positions = self.positions[self._sequence[self.positions + 1 - self._depth] != _END]
-        contexts = self._sequence[self.positions - self._depth]
-        for distance in reversed(range(self._depth)):
-            contexts = mix(contexts) ^ self._sequence[self.positions - distance]
-        places = known.get_indexer(contexts.view(np.int64))
-        staying = np.flatnonzero(places >= 0)
-        self.positions, self.contexts, self._depth = self.positions[staying], contexts[staying], self._depth + 1
-        return places[staying]
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sums, by text, of one value for each remaining token."""
-        return segment_sums(values, np.searchsorted(self.positions, self.offsets))
-
-
 def _count_in_slices(contexts: Broadcast, n_tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     indexes = [pd.Index(level["key"]) for level in contexts.value[1:]]
-    for docs in text_slices(batches, _COUNTING_BYTES):
-        walk = _Walk(docs["text"])
+    for docs in text_slices(batches, BLOCK_BYTES):
+        walk = TokenWalk(docs["text"])
         places = np.zeros(len(walk.tokens), np.uint32)
         for known in indexes:
             places = walk.descend(known)
-        keys, firsts, counts = _tally(walk.follower_keys())
+        keys, firsts, counts = tally(walk.follower_keys())
         yield pack(make_records(_COUNT, key=keys, context=places[firsts], count=counts), (keys >> 32) * n_tasks >> 32)
 
 
 def _add_counts(contexts: Broadcast, min_count: int, parcels: pa.Table) -> pa.Table:
     records, _ = from_binary(parcels["records"], _COUNT)
-    keys, firsts, counts = _tally(records["key"], records["count"])
+    keys, firsts, counts = tally(records["key"], records["count"])
     common = counts >= min_count
     keys, counts, places = keys[common], counts[common], records["context"][firsts[common]]
     context, context_suffix, context_count = (contexts.value[-1][name][places] for name in ("key", "suffix", "count"))
@@ -251,50 +144,3 @@ def _add_counts(contexts: Broadcast, min_count: int, parcels: pa.Table) -> pa.Ta
     suffix = np.where(context == 0, 0, suffix.view(np.int64))
     columns = [keys.view(np.int64), suffix, context, context_suffix, context_count, counts]
     return pa.table(columns, names=[field.split()[0] for field in _GRAMS.split(",")])
-
-
-def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, a row that holds each, and its total weight."""
-    codes, distinct = pd.factorize(keys)
-    rows = np.empty(len(distinct), np.int64)
-    rows[codes] = np.arange(len(keys))
-    return distinct, rows, np.bincount(codes, weights, len(distinct)).astype(np.int64)
-
-
-def _score_with_head(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's gains from the head entries, and the keys that may be among the other entries."""
-    (state_keys, log_escapes), (head_keys, gains) = model.value["states"], model.value["head"]
-    states, head, tail_filter = pd.Index(state_keys), pd.Index(head_keys), model.value["tail_filter"]
-    gains = np.append(gains, 0.0)
-
-    def probe(walk: _Walk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = walk.follower_keys()
-        places = head.get_indexer(keys.view(np.int64))
-        missing = np.flatnonzero(places < 0)
-        rare = missing[tail_filter[(keys[missing] >> 6) % _FILTER_WORDS] >> (keys[missing] & 63) & 1 == 1]
-        return places, walk.positions[rare], keys[rare].view(np.int64)
-
-    for docs in text_slices(batches):
-        walk = _Walk(docs["text"])
-        places, positions, keys = probe(walk)
-        columns = {
-            "doc_id": docs["doc_id"],
-            "n_tokens": np.diff(walk.offsets),
-            "n_known": walk.per_text(places >= 0).astype(np.int64),
-            "word_gain": walk.per_text(gains[places]),
-            "context_gain": np.zeros(len(docs)),
-            "rare_words": _lists_by_text([(positions, keys)], walk.offsets),
-        }
-        rare_followers = [(positions[:0], keys[:0])]
-        for _ in range(model.value["depth"]):
-            log_escape = log_escapes[walk.descend(states)]
-            places, *rare = probe(walk)
-            columns["context_gain"] += walk.per_text(log_escape + gains[places])
-            rare_followers.append(rare)
-        yield pa.record_batch(columns | {"rare_followers": _lists_by_text(rare_followers, walk.offsets)})
-
-
-def _lists_by_text(positions_and_keys: list, offsets: np.ndarray) -> pa.Array:
-    positions, keys = map(np.concatenate, zip(*positions_and_keys, strict=True))
-    order = np.argsort(positions, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(positions[order], offsets), keys[order])

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rookery.llm import queries, suffix_tree
-from rookery.llm.suffix_tree import DISCOUNT, fit_suffix_tree, score_texts
+from rookery.llm import queries, tree_scoring
+from rookery.llm.suffix_tree import DISCOUNT, fit_suffix_tree
+from rookery.llm.tree_scoring import score_texts
 from tests.llm.corpora import assert_rows, documents, odd_rows, read_rows, words
 from tests.support import assert_same_rows, records, tuples
 
@@ -67,7 +68,7 @@ def phrases(seed):
 
 @pytest.mark.parametrize("head_entries", [12, 10**6])
 def test_scores_match_a_plain_implementation(spark, monkeypatch, head_entries):
-    monkeypatch.setattr(suffix_tree, "HEAD_ENTRIES", head_entries)
+    monkeypatch.setattr(tree_scoring, "HEAD_ENTRIES", head_entries)
     training = [(seed, phrases(seed)) for seed in range(200)] + odd_rows()
     rows = training + [(seed, f"{phrases(seed)} unseen of the y") for seed in range(300, 320)]
     plain, tree = PlainTree(text for _, text in training), fit_suffix_tree(documents(spark, training))
