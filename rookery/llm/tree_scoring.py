@@ -7,7 +7,6 @@ other keys, each block of texts asks the shard that holds them. The texts themse
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,21 +15,21 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import from_binary, run_offsets, segment_sums, to_binary
+from rookery.llm.arrays import from_binary, segment_sums, to_binary
 from rookery.llm.columns import text_slices
-from rookery.llm.parcels import PARCELS, make_records, pack, unpack
+from rookery.llm.parcels import PARCELS, pack, unpack
 from rookery.llm.suffix_tree import SuffixTree
-from rookery.llm.token_walk import BLOCK_BYTES, KEYS_PER_TASK, TokenWalk, tally
+from rookery.llm.token_walk import BLOCK_BYTES, KEYS_PER_TASK, TokenWalk
 from rookery.scratch import Workspace, stage
 
 # These bound the broadcast: the entries with the highest counts, and the 64-bit words of a filter for the rest.
 HEAD_ENTRIES = 1_500_000
 _FILTER_WORDS = 2**21
 
-_GAIN = np.dtype([("key", np.int64), ("gain", np.float64)])
+# The first row of a block lists its distinct `rare_keys` in ascending order. The texts name them by their place.
 _PARTIAL_SCORES = (
     "block long, doc_id long, n_tokens long, n_known long, word_gain double, context_gain double, "
-    "rare_words binary, rare_followers binary, n_rare long"
+    "rare_words binary, rare_followers binary, rare_keys binary"
 )
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -55,10 +54,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         score = partial(_score_with_head, spark.sparkContext.broadcast(model))
         scored = work.stage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _PARTIAL_SCORES))
 
-        n_asked = scored.select(F.sum("n_rare")).first()[0] or 0
+        asking = scored.where(F.col("rare_keys").isNotNull()).select("block", "rare_keys")
+        n_asked = (asking.select(F.sum(F.length("rare_keys"))).first()[0] or 0) // 8
         n_shards = 1 + (n_asked + tail.count()) // KEYS_PER_TASK
-        questions = scored.mapInArrow(partial(_ask_for_rare_keys, n_shards), PARCELS).groupBy("destination")
-        shards = tail.select("key", "gain", F.pmod("key", F.lit(n_shards)).alias("shard")).groupBy("shard")
+        questions = asking.mapInArrow(partial(_ask, n_shards), PARCELS).groupBy("destination")
+        shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n_shards, 32)
+        shards = tail.select("key", "gain", shard.alias("shard")).groupBy("shard")
         answers = questions.cogroup(shards).applyInArrow(_answer, PARCELS).groupBy("destination")
         finish = partial(_finish_scores, -math.log10(tree.n_tokens + tree.n_words + 1))
         return stage(scored.groupBy("block").cogroup(answers).applyInArrow(finish, _SCORES))
@@ -92,7 +93,7 @@ def _score_with_head(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Ite
         places = head.get_indexer(keys.view(np.int64))
         missing = np.flatnonzero(places < 0)
         rare = missing[tail_filter[(keys[missing] >> 6) % _FILTER_WORDS] >> (keys[missing] & 63) & 1 == 1]
-        return places, walk.positions[rare], keys[rare].view(np.int64)
+        return places, walk.positions[rare], keys[rare]
 
     for block, docs in enumerate(text_slices(batches, BLOCK_BYTES), start=TaskContext.get().partitionId() << 32):
         walk = TokenWalk(docs["text"])
@@ -104,7 +105,6 @@ def _score_with_head(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Ite
             "n_known": walk.per_text(places >= 0).astype(np.int64),
             "word_gain": walk.per_text(gains[places]),
             "context_gain": np.zeros(len(docs)),
-            "rare_words": _keys_by_text([(positions, keys)], walk.offsets),
         }
         rare_followers = [(positions[:0], keys[:0])]
         for _ in range(model.value["depth"]):
@@ -112,44 +112,43 @@ def _score_with_head(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Ite
             places, *rare = probe(walk)
             columns["context_gain"] += walk.per_text(log_escape + gains[places])
             rare_followers.append(rare)
-        columns["rare_followers"] = _keys_by_text(rare_followers, walk.offsets)
-        n_rare = sum(np.diff(from_binary(columns[name], np.int64)[1]) for name in ("rare_words", "rare_followers"))
-        yield pa.record_batch(columns | {"n_rare": n_rare})
+        yield pa.record_batch(columns | _rare_columns((positions, keys), rare_followers, walk.offsets))
 
 
-def _keys_by_text(positions_and_keys: list, offsets: np.ndarray) -> pa.Array:
-    positions, keys = map(np.concatenate, zip(*positions_and_keys, strict=True))
-    order = np.argsort(positions, kind="stable")
-    return to_binary(keys[order], np.searchsorted(positions[order], offsets))
+def _rare_columns(words: tuple, followers: list, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The columns for a block's rare keys, from the (positions, keys) of its words and of each depth's followers."""
+    lists = {"rare_words": words, "rare_followers": tuple(map(np.concatenate, zip(*followers, strict=True)))}
+    distinct, places = np.unique(np.concatenate([keys for _, keys in lists.values()]), return_inverse=True)
+    columns = {}
+    for (name, (positions, _)), own in zip(lists.items(), np.split(places, [len(words[0])]), strict=True):
+        order = np.argsort(positions, kind="stable")
+        columns[name] = to_binary(own[order].astype(np.uint32), np.searchsorted(positions[order], offsets))
+    return columns | {"rare_keys": pa.array([distinct.tobytes()] + [None] * (len(offsets) - 2))}
 
 
-def _ask_for_rare_keys(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block of texts asks for each key once, however many of them hold it."""
+def _ask(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard is a range of keys, so the answers of the shards, in their order, match a block's list."""
     for batch in batches:
-        for start, end in pairwise(run_offsets(batch["block"].to_numpy())):
-            lists = [from_binary(batch[name][start:end], np.int64)[0] for name in ("rare_words", "rare_followers")]
-            keys = pd.unique(np.concatenate(lists))
-            yield pack(keys, keys % n_shards, batch["block"][start].as_py())
+        for row in batch.to_pylist():
+            keys = np.frombuffer(row["rare_keys"], np.uint64)
+            yield pack(keys, (keys >> 32) * n_shards >> 32, row["block"])
 
 
-def _answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
+def _answer(shard: tuple, questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """The gain of each key that was asked for, or NaN if it has no entry."""
     keys, blocks = unpack(questions, np.int64)
     places = pd.Index(entries["key"].to_numpy()).get_indexer(keys)
-    found = np.flatnonzero(places >= 0)
-    answers = make_records(_GAIN, key=keys[found], gain=entries["gain"].to_numpy()[places[found]])
-    return pa.table(pack(answers, blocks[found]))
+    return pa.table(pack(np.append(entries["gain"].to_numpy(), np.nan)[places], blocks, shard[0].as_py()))
 
 
 def _finish_scores(log_unit: float, scored: pa.Table, answers: pa.Table) -> pa.Table:
     """Add the gains of a block's rare keys. `log_unit` is the log probability of an unknown word at the root."""
-    entries, _ = unpack(answers, _GAIN)
-    distinct, rows, _ = tally(entries["key"])
-    known, gains = pd.Index(distinct), np.append(entries["gain"][rows], 0.0)
+    gains, _ = unpack(answers.sort_by("sender"), np.float64)
+    is_found, gains = ~np.isnan(gains), np.nan_to_num(gains)
 
     def found_and_gained(name: str) -> tuple[np.ndarray, np.ndarray]:
-        keys, offsets = from_binary(scored[name], np.int64)
-        places = known.get_indexer(keys)
-        return segment_sums(places >= 0, offsets).astype(np.int64), segment_sums(gains[places], offsets)
+        places, offsets = from_binary(scored[name], np.uint32)
+        return segment_sums(is_found[places], offsets).astype(np.int64), segment_sums(gains[places], offsets)
 
     n_found, gained = found_and_gained("rare_words")
     base = log_unit * scored["n_tokens"].to_numpy() + scored["word_gain"].to_numpy() + gained

@@ -69,6 +69,7 @@ def phrases(seed):
 @pytest.mark.parametrize("head_entries", [12, 10**6])
 def test_scores_match_a_plain_implementation(spark, monkeypatch, head_entries):
     monkeypatch.setattr(tree_scoring, "HEAD_ENTRIES", head_entries)
+    monkeypatch.setattr(tree_scoring, "KEYS_PER_TASK", 2_000)
     training = [(seed, phrases(seed)) for seed in range(200)] + odd_rows()
     rows = training + [(seed, f"{phrases(seed)} unseen of the y") for seed in range(300, 320)]
     plain, tree = PlainTree(text for _, text in training), fit_suffix_tree(documents(spark, training))
