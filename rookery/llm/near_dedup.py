@@ -23,7 +23,7 @@ from rookery.llm.arrays import from_binary, offsets_of, ranges, segment_of, slic
 from rookery.llm.columns import row_key, text_function, with_fields
 from rookery.llm.minhash import HASHES_PER_BAND, Similarity, shingle_sets, signatures, surviving_pairs
 from rookery.models.pools import connected_components
-from rookery.operators.keys import latest_per_key, look_up, salted_look_up
+from rookery.operators.keys import Salting, latest_per_key, look_up, salted_look_up
 from rookery.scratch import Workspace, stage
 
 # A bucket with more nodes than this is crowded, and is cut into chunks of about this size.
@@ -62,8 +62,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each group of near duplicates: that of the smallest id. A repeated row stays once."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("row"))
+    # The key is a single column that is never null, so folding the repeats and joining share one shuffle.
+    groups = near_duplicate_groups(docs, similarity)
+    kept = groups.where("kept").select(F.concat_ws(":", "doc_id", "text_hash").alias("key"))
+    rows = docs.select(F.concat_ws(":", *row_key()).alias("key"), F.struct("*").alias("row"))
     single = latest_per_key(rows, ["key"], [F.col("row").dropFields("text").cast("string")])
     return single.join(kept, "key", "left_semi").select("row.*")
 
@@ -78,7 +80,8 @@ class _Linker:
         values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
         entries = bands.select(F.xxhash64("band", values).alias("bucket"), "band", "node")
         sizes = work.stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        self._entries = work.stage(salted_look_up(entries, sizes, ["bucket"], ["node"], "inner"))
+        salting = Salting(sizes, ["bucket"], "salt", weight="size")
+        self._entries = work.stage(salting.join(salting.deal(entries, ["node"]), sizes, "inner").drop("salt"))
 
         candidates = nodes.join(self._entries.select("node").distinct(), "node")
         keyed = texts.join(candidates.drop("digest"), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])

@@ -7,6 +7,7 @@ import pytest
 from rookery.llm import near_dedup
 from rookery.llm.minhash import HASHES_PER_BATCH, Similarity, shingle_sets, signatures, surviving_pairs
 from rookery.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from rookery.operators import keys
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, words
 
 RESULT = "doc_id n_shingles component_id kept"
@@ -57,7 +58,9 @@ def test_the_threshold_is_exact_and_links_are_followed_along_a_chain(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)), RESULT, expected)
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+def test_crowded_buckets_lose_no_link_when_they_are_salted_and_tiled(spark, monkeypatch, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(near_dedup, "CHUNK_NODES", 8)
     monkeypatch.setattr(near_dedup, "PAIRS_AT_ONCE", 2_000)
     original, passage = prose(1, 150), prose(2, 60)
