@@ -6,18 +6,18 @@ exact hits of the pieces show every place where it can be, and Myers' bit-parall
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.columns import text_function
-from rookery.scratch import stage
+from rookery.llm.columns import row_key, text_function, with_findings
+from rookery.scratch import Workspace, stage
 
 # Bounds a broadcast. A larger benchmark is searched shard by shard, with one pass over the documents each.
 SHARD_CHARS = 2_000_000
@@ -34,21 +34,26 @@ def find_benchmark_items(
     matches a passage that `error_percent` * n // 100 insertions, deletions or substitutions turn it into, and
     `distance` is the least number that does. Null items, and those under `min_chars` characters, which any
     text may hold by chance, match nothing. Items that share an id are reported once, with the least
-    distance. Null and empty texts are clean. The documents are not shuffled.
+    distance. Null and empty texts are clean. Every row is judged by its own text, whatever its id. A benchmark
+    of one shard needs no shuffle; the matches of several are joined back to the documents once.
     """
     if not 0 <= error_percent < 50:
         raise ValueError("error_percent must be at least 0 and under 50.")
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
-    n_shards = math.ceil((items.select(F.sum(F.length("text"))).first()[0] or 0) / SHARD_CHARS)
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for shard in range(n_shards):
-        if shard:
-            docs = stage(docs)
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_shards)) == shard).collect()
-        index = docs.sparkSession.sparkContext.broadcast(_index_pieces(own, error_percent, max(1, min_chars)))
-        found = text_function(partial(_search, index), f"matches {_MATCHES}")("text")["matches"]
-        docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return docs.withColumn("contaminated", F.size("matches") > 0)
+    n_shards = math.ceil((items.select(F.sum(F.length("text") + 1)).first()[0] or 0) / SHARD_CHARS)
+
+    def matches_with(shard: DataFrame) -> Column:
+        pieces = _index_pieces(shard.collect(), error_percent, max(1, min_chars))
+        search = partial(_search, docs.sparkSession.sparkContext.broadcast(pieces))
+        return text_function(search, f"matches {_MATCHES}")("text")["matches"]
+
+    if n_shards <= 1:
+        searched = docs.withColumn("matches", matches_with(items))
+    else:
+        findings = _search_by_shard(docs, items, n_shards, matches_with)
+        searched = with_findings(docs, findings, lambda found: F.struct(found["matches"].alias("matches")))
+    searched = searched.withColumn("matches", F.sort_array(F.coalesce("matches", F.array().cast(_MATCHES))))
+    return searched.withColumn("contaminated", F.size("matches") > 0)
 
 
 def normalize(text: str) -> str:
@@ -85,6 +90,22 @@ def substring_distance(pattern: str, text: str) -> int:
     return least
 
 
+def _search_by_shard(
+    docs: DataFrame, items: DataFrame, n_shards: int, matches_with: Callable[[DataFrame], Column]
+) -> DataFrame:
+    """(doc_id, text_hash, matches) for the rows that hold an item. A pass writes its matches and no text."""
+    # The items are distinct, so neither a common id nor a common text crowds a shard.
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+    with Workspace(docs.sparkSession) as work:
+        items, passes = work.stage(items), []
+        for number in range(n_shards):
+            searched = docs.select(*row_key(), matches_with(items.where(shard == number)).alias("matches"))
+            passes.append(work.stage(searched.select("doc_id", "text_hash", F.inline("matches"))))
+        by_item = reduce(DataFrame.union, passes).groupBy("doc_id", "text_hash", "item_id")
+        by_row = by_item.agg(F.min("distance").alias("distance")).groupBy("doc_id", "text_hash")
+        return stage(by_row.agg(F.collect_list(F.struct("item_id", "distance")).alias("matches")))
+
+
 def _index_pieces(items: Iterable[tuple], percent: int, min_chars: int) -> tuple[list, ahocorasick.Automaton]:
     """The items as (id, text, allowed edits), and an automaton from each piece to its (item, end) pairs."""
     normalized = ((item_id, normalize(text)) for item_id, text in items)

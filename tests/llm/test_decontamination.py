@@ -56,7 +56,9 @@ def test_the_pieces_miss_nothing_that_a_search_of_the_whole_text_finds(spark, mo
     assert_rows(found, "doc_id matches", [(doc_id, matches(own)) for doc_id, own in rows])
 
 
-def test_case_and_spacing_are_free_and_blank_short_or_repeated_items_harmless(spark):
+@pytest.mark.parametrize("shard_chars", [40, 10**6])
+def test_case_and_spacing_are_free_and_blank_short_or_repeated_items_harmless(spark, monkeypatch, shard_chars):
+    monkeypatch.setattr(decontamination, "SHARD_CHARS", shard_chars)
     item = "Which öne of these is the larger moon?"
     items = benchmark(spark, [(1, item), (1, item), (1, item + "!"), (2, None), (3, " "), (4, "of"), (None, "z" * 30)])
     rows = [(1, "Q: " + item.upper().replace(" ", " \n")), (2, "one of these"), (3, None), (None, "z" * 30)]
@@ -64,6 +66,21 @@ def test_case_and_spacing_are_free_and_blank_short_or_repeated_items_harmless(sp
     assert_rows(find_benchmark_items(documents(spark, rows), items), "doc_id matches", expected)
 
 
+def test_items_that_share_an_id_are_spread_over_the_shards_and_reported_once(spark, monkeypatch):
+    texts, shard_sizes, index_pieces = [prose(seed, 10) for seed in range(300)], [], decontamination._index_pieces
+
+    def measured(items, *settings):
+        shard_sizes.append(len(items))
+        return index_pieces(items, *settings)
+
+    monkeypatch.setattr(decontamination, "_index_pieces", measured)
+    monkeypatch.setattr(decontamination, "SHARD_CHARS", sum(map(len, texts)) // 2)
+    docs = documents(spark, [(1, " ".join(texts)), (1, " ".join(texts)), (1, "clean")]).selectExpr("*", "0 AS matches")
+    found = find_benchmark_items(docs, benchmark(spark, [(7, text) for text in texts]))
+    assert_rows(found, "matches contaminated", [([{"item_id": 7, "distance": 0}], True)] * 2 + [([], False)])
+    assert sum(shard_sizes) == 300 and max(shard_sizes) < 150
+
+
 @pytest.mark.parametrize("items", [[], [(1, "short")]])
 def test_without_usable_items_all_documents_are_clean(spark, items):
     found = find_benchmark_items(documents(spark, [(1, "short")]), benchmark(spark, items))
