@@ -114,8 +114,8 @@ class PartitionedTable:
         precedence: Sequence[str | Column] = (INCOMING,),
         collapse_repeats: bool = False,
         where: Column | None = None,
-    ) -> None:
-        """Merge `rows` in. Per key, the whole row with the greatest `precedence` stays.
+    ) -> int:
+        """Merge `rows` in and return the number of new keys. Per key, the row with the greatest `precedence` stays.
 
         A precedence column that the table does not store is null for stored rows, and null ranks lowest.
         A winner can lie in another partition than the row it replaces, so the stored keys are scanned for
@@ -130,7 +130,7 @@ class PartitionedTable:
         rows = self._placed(rows).withColumns({INCOMING: F.lit(True), WITHDRAWN: withdrawn, "leaf": self._leaf})
         if not self.exists():
             self.overwrite_partitions(latest_per_key(rows, key, precedence).where(~F.col(WITHDRAWN)))
-            return
+            return self.read().count()
 
         address = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
         marks = {INCOMING: F.lit(False), WITHDRAWN: F.lit(False), "leaf": self._leaf, "address": address}
@@ -140,7 +140,8 @@ class PartitionedTable:
             changes = work.stage(_changes(rows.unionByName(rivals, allowMissingColumns=True), key, precedence))
             enters = F.col(INCOMING) & ~F.col(WITHDRAWN)
             moves = changes.select(F.explode_outer("losing").alias("old"), F.when(enters, F.col("leaf")).alias("new"))
-            losing, gaining = moves.select(F.collect_set("old"), F.collect_set("new")).first()
+            unrivalled = F.count_if(F.col("old").isNull() & F.col("new").isNotNull())
+            losing, gaining, n_new = moves.select(F.collect_set("old"), F.collect_set("new"), unrivalled).first()
 
             def entering(leaves: Column) -> DataFrame:
                 winning = rows.where(leaves).join(changes.where(enters), [*key, "leaf"], "left_semi")
@@ -154,6 +155,7 @@ class PartitionedTable:
                 self._replace(losing, kept.select(*self._stored_schema.names).union(entering(rewritten)))
             if set(gaining) - set(losing):
                 self._write(entering(~rewritten), "append")
+        return n_new
 
     @property
     def _levels(self) -> list[Partitioning]:

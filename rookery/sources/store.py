@@ -75,18 +75,21 @@ class GameStore:
 
     def upsert_games(
         self, games: DataFrame, version: Sequence[str] = (), key: Sequence[str] = tuple(GAME_KEY)
-    ) -> None:
-        """Merge a batch in and leave one row per `key` in the whole store.
+    ) -> int:
+        """Merge a batch in, leave one row per `key` in the whole store, and return the number of new keys.
 
         A batch row replaces the stored row whole, nulls included; among batch rows the greatest `version`
         wins. With `key=["game_id"]`, a game between two tracked players keeps one side only, on a tie that
         of the greater username.
         """
-        self._merge(_with_origin(games), key, [INCOMING, *version, "username"])
+        return self._merge(_with_origin(games), key, [INCOMING, *version, "username"])
 
-    def upsert_newer_games(self, games: DataFrame) -> None:
-        """Merge in games that carry their origin. A stored game from the same or a later response stays."""
-        self._merge(games, GAME_KEY, [*GAME_ORIGIN.names, ~F.col(INCOMING)])
+    def upsert_newer_games(self, games: DataFrame) -> int:
+        """Merge in games that carry their origin, and return how many of them the store didn't have.
+
+        A stored game from the same or a later response stays.
+        """
+        return self._merge(games, GAME_KEY, [*GAME_ORIGIN.names, ~F.col(INCOMING)])
 
     def record_fetches(self, fetches: DataFrame) -> None:
         """Add or replace the log rows of these months."""
@@ -115,13 +118,14 @@ class GameStore:
         """Rewrite these months (YYYY-MM) of games into few files, after many loads have appended to them."""
         self._games.overwrite_partitions(self._games.read(self._games.within(months)))
 
-    def _merge(self, games: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> None:
+    def _merge(self, games: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> int:
         """Only a saved table can hold repeats, so only the first merge after a save looks at all stored keys."""
         unique_key = files.read_note(self.spark, self._key_note).split()
         is_unique = bool(unique_key) and set(unique_key) <= set(key)
         self._take_notes(key if is_unique else [])
-        self._games.upsert(games, key, precedence, collapse_repeats=not is_unique)
+        n_new = self._games.upsert(games, key, precedence, collapse_repeats=not is_unique)
         self._take_notes(key)
+        return n_new
 
     def _take_notes(self, unique_key: Sequence[str]) -> None:
         for path, text in ((self._buckets_note, str(self._n_buckets)), (self._key_note, " ".join(unique_key))):

@@ -80,21 +80,18 @@ class Load:
         failures = failed.select(*MONTH_KEY, F.col("status").alias("cause"))
         return cls(months, rows.where("kept").drop("kept"), fetches, failures)
 
-    def store_games(self, store: GameStore) -> None:
-        """The first half of `commit`. The latest fetched version of a game wins, across loads too."""
-        store.upsert_newer_games(self.games)
+    def store_games(self, store: GameStore) -> int:
+        """The first half of `commit`; it counts the new games. The latest fetched version wins, across loads too."""
+        return store.upsert_newer_games(self.games)
 
     def commit(self, store: GameStore) -> LoadSummary:
         """Merge the games, then log the months. If no month is due, nothing is written."""
-        loaded = unique_games(self.games)
-        known = unique_games(look_up(store.games(), loaded, GAME_KEY, "left_semi"))
-        n_due, n_loaded, n_games, n_known = _counts(self.months, self.fetches, loaded, known)
-        if n_due:
-            self.store_games(store)
+        n_due, n_loaded, n_games = _counts(self.months, self.fetches, unique_games(self.games))
+        n_added = self.store_games(store) if n_due else 0
         if n_loaded:
             store.record_fetches(self.fetches)
         n_stored = store.games().count()
-        summary = LoadSummary(n_loaded, n_due - n_loaded, n_games, n_games - n_known, n_stored, self.failures)
+        summary = LoadSummary(n_loaded, n_due - n_loaded, n_games, n_added, n_stored, self.failures)
         logger.info("%s: %s", store.folder, summary)
         return summary
 

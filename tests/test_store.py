@@ -68,6 +68,12 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(store, games):
         assert_holds(store, game(1), *batch)
 
 
+def test_an_upsert_counts_each_new_key_once(store, games):
+    assert store.upsert_games(games(game(1), game(1), game(2))) == 2
+    batch = games(game(2, end_time=MARCH), game(3), game(3, end_time=MARCH), game(1, "Bo"))
+    assert [store.upsert_games(batch) for _ in range(2)] == [2, 0]
+
+
 def test_the_greatest_version_in_a_batch_wins_wherever_it_lies(spark, store, games):
     store.save_games(games(game(9, end_time=JANUARY)))
     versions = [game(9, end_time=JANUARY), game(1, end_time=JANUARY), game(1, end_time=MARCH)]
