@@ -4,7 +4,7 @@ A win is worth one point and a draw a half. Games are folded to one row per pair
 step looks up both names' current values and adds up per name, so a busy account is never gathered.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.frames import empty_table
@@ -22,7 +22,8 @@ MAX_K = 20
 MONTHLY_K_BUDGET = 700
 
 _PAIRINGS = record(first=TEXT, second=TEXT, n_games=BIGINT, points=DOUBLE, first_salt=INT, second_salt=INT)
-_RATINGS = record(player_name=TEXT, end_month=TEXT, n_games=BIGINT, rating=DOUBLE)
+_RATINGS = record(player_name=TEXT, end_month=TEXT, n_games=BIGINT, rating=DOUBLE, next_month=TEXT)
+_BY_MONTH = Partitioning("end_month", TEXT)
 
 
 def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
@@ -50,27 +51,37 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
 def monthly_ratings(games: DataFrame) -> DataFrame:
     """Elo ratings replayed month by month: each name's rating at the end of every month in which it played.
 
-    All games of a month are scored against the ratings at its start, so only the months are sequential.
+    All games of a month are scored against the ratings at its start, so only the months are sequential. A
+    rating is written once, sorted by its name's next month of play, and only that month reads it.
     """
     spark = games.sparkSession
     folder = new_folder(spark, "replay")
-    pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, Partitioning("end_month", TEXT), "first")
-    salted, saltings = _salted(stage(_pairings(games, end_month=times.month_label_of(F.col("end_time")))))
-    pairings.overwrite_partitions(salted)
+    pairings = PartitionedTable(spark, f"{folder}/pairings", _PAIRINGS, _BY_MONTH, "first")
+    ratings = PartitionedTable(spark, f"{folder}/ratings", _RATINGS, _BY_MONTH, "next_month", rebalance=False)
 
     surprise = F.col("points") - F.col("n_games") * expected_points(F.col("own") - F.col("other"))
     k = F.least(F.lit(MAX_K), MONTHLY_K_BUDGET / F.sum("n_games"))
-    rating = F.max("own") + F.coalesce(k * F.sum(surprise), F.lit(0.0))
-
-    standings = history = empty_table(spark, _RATINGS)
-    for month in sorted(pairings.partitions()):
-        sides = _both_sides(pairings.read(pairings.within([month])), saltings, standings, "rating", INITIAL_RATING)
-        # Everyone also enters without games, which carries the idle players' ratings on.
-        carried = standings.select("player_name", F.col("rating").alias("own"))
-        everyone = sides.unionByName(carried, allowMissingColumns=True).groupBy("player_name")
-        standings = stage(everyone.agg(*totals("n_games"), rating.alias("rating")))
-        history = history.unionByName(standings.where(F.col("n_games") > 0).withColumn("end_month", F.lit(month)))
-    return history
+    rating = F.max("own") + k * F.sum(surprise)
+    update = [*totals("n_games"), rating.alias("rating"), F.max("next_month").alias("next_month")]
+
+    with Workspace(spark) as work:
+        monthly = work.stage(_pairings(games, end_month=times.month_label_of(F.col("end_time"))))
+        salted, saltings = _salted(monthly)
+        pairings.overwrite_partitions(salted)
+        calendar = work.stage(_months_of_play(monthly).sortWithinPartitions("end_month"))
+        for month in sorted(pairings.partitions()):
+            in_month, standings = F.col("end_month") == month, ratings.read(F.col("next_month") == month)
+            sides = _both_sides(pairings.read(in_month), saltings, standings, "rating", INITIAL_RATING)
+            active = sides.unionByName(calendar.where(in_month), allowMissingColumns=True).groupBy("player_name")
+            ratings.overwrite_partitions(active.agg(*update).withColumn("end_month", F.lit(month)))
+    return ratings.read().drop("next_month")
+
+
+def _months_of_play(pairings: DataFrame) -> DataFrame:
+    """Each name's months with games, and the `next_month` with any. The calendar bounds a name's window."""
+    played = pairings.select(F.explode(F.array("first", "second")).alias("player_name"), "end_month").distinct()
+    in_order = Window.partitionBy("player_name").orderBy("end_month")
+    return played.withColumn("next_month", F.lead("end_month").over(in_order))
 
 
 def _pairings(games: DataFrame, **periods: Column) -> DataFrame:

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from rookery.models.pools import player_pools
+from rookery.models.strength import monthly_ratings
 from rookery.plans import ratings
 from rookery.plans.cross_checks import cross_check_sql
-from tests.support import assert_same_rows, game, instant, run_sql, table, tuples
+from tests.metering import metered
+from tests.support import assert_same_rows, at, game, instant, run_sql, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,19 @@ def test_monthly_replay(spark, awkward_dir, scores):
     assert_same_rows(tuples(ratings.monthly_rating_replay(spark, awkward_dir)), expected)
 
 
+def test_idle_players_cost_the_replay_nothing_and_return_with_their_rating(spark, tmp_path):
+    crowd = [game(i, f"p{i}", opponent=f"q{i}") for i in range(1_000)]
+    later = [game(f"m{month}", end_time=at(f"2024-0{month}-01")) for month in (2, 3)]
+    later.append(game("back", "p0", at("2024-04-01"), "draw", opponent="p1"))
+    with metered(spark, tmp_path / "one") as one_month:
+        monthly_ratings(table(spark, "games", crowd))
+    with metered(spark, tmp_path / "four") as four_months:
+        replayed = monthly_ratings(table(spark, "games", crowd + later))
+    assert four_months["rows_shuffled"] - one_month["rows_shuffled"] < len(crowd)
+    returned = tuples(replayed.where("end_month = '2024-04'"), "player_name", "rating")
+    assert sorted(returned) == [("p0", 1510.0), ("p1", 1510.0)]
+
+
 def test_pools_of_a_long_chain_a_hub_and_loners(spark):
     chain = [f"c{i:03}" for i in range(200)]
     random.Random(3).shuffle(chain)
