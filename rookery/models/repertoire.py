@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.frames import empty_table
-from rookery.operators.keys import look_up, unique_games
+from rookery.operators.keys import salted_look_up, unique_games
 from rookery.operators.series import Series
 from rookery.schemas import BIGINT, DOUBLE, TEXT, record
 from rookery.scratch import checkpoint, stage
@@ -41,8 +41,8 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
     """
     coded = unique_games(games.where(F.col("eco_code").isNotNull()), "eco_code")
     played = stage(coded.groupBy("username", "eco_code").count())
-    codes = _numbered_by_popularity(played)
-    repertoires = checkpoint(_repertoires(look_up(played, codes, ["eco_code"])))
+    codes = stage(_numbered_by_popularity(played))
+    repertoires = checkpoint(_repertoires(salted_look_up(played, codes, ["eco_code"], ["username"])))
 
     n_codes = codes.count()
     width = max(1, TILE_CELLS // max(n_codes, 1))
@@ -53,7 +53,7 @@ def recommend_openings(games: DataFrame, n: int = 5) -> DataFrame:
 
     place = F.row_number().over(Window.partitionBy("username").orderBy(F.desc("score"), "code"))
     best = candidates.withColumn("place", place).where(F.col("place") <= n)
-    return look_up(best, codes, ["code"]).select("username", "place", "eco_code")
+    return salted_look_up(best, codes, ["code"], ["username"]).select("username", "place", "eco_code")
 
 
 def _numbered_by_popularity(played: DataFrame) -> DataFrame:
