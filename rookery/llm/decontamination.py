@@ -2,6 +2,9 @@
 
 An item may differ from a passage by k edits. Cut into k + 1 pieces, it has one that no edit touches. So
 exact hits of the pieces show every place where it can be, and Myers' bit-parallel edit distance decides.
+
+Items made from one template share pieces, so a stock phrase proposes them all. A cheap lower bound on the
+distance dismisses such hits before they are verified, and loses no match.
 """
 
 import math
@@ -90,6 +93,11 @@ def substring_distance(pattern: str, text: str) -> int:
     return least
 
 
+def missing_fragments(pattern: str, text: str, width: int) -> int:
+    """A lower bound on `substring_distance`: each fragment of the pattern that the text lacks needs its own edit."""
+    return sum(pattern[start : start + width] not in text for start in range(0, len(pattern), width))
+
+
 def _search_by_shard(
     docs: DataFrame, items: DataFrame, n_shards: int, matches_with: Callable[[DataFrame], Column]
 ) -> DataFrame:
@@ -107,9 +115,11 @@ def _search_by_shard(
 
 
 def _index_pieces(items: Iterable[tuple], percent: int, min_chars: int) -> tuple[list, ahocorasick.Automaton]:
-    """The items as (id, text, allowed edits), and an automaton from each piece to its (item, end) pairs."""
-    normalized = ((item_id, normalize(text)) for item_id, text in items)
-    patterns = [(item_id, text, percent * len(text) // 100) for item_id, text in normalized if len(text) >= min_chars]
+    """The distinct texts as (ids, text, allowed edits), and an automaton from each piece to its (text, end) pairs."""
+    ids_of = defaultdict(set)
+    for item_id, text in items:
+        ids_of[normalize(text)].add(item_id)
+    patterns = [(ids, text, percent * len(text) // 100) for text, ids in ids_of.items() if len(text) >= min_chars]
     holders = defaultdict(list)
     for number, (_, text, budget) in enumerate(patterns):
         for start, end in pairwise(len(text) * cut // (budget + 1) for cut in range(budget + 2)):
@@ -134,11 +144,13 @@ def _items_in(text: str, patterns: list, automaton: ahocorasick.Automaton) -> li
             starts[number].add(last + 1 - end)
     distances: dict[int | None, int] = {}
     for number, proposed in starts.items():
-        item_id, pattern, budget = patterns[number]
-        for window in _windows(sorted(proposed), len(pattern), budget):
-            distance = substring_distance(pattern, text[window])
-            if distance <= min(budget, distances.get(item_id, budget)):
-                distances[item_id] = distance
+        item_ids, pattern, budget = patterns[number]
+        passages = {text[window] for window in _windows(sorted(proposed), len(pattern), budget)}
+        half_piece = max(1, len(pattern) // (2 * budget + 2))
+        plausible = (passage for passage in passages if missing_fragments(pattern, passage, half_piece) <= budget)
+        distance = min((substring_distance(pattern, passage) for passage in plausible), default=budget + 1)
+        if distance <= budget:
+            distances |= {item_id: min(distance, distances.get(item_id, distance)) for item_id in item_ids}
     return list(distances.items())
 
 

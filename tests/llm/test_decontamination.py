@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rookery.llm import decontamination, queries
-from rookery.llm.decontamination import find_benchmark_items, normalize, substring_distance
+from rookery.llm.decontamination import find_benchmark_items, missing_fragments, normalize, substring_distance
 from tests.llm.corpora import assert_rows, documents, prose, read_rows
 
 
@@ -38,6 +38,26 @@ def test_the_bit_parallel_distance_equals_the_tables(pattern, text):
     assert substring_distance(pattern, text) == table_distance(pattern, text)
 
 
+@settings(deadline=None)
+@given(st.text("abé", max_size=40), st.text("abé", max_size=60), st.integers(1, 8))
+def test_missing_fragments_never_exceed_the_distance(pattern, text, width):
+    assert missing_fragments(pattern, text, width) <= table_distance(pattern, text)
+
+
+def test_a_stock_phrase_sends_only_the_quoted_item_of_its_template_to_verification(monkeypatch):
+    phrase, verified = "which of the following statements", []
+    items = [(seed, f"{phrase} {prose(seed, 20)}") for seed in range(200)]
+
+    def counted(pattern, text):
+        verified.append(pattern)
+        return substring_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "substring_distance", counted)
+    index = decontamination._index_pieces([*items, (900, items[5][1].upper())], 7, 20)
+    found = decontamination._items_in(f"{phrase} {prose(999, 50)} {items[5][1]}", *index)
+    assert sorted(found) == [(5, 0), (900, 0)] and verified == [items[5][1]]
+
+
 @pytest.mark.parametrize("shard_chars", [100, 10**6])
 def test_the_pieces_miss_nothing_that_a_search_of_the_whole_text_finds(spark, monkeypatch, shard_chars):
     monkeypatch.setattr(decontamination, "SHARD_CHARS", shard_chars)
