@@ -62,7 +62,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         shards = tail.select("key", "gain", shard.alias("shard")).groupBy("shard")
         answers = questions.cogroup(shards).applyInArrow(_answer, PARCELS).groupBy("destination")
         finish = partial(_finish_scores, -math.log10(tree.n_tokens + tree.n_words + 1))
-        return stage(scored.groupBy("block").cogroup(answers).applyInArrow(finish, _SCORES))
+        return stage(scored.drop("rare_keys").groupBy("block").cogroup(answers).applyInArrow(finish, _SCORES))
 
 
 def _split_entries(entries: DataFrame) -> tuple[pa.Table, DataFrame]:
