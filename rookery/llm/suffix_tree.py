@@ -17,9 +17,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +27,22 @@ from rookery.llm.parcels import PARCELS, make_records, pack
 from rookery.llm.token_walk import BLOCK_BYTES, KEYS_PER_TASK, TokenWalk, tally
 from rookery.operators.keys import look_up
 from rookery.scratch import Workspace, stage
+from rookery.session import settings_applied
 
 DISCOUNT = 0.75
 
-_COUNT = np.dtype([("key", np.uint64), ("context", np.uint32), ("count", np.uint32)])
-_GRAMS = "key long, suffix long, context long, context_suffix long, context_count long, count long"
+# Spark joins by hashing where it finds the partitions this small, and sorts them otherwise.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+_GRAM = np.dtype([("key", np.uint64), ("context", np.uint64)])
+# Most counts of a block are 1. In a column of their own they compress to next to nothing.
+_COUNTED_PARCELS = f"{PARCELS}, counts binary"
+_GRAMS = "key long, context long, token long, count long"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`states` is (key, depth, log_escape). `entries` is (key, count, gain), for words and for followers."""
+    """`states` is (key, count, depth, log_escape). `entries` is (key, count, gain), for words and for followers."""
 
     states: DataFrame
     entries: DataFrame
@@ -46,59 +50,60 @@ class SuffixTree:
     n_words: int
 
 
-def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_count: int = 3, min_share: float = 1e-6, min_gain: float = 5.0
-) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_count: int = 3, min_gain: float = 5.0) -> SuffixTree:
     """Learn a tree from all the texts in `docs`.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token; a null or
     empty text is that token alone. A repeated row counts each time. A follower has a probability of its own
-    if it occurs `min_count` times. A context is tested if it also makes up `min_share` of all tokens, so a
-    depth has at most 1 / `min_share` contexts. It passes if its count times its divergence from its suffix,
-    estimated with each occurrence left out in turn, is at least `min_gain` nats.
+    if it occurs `min_count` times. Every context with such a follower is tested, whatever the corpus's size.
+    It passes if its count times its divergence from its suffix, estimated with each occurrence left out in
+    turn, is at least `min_gain` nats. The contexts grow in number with the corpus, so they stay in tables.
     """
-    if min_count < 2 or min_share < 1e-7:
-        raise ValueError("Need min_count >= 2 and min_share >= 1e-7.")
+    if min_count < 2:
+        raise ValueError("Need min_count >= 2.")
     texts = docs.select("text")
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, settings_applied(docs.sparkSession, HASH_JOINS):
         n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-        root = {name: np.zeros(1, np.int64) for name in ("key", "suffix", "count")}
-        words = work.stage(_count_followers(texts, [root], n_bytes // 20, min_count=1))
+        words = work.stage(_count_followers(texts, 0, n_bytes // 20, min_count=1))
         n_tokens, n_words = words.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        grams = words.withColumn("probability", (F.col("count") + 1) / (n_tokens + n_words + 1))
-
-        contexts, levels = [root], []
-        while len(levels) < max_depth:
-            frequent = grams.where(F.col("count") >= max(min_count, min_share * n_tokens)).select(*root).toArrow()
-            if not len(frequent):
-                break
-            contexts.append({name: frequent[name].to_numpy() for name in root})
-            counts = work.stage(_count_followers(texts, contexts, int(contexts[-1]["count"].sum()), min_count))
-            grams = work.stage(_smooth(counts, grams))
+        # A single word's suffix is its own context, the empty one.
+        grams = words.withColumn("suffix", F.col("context"))
+        grams = grams.withColumn("probability", (F.col("count") + 1) / (n_tokens + n_words + 1))
+
+        # The longest runs repeat least and need the most disk, so they are counted while little else is stored.
+        counted = [work.stage(_count_followers(texts, depth, n_tokens, min_count)) for depth in range(max_depth, 0, -1)]
+        levels = []
+        for counts in reversed(counted):
+            grams = work.stage(_smooth(counts, grams.where(F.col("count") >= min_count)))
+            work.discard(counts)
             levels.append(grams)
 
         states, followers = _prune(levels, min_count, min_gain, work)
         entries = [words.select("key", "count", F.log10(F.col("count") + 1).alias("gain")), *followers]
-        no_states = words.select("key", F.lit(0).alias("depth"), F.lit(0.0).alias("log_escape")).limit(0)
+        no_states = words.select("key", "count", F.lit(0).alias("depth"), F.lit(0.0).alias("log_escape")).limit(0)
         tables = (stage(reduce(DataFrame.union, parts)) for parts in ([no_states, *states], entries))
         return SuffixTree(*tables, n_tokens, n_words)
 
 
-def _count_followers(texts: DataFrame, contexts: list[dict], n_expected: int, min_count: int) -> DataFrame:
-    """How often each token follows each context of the last depth. `contexts` holds those of every depth."""
-    sent = texts.sparkSession.sparkContext.broadcast(contexts)
+def _count_followers(texts: DataFrame, depth: int, n_expected: int, min_count: int) -> DataFrame:
+    """How often each token follows each context of `depth` words, where that is at least `min_count` times."""
     n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_expected // KEYS_PER_TASK)
-    parcels = texts.mapInArrow(partial(_count_in_slices, sent, n_tasks), PARCELS)
-    return parcels.groupBy("destination").applyInArrow(per_group(_add_counts, sent, min_count), _GRAMS)
+    parcels = texts.mapInArrow(partial(_count_in_slices, depth, n_tasks), _COUNTED_PARCELS)
+    return parcels.groupBy("destination").applyInArrow(per_group(_add_counts, min_count), _GRAMS)
 
 
 def _smooth(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Adds each follower's `probability`, what it `inherits` from the shorter context, and its context's `escape`."""
+    """Adds each follower's `probability`, what it `inherits` from the shorter context, and its context's `escape`.
+
+    The context and the suffix of a run of words occur at least as often as the run, so `shorter` holds both.
+    """
     n, count = F.col("context_count"), F.col("count")
-    contexts = counts.groupBy("context").agg((1 - F.sum(count - DISCOUNT) / F.max(n)).alias("escape"))
-    below = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherits"))
-    # A depth has at most 1 / min_share contexts. That bounds the broadcast, and the rows of any one suffix.
-    rows = look_up(counts, below, ["suffix"], "inner").join(F.broadcast(contexts), "context")
+    claimed = counts.groupBy("context").agg(F.sum(count - DISCOUNT).alias("claimed"))
+    known = shorter.selectExpr("key AS context", "suffix AS context_suffix", "count AS context_count")
+    contexts = claimed.join(known, "context").withColumn("escape", 1 - F.col("claimed") / n).drop("claimed")
+    below = shorter.selectExpr("context AS context_suffix", "token", "key AS suffix", "probability AS inherits")
+    rows = look_up(counts, contexts, ["context"], "inner")
+    rows = look_up(rows, below, ["context_suffix", "token"], "inner")
     return rows.withColumn("probability", (count - DISCOUNT) / n + F.col("escape") * F.col("inherits"))
 
 
@@ -109,38 +114,36 @@ def _prune(levels: list[DataFrame], min_count: int, min_gain: float, work: Works
     own_share = F.when(count > min_count, (count - 1 - DISCOUNT) / (n - 1)).otherwise(0)
     divergence = F.max(n * F.log("escape")) + F.sum(count * F.log1p(own_share / escaping))
 
+    state = "context", "context_suffix", "context_count", "escape"
     states, followers, needed = [], [], None
     for depth, grams in reversed(list(enumerate(levels, start=1))):
-        tested = grams.groupBy("context", "context_suffix", "escape").agg((divergence >= min_gain).alias("passed"))
+        tested = grams.groupBy(*state).agg((divergence >= min_gain).alias("passed"))
         if needed is not None:
             tested = tested.join(needed, "context", "left").withColumn("passed", F.coalesce("needed", "passed"))
-        retained = work.stage(tested.where("passed").select("context", "context_suffix", "escape"))
+        retained = work.stage(tested.where("passed").select(*state))
         needed = retained.select(F.col("context_suffix").alias("context"), F.lit(True).alias("needed")).distinct()
-        states.append(retained.select("context", F.lit(depth), F.log10("escape")))
-        kept = grams.join(F.broadcast(retained.select("context")), "context")
-        followers.append(kept.select("key", "count", F.log10(F.col("probability") / escaping)))
+        states.append(retained.select("context", n, F.lit(depth), F.log10("escape")))
+        gains = grams.select("context", "key", "count", F.log10(F.col("probability") / escaping).alias("gain"))
+        kept = look_up(gains, retained.select("context"), ["context"], "left_semi")
+        followers.append(kept.select("key", "count", "gain"))
     return states, followers
 
 
-def _count_in_slices(contexts: Broadcast, n_tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    indexes = [pd.Index(level["key"]) for level in contexts.value[1:]]
+def _count_in_slices(depth: int, n_tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches, BLOCK_BYTES):
         walk = TokenWalk(docs["text"])
-        places = np.zeros(len(walk.tokens), np.uint32)
-        for known in indexes:
-            places = walk.descend(known)
+        for _ in range(depth):
+            walk.descend()
         keys, firsts, counts = tally(walk.follower_keys())
-        yield pack(make_records(_COUNT, key=keys, context=places[firsts], count=counts), (keys >> 32) * n_tasks >> 32)
+        destinations = (keys >> 32) * n_tasks >> 32
+        parcels = pack(make_records(_GRAM, key=keys, context=walk.contexts[firsts]), destinations)
+        yield parcels.append_column("counts", pack(counts.astype(np.uint32), destinations)["records"])
 
 
-def _add_counts(contexts: Broadcast, min_count: int, parcels: pa.Table) -> pa.Table:
-    records, _ = from_binary(parcels["records"], _COUNT)
-    keys, firsts, counts = tally(records["key"], records["count"])
+def _add_counts(min_count: int, parcels: pa.Table) -> pa.Table:
+    records, _ = from_binary(parcels["records"], _GRAM)
+    keys, firsts, counts = tally(records["key"], from_binary(parcels["counts"], np.uint32)[0])
     common = counts >= min_count
-    keys, counts, places = keys[common], counts[common], records["context"][firsts[common]]
-    context, context_suffix, context_count = (contexts.value[-1][name][places] for name in ("key", "suffix", "count"))
-    suffix = keys ^ mix(context.view(np.uint64)) ^ mix(context_suffix.view(np.uint64))
-    # A single word's suffix is the empty context.
-    suffix = np.where(context == 0, 0, suffix.view(np.int64))
-    columns = [keys.view(np.int64), suffix, context, context_suffix, context_count, counts]
-    return pa.table(columns, names=[field.split()[0] for field in _GRAMS.split(",")])
+    keys, counts, contexts = keys[common], counts[common], records["context"][firsts[common]]
+    columns = {"key": keys, "context": contexts, "token": keys ^ mix(contexts), "count": counts}
+    return pa.table({name: values.view(np.int64) for name, values in columns.items()})

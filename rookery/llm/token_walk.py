@@ -31,17 +31,18 @@ class TokenWalk:
         """The key of each remaining token's context followed by that token."""
         return mix(self.contexts) ^ self.tokens[self.positions]
 
-    def descend(self, known: pd.Index) -> np.ndarray:
-        """Lengthen each context by a word, keep the tokens whose context is `known`, and say where it is."""
+    def descend(self) -> None:
+        """Lengthen each context by a word. Tokens whose context already reaches the start of their text drop out."""
         if self._depth:
             self.positions = self.positions[self._sequence[self.positions + 1 - self._depth] != _END]
         contexts = self._sequence[self.positions - self._depth]
         for distance in reversed(range(self._depth)):
             contexts = mix(contexts) ^ self._sequence[self.positions - distance]
-        places = known.get_indexer(contexts.view(np.int64))
-        staying = np.flatnonzero(places >= 0)
-        self.positions, self.contexts, self._depth = self.positions[staying], contexts[staying], self._depth + 1
-        return places[staying]
+        self.contexts, self._depth = contexts, self._depth + 1
+
+    def keep(self, staying: np.ndarray) -> None:
+        """Go on with those of the remaining tokens that are marked as `staying`."""
+        self.positions, self.contexts = self.positions[staying], self.contexts[staying]
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums, by text, of one value for each remaining token."""

@@ -1,37 +1,70 @@
 """Scoring texts with a probabilistic suffix tree of any size.
 
-The states and the most frequent entries are broadcast, and settle most tokens where the texts lie. For its
+The most frequent states and entries are broadcast, and settle most tokens where the texts lie. For its
 other keys, each block of texts asks the shard that holds them. The texts themselves are never shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import from_binary, segment_sums, to_binary
-from rookery.llm.columns import text_slices
-from rookery.llm.parcels import PARCELS, pack, unpack
-from rookery.llm.suffix_tree import SuffixTree
+from rookery.llm.arrays import from_binary, offsets_of, segment_sums, to_binary
+from rookery.llm.columns import per_group, text_slices
+from rookery.llm.parcels import PARCELS, make_records, pack, unpack
+from rookery.llm.suffix_tree import HASH_JOINS, SuffixTree
 from rookery.llm.token_walk import BLOCK_BYTES, KEYS_PER_TASK, TokenWalk
 from rookery.scratch import Workspace, stage
+from rookery.session import settings_applied
 
 # These bound the broadcast: the entries with the highest counts, and the 64-bit words of a filter for the rest.
 HEAD_ENTRIES = 1_500_000
 _FILTER_WORDS = 2**21
 
+# The more entries lie outside the head, the more keys a text asks for. So the texts are scored in parts, and
+# only one part's questions and answers are on disk at a time. A token has few keys, so a few parts suffice.
+_TAIL_ENTRIES_PER_PART = 4_000_000
+_MAX_PARTS = 8
+
 # The first row of a block lists its distinct `rare_keys` in ascending order. The texts name them by their place.
 _PARTIAL_SCORES = (
     "block long, doc_id long, n_tokens long, n_known long, word_gain double, context_gain double, "
     "rare_words binary, rare_followers binary, rare_keys binary"
 )
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_ENTRY = np.dtype([("key", np.uint64), ("gain", np.float64)])
+
+
+class _Head:
+    """Entries in the order of their keys. Keys are hashes, so their first bits lead close to their place."""
+
+    def __init__(self, entries: pa.Table):
+        keys = entries["key"].to_numpy().view(np.uint64)
+        order, n_bits = np.argsort(keys), len(keys).bit_length() + 1
+        # The last key ends every search, and the last gain is that of the place -1.
+        self._keys = np.append(keys[order], ~np.uint64(0))
+        self.gains = np.append(entries["gain"].to_numpy()[order], 0.0)
+        self._shift = 64 - n_bits
+        sizes = np.bincount((keys >> self._shift).view(np.int64), minlength=2**n_bits)
+        self._starts = offsets_of(sizes).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        places = self._starts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        met = self._keys.take(places)
+        behind = np.flatnonzero(met < keys)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = self._keys.take(places[behind])
+            behind = behind[met[behind] < keys[behind]]
+        return np.where((met == keys) & (places < len(self._keys) - 1), places, -1)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -42,27 +75,47 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     from nothing, every score is 0.
     """
     spark = docs.sparkSession
-    with Workspace(spark) as work:
-        head, tail = _split_entries(tree.entries)
-        states = tree.states.toArrow()
+    with Workspace(spark) as work, settings_applied(spark, HASH_JOINS):
+        head, tail = _split_entries(work.stage(_entries_with_escapes(tree)))
+        n_tail = tail.count()
         model = {
-            "states": (states["key"].to_numpy(), states["log_escape"].to_numpy()),
-            "head": (head["key"].to_numpy(), head["gain"].to_numpy()),
-            "tail_filter": _key_filter(tail),
-            "depth": int(states["depth"].to_numpy().max(initial=0)),
+            "head": _Head(head),
+            "tail_filter": _key_filter(tail, n_tail),
+            "depth": tree.states.select(F.max("depth")).first()[0] or 0,
         }
         score = partial(_score_with_head, spark.sparkContext.broadcast(model))
-        scored = work.stage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _PARTIAL_SCORES))
-
-        asking = scored.where(F.col("rare_keys").isNotNull()).select("block", "rare_keys")
-        n_asked = (asking.select(F.sum(F.length("rare_keys"))).first()[0] or 0) // 8
-        n_shards = 1 + (n_asked + tail.count()) // KEYS_PER_TASK
-        questions = asking.mapInArrow(partial(_ask, n_shards), PARCELS).groupBy("destination")
-        shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n_shards, 32)
-        shards = tail.select("key", "gain", shard.alias("shard")).groupBy("shard")
-        answers = questions.cogroup(shards).applyInArrow(_answer, PARCELS).groupBy("destination")
         finish = partial(_finish_scores, -math.log10(tree.n_tokens + tree.n_words + 1))
-        return stage(scored.drop("rare_keys").groupBy("block").cogroup(answers).applyInArrow(finish, _SCORES))
+
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        parts, n_parts = [], min(1 + n_tail // _TAIL_ENTRIES_PER_PART, _MAX_PARTS)
+        for part in range(n_parts):
+            own = texts.where(F.pmod(F.xxhash64("doc_id", "text"), n_parts) == part)
+            scored = work.stage(own.mapInArrow(score, _PARTIAL_SCORES))
+            blocks, answers = scored.drop("rare_keys").groupBy("block"), _ask_shards(scored, tail, n_tail)
+            parts.append(stage(blocks.cogroup(answers.groupBy("destination")).applyInArrow(finish, _SCORES)))
+            work.discard(scored)
+        return reduce(DataFrame.union, parts)
+
+
+def _ask_shards(scored: DataFrame, tail: DataFrame, n_tail: int) -> DataFrame:
+    """Parcels for each block, with the gains of its rare keys."""
+    asking = scored.where(F.col("rare_keys").isNotNull()).select("block", "rare_keys")
+    n_asked = (asking.select(F.sum(F.length("rare_keys"))).first()[0] or 0) // 8
+    n_shards = 1 + (n_asked + n_tail) // KEYS_PER_TASK
+    questions = asking.mapInArrow(partial(_ask, n_shards), PARCELS).groupBy("destination")
+    return questions.cogroup(_shards(tail, n_shards)).applyInArrow(_answer, PARCELS)
+
+
+def _entries_with_escapes(tree: SuffixTree) -> DataFrame:
+    """(key, count, gain) with all that a run of words adds to a text's score, as a follower and as a state.
+
+    Wherever a state's words occur they are the next token's context, so one lookup serves for both. The end
+    token stands in for the start of its text. A single word's own gain also makes up the base score, so its
+    escape is kept apart, under the complement of its key.
+    """
+    key = F.when(F.col("depth") == 1, F.bitwise_not("key")).otherwise(F.col("key"))
+    parts = tree.entries.union(tree.states.select(key, "count", "log_escape"))
+    return parts.groupBy("key").agg(F.max("count").alias("count"), F.sum("gain").alias("gain"))
 
 
 def _split_entries(entries: DataFrame) -> tuple[pa.Table, DataFrame]:
@@ -73,46 +126,84 @@ def _split_entries(entries: DataFrame) -> tuple[pa.Table, DataFrame]:
     return entries.where(in_head).select("key", "gain").toArrow(), entries.where(~in_head)
 
 
-def _key_filter(entries: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with the low bits of each key, so that few keys are looked for in vain."""
-    word = F.shiftrightunsigned("key", 6) % _FILTER_WORDS
-    set_bits = entries.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits"))
-    found, words = set_bits.toArrow(), np.zeros(_FILTER_WORDS, np.uint64)
-    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+def _shards(entries: DataFrame, n_shards: int) -> GroupedData:
+    """Parcels of the entries, grouped by ranges of keys."""
+    return entries.select("key", "gain").mapInArrow(partial(_pack_entries, n_shards), PARCELS).groupBy("destination")
+
+
+def _pack_entries(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are gathered first, as a single one would leave few entries for each parcel."""
+    gathered, n_gathered = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            keys = batch["key"].to_numpy().view(np.uint64)
+            gathered.append(make_records(_ENTRY, key=keys, gain=batch["gain"].to_numpy()))
+            n_gathered += len(batch)
+        if n_gathered and (batch is None or n_gathered >= KEYS_PER_TASK):
+            records, gathered, n_gathered = np.concatenate(gathered), [], 0
+            yield pack(records, (records["key"] >> 32) * n_shards >> 32)
+
+
+def _key_filter(entries: DataFrame, n_entries: int) -> np.ndarray:
+    """A bit set of fixed size with two bits for each key, so that few keys are looked for in vain."""
+    shards = _shards(entries, 1 + n_entries // KEYS_PER_TASK)
+    found = shards.applyInArrow(per_group(_filter_range, _FILTER_WORDS), "first long, words binary").toArrow()
+    words = np.zeros(_FILTER_WORDS, np.uint64)
+    for row in found.to_pylist():
+        own = np.frombuffer(row["words"], np.uint64)
+        words[row["first"] : row["first"] + len(own)] |= own
     return words
 
 
+def _filter_range(n_words: int, entries: pa.Table) -> pa.Table:
+    """The stretch of the filter that a shard's range of keys falls into."""
+    places, bits = _filter_bits(from_binary(entries["records"], _ENTRY)[0]["key"], n_words)
+    first = places.min()
+    words = np.zeros(places.max() + 1 - first, np.uint64)
+    np.bitwise_or.at(words, places - first, bits)
+    return pa.table({"first": [int(first)], "words": [words.tobytes()]})
+
+
+def _filter_bits(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's word of the filter, and its bits in that word."""
+    return ((keys >> 32) * n_words >> 32).view(np.int64), 1 << (keys & 63) | 1 << (keys >> 6 & 63)
+
+
 def _score_with_head(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's gains from the head entries, and the keys that may be among the other entries."""
-    (state_keys, log_escapes), (head_keys, gains) = model.value["states"], model.value["head"]
-    states, head, tail_filter = pd.Index(state_keys), pd.Index(head_keys), model.value["tail_filter"]
-    gains = np.append(gains, 0.0)
-
-    def probe(walk: TokenWalk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = walk.follower_keys()
-        places = head.get_indexer(keys.view(np.int64))
-        missing = np.flatnonzero(places < 0)
-        rare = missing[tail_filter[(keys[missing] >> 6) % _FILTER_WORDS] >> (keys[missing] & 63) & 1 == 1]
-        return places, walk.positions[rare], keys[rare]
+    head, tail_filter = model.value["head"], model.value["tail_filter"]
+    gains = head.gains
+
+    def probe(positions: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Each key's place in the head, whether it may have an entry at all, and the (positions, keys) to ask for."""
+        places = head.find(keys)
+        possible = places >= 0
+        missing = np.flatnonzero(~possible)
+        words, bits = _filter_bits(keys[missing], len(tail_filter))
+        rare = missing[tail_filter.take(words) & bits == bits]
+        possible[rare] = True
+        return places, possible, (positions[rare], keys[rare])
 
     for block, docs in enumerate(text_slices(batches, BLOCK_BYTES), start=TaskContext.get().partitionId() << 32):
         walk = TokenWalk(docs["text"])
-        places, positions, keys = probe(walk)
+        places, possible, rare_words = probe(walk.positions, walk.tokens)
         columns = {
             "block": np.full(len(docs), block),
             "doc_id": docs["doc_id"],
             "n_tokens": np.diff(walk.offsets),
             "n_known": walk.per_text(places >= 0).astype(np.int64),
             "word_gain": walk.per_text(gains[places]),
-            "context_gain": np.zeros(len(docs)),
         }
-        rare_followers = [(positions[:0], keys[:0])]
+        places, _, rare = probe(walk.positions, ~walk.tokens)
+        columns["context_gain"], rare_followers = walk.per_text(gains[places]), [rare]
         for _ in range(model.value["depth"]):
-            log_escape = log_escapes[walk.descend(states)]
-            places, *rare = probe(walk)
-            columns["context_gain"] += walk.per_text(log_escape + gains[places])
+            # A run of words has an entry only if its suffix has one.
+            walk.keep(possible)
+            walk.descend()
+            places, possible, rare = probe(walk.positions, walk.follower_keys())
+            columns["context_gain"] += walk.per_text(gains[places])
             rare_followers.append(rare)
-        yield pa.record_batch(columns | _rare_columns((positions, keys), rare_followers, walk.offsets))
+        yield pa.record_batch(columns | _rare_columns(rare_words, rare_followers, walk.offsets))
 
 
 def _rare_columns(words: tuple, followers: list, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -136,9 +227,10 @@ def _ask(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _answer(shard: tuple, questions: pa.Table, entries: pa.Table) -> pa.Table:
     """The gain of each key that was asked for, or NaN if it has no entry."""
-    keys, blocks = unpack(questions, np.int64)
-    places = pd.Index(entries["key"].to_numpy()).get_indexer(keys)
-    return pa.table(pack(np.append(entries["gain"].to_numpy(), np.nan)[places], blocks, shard[0].as_py()))
+    keys, blocks = unpack(questions, np.uint64)
+    records, _ = from_binary(entries["records"], _ENTRY)
+    places = pd.Index(np.ascontiguousarray(records["key"])).get_indexer(keys)
+    return pa.table(pack(np.append(records["gain"], np.nan)[places], blocks, shard[0].as_py()))
 
 
 def _finish_scores(log_unit: float, scored: pa.Table, answers: pa.Table) -> pa.Table:

@@ -19,10 +19,10 @@ class PlainTree:
 
     def __init__(self, texts):
         self.followers = defaultdict(Counter)
-        for text in texts:
+        for text, n_copies in Counter(texts).items():
             for history, token in self.steps(text):
                 for start in range(len(history) + 1):
-                    self.followers[history[start:]][token] += 1
+                    self.followers[history[start:]][token] += n_copies
         self.n_tokens = self.followers[()].total()
         passed = [context for context in self.followers if context and self.divergence(context) >= 5]
         self.states = {()} | {context[start:] for context in passed for start in range(len(context))}
@@ -79,6 +79,32 @@ def test_scores_match_a_plain_implementation(spark, monkeypatch, head_entries):
     assert_same_rows(tuples(score_texts(documents(spark, rows), tree)), expected)
 
 
+def test_rare_contexts_are_learnt_from_a_large_corpus_and_scored_from_the_shards(spark, monkeypatch):
+    # Each phrase occurs less than once in a million tokens, and only the third word back tells its last word.
+    rare = [f"{first} of the {last}" for first, last in ["xy", "pq", "ef", "gh", "ij", "kl"]]
+    texts = ["a b c d " * 250] * 5_000 + rare * 4
+    plain, tree = PlainTree(texts), fit_suffix_tree(documents(spark, list(enumerate(texts))))
+    assert {("x",), ("x", "of", "the")} <= plain.states and ("x", "of") not in plain.states
+    assert tree.states.count() == len(plain.states) - 1
+
+    rows = list(enumerate(["x of the y", "x of the q", "a b p of the q c d", "unseen x of the", "x", "", None]))
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in rows]
+    monkeypatch.setattr(tree_scoring, "KEYS_PER_TASK", 20)
+    monkeypatch.setattr(tree_scoring, "_TAIL_ENTRIES_PER_PART", 30)
+    # A filter of one word lets through many keys that no shard holds.
+    for head_entries, filter_words in [(0, 2**10), (12, 1)]:
+        monkeypatch.setattr(tree_scoring, "HEAD_ENTRIES", head_entries)
+        monkeypatch.setattr(tree_scoring, "_FILTER_WORDS", filter_words)
+        assert_same_rows(tuples(score_texts(documents(spark, rows), tree)), expected)
+
+
+def test_texts_shorter_than_the_longest_context(spark):
+    texts = ["x", "", None] * 20
+    docs, plain = documents(spark, list(enumerate(texts))), PlainTree(texts)
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(tuples(score_texts(docs, fit_suffix_tree(docs))), expected)
+
+
 def test_every_state_has_a_proper_distribution():
     plain = PlainTree(map(phrases, range(200)))
     for state in plain.states:
