@@ -37,11 +37,12 @@ def strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     update = [*totals("n_games", "points"), ((F.sum("points") + 1) / exposure).alias("strength")]
     with Workspace(spark) as work:
         pairings, saltings = _salted(work.stage(_pairings(games)))
-        # Partitioned once, so that only the strengths move for each step's first lookup.
-        pairings = pairings.repartition("first", saltings["first"].column).persist()
+        # Partitioned and sorted once, so that only the strengths move for each step's first lookup.
+        first_key = ["first", saltings["first"].column]
+        pairings = pairings.repartition(*first_key).sortWithinPartitions(*first_key).persist()
         current = empty_table(spark, record(player_name=TEXT, strength=DOUBLE))
         for _ in range(iterations):
-            sides = _both_sides(pairings, saltings, current, "strength", 1.0)
+            sides = _both_sides(pairings, saltings, current, "strength", 1.0, iterations)
             earlier, current = current, work.stage(sides.groupBy("player_name").agg(*update))
             work.discard(earlier)
         pairings.unpersist()
@@ -69,9 +70,10 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
         salted, saltings = _salted(monthly)
         pairings.overwrite_partitions(salted)
         calendar = work.stage(_months_of_play(monthly).sortWithinPartitions("end_month"))
-        for month in sorted(pairings.partitions()):
+        months = sorted(pairings.partitions())
+        for month in months:
             in_month, standings = F.col("end_month") == month, ratings.read(F.col("next_month") == month)
-            sides = _both_sides(pairings.read(in_month), saltings, standings, "rating", INITIAL_RATING)
+            sides = _both_sides(pairings.read(in_month), saltings, standings, "rating", INITIAL_RATING, len(months))
             active = sides.unionByName(calendar.where(in_month), allowMissingColumns=True).groupBy("player_name")
             ratings.overwrite_partitions(active.agg(*update).withColumn("end_month", F.lit(month)))
     return ratings.read().drop("next_month")
@@ -107,10 +109,16 @@ def _salted(pairings: DataFrame) -> tuple[DataFrame, dict[str, Salting]]:
     return pairings, saltings
 
 
-def _both_sides(pairings: DataFrame, saltings: dict, values: DataFrame, column: str, initial: float) -> DataFrame:
-    """Each pairing as both players see it, with their `own` and the `other` player's value of `column`."""
+def _both_sides(
+    pairings: DataFrame, saltings: dict, values: DataFrame, column: str, initial: float, n_steps: int
+) -> DataFrame:
+    """Each pairing as both players see it, with their `own` and the `other` player's value of `column`.
+
+    The lookups of all `n_steps` steps share one broadcast threshold.
+    """
     for side, salting in saltings.items():
-        pairings = salting.join(pairings, values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}"))
+        of_side = values.selectExpr(f"player_name AS {side}", f"{column} AS of_{side}")
+        pairings = salting.join(pairings, of_side, n_joins=n_steps * len(saltings))
     return pairings.fillna(initial, ["of_first", "of_second"]).selectExpr(
         "n_games",
         """stack(2, first, points, of_first, of_second, second, n_games - points, of_second, of_first)

@@ -100,12 +100,17 @@ class Salting:
         """
         return self._with_salt(rows, lambda n_salts: F.pmod(F.hash(*spread_by, F.spark_partition_id()), n_salts))
 
-    def join(self, dealt: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join dealt rows to a `table`, whose rows are repeated once per salt unless it is broadcast."""
-        if _will_be_broadcast(table):
+    def join(self, dealt: DataFrame, table: DataFrame, how: str = "left", n_joins: int = 1) -> DataFrame:
+        """Join dealt rows to a `table`, whose rows are repeated once per salt unless it is broadcast.
+
+        Every broadcast passes through the process that runs the session. So a loop that joins `n_joins` tables
+        like this one broadcasts them only if all of them together are under the session's threshold.
+        """
+        if _will_be_broadcast(table, n_joins):
             return dealt.join(table, self._key, how)
         repeated = self._with_salt(table, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return dealt.join(repeated, [*self._key, self.column], how)
+        # Spark judges each join of a loop alone, and would still broadcast without the hint.
+        return dealt.join(repeated.hint("merge") if n_joins > 1 else repeated, [*self._key, self.column], how)
 
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         hot_keys, found = self._hot_keys.select(F.struct("*").alias(self.column)), F.col(self.column)
@@ -113,9 +118,9 @@ class Salting:
         return marked.withColumn(self.column, salt(F.coalesce(found["n_salts"], F.lit(1))))
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def _will_be_broadcast(table: DataFrame, n_joins: int = 1) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return n_joins * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""How much Spark reads and shuffles for a piece of code, from the session's event log."""
+"""How much Spark reads, shuffles and collects for a piece of code, from the session's event log."""
 
 import json
 from collections import Counter
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def metered(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Yields a counter that holds `rows_read`, `rows_shuffled` and `bytes_shuffled` once the block has ended."""
+    """Yields a counter of `rows_read`, `rows_shuffled`, `bytes_shuffled` and `bytes_collected`, filled at the end."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     folder.mkdir(parents=True)
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -31,3 +31,4 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             totals["rows_read"] += metrics["Input Metrics"]["Records Read"]
             totals["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["bytes_collected"] += metrics["Result Size"]

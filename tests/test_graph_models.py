@@ -2,15 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
 from rookery.models.pools import player_pools
-from rookery.models.strength import monthly_ratings
+from rookery.models.strength import monthly_ratings, strengths
 from rookery.plans import ratings
 from rookery.plans.cross_checks import cross_check_sql
+from rookery.sources.tables import read_table
 from tests.metering import metered
-from tests.support import assert_same_rows, at, game, instant, run_sql, table, tuples
+from tests.support import assert_same_rows, at, game, instant, land, run_sql, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,26 @@ def test_strengths(spark, awkward_dir, scores):
     assert_same_rows(tuples(ratings.player_strengths(spark, awkward_dir)), expected)
 
 
+@pytest.mark.parametrize("model", [partial(strengths, iterations=4), monthly_ratings], ids=["strengths", "replay"])
+def test_all_steps_together_collect_less_than_the_broadcast_threshold(spark, tmp_path, set_conf, model):
+    # The names are made up for the test, and long so that few of them fill a table.
+    draw, threshold = random.Random(0), 4_000_000
+    names = [draw.randbytes(1_000).hex() for _ in range(1_000)]
+    rows = [
+        game(f"{month}-{i}", name, at(f"2024-0{month}-01"), opponent=draw.choice(names))
+        for month in range(1, 5)
+        for i, name in enumerate(names)
+    ]
+    games = read_table(spark, land(tmp_path, games=rows), "games")
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    broadcast = tuples(model(games))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
+    with metered(spark, tmp_path / "log") as totals:
+        shuffled = model(games)
+    assert totals["bytes_collected"] < threshold
+    assert_same_rows(tuples(shuffled), broadcast)
+
+
 def test_monthly_replay(spark, awkward_dir, scores):
     rating, expected = defaultdict(lambda: 1500.0), []
     for month in sorted({month for month, *_ in scores}):
