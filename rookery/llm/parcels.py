@@ -1,5 +1,7 @@
 """Shuffling small fixed-width records in bulk: a row carries all that one task has for one destination."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,10 @@ from rookery.llm.arrays import from_binary, run_offsets, to_binary
 
 PARCELS = "destination long, sender long, records binary"
 
+# An outbox waits for parcels of about this size, unless it would then hold more than its own limit.
+_PARCEL_BYTES = 2**13
+_OUTBOX_BYTES = 2**24
+
 
 def make_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """A structured array with these fields."""
@@ -30,6 +36,29 @@ def pack(records: np.ndarray, destinations: np.ndarray, sender: int = 0) -> pa.R
     return pa.record_batch(columns)
 
 
+class Outbox:
+    """Gathers records until they fill their parcels, so that rows do not multiply with the destinations."""
+
+    def __init__(self, n_destinations: int):
+        self._limit = min(n_destinations * _PARCEL_BYTES, _OUTBOX_BYTES)
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self._n_bytes = 0
+
+    def add(self, records: np.ndarray, destinations: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take the records, and yield the parcels if they are now full."""
+        self._waiting.append((records, destinations))
+        self._n_bytes += records.nbytes
+        if self._n_bytes >= self._limit:
+            yield from self.flush()
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        """Yield the parcels of the records that still wait."""
+        if self._waiting:
+            records, destinations = map(np.concatenate, zip(*self._waiting, strict=True))
+            self._waiting, self._n_bytes = [], 0
+            yield pack(records, destinations)
+
+
 def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records in the parcels, and each record's sender."""
     records, offsets = from_binary(parcels["records"], dtype)

@@ -30,7 +30,7 @@ from rookery.llm.arrays import (
     to_binary,
 )
 from rookery.llm.columns import SLICE_BYTES, per_group, text_slices
-from rookery.llm.parcels import PARCELS, make_records, pack
+from rookery.llm.parcels import PARCELS, Outbox, make_records, pack
 from rookery.llm.words import eight_bytes_at
 from rookery.operators.keys import salted_look_up
 from rookery.scratch import Workspace
@@ -42,6 +42,9 @@ TEXT_BYTES_PER_TASK = 8 * 2**20
 # Stretches, and the rows that carry them, are cut to about this size, so that any shard can be divided.
 PIECE_BYTES = 2**15
 
+# Windows are hashed this many at a time, so that the hashes stay in the processor's cache.
+_CACHED_HASHES = 2**15
+
 # An anchor is common if documents of one slice share it this often. Only a note of the earliest of them goes
 # to the task that finds its home, so that no task gathers all its holders. They learn the home by a join.
 _COMMON_OCCURRENCES = 4
@@ -101,6 +104,7 @@ def _prime_from(number: int) -> int:
 
 def _send_anchors(window: int, n_tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each anchor to the task for its hash. The holders of a common one go past the tasks, under its key."""
+    outbox = Outbox(n_tasks)
     for docs in text_slices(batches):
         for hashes, anchors in _anchors(docs, window):
             tasks, runs = ((hashes >> 32) * n_tasks >> 32).view(np.int64), run_offsets(hashes)
@@ -115,7 +119,8 @@ def _send_anchors(window: int, n_tasks: int, batches: Iterable[pa.RecordBatch])
             anchors["doc_id"][notes] = np.minimum.reduceat(holders["doc_id"], offsets[:-1])
             anchors["end"][notes], bypassing[notes] = 0, False
             sent = np.flatnonzero(~bypassing)
-            yield pack(anchors.take(sent), tasks[sent])
+            yield from outbox.add(anchors.take(sent), tasks[sent])
+    yield from outbox.flush()
 
 
 def _common_keys(tasks: np.ndarray | int, anchors: np.ndarray) -> np.ndarray:
@@ -126,13 +131,12 @@ def _anchors(docs: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np
     """Full hashes in ascending order and their anchors for each slice of the bytes."""
     data, offsets = from_binary(docs["text"])
     for start in range(0, len(data) - window + 1, SLICE_BYTES):
-        least = _least_hashes(data[start : start + SLICE_BYTES + window - 1], window)
-        cuts = np.sort(np.concatenate([run_offsets(least), np.clip(offsets - start, 0, len(least))])) + start
+        cuts, least = _anchor_runs(data[start : start + SLICE_BYTES + window - 1], offsets - start, window)
+        cuts += start
         row = np.searchsorted(offsets[1:-1], cuts[:-1], "right")
         first, end = cuts[:-1], np.minimum(cuts[1:], offsets[row + 1] - window + 1)
-        row, first, end = row[first < end], first[first < end], end[first < end]
+        hashes, row, first, end = [values[first < end] for values in (mix(least), row, first, end)]
 
-        hashes = mix(least[first - start])
         order, _ = sorted_runs(hashes)
         hashes, row, first, end = hashes[order], row[order], first[order], end[order]
         # In periodic text an anchor recurs at once, and one record serves for all those occurrences.
@@ -143,6 +147,18 @@ def _anchors(docs: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, np
         yield hashes, make_records(_ANCHOR, hash=hashes, doc_id=docs["doc_id"].to_numpy()[row], **served)
 
 
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the runs of windows that share an anchor and begin in one text, and each anchor's hash."""
+    n_windows, hashes = len(data) - window + 1, []
+    is_cut = np.zeros(n_windows + 1, bool)
+    is_cut[np.clip(offsets, 0, n_windows)] = True
+    for start in range(0, n_windows, _CACHED_HASHES):
+        least = _least_hashes(data[start : start + _CACHED_HASHES + window], window)
+        is_cut[start + 1 : start + len(least)] |= least[1:] != least[:-1]
+        hashes.append(least.compress(is_cut[start : min(start + _CACHED_HASHES, n_windows)]))
+    return np.flatnonzero(is_cut), np.concatenate(hashes)
+
+
 def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
     """The hash of the anchor of each window in `data`."""
     length = (window + 1) // 2

@@ -33,7 +33,8 @@ from rookery.llm.arrays import (
 from rookery.llm.columns import per_group, row_key, text_function, with_findings
 from rookery.llm.parcels import PARCELS, pack, unpack
 from rookery.llm.repeat_candidates import PIECES, STRETCH, candidate_stretches, to_pieces
-from rookery.llm.suffix_array import Suffixes, SuffixSorter, Text, rank_block_samples
+from rookery.llm.suffix_array import Suffixes, SuffixSorter, Text, suffix_order
+from rookery.llm.words import eight_bytes_at
 from rookery.operators.keys import look_up, salted_look_up
 from rookery.scratch import Workspace, stage
 
@@ -44,6 +45,9 @@ TASK_BYTES = 600_000
 WAVE_SHARE = 0.75
 MIN_WAVE_BYTES = 256 * 2**20
 
+# Windows are compared this many at a time, so that they stay in the processor's cache.
+_CACHED_WINDOWS = 2**12
+
 _MAX_SYMBOL = 256
 _SPANS = "doc_id long, text_hash long, start long, end long"
 _RESULT = "removed array<struct<start: long, end: long>>, kept binary"
@@ -110,8 +114,8 @@ class _Windows(Suffixes):
     def repeats(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The suffix order, its runs of equal windows, and which of those windows an earlier document holds."""
         order, _ = sorted_runs(self.n_smaller(records))
-        runs, doc_ids = run_offsets(records["digest"][order]), records["doc_id"][order]
-        return order, runs, doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
+        runs = run_offsets(records["digest"][order])
+        return order, runs, _after_earliest(records["doc_id"][order], runs)
 
     def _digests(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Only neighbours are ever compared, so 64 bits err about once in 10^19 windows."""
@@ -125,16 +129,35 @@ class _Windows(Suffixes):
 
 def _sort_in_task(window: int, pieces: pa.Table) -> pa.Table:
     """The spans of the repeats in one part of a shard and, if there are more parts, its other windows as pieces."""
-    stretches, _ = from_binary(pieces["stretches"], STRETCH)
-    text, block = rank_block_samples(_symbols(pieces), _MAX_SYMBOL, window)
-    windows = _Windows(text, window, len(stretches))
-    records = windows.all_records(block | {"stretches": stretches})
-    order, _, repeated = windows.repeats(records)
-    places, has_more_parts = records["place"][order], pieces["part"][0].is_valid
-    unsettled, starts = _covered(window, stretches, places[~repeated & has_more_parts])
-    shards = np.full(len(unsettled), pieces["shard"][0].as_py())
-    rest = to_pieces(shards, unsettled, from_binary(pieces["data"])[0], starts)
-    return pa.concat_tables([_to_spans(window, stretches, places[repeated]), rest], promote_options="default")
+    stretches, data = from_binary(pieces["stretches"], STRETCH)[0], from_binary(pieces["data"])[0]
+    lengths, order = stretches["length"], suffix_order(_symbols(pieces), window)
+    heads_and_tails = np.column_stack([lengths - (window - 1), np.full(len(lengths), window - 1)]).ravel()
+    starts_window = np.repeat(np.tile([True, False], len(lengths)), heads_and_tails)
+    places = order.compress(starts_window.take(order))
+    repeated = _after_earliest(np.repeat(stretches["doc_id"], lengths).take(places), _equal_runs(data, places, window))
+    spans = _to_spans(window, stretches, places.compress(repeated))
+    unsettled, starts = _covered(window, stretches, places[~repeated & pieces["part"][0].is_valid])
+    rest = to_pieces(np.full(len(unsettled), pieces["shard"][0].as_py()), unsettled, data, starts)
+    return pa.concat_tables([spans, rest], promote_options="default")
+
+
+def _equal_runs(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """The offsets of the runs of neighbouring `places` at which the same window begins."""
+    padded = np.concatenate([data, np.zeros(-len(data) % 8, np.uint8)])
+    # With one row for each alignment, the 8-byte words of a window lie side by side.
+    words, changes = eight_bytes_at(padded).reshape(-1, 8).T.ravel(), np.ones(len(places) + 1, bool)
+    for start in range(1, len(places), _CACHED_WINDOWS):
+        some = places[start - 1 : start + _CACHED_WINDOWS]
+        firsts, differences = (some & 7) * (len(padded) // 8) + (some >> 3), np.zeros(len(some) - 1, np.uint64)
+        for done in range(0, window, 8):
+            word = words[done // 8 :].take(firsts)
+            differences |= (word[1:] ^ word[:-1]) << 8 * max(0, done + 8 - window)
+        changes[start : start + len(differences)] = differences != 0
+    return np.flatnonzero(changes)
+
+
+def _after_earliest(doc_ids: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
 
 
 def _sort_across_tasks(pieces: DataFrame, window: int, wave_bytes: int, work: Workspace) -> DataFrame:

@@ -8,10 +8,10 @@
 The text is a table of blocks, each a string of its own. Suffixes are ordered by their first `depth` symbols
 only, which ends the recursion after log3(depth) levels however repetitive the text is.
 
-`rank_block_samples` does this for a single block, in memory. With `SuffixSorter`, every sort spans all
+`suffix_order` does this for a single string, in memory. With `SuffixSorter`, every sort spans all
 blocks: sampled splitters send each record to a range, Spark shuffles the records, and one task sorts each
-range. Records that equal a splitter need no sorting and never meet, so a triple or a passage may fill any
-share of the text.
+range. Records that equal a splitter need no sorting, and are dealt into as many groups as they equal splitters.
+So a triple or a passage may fill any share of the text, and groups neither swell nor multiply with the blocks.
 """
 
 import math
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.arrays import from_binary, offsets_of, sorted_runs
+from rookery.llm.arrays import from_binary, offsets_of, run_offsets, sorted_runs
 from rookery.llm.columns import per_group
 from rookery.llm.parcels import PARCELS, make_records, pack, unpack
 from rookery.scratch import Workspace
@@ -81,11 +81,6 @@ class Items(ABC):
             leads += block["symbols"][step : step + n_leads]
         return leads[positions]
 
-    def all_records(self, block: Mapping) -> np.ndarray:
-        """The records of all items of a block that has not been opened."""
-        opened = self.open(block)
-        return self.records(opened, np.arange(len(opened["positions"])))
-
     @abstractmethod
     def records(self, block: Mapping, chosen: np.ndarray) -> np.ndarray:
         """The records of the block's items with these numbers."""
@@ -168,17 +163,38 @@ class Suffixes(Items):
         return ranks
 
 
-def rank_block_samples(symbols: np.ndarray, max_symbol: int, depth: int) -> tuple[Text, dict]:
-    """One string as a block with the ranks of its sampled suffixes, and the text that describes that block."""
-    text = Text([], len(symbols), max_symbol, max_rank=len(symbols))
-    block = {"symbols": symbols.astype(np.min_scalar_type(max_symbol))}
-    triples = Triples(text)
-    ranks = triples.n_smaller(triples.all_records(block)) + 1
-    if depth > 3:
-        reduced_text, reduced = rank_block_samples(ranks, len(ranks), math.ceil(depth / 3))
-        suffixes = Suffixes(reduced_text, math.ceil(depth / 3))
-        ranks = suffixes.n_smaller(suffixes.all_records(reduced)) + 1
-    return text, block | {"ranks": ranks.astype(np.min_scalar_type(text.max_rank))}
+def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of a string of positive symbols, ordered by the first `depth` symbols of their suffixes."""
+    length, padded = len(symbols), np.concatenate([symbols, np.zeros(3, symbols.dtype)])
+    if depth <= 3:
+        return sorted_runs(*(padded[step : step + length] for step in range(depth)))[0]
+    shifted = (padded[step : step + length + 1] for step in range(3))
+    order, runs = sorted_runs(*(np.concatenate([column[1::3], column[2::3]]) for column in shifted))
+    is_new, names = np.zeros(len(order), np.uint32), np.empty(len(order), np.uint32)
+    is_new[runs[:-1]] = 1
+    names[order] = np.cumsum(is_new, dtype=np.uint32)
+    sampled = _sampled_positions(length).take(suffix_order(names, math.ceil(depth / 3)))
+
+    # A step back from the sample sorts the remainders 0 and 1 together, and another step the remainders 2 and 0.
+    # The empty suffix comes first in each order that holds its remainder, and is not returned.
+    with_ones = _step_back(symbols, sampled)
+    with_twos = _step_back(symbols, with_ones if length % 3 == 2 else np.concatenate([[length], with_ones]))
+    among_ones, among_twos = (np.flatnonzero(_modulo_3(both) == 0) for both in (with_ones, with_twos))
+    slots = among_ones + among_twos - np.arange(len(among_ones))
+    merged, is_sampled = np.empty(length, np.int64), np.ones(length, bool)
+    merged[slots], is_sampled[slots] = with_ones.take(among_ones), False
+    merged[np.flatnonzero(is_sampled)] = sampled[1:] if length % 3 else sampled
+    return merged
+
+
+def _step_back(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """From sorted suffixes, the order of those that begin one symbol earlier."""
+    earlier = positions[positions > 0] - 1
+    keyed = np.left_shift(symbols.take(earlier), 32, dtype=np.uint64)
+    keyed |= np.arange(len(keyed), dtype=np.uint64)
+    keyed.sort()
+    keyed &= 2**32 - 1
+    return earlier.take(keyed.view(np.int64))
 
 
 class SuffixSorter:
@@ -210,9 +226,7 @@ class SuffixSorter:
         results = []
         for wave in np.array_split(np.arange(2 * len(splitters.leads) + 1), n_waves):
             send = partial(_send_to_ranges, items, splitters, int(wave[0]), int(wave[-1]))
-            tied_sender = F.when(F.col("destination") % 2 == 1, F.col("sender"))
-            parcels = text.blocks.mapInArrow(send, PARCELS).withColumn("salt", tied_sender)
-            by_range = parcels.groupBy("destination", "salt")
+            by_range = text.blocks.mapInArrow(send, f"{PARCELS}, salt long").groupBy("destination", "salt")
             results.append(self._work.stage(by_range.applyInArrow(per_group(on_range, items), schema)))
         return results
 
@@ -247,7 +261,7 @@ class SuffixSorter:
 
 
 class _Splitters(NamedTuple):
-    """Records in ascending order. Range 2i lies just below splitter i, and range 2i + 1 ties with it."""
+    """Ascending records. Range 2i lies just below splitter i, and range i + j ties with splitters i to j - 1."""
 
     records: np.ndarray
     leads: np.ndarray
@@ -274,7 +288,7 @@ def _sample(items: Items, rate: float, batches: Iterable[pa.RecordBatch]) -> Ite
 def _send_to_ranges(
     items: Items, splitters: _Splitters, first: int, last: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels with each block's records of the ranges `first` to `last`."""
+    """Parcels with each block's records of the ranges `first` to `last`, and a salt that divides large ties."""
     fences = np.concatenate([np.zeros(1, np.uint64), splitters.leads, np.full(1, 2**64 - 1, np.uint64)])
     for block in _open_blocks(items, batches):
         leads = items.leads(block, block["positions"])
@@ -286,9 +300,12 @@ def _send_to_ranges(
         ranks = items.n_smaller(np.concatenate([records.take(close), splitters.records]))
         own, others = ranks[: len(close)], np.sort(ranks[len(close) :])
         ranges[close] = np.searchsorted(others, own, "left") + np.searchsorted(others, own, "right")
+        ties, n_salts = run_offsets(others), np.ones(2 * len(others) + 1, np.int64)
+        n_salts[ties[:-1] + ties[1:]] = np.diff(ties)
         parcels = pack(records, ranges, block["block"])
-        start, end = np.searchsorted(parcels["destination"].to_numpy(), [first, last + 1])
-        yield parcels[start:end]
+        destinations = parcels["destination"].to_numpy()
+        start, end = np.searchsorted(destinations, [first, last + 1])
+        yield parcels.append_column("salt", pa.array(block["block"] % n_salts[destinations]))[start:end]
 
 
 def _rank_range(items: Items, parcels: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ import pytest
 
 from rookery.llm import repeat_candidates, substring_dedup, suffix_array
 from rookery.llm.substring_dedup import remove_repeated_passages
-from rookery.llm.suffix_array import SuffixSorter, Text
+from rookery.llm.suffix_array import SuffixSorter, Text, Triples
 from rookery.scratch import Workspace
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, read_rows
 from tests.support import tuples
@@ -58,6 +58,39 @@ def test_sampled_suffixes_are_ranked_in_lexicographic_order(spark, monkeypatch):
     assert all(a[0] == b[0] or a[1] < b[1] for a, b in zip(ranked, ranked[1:]))
 
 
+@pytest.mark.parametrize("depth", [1, 3, 4, 10, 50])
+def test_the_suffixes_of_one_string_come_in_lexicographic_order(depth):
+    draw = random.Random(depth)
+    for length in range(1, 130):
+        string = draw.choices([1, 2, 256], [20, 1, 1], k=length)
+        order = suffix_array.suffix_order(np.array(string, np.uint16), depth).tolist()
+        prefixes = [string[start : start + depth] for start in order]
+        assert sorted(order) == list(range(length)) and prefixes == sorted(prefixes)
+
+
+@pytest.mark.parametrize("line", [range(1, 91), [1] * 90], ids=["footer", "rule"])
+def test_a_line_in_every_block_is_sorted_in_few_groups_of_bounded_size(spark, monkeypatch, line):
+    monkeypatch.setattr(suffix_array, "RANGE_RECORDS", 2_000)
+    n_blocks, n_triples, n_ranges = 300, 18_000, 9
+    blocks = pa.table({"block": range(n_blocks), "symbols": [np.array(line, np.uint16).tobytes()] * n_blocks})
+    text = Text([spark.createDataFrame(blocks)], n_blocks * len(line), 256)
+
+    def count(items, parcels):
+        return pa.table({"n": [sum(map(len, parcels["records"].to_pylist())) // items.dtype.itemsize]})
+
+    with Workspace(spark) as work:
+        (groups,) = SuffixSorter(work, 10**9).sort(text, Triples(text), count, "n long")
+        sizes = [n for (n,) in tuples(groups)]
+    assert sum(sizes) == n_triples
+    assert len(sizes) < 2 * n_ranges and max(sizes) < 4_000
+
+
+def test_anchors_travel_in_full_parcels_however_many_slices_and_tasks(monkeypatch):
+    monkeypatch.setattr(repeat_candidates, "SLICE_BYTES", 7_000)
+    n_tasks, docs = 100, pa.record_batch({"doc_id": range(200), "text": [prose(i, 200) for i in range(200)]})
+    assert sum(map(len, repeat_candidates._send_anchors(50, n_tasks, [docs]))) == n_tasks
+
+
 def test_it_matches_brute_force_with_a_passage_in_most_documents(spark, many_small_tasks):
     original, passage = prose(1, 200), prose(2, 10)[:51]
     rows = [(100 - i, edited(original, 8, i)) for i in range(12)]
